@@ -144,7 +144,7 @@ def issues_report_for_role(
         .matrix()
         .where("rule IS NULL OR rule NOT IN ('disabled', 'hidden')")
         .groupBy(F.expr("t_id AS tracker_id"), F.expr("s_id AS status_id"))
-        .agg(F.expr("collect_list(field_key) AS _shown"))
+        .agg(F.expr("collect_list(field_key) AS `may see`"))
     )
 
     columns = ISSUES.columns(tables, load_fields(tables["custom_fields"]))
@@ -154,7 +154,7 @@ def issues_report_for_role(
     wide = ISSUES.build(tables, columns).where(role.isNotNull())
     blanked = wide.join(shown, ["tracker_id", "status_id"], "left").selectExpr(
         *(
-            f"IF(array_contains(_shown, '{governed_by[name]}'), `{name}`, NULL) AS `{name}`"
+            f"IF(array_contains(`may see`, '{governed_by[name]}'), `{name}`, NULL) AS `{name}`"
             if name in governed_by
             else f"`{name}`"
             for name in wide.columns

@@ -27,6 +27,9 @@ from issuemill.sources.scratch import output_folder
 
 MAX_CHANGE_SETS = 8
 
+# Bookkeeping columns of a change set. The hyphen keeps them apart from any report column.
+_KEPT, _VERSION, _AGE = "change-kept", "change-version", "change-age"
+
 Mark = int | str | None
 
 
@@ -130,11 +133,11 @@ class TableStore:
         if not version.rows:
             self.append(name, rows, mark)
             return
-        changes = rows.withColumn("_kept", F.lit(True))
+        changes = rows.withColumn(_KEPT, F.lit(True))
         if delete is not None:
-            removals = delete.select(*keys, F.lit(False).alias("_kept"))
+            removals = delete.select(*keys, F.lit(False).alias(_KEPT))
             changes = changes.unionByName(removals, allowMissingColumns=True)
-        folder = self._write(name, "changes", changes.withColumn("_version", F.lit(version.number)))
+        folder = self._write(name, "changes", changes.withColumn(_VERSION, F.lit(version.number)))
         version = dataclasses.replace(version, changes=[*version.changes, folder], keys=keys)
         self._publish(name, version)
         if len(version.changes) >= MAX_CHANGE_SETS:
@@ -178,12 +181,12 @@ class TableStore:
         if not version.changes:
             return rows
         keys = list(version.keys)
-        schema = StructType.fromJson(version.schema).add("_kept", "boolean")
-        changes = self._scan(name, version.changes, schema.add("_version", "integer"))
-        newest_first = Window.partitionBy(*keys).orderBy(F.desc("_version"), F.desc("_kept"))
+        schema = StructType.fromJson(version.schema).add(_KEPT, "boolean")
+        changes = self._scan(name, version.changes, schema.add(_VERSION, "integer"))
+        newest_first = Window.partitionBy(*keys).orderBy(F.desc(_VERSION), F.desc(_KEPT))
         current = (
-            changes.withColumn("_age", F.row_number().over(newest_first))
-            .where("_age = 1 AND _kept")
-            .drop("_age", "_kept", "_version")
+            changes.withColumn(_AGE, F.row_number().over(newest_first))
+            .where((F.col(_AGE) == 1) & F.col(_KEPT))
+            .drop(_AGE, _KEPT, _VERSION)
         )
         return current.unionByName(rows.join(changes, keys, "left_anti"))

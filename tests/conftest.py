@@ -6,8 +6,8 @@ from pathlib import Path
 import pytest
 
 from issuemill.session import build_session
-
-pytest.register_assert_rewrite("tests.support")
+from tests.odd_tracker import odd_tables
+from tests.support import write_tables
 
 
 @pytest.fixture(scope="session")
@@ -34,3 +34,9 @@ def spark(tmp_path_factory):
 def data_dir():
     """The folder that holds the generated tables at each scale."""
     return Path(os.environ["TEST_DATA_DIR"])
+
+
+@pytest.fixture(scope="session")
+def odd_dir(tmp_path_factory):
+    """A folder with the odd tracker's tables."""
+    return write_tables(tmp_path_factory.mktemp("odd"), **odd_tables())

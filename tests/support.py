@@ -1,8 +1,10 @@
 """Helpers to build small tables, and to compare results with DuckDB."""
 
+import itertools
 import math
 from contextlib import contextmanager
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import pyarrow as pa
@@ -85,6 +87,24 @@ def settings(spark, values):
             spark.conf.set(name, value)
 
 
+class Interrupted(Exception):
+    """Stands for a job that is stopped from outside."""
+
+
+@contextmanager
+def stop_before(owner, method, call=1):
+    """Raise :class:`Interrupted` in place of the given call of a method, counted from 1."""
+    original, calls = getattr(owner, method), itertools.count(1)
+
+    def guarded(*arguments, **options):
+        if next(calls) == call:
+            raise Interrupted
+        return original(*arguments, **options)
+
+    with mock.patch.object(owner, method, guarded):
+        yield
+
+
 def _shape(table):
     return [
         (field.name, [field.type.value_type] if pa.types.is_list(field.type) else field.type)
