@@ -123,7 +123,8 @@ def _add_job_options(command: argparse.ArgumentParser, job: Job) -> None:
             continue
         kind = next(iter(typing.get_args(hints[name])), hints[name])
         parsing = {"action": argparse.BooleanOptionalAction} if kind is bool else {"type": kind}
-        command.add_argument(flag, default=parameter.default, help="default: %(default)s", **parsing)
+        default = parameter.default
+        command.add_argument(flag, default=default, help=f"default: {default}", **parsing)
 
 
 def _setting(text: str) -> tuple[str, str]:

@@ -18,8 +18,9 @@ _HOURS = "[0-9]+(?:[.][0-9]+)?"
 
 
 def _if_shaped(text: Column | str, pattern: str) -> Column:
-    """The text if all of it matches, else the empty string, which no cast accepts."""
-    return F.regexp_extract(text, rf"\A{pattern}\z", 0)
+    """The text if all of it matches, else null, which spares the cast a costly failure."""
+    column = F.col(text) if isinstance(text, str) else text
+    return F.when(column.rlike(rf"\A{pattern}\z"), column)
 
 
 def parse_flag(text: Column | str) -> Column:
@@ -37,6 +38,11 @@ def parse_long(text: Column | str) -> Column:
     return _if_shaped(text, _INTEGER).try_cast("bigint")
 
 
+def parse_id(text: Column | str) -> Column:
+    """A 64-bit number in its one plain spelling: ``3``, but neither ``03`` nor ``+3``."""
+    return _if_shaped(text, "(?:0|-?[1-9][0-9]*)").try_cast("bigint")
+
+
 def parse_date(text: Column | str) -> Column:
     """A real calendar day, written ``yyyy-MM-dd``."""
     return _if_shaped(text, _DAY).try_cast("date")

@@ -56,7 +56,7 @@ def field_values(custom_values: DataFrame, fields: Sequence[CustomField]) -> Dat
     )
 
 
-def leading_values(rows: DataFrame, keys: Sequence[str] = CELL) -> DataFrame:
+def leading_values(rows: DataFrame, keys: Sequence[str] = ("owner_id", "field_id")) -> DataFrame:
     """Per cell, the sorted array ``leading`` of all values that can show in its joined text.
 
     Every further value adds at least a comma, so none beyond the first ``TEXT_LIMIT + 1`` can
@@ -174,12 +174,17 @@ def resolve_references(
 def typed_cells(rows: DataFrame, fields: Sequence[CustomField], targets: DataFrame) -> DataFrame:
     """One row per cell: ``text_value``, or a typed value and, for a reference, its ``label``.
 
-    Rows of fields that are not listed are treated as text.
+    An owner's rows of unlisted fields form one empty cell with a null ``field_id``, which only
+    shows that the owner has rows.
     """
     references = [field for field in fields if field.is_reference]
     scalars = [field for field in fields if field.is_typed and not field.is_reference]
+    listed = is_field(fields)
+    texts = rows.where(~is_field(scalars + references)).withColumns(
+        {name: F.when(listed, F.col(name)) for name in ("field_id", "value")}
+    )
     parts = [
-        concat_multi_values(rows.where(~is_field(scalars + references))),
+        concat_multi_values(texts),
         cast_attributes(rows, scalars),
         resolve_references(cast_attributes(rows, references), references, targets).drop("found"),
     ]

@@ -23,7 +23,8 @@ def pivot_attributes(cells: DataFrame, columns: Sequence[AttributeColumn]) -> Da
 
     values = [f"CAST({pick(c, c.cell_column)} AS {c.type}) AS `{c.name}`" for c in columns]
     labels = [f"{pick(c, 'label')} AS `{c.label}`" for c in columns if c.label]
-    return cells.groupBy(owner).agg(*map(F.expr, values + labels))
+    # An owner has one cell per field, so aggregating before the shuffle would only widen the rows.
+    return cells.repartition("owner_id").groupBy(owner).agg(*map(F.expr, values + labels))
 
 
 def attach_attributes(
@@ -70,11 +71,11 @@ def attribute_list(columns: Sequence[AttributeColumn]) -> Column:
 
     This gives a report a shape that stays the same when fields are added or renamed.
     """
-    entries = []
+    entries = ["''"]
     for column in columns:
         for name in column.names:
             text = f"CAST(`{name}` AS string)"
             if column.type == AMOUNT:
                 text = f"format_number(`{name}`, '0.0000000000')"
-            entries.append(f"concat('{name}=', {text})")
-    return F.expr(f"sort_array(array_compact(CAST(array({', '.join(entries)}) AS array<string>)))")
+            entries.append(f"coalesce(concat('{name}=', {text}), '')")
+    return F.expr(f"sort_array(array_remove(array({', '.join(entries)}), ''))")

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from issuemill.functions.codes import first_match, first_reason
-from issuemill.functions.parsing import parse_date, parse_hours, parse_int, parse_long
+from issuemill.functions.parsing import parse_date, parse_hours, parse_id, parse_int, parse_long
 from issuemill.functions.text import fold
 from issuemill.operators.attributes import breaks_format
 from issuemill.operators.fields import STANDARD_FIELDS, CustomField, is_field
@@ -62,8 +62,8 @@ def is_valid_column_edit() -> Column:
 
 
 def edited_custom_field() -> Column:
-    """The id of the custom field that an edit names. Only the plain spelling counts, not ``03``."""
-    return F.regexp_extract("field_name", r"\A(0|-?[1-9][0-9]*) *\z", 1).try_cast("bigint")
+    """The id of the custom field that an edit names, or null."""
+    return parse_id(F.rtrim("field_name"))
 
 
 def latest_edits(edits: DataFrame) -> DataFrame:
@@ -120,7 +120,7 @@ def parent_moves(edits: DataFrame) -> DataFrame:
 def apply_value_edits(
     custom_values: DataFrame, edits: DataFrame, issues: DataFrame, fields: Sequence[CustomField]
 ) -> DataFrame:
-    """``custom_values`` in which each edited cell holds only its latest value, or none if cleared."""
+    """The value rows with only the latest value in each edited cell, or none if it was cleared."""
     winners = (
         latest_edits(edits.withColumn("field_id", edited_custom_field()).where(is_field(fields)))
         .join(issues.selectExpr("id AS issue_id"), "issue_id", "left_semi")
@@ -188,7 +188,7 @@ def new_status() -> Column:
 
 
 def with_status_before(edits: DataFrame) -> DataFrame:
-    """The edits of other fields, with ``edited_status``: the last one set strictly earlier, or null."""
+    """The edits of other fields, with ``edited_status``: the last set strictly earlier, if any."""
     # Within one save, status edits sort last, so the other edits see the status from before it.
     timeline = edits.withColumn("_status", new_status()).withColumn("_last", F.isnotnull("_status"))
     return (

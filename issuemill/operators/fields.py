@@ -120,8 +120,7 @@ def load_fields(custom_fields: DataFrame, owner_type: str | None = None) -> list
         F.expr("is_required = 1 AS is_required"),
         F.expr("array_compact(coalesce(tracker_ids, array())) AS tracker_ids"),
     )
-    fields = (CustomField(**row) for row in collect_configuration(described, "custom fields"))
-    return sorted(fields, key=lambda field: field.id)
+    return [CustomField(**row) for row in collect_configuration(described, "fields", ["id"])]
 
 
 def is_field(fields: Iterable[CustomField], column: str = "field_id") -> Column:

@@ -19,7 +19,8 @@ Aggregate = Callable[[Column | str], Column]
 Total = tuple[Aggregate, Column | str]
 
 SALTS = 4096
-MIN_BLOCK_ROWS = 50_000
+MIN_BLOCK_ROWS = 10_000
+MIN_BLOCKS = 16
 MAX_BLOCKS = 16_384
 SAMPLES_PER_BLOCK = 8
 
@@ -137,7 +138,7 @@ def _preceding(keys: Sequence[str], order: Sequence[Column]) -> WindowSpec:
 def _choose_cuts(positions: DataFrame) -> dict[int, list[str]]:
     """The ascending positions, as JSON, at which to cut each group that exceeds a block."""
     row_count = positions.count()
-    if row_count <= 2 * MIN_BLOCK_ROWS:
+    if row_count < MIN_BLOCKS * MIN_BLOCK_ROWS:
         return {}
     block_rows = max(MIN_BLOCK_ROWS, row_count / MAX_BLOCKS)
     sample = (

@@ -9,7 +9,7 @@ from typing import Any
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from issuemill.functions.literals import is_among, literal_array
+from issuemill.functions.literals import literal_array
 from issuemill.functions.text import fold, sort_label
 from issuemill.operators.fields import field_catalog, standard_fields
 from issuemill.sources.small_tables import collect_configuration, literal_table
@@ -36,16 +36,19 @@ class Axis:
 
     def expand(self, rows: DataFrame) -> DataFrame:
         """Repeat each row once per member, with the member's columns. Nothing is shuffled."""
-        return rows.select("*", F.inline(literal_array(self.members, f"struct<{self.schema}>")))
+        return rows.select("*", F.inline(self._constants()))
 
     def describe(self, rows: DataFrame, key: str, how: str = "inner") -> DataFrame:
         """Add the columns of the member that each row names in ``key``."""
         members = literal_table(rows.sparkSession, self.members, self.schema)
         return rows.join(F.broadcast(members), key, how)
 
-    def has(self, key: str, column: str | None = None) -> Column:
-        """True if a column, by default the one named like ``key``, holds a member's ``key``."""
-        return is_among(column or key, (member[key] for member in self.members))
+    def index_of(self, key: str) -> Column:
+        """The index of the member that each row names in ``key``, or -1."""
+        return F.array_position(self._constants()[key], F.col(key)).cast("int") - 1
+
+    def _constants(self) -> Column:
+        return literal_array(self.members, f"struct<{self.schema}>")
 
 
 @dataclass(frozen=True)
@@ -62,7 +65,7 @@ class Layout:
         labelled = enumerations.withColumns(
             {"type": fold("type"), "label": sort_label("position", "id", "name")}
         )
-        codes = sorted(collect_configuration(labelled, "enumerations"), key=lambda row: row["id"])
+        codes = collect_configuration(labelled, "enumerations", ["id"])
         trackers = (
             {**_member(code, "t", "tracker"), "fields_bits": code["fields_bits"]}
             for code in codes
@@ -74,10 +77,8 @@ class Layout:
             if code["type"] == "issuestatus"
         )
         catalog = field_catalog(standard_fields(custom_fields.sparkSession), custom_fields)
-        fields = collect_configuration(
-            catalog.withColumn("field", sort_label("f_pos", "f_id", "f_name")), "issue fields"
-        )
-        fields.sort(key=lambda field: (field["f_type"] == "custom", field["f_id"]))
+        catalog = catalog.withColumn("field", sort_label("f_pos", "f_id", "f_name"))
+        fields = collect_configuration(catalog, "issue fields", [F.desc("f_type"), "f_id"])
         return cls(
             Axis(_indexed(trackers, "t_index"), TRACKER_SCHEMA),
             Axis(_indexed(statuses, "s_index"), STATUS_SCHEMA),

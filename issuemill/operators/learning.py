@@ -8,23 +8,25 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.ml import PipelineModel, Transformer
+from pyspark.ml import Pipeline, PipelineModel, Transformer
 from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import HashingTF, IndexToString, StringIndexerModel, VectorAssembler
+from pyspark.ml.feature import HashingTF, IndexToString, StringIndexerModel
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 FEATURE_COLUMNS = ("tracker_id", "priority_id", "project_id", "estimated_hours", "subject")
 
-# Each family of tokens has hash buckets of its own, so rare words cannot blur the few codes.
-_TOKEN_FAMILIES = {
-    "tracker": ("array(CAST(tracker_id AS string))", 128),
-    "priority": ("array(CAST(priority_id AS string))", 128),
-    "project": ("array(CAST(project_id AS string))", 64),
-    "effort": ("array(coalesce(CAST(rint(2 * log2(estimated_hours)) AS string), 'none'))", 128),
-    "words": (r"regexp_extract_all(lower(subject), r'[\p{L}\p{N}]+', 0)", 1024),
-}
+_TOKENS = r"""concat(
+    array(concat_ws('=', 'tracker', tracker_id),
+          concat_ws('=', 'priority', priority_id),
+          concat_ws('=', 'project', project_id),
+          concat_ws('=', 'effort', rint(2 * log2(estimated_hours)))),
+    regexp_extract_all(lower(subject), r'[\p{L}\p{N}]+', 0))"""
+
+VALUE_BUCKETS = 4096
+# The regression is solved from one pass, at a cost that grows with the square of this.
+DURATION_BUCKETS = 1024
 
 TEST_SHARE = 5
 RIDGE_PENALTY = 0.01
@@ -38,34 +40,31 @@ def with_split(rows: DataFrame, label: str, unlabelled: str) -> DataFrame:
     return rows.withColumn("split", F.expr(f"IF({label} IS NULL, '{unlabelled}', {held_out})"))
 
 
-def with_features(issues: DataFrame) -> DataFrame:
-    """Add the sparse vector ``features``, made from :data:`FEATURE_COLUMNS`."""
-    rows = issues.selectExpr(
-        "*", *(f"{tokens} AS _{name}_tokens" for name, (tokens, _) in _TOKEN_FAMILIES.items())
-    )
-    for name, (_, buckets) in _TOKEN_FAMILIES.items():
-        rows = HashingTF(
-            inputCol=f"_{name}_tokens", outputCol=f"_{name}", numFeatures=buckets, binary=True
-        ).transform(rows)
-    families = [f"_{name}" for name in _TOKEN_FAMILIES]
-    assembled = VectorAssembler(inputCols=families, outputCol="features").transform(rows)
-    return assembled.select(*issues.columns, "features")
+def with_tokens(issues: DataFrame) -> DataFrame:
+    """Add the ``tokens`` that the models read, made from :data:`FEATURE_COLUMNS`."""
+    return issues.withColumn("tokens", F.expr(_TOKENS))
 
 
 def fit_value_model(examples: DataFrame, values: Sequence[str]) -> PipelineModel:
-    """A model that adds ``suggested``, learnt from ``features`` and ``actual``, one of ``values``."""
+    """A naive Bayes model of ``actual``, which adds one of the ``values`` as ``suggested``."""
+    hashing = _hashing(VALUE_BUCKETS)
     numbered = StringIndexerModel.from_labels(list(values), "actual", "label").transform(examples)
     naming = IndexToString(inputCol="prediction", outputCol="suggested", labels=list(values))
-    return PipelineModel([NaiveBayes().fit(numbered), naming])
+    return PipelineModel([hashing, NaiveBayes().fit(hashing.transform(numbered)), naming])
 
 
 def fit_duration_model(examples: DataFrame) -> PipelineModel:
-    """A ridge regression of the logarithm of ``actual_days`` on ``features``."""
+    """A ridge regression of the logarithm of ``actual_days``."""
     regression = LinearRegression(solver="normal", regParam=RIDGE_PENALTY, standardization=False)
-    return PipelineModel([regression.fit(examples.withColumn("label", F.log("actual_days")))])
+    stages = [_hashing(DURATION_BUCKETS), regression]
+    return Pipeline(stages=stages).fit(examples.withColumn("label", F.log("actual_days")))
 
 
 def predict_days(model: Transformer, issues: DataFrame) -> DataFrame:
-    """Add ``predicted_days`` to issues that have ``features``."""
+    """Add ``predicted_days`` to issues that have ``tokens``."""
     days = F.expr(f"least(greatest(exp(prediction), {SHORTEST_DAYS}D), {LONGEST_DAYS}D)")
     return model.transform(issues).withColumn("predicted_days", days).drop("prediction")
+
+
+def _hashing(buckets: int) -> HashingTF:
+    return HashingTF(inputCol="tokens", outputCol="features", numFeatures=buckets, binary=True)

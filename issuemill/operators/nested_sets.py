@@ -75,7 +75,7 @@ def with_bounds(nodes: DataFrame, bounds: DataFrame) -> DataFrame:
 
 
 def with_parents(nodes: DataFrame, moves: DataFrame) -> DataFrame:
-    """Give the nodes listed in ``moves`` (``id, parent_id``) their new parent, which may be null."""
+    """Give the nodes listed in ``moves`` (``id, parent_id``) their new parent, or none."""
     moved = moves.selectExpr("id", "struct(parent_id) AS _move")
     return (
         nodes.join(moved, "id", "left")
@@ -100,9 +100,9 @@ def renumber_moved_trees(numbering: DataFrame, moves: DataFrame) -> DataFrame:
     touched = numbering.join(ends, "id").selectExpr("root_id AS touched_root").distinct()
     before = numbering.join(touched, F.expr("root_id <=> touched_root"), "left_semi")
     state = "struct(parent_id, root_id, lft, rgt)"
-    links = materialize(with_parents(before.selectExpr("id", "parent_id", f"{state} AS old"), moves))
+    links = with_parents(before.selectExpr("id", "parent_id", f"{state} AS old"), moves)
     return (
-        rebuild_nested_set(links, per_root=True)
+        rebuild_nested_set(materialize(links), per_root=True)
         .where(f"NOT old <=> {state}")
         .selectExpr("id", "parent_id", *BOUNDS, "old.root_id AS old_root_id")
     )

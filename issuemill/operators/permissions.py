@@ -1,8 +1,8 @@
 """Resolve layered field permissions into one rule per role, tracker, status and field.
 
 A *form* is what one role sees for one tracker and status, and a *cell* is one field of a form.
-The sparse settings are joined to roles and forms first. Cells are generated last and decided by
-plain expressions, so the dense matrix is never joined or shuffled on its way to a rule.
+The sparse settings are joined to roles and their trackers first. Cells are generated last and
+decided by plain expressions, so the dense matrix is never joined or shuffled on its way to a rule.
 """
 
 from __future__ import annotations
@@ -15,21 +15,24 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from issuemill.functions.codes import decode_codes
-from issuemill.functions.literals import is_among, literal_array
+from issuemill.functions.literals import is_among
 from issuemill.functions.text import fold, sort_label
 from issuemill.operators.layout import Layout
 from issuemill.session import task_count
+from issuemill.sources.scratch import materialize_all
 
 # From the most restrictive to the most permissive; a rule's index is its precedence.
 RULES = ("disabled", "hidden", "readonly", "required", "optional")
 
-# The statuses that each summary covers.
-SCOPES = {"all": "true", "open": "s_closed = 0", "closed": "s_closed = 1"}
+# The ``is_closed`` flag of the statuses that each summary covers.
+SCOPES = {"all": None, "open": 0, "closed": 1}
 
 ADMIN_ROLES = ("ADMIN",)
 
 FORM = ("r_id", "t_id", "s_id")
 ROLE_TRACKER_FIELD = ("r_id", "t_id", "f_type", "f_id")
+SUMMARY_LABELS = ("role", "tracker", "field")
+_PLACE = ["r_id", "t_id", "s_index", "f_index"]
 
 DISABLED_BY_MASK = "coalesce(fields_bits & disable_bit, 0) != 0"
 DISABLED_BY_LIST = "f_type = 'custom' AND NOT coalesce(array_contains(tracker_ids, t_id), false)"
@@ -116,15 +119,53 @@ class Permissions:
 
     def permission_grid(self) -> DataFrame:
         """Every cell, still ``optional``, with all the facts that the layers look at."""
-        roles = self.access_roles.repartition(task_count(self.access_roles.sparkSession), "id")
-        forms = self.layout.statuses.expand(self.layout.trackers.expand(self._describe(roles)))
-        forms = forms.join(self._overrides(), list(FORM), "left")
-        return _undecided(self.layout.fields.expand(forms))
+        place = f"s_index * {len(self.layout.fields)} + f_index"
+        rows = self._per_tracker(self.access_roles, self._winners(), place)
+        cells = self.layout.fields.expand(self.layout.statuses.expand(rows))
+        return _undecided(cells.withColumn("override", F.expr(f"overrides[{place}]")))
 
     def matrix(self) -> DataFrame:
         """Every cell with its effective ``rule``, ``rule_precedence`` and ``source``."""
         return decide(self.permission_grid())
 
+    def summarize_scopes(self, excluded_roles: Sequence[str] = ADMIN_ROLES) -> DataFrame:
+        """Per role, tracker and field, the greatest ``<scope>_precedence`` over each scope.
+
+        A scope without statuses gives null. Only the workflow layer depends on the status, so the
+        other layers are applied once, and the statuses are neither expanded nor aggregated.
+        """
+        statuses = self.layout.statuses.members
+        strictest = (f"min(IF(s_index = {s['s_index']}, rule_precedence, NULL))" for s in statuses)
+        by_status = (
+            rank_rules(self._placed_rules())
+            .groupBy("r_id", "t_id", "f_index")
+            .agg(F.array(*map(F.expr, strictest)).alias("override"))
+        )
+        roles = self.access_roles.where(is_ordinary_role("name", excluded_roles))
+        rows = self.layout.fields.expand(self._per_tracker(roles, by_status, "f_index"))
+        rows = decide(_undecided(rows), [layer for layer in LAYERS if layer is not apply_overrides])
+        unless_overruled = "IF(source IN ('default', 'field'), overrides[f_index], NULL)"
+
+        def greatest(scope: str) -> str:
+            in_scope = (s["s_index"] for s in statuses if SCOPES[scope] in (None, s["s_closed"]))
+            each = "".join(f", coalesce(override[{index}], rule_precedence)" for index in in_scope)
+            return f"array_max(array(CAST(NULL AS int){each})) AS {scope}_precedence"
+
+        return (
+            rows.withColumn("override", F.expr(unless_overruled))
+            .where(F.lit(bool(statuses)))
+            .selectExpr(*ROLE_TRACKER_FIELD, *SUMMARY_LABELS, *map(greatest, SCOPES))
+        )
+
+    def summarize(self, scope: str, excluded_roles: Sequence[str] = ADMIN_ROLES) -> DataFrame:
+        """The most permissive rule per role, tracker and field over one scope of statuses."""
+        precedence = f"{_checked(scope)}_precedence AS rule_precedence"
+        return (
+            self.summarize_scopes(excluded_roles)
+            .selectExpr(*ROLE_TRACKER_FIELD, *SUMMARY_LABELS, precedence)
+            .withColumn("rule", decode_codes("rule_precedence", dict(enumerate(RULES))))
+        )
+
     def look_up(self, rows: DataFrame, how: str = "inner") -> DataFrame:
         """Decide only the cells that rows name by ``r_id, t_id, s_id, field_key``.
 
@@ -134,8 +175,9 @@ class Permissions:
         rows = self.layout.trackers.describe(rows, "t_id", how)
         rows = self.layout.statuses.describe(rows, "s_id", how)
         rows = self.layout.fields.describe(rows, "field_key", how)
-        rows = rows.join(self._describe(self.access_roles), "r_id", how)
-        return decide(_undecided(rows.join(self._overrides(), list(FORM), "left")))
+        # As stored tables these are broadcast if small, and otherwise let Spark split a busy role.
+        roles, winners = materialize_all(self._describe(self.access_roles), self._winners())
+        return decide(_undecided(rows.join(roles, "r_id", how).join(winners, _PLACE, "left")))
 
     def _describe(self, roles: DataFrame) -> DataFrame:
         restricted = (field["f_id"] for field in self.layout.fields.members if not field["visible"])
@@ -150,18 +192,25 @@ class Permissions:
             .join(grants, "r_id", "left")
         )
 
-    def _overrides(self) -> DataFrame:
-        """Per form, a map from field index to the winning rule: one entry per field at most."""
-        keys = literal_array((field["field_key"] for field in self.layout.fields.members), "string")
-        return (
-            self.rules.where(self.layout.trackers.has("t_id") & self.layout.statuses.has("s_id"))
-            .withColumn("f_index", F.array_position(keys, F.col("field_key")).cast("int") - 1)
-            .where("f_index >= 0")
-            .groupBy(*FORM, "f_index")
-            .agg(winning_rule().alias("rule"))
-            .groupBy(*FORM)
-            .agg(F.expr("map_from_entries(collect_list((f_index, struct(rule)))) AS overrides"))
+    def _per_tracker(self, roles: DataFrame, entries: DataFrame, key: str) -> DataFrame:
+        """Each role and tracker with its ``overrides``: a map of at most one entry per cell."""
+        overrides = entries.groupBy("r_id", "t_id").agg(
+            F.expr(f"map_from_entries(collect_list(({key}, override))) AS overrides")
         )
+        spread = self._describe(roles.repartition(task_count(roles.sparkSession), "id"))
+        return self.layout.trackers.expand(spread).join(overrides, ["r_id", "t_id"], "left")
+
+    def _placed_rules(self) -> DataFrame:
+        """The workflow rules for known statuses and fields, with the indexes of those."""
+        indexes = {
+            "s_index": self.layout.statuses.index_of("s_id"),
+            "f_index": self.layout.fields.index_of("field_key"),
+        }
+        return self.rules.withColumns(indexes).where("s_index >= 0 AND f_index >= 0")
+
+    def _winners(self) -> DataFrame:
+        override = F.struct(winning_rule().alias("rule")).alias("override")
+        return self._placed_rules().groupBy(*_PLACE).agg(override)
 
 
 def is_ordinary_role(name: str, excluded: Sequence[str] = ADMIN_ROLES) -> Column:
@@ -173,37 +222,19 @@ def filter_matrix(
     matrix: DataFrame, scope: str = "all", excluded_roles: Sequence[str] = ADMIN_ROLES
 ) -> DataFrame:
     """The cells of ordinary roles in ``all``, ``open`` or ``closed`` statuses."""
-    if scope not in SCOPES:
-        raise ValueError(f"unknown scope {scope!r}; choose from {', '.join(SCOPES)}")
-    return matrix.where(is_ordinary_role("r_name", excluded_roles)).where(SCOPES[scope])
-
+    matrix = matrix.where(is_ordinary_role("r_name", excluded_roles))
+    is_closed = SCOPES[_checked(scope)]
+    return matrix if is_closed is None else matrix.where(f"s_closed = {is_closed}")
 
-def summarize(matrix: DataFrame, scope: str = "all") -> DataFrame:
-    """The most permissive rule per ordinary role, tracker and field, with their labels."""
-    return (
-        filter_matrix(matrix, scope)
-        .groupBy(*ROLE_TRACKER_FIELD, "role", "tracker", "field")
-        .agg(F.expr("max(rule_precedence) AS rule_precedence"))
-        .withColumn("rule", decode_codes("rule_precedence", dict(enumerate(RULES))))
-    )
 
-
-def summarize_scopes(matrix: DataFrame) -> DataFrame:
-    """All three summaries in one pass, as ``<scope>_precedence``; null for an empty scope."""
-    greatest = (
-        F.expr(f"max(IF({covered}, rule_precedence, NULL)) AS {scope}_precedence")
-        for scope, covered in SCOPES.items()
-    )
-    return filter_matrix(matrix).groupBy(*ROLE_TRACKER_FIELD).agg(*greatest)
+def _checked(scope: str) -> str:
+    if scope not in SCOPES:
+        raise ValueError(f"unknown scope {scope!r}; choose from {', '.join(SCOPES)}")
+    return scope
 
 
 def _undecided(cells: DataFrame) -> DataFrame:
-    return cells.selectExpr(
-        "* EXCEPT (overrides)",
-        "try_element_at(overrides, f_index) AS override",
-        "'optional' AS rule",
-        "'default' AS source",
-    )
+    return cells.selectExpr("*", "'optional' AS rule", "'default' AS source")
 
 
 def _overrule(cells: DataFrame, source: str, applies: str, rule: str) -> DataFrame:

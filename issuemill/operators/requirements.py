@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from issuemill.sources.scratch import materialize
+from issuemill.sources.scratch import materialize, materialize_all
 
 CHUNK_BITS = 10
 
@@ -42,10 +42,13 @@ def count_complete(
     """
     needs, has = chunk_names("need", field_count), chunk_names("has", field_count)
     requirements = materialize(requirements)
+    prefixes = materialize_all(
+        *(requirements.select(*keys, *needs[: chunk + 1]).distinct() for chunk in range(len(needs)))
+    )
     for chunk, need in enumerate(needs):
         matched = [*keys, *needs[:chunk]]
         patterns = (
-            patterns.join(requirements.select(*matched, need).distinct(), matched)
+            patterns.join(prefixes[chunk], matched)
             .where(f"{need} & ~{has[chunk]} = 0")
             .groupBy(*matched, need, *has[chunk + 1 :])
             .agg(F.expr("sum(records) AS records"))

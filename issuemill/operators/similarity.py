@@ -24,7 +24,7 @@ TILE_SIZE = 128
 
 
 def collapse_copies(sets: DataFrame) -> DataFrame:
-    """Add ``original``, the lowest id with equal ``elements``, and how many ``copies`` there are."""
+    """Add ``original``, the lowest id with equal ``elements``, and the number of ``copies``."""
     return with_group_totals(
         sets, ["elements"], "id", original=(F.min, "id"), copies=(F.sum, F.lit(1))
     )

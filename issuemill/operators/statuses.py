@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from issuemill.functions.literals import literal_array
+from issuemill.functions.literals import is_among, literal_array
 from issuemill.functions.text import fold
 from issuemill.operators.edits import new_status
 from issuemill.operators.layout import Layout
@@ -44,14 +44,15 @@ def reachability(roles: DataFrame, workflows: DataFrame, layout: Layout) -> Data
     Each role and tracker has a graph of its own, no larger than the list of statuses allows, so it
     is searched within its row after a single shuffle.
     """
+    known = [status["s_id"] for status in layout.statuses.members]
     moves = (
         workflows.where(fold("type") == "workflowtransition")
-        .where(layout.statuses.has("s_id", "old_status_id"))
-        .where(layout.statuses.has("s_id", "new_status_id"))
-        .groupBy(F.expr("role_id"), F.expr("tracker_id AS t_id"))
-        .agg(F.expr("collect_set((old_status_id AS origin, new_status_id AS destination)) AS moves"))
+        .withColumnsRenamed({"old_status_id": "origin", "new_status_id": "destination"})
+        .where(is_among("origin", known) & is_among("destination", known))
+        .groupBy("role_id", F.expr("tracker_id AS t_id"))
+        .agg(F.expr("collect_set((origin, destination)) AS moves"))
     )
-    spread = roles.selectExpr("id AS role_id").repartition(task_count(roles.sparkSession), "role_id")
+    spread = roles.repartition(task_count(roles.sparkSession), "id").selectExpr("id AS role_id")
     graphs = (
         layout.trackers.expand(spread)
         .join(moves, ["role_id", "t_id"], "left")
@@ -104,5 +105,6 @@ def daily_counts(issues: DataFrame, edits: DataFrame) -> DataFrame:
         .agg(F.expr("sum(change) AS change"))
         .withColumns({"issue_count": F.sum("change").over(days), "until": until})
         .where("issue_count > 0")
-        .selectExpr("explode(sequence(day, until)) AS day", "project_id", "status_id", "issue_count")
+        .withColumn("day", F.explode(F.sequence("day", "until")))
+        .select("day", "project_id", "status_id", "issue_count")
     )

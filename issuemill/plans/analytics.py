@@ -95,7 +95,8 @@ def version_progress(spark: SparkSession, source: Source) -> DataFrame:
     remaining = "estimated_hours * (100L - done_ratio) / 100"
     # Totals per due date are enough to tell what is late, and keep a huge version out of the join.
     planned = (
-        with_open_flag(tables["issues"].where("fixed_version_id IS NOT NULL"), tables["enumerations"])
+        with_open_flag(tables["issues"], tables["enumerations"])
+        .where("fixed_version_id IS NOT NULL")
         .groupBy(F.expr("fixed_version_id AS version_id"), "due_date")
         .agg(
             F.expr("count(*) AS issues"),
@@ -118,7 +119,7 @@ def version_progress(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def daily_status_counts(spark: SparkSession, source: Source) -> DataFrame:
-    """Issues per project and status at the end of each day: the trend that a daily rebuild loses."""
+    """Issues per project and status at the end of each day: the trend that rebuilding loses."""
     tables = open_tables(spark, source)
     return daily_counts(tables["issues"], tables["issue_edits"])
 

@@ -46,7 +46,8 @@ GROUP BY v.id
 DAILY_STATUS_COUNTS = f"""
 WITH issue_days AS (
     SELECT id, project_id, status_id,
-           unnest((SELECT generate_series(min(edited_on)::DATE, max(edited_on)::DATE, INTERVAL 1 DAY)
+           unnest((SELECT generate_series(min(edited_on)::DATE, max(edited_on)::DATE,
+                                          INTERVAL 1 DAY)
                    FROM issue_edits))::DATE AS day
     FROM issues
 ), last_of_day AS (

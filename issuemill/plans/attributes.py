@@ -83,12 +83,15 @@ def single_value_conflicts(spark: SparkSession, source: Source) -> DataFrame:
     tables = open_tables(spark, source)
     fields = [field for field in load_fields(tables["custom_fields"]) if not field.multiple]
     rows = field_values(tables["custom_values"], fields).where("value IS NOT NULL")
-    # Counting first keeps the text of the many healthy cells out of the aggregation.
-    crowded = rows.groupBy(*CELL).agg(F.expr("count(*) AS value_count")).where("value_count > 1")
     return (
-        rows.join(crowded, list(CELL))
-        .groupBy(*CELL, "value_count")
-        .agg(F.expr("sort_array(collect_set(value)) AS distinct_values"))
+        rows.groupBy(*CELL, "value")
+        .count()
+        .groupBy(*CELL)
+        .agg(
+            F.expr("sum(count) AS value_count"),
+            F.expr("sort_array(collect_list(value)) AS distinct_values"),
+        )
+        .where("value_count > 1")
         .withColumn("kind", F.expr("IF(size(distinct_values) = 1, 'repeat', 'conflict')"))
     )
 

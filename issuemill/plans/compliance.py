@@ -76,7 +76,8 @@ def values_in_disabled_fields(spark: SparkSession, source: Source) -> DataFrame:
     layout = Layout.load(tables["enumerations"], tables["custom_fields"])
 
     def holds_value(field: StandardField) -> Column:
-        return F.expr("done_ratio != 0") if field.name == "done_ratio" else F.isnotnull(field.column)
+        column = F.col(field.column)
+        return column != 0 if field.name == "done_ratio" else column.isNotNull()
 
     held = _fields_in_use(tables, layout, holds_value)
     return (
@@ -121,7 +122,10 @@ def blocked_issues_by_role(spark: SparkSession, source: Source) -> DataFrame:
     return (
         counts.union(zeros.selectExpr("id", "t_id", "0", "0"))
         .groupBy(F.expr("r_id AS role_id"), F.expr("t_id AS tracker_id"))
-        .agg(F.expr("sum(issues) AS issue_count"), F.expr("sum(issues - complete) AS blocked_count"))
+        .agg(
+            F.expr("sum(issues) AS issue_count"),
+            F.expr("sum(issues - complete) AS blocked_count"),
+        )
     )
 
 
@@ -139,7 +143,7 @@ def issues_report_for_role(
         role_id = roles.where(is_ordinary_role("name")).selectExpr("min(id)").first()[0]
     role = F.lit(role_id).cast("bigint")
     permissions = load_permissions(tables)
-    shown = (
+    shown = materialize(
         dataclasses.replace(permissions, access_roles=roles.where(F.col("id") == role))
         .matrix()
         .where("rule IS NULL OR rule NOT IN ('disabled', 'hidden')")
@@ -198,7 +202,7 @@ def forbidden_edits(spark: SparkSession, source: Source) -> DataFrame:
             *("edit_id", "issue_id", "user_id", "r_id AS role_id", "s_id AS status_id"),
             *("f_type", "f_id", "rule"),
         )
-        .distinct()
+        .dropDuplicates(["edit_id"])
     )
 
 

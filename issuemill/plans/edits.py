@@ -19,8 +19,7 @@ from issuemill.operators.edits import (
 from issuemill.operators.fields import load_fields
 from issuemill.operators.naming import AttributeColumn
 from issuemill.plans.reports import ISSUE_NAMES, ISSUES
-from issuemill.session import map_concurrently
-from issuemill.sources.scratch import materialize, scratch_scope
+from issuemill.sources.scratch import materialize, materialize_all, scratch_scope
 from issuemill.sources.store import TableStore
 from issuemill.sources.tables import FrameTables, Source, Tables, open_tables
 
@@ -37,7 +36,7 @@ def merge_issue_edits(spark: SparkSession, source: Source, target: str | None =
         judge_edits(edits, issues, fields=())
         .where("verdict != 'accepted'")
         .withColumnRenamed("verdict", "reason")
-        .distinct()
+        .dropDuplicates(["id"])
     )
     written = TableStore(spark, target).replace_tables(
         {"issue_edits_quarantine": rejected, "issues": apply_column_edits(issues, edits)}
@@ -116,14 +115,12 @@ def _rebuild_edited_rows(
     def of_edited_issues(rows: DataFrame, key: str) -> DataFrame:
         return rows.join(edited, F.expr(f"{key} = edited_id"), "left_semi")
 
-    history = of_edited_issues(received, "issue_id")
+    history = materialize(of_edited_issues(received, "issue_id"))
     issues = of_edited_issues(tables.scan_table("issues"), "id")
     values = of_edited_issues(tables["custom_values"], "customized_id")
     fields = [column.field for column in columns]
-    issues, values = map_concurrently(
-        tables.spark,
-        materialize,
-        [apply_column_edits(issues, history), apply_value_edits(values, history, issues, fields)],
+    issues, values = materialize_all(
+        apply_column_edits(issues, history), apply_value_edits(values, history, issues, fields)
     )
     current = FrameTables(tables.spark, {"issues": issues, "custom_values": values}, tables)
     return edited.toDF("id"), ISSUES.build(current, columns)

@@ -74,10 +74,9 @@ def reattach_unreachable_issues(
     if store.exists(REMOVED_LINKS_TABLE):
         logged = store.read(REMOVED_LINKS_TABLE).union(removed).distinct()
     freed = removed.selectExpr("id", "CAST(NULL AS bigint) AS parent_id")
-    forest = Forest.of(materialize(nested_sets.with_parents(issues.select("id", "parent_id"), freed)))
-    repaired = nested_sets.with_bounds(
-        nested_sets.with_parents(issues, freed), nested_sets.nested_set_bounds(forest)
-    )
+    attached = nested_sets.with_parents(issues, freed)
+    forest = Forest.of(materialize(attached.select("id", "parent_id")))
+    repaired = nested_sets.with_bounds(attached, nested_sets.nested_set_bounds(forest))
     return (
         store.replace_tables({REMOVED_LINKS_TABLE: logged, "issues": repaired})["issues"]
         .select("id", "parent_id", *BOUNDS)

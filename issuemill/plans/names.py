@@ -12,7 +12,7 @@ from issuemill.sources.tables import Source, open_tables
 
 
 def sanitize_names(spark: SparkSession, source: Source) -> DataFrame:
-    """A safe identifier for each issue's subject, with the id appended where characters are lost."""
+    """A safe identifier for each issue's subject, with the id appended if characters are lost."""
     issues = open_tables(spark, source)["issues"]
     return naming.sanitize_names(issues, "subject", "id").select("id", "identifier", "suffixed")
 

@@ -7,13 +7,7 @@ from pyspark.sql import functions as F
 
 from issuemill.operators import fields
 from issuemill.operators.layout import Layout
-from issuemill.operators.permissions import (
-    ROLE_TRACKER_FIELD,
-    Permissions,
-    permission_rules,
-    summarize,
-    summarize_scopes,
-)
+from issuemill.operators.permissions import ROLE_TRACKER_FIELD, Permissions, permission_rules
 from issuemill.sources.exports import export_csv
 from issuemill.sources.scratch import output_folder
 from issuemill.sources.store import TableStore
@@ -98,7 +92,8 @@ def permission_summary_closed(
 def permission_open_closed_diff(spark: SparkSession, source: Source) -> DataFrame:
     """Where closing an issue makes a role's permission on a field tighter or looser."""
     return (
-        summarize_scopes(load_permissions(open_tables(spark, source)).matrix())
+        load_permissions(open_tables(spark, source))
+        .summarize_scopes()
         .where("open_precedence != closed_precedence")
         .selectExpr(
             *ROLE_TRACKER_FIELD,
@@ -123,5 +118,5 @@ def permission_rule_sources(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def _export_scope(spark: SparkSession, source: Source, target: str | None, scope: str) -> DataFrame:
-    summary = summarize(load_permissions(open_tables(spark, source)).matrix(), scope)
+    summary = load_permissions(open_tables(spark, source)).summarize(scope)
     return export_summary(summary, (output_folder(spark, target) / SUMMARY_EXPORTS[scope]).path)

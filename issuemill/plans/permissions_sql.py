@@ -84,8 +84,8 @@ LEFT JOIN (SELECT DISTINCT role_id AS r_id, custom_field_id AS f_id, true AS gra
 PERMISSION_MATRIX = f"SELECT r_id, t_id, s_id, f_type, f_id, rule, rule_precedence FROM ({CELLS})"
 
 EXPORT_PERMISSION_MATRIX = f"""
-SELECT role, tracker, status, field, rule, rule_precedence, r_pos, r_id, r_name, t_pos, t_id, t_name,
-       s_pos, s_id, s_name, s_closed, f_pos, f_id, f_name, f_type
+SELECT role, tracker, status, field, rule, rule_precedence, r_pos, r_id, r_name,
+       t_pos, t_id, t_name, s_pos, s_id, s_name, s_closed, f_pos, f_id, f_name, f_type
 FROM ({CELLS})
 """
 
@@ -93,7 +93,8 @@ FROM ({CELLS})
 def summary(statuses: str) -> str:
     """The most permissive rule over the statuses that meet a condition."""
     return f"""
-    SELECT *, ['disabled', 'hidden', 'readonly', 'required', 'optional'][rule_precedence + 1] AS rule
+    SELECT *,
+           ['disabled', 'hidden', 'readonly', 'required', 'optional'][rule_precedence + 1] AS rule
     FROM (SELECT r_id, t_id, f_type, f_id, role, tracker, field,
                  max(rule_precedence) AS rule_precedence
           FROM ({CELLS}) WHERE {IS_ORDINARY_ROLE} AND {statuses} GROUP BY ALL)

@@ -19,8 +19,8 @@ from issuemill.operators.learning import (
     fit_duration_model,
     fit_value_model,
     predict_days,
-    with_features,
     with_split,
+    with_tokens,
 )
 from issuemill.session import map_concurrently
 from issuemill.sources.scratch import materialize
@@ -43,7 +43,7 @@ def suggest_required_values(
         actual.toDF("field_id", "id", "actual"), ["id", "field_id"], "left"
     )
     cells = materialize(with_split(cells, "actual", "missing").withColumnRenamed("id", "issue_id"))
-    cells = with_features(cells)
+    cells = with_tokens(cells)
 
     parts = map_concurrently(spark, lambda field: _suggest(cells, field, store), fields)
     scored = materialize(reduce(DataFrame.union, parts or [_without_model(cells)]))
@@ -66,7 +66,7 @@ def predict_days_to_close(
     issues = open_tables(spark, source)["issues"].selectExpr(
         "id", *FEATURE_COLUMNS, f"IF(closed_on > created_on, {days}, NULL) AS actual_days"
     )
-    issues = with_features(with_split(issues, "actual_days", "unlabelled"))
+    issues = with_tokens(with_split(issues, "actual_days", "unlabelled"))
     examples = issues.where("split = 'train'")
     median = examples.selectExpr("percentile_approx(actual_days, 0.5)").first()[0]
     if median is None:
@@ -95,10 +95,11 @@ def _suggest(cells: DataFrame, field: CustomField, store: TableStore) -> DataFra
     """One field's cells with ``suggested``, the ``commonest`` value and the model's ``path``."""
     cells = cells.where(f"field_id = {field.id}")
     examples = cells.where("split = 'train'")
-    counts = collect_configuration(examples.groupBy("actual").count(), "choices in a list field")
+    counts = collect_configuration(
+        examples.groupBy("actual").count(), "choices in a list field", [F.desc("count"), "actual"]
+    )
     if not counts:
         return _without_model(cells)
-    counts.sort(key=lambda choice: (-choice["count"], choice["actual"]))
     model = fit_value_model(examples, [choice["actual"] for choice in counts])
     return model.transform(cells).select(
         *_SUGGESTION,

@@ -66,8 +66,12 @@ LEFT JOIN users assignee ON assignee.id = i.assigned_to_id
 LEFT JOIN project_versions v ON v.id = i.fixed_version_id
 """
 
-ISSUE_NAME_COLUMNS = "tracker, project, category, status, visible_to, priority, target_version, author"
-PROJECT_STATUS_NAME = "CASE status WHEN 1 THEN 'active' WHEN 5 THEN 'closed' WHEN 9 THEN 'archived' END"
+ISSUE_NAME_COLUMNS = (
+    "tracker, project, category, status, visible_to, priority, target_version, author"
+)
+PROJECT_STATUS_NAME = (
+    "CASE status WHEN 1 THEN 'active' WHEN 5 THEN 'closed' WHEN 9 THEN 'archived' END"
+)
 
 
 def has_values(owner_type: str, key: str = "id") -> str:

@@ -40,7 +40,7 @@ def subtree_rollup(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def subtree_attribute_totals(spark: SparkSession, source: Source) -> DataFrame:
-    """Each numeric custom field summed over each issue's subtree, such as an epic's whole budget."""
+    """Each numeric custom field summed over each issue's subtree, such as an epic's budget."""
     tables = open_tables(spark, source)
     forest = Forest.of(tables["issues"])
     own = (
@@ -103,4 +103,5 @@ def project_tree_rollup(spark: SparkSession, source: Source) -> DataFrame:
         own, {"total_issues": F.sum, "open_issues": F.sum}, own=["own_issues"]
     )
     counts = ["own_issues", "total_issues", "open_issues"]
-    return nested_set_bounds(forest).join(totals.select("id", *counts), "id", "left").fillna(0, counts)
+    bounds = nested_set_bounds(forest)
+    return bounds.join(totals.select("id", *counts), "id", "left").fillna(0, counts)

@@ -194,4 +194,4 @@ def _claimed_by(spark: SparkSession, source: Source, layer: permissions.Layer) -
 
 
 def _summarize(spark: SparkSession, source: Source, scope: str) -> DataFrame:
-    return permissions.summarize(load_permissions(open_tables(spark, source)).matrix(), scope)
+    return load_permissions(open_tables(spark, source)).summarize(scope)

@@ -34,7 +34,9 @@ CONCAT_MULTI_VALUES = _cells("text_value", "multiple <> 0")
 RESOLVE_USER_ATTRIBUTES = _cells("int_value AS target_id, label", "kind = 'user'")
 RESOLVE_VERSION_ATTRIBUTES = _cells("int_value AS target_id, label", "kind = 'version'")
 
-PIVOT_ATTRIBUTES = with_attributes("issues", f"SELECT DISTINCT owner_id AS id FROM ({FILTER_VALUES})")
+PIVOT_ATTRIBUTES = with_attributes(
+    "issues", f"SELECT DISTINCT owner_id AS id FROM ({FILTER_VALUES})"
+)
 ATTACH_ATTRIBUTES = with_attributes("users", "SELECT id, login FROM users")
 
 DISPLAY_NAME = f"SELECT id, {display_name('users')} AS display_name FROM users"

@@ -18,6 +18,9 @@ MAX_CONCURRENT_ACTIONS = 8
 # Results never depend on these; they only make the jobs faster.
 DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
+    "spark.sql.ui.explainMode": "simple",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "1000",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

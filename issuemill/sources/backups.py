@@ -7,6 +7,7 @@ import re
 from collections.abc import Mapping
 from dataclasses import asdict, dataclass
 from datetime import timedelta
+from functools import reduce
 from typing import Any
 
 from py4j.protocol import Py4JJavaError
@@ -59,25 +60,25 @@ class Backup:
 
     def verify(self) -> None:
         """Raise :class:`BackupError` unless each table has the manifest's schema and row count."""
-        map_concurrently(self.folder.spark, self._verify_table, self.tables)
+        spark = self.folder.spark
+        try:
+            paths = [(self.folder / table).path for table in self.tables]
+            scans = map_concurrently(spark, lambda path: spark.read.parquet(path), paths)
+            stored = dict(zip(self.tables, scans, strict=True))
+            row_counts = _count_rows(stored)
+        except (PySparkException, Py4JJavaError) as error:
+            raise BackupError(f"cannot read the tables of {self.folder}") from error
+        for table, entry in self.tables.items():
+            expected = (StructType.fromJson(entry.schema).simpleString(), entry.row_count)
+            found = (stored[table].schema.simpleString(), row_counts.get(table, 0))
+            if found != expected:
+                raise BackupError(f"{self.folder / table} holds {found} instead of {expected}")
 
     def restore(self, target: TableStore) -> dict[str, DataFrame]:
         """Replace the target's tables, once all of them are verified and copied."""
         self.verify()
         return target.replace_tables({table: self.read(table) for table in self.tables})
 
-    def _verify_table(self, table: str) -> None:
-        entry, folder = self.tables[table], self.folder / table
-        try:
-            stored = folder.spark.read.parquet(folder.path)
-            row_count = stored.count()
-        except (PySparkException, Py4JJavaError) as error:
-            raise BackupError(f"cannot read {folder}") from error
-        if stored.schema.simpleString() != StructType.fromJson(entry.schema).simpleString():
-            raise BackupError(f"{folder} does not have the schema in the manifest")
-        if row_count != entry.row_count:
-            raise BackupError(f"{folder} has {row_count} rows instead of {entry.row_count}")
-
 
 class BackupFolder:
     """A folder of current backups and their predecessors. No backup is ever deleted."""
@@ -100,6 +101,7 @@ class BackupFolder:
                 self.spark, lambda table: _copy(tables[table], pending / table, compress), tables
             )
             manifest = dict(zip(tables, entries, strict=True))
+            Backup(pending, manifest).verify()
             (pending / MANIFEST).write_json({key: asdict(entry) for key, entry in manifest.items()})
         if current.exists():
             current.rename_to(self._rotated(current))
@@ -151,12 +153,15 @@ class BackupFolder:
 
 
 def _copy(rows: DataFrame, folder: Location, compress: bool) -> TableEntry:
-    """Write one table, and check that the files hold as many rows as were read."""
+    """Write one table, counting the rows as they come from the source."""
     source = Observation()
     rows.observe(source, F.count("*").alias("rows")).write.parquet(
         folder.path, compression="gzip" if compress else "none"
     )
-    written = rows.sparkSession.read.schema(rows.schema).parquet(folder.path).count()
-    if written != source.get["rows"]:
-        raise BackupError(f"{folder} has {written} rows instead of {source.get['rows']}")
-    return TableEntry(rows.schema.jsonValue(), written, folder.size_bytes())
+    return TableEntry(rows.schema.jsonValue(), source.get["rows"], folder.size_bytes())
+
+
+def _count_rows(tables: Mapping[str, DataFrame]) -> dict[str, int]:
+    """The row count of each table that has rows, from a single job."""
+    names = reduce(DataFrame.union, (rows.select(F.lit(name)) for name, rows in tables.items()))
+    return dict(names.toDF("table").groupBy("table").count().collect())

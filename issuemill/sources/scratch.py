@@ -12,6 +12,7 @@ from typing import Any
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from issuemill.session import map_concurrently
 from issuemill.sources.files import Location
 
 _current_scope: ContextVar[Location | None] = ContextVar("scratch_scope", default=None)
@@ -59,6 +60,11 @@ def materialize(rows: DataFrame, reader: SparkSession | None = None) -> DataFram
     return spark.read.schema(rows.schema).parquet(folder.path)
 
 
+def materialize_all(*tables: DataFrame) -> list[DataFrame]:
+    """:func:`materialize` independent results side by side."""
+    return map_concurrently(tables[0].sparkSession, materialize, tables)
+
+
 def materialize_and_measure(rows: DataFrame, **measures: str) -> tuple[DataFrame, dict[str, Any]]:
     """:func:`materialize`, with SQL aggregates over the rows taken in the same pass."""
     observation = Observation()

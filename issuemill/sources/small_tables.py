@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from issuemill.functions.literals import literal_array
@@ -13,13 +13,15 @@ from issuemill.functions.literals import literal_array
 MAX_CONFIGURATION_ROWS = 10_000
 
 
-def collect_configuration(rows: DataFrame, description: str) -> list[dict[str, Any]]:
-    """The rows of a table that shapes a plan, such as the field catalog.
+def collect_configuration(
+    rows: DataFrame, description: str, order: Sequence[Column | str]
+) -> list[dict[str, Any]]:
+    """The ordered rows of a table that shapes a plan, such as the field catalog.
 
     Administrators maintain these tables by hand, so they do not grow with the data. One that is
     larger than expected raises ``ValueError``; it is never cut short.
     """
-    collected = rows.take(MAX_CONFIGURATION_ROWS + 1)
+    collected = rows.orderBy(*order).take(MAX_CONFIGURATION_ROWS + 1)
     if len(collected) > MAX_CONFIGURATION_ROWS:
         raise ValueError(f"expected at most {MAX_CONFIGURATION_ROWS} {description}")
     return [row.asDict() for row in collected]

@@ -25,8 +25,9 @@ class Tables(ABC):
         """The table as it is stored, including columns that the library does not know."""
 
     def __getitem__(self, name: str) -> DataFrame:
+        declared = column_types(name).items()
         return self.scan_table(name).selectExpr(
-            *(f"CAST({column} AS {kind}) AS {column}" for column, kind in column_types(name).items())
+            *(f"CAST({column} AS {kind}) AS {column}" for column, kind in declared)
         )
 
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:

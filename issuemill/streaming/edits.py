@@ -83,9 +83,11 @@ def stream_edit_counts(
     def apply_batch(batch: DataFrame, number: int) -> None:
         changed = materialize(batch.join(projects, "issue_id"), spark)
         store.upsert(ISSUE_HOURS_TABLE, changed, ["issue_id", "hour_start"], mark=number)
+        earliest = changed.selectExpr("min(hour_start)").scalar()
+        recent = store.read(ISSUE_HOURS_TABLE).where(F.col("hour_start") >= earliest)
         hours = ["project_id", "hour_start"]
-        touched = store.read(ISSUE_HOURS_TABLE).join(changed.select(*hours).distinct(), hours)
-        store.upsert(PROJECT_HOURS_TABLE, _sum_per_project(touched), hours, mark=number)
+        touched = _sum_per_project(recent).join(changed.select(*hours).distinct(), hours)
+        store.upsert(PROJECT_HOURS_TABLE, touched, hours, mark=number)
 
     process_available(per_issue, store, PROJECT_HOURS_TABLE, apply_batch, "update")
     return store.read(PROJECT_HOURS_TABLE)

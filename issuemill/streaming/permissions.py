@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from issuemill.operators.permissions import (
     FORM,
     ROLE_TRACKER_FIELD,
+    SUMMARY_LABELS,
     permission_rules,
-    summarize_scopes,
     winning_rule,
 )
 from issuemill.plans.permissions import load_permissions
@@ -33,15 +33,15 @@ def stream_permission_summary(
 ) -> DataFrame:
     """Keep each role's most permissive rule over all, open and closed statuses up to date.
 
-    The summary starts as it is without workflow rules. Each batch recomputes the rows that its rules
-    touch from all the rules so far, so conflicts are settled by precedence and never by arrival.
+    The summary starts as it is without workflow rules. Each batch recomputes the rows that it
+    touches from all the rules so far, so conflicts are settled by precedence, never by arrival.
     """
     tables, store = open_tables(spark, source), TableStore(spark, target)
     arriving = permission_rules(tables.stream("workflows", files_per_batch))
     store.create(RULES_TABLE, arriving.schema)
     settings = dataclasses.replace(load_permissions(tables), rules=store.read(RULES_TABLE))
     if not store.exists(SUMMARY_TABLE):
-        store.replace_table(SUMMARY_TABLE, summarize_scopes(settings.matrix()))
+        store.replace_table(SUMMARY_TABLE, settings.summarize_scopes().drop(*SUMMARY_LABELS))
 
     def apply_batch(batch: DataFrame, number: int) -> None:
         rules = batch.groupBy(*FORM, "field_key").agg(winning_rule().alias("rule"))
@@ -55,8 +55,8 @@ def stream_permission_summary(
         )
         touched = settings.layout.fields.describe(rules, "field_key")
         keys = list(ROLE_TRACKER_FIELD)
-        summary = summarize_scopes(affected.matrix()).join(touched.select(keys).distinct(), keys)
-        store.upsert(SUMMARY_TABLE, summary, keys, mark=number)
+        summary = affected.summarize_scopes().join(touched.select(keys).distinct(), keys)
+        store.upsert(SUMMARY_TABLE, summary.drop(*SUMMARY_LABELS), keys, mark=number)
 
     process_available(arriving, store, SUMMARY_TABLE, apply_batch)
     return store.read(SUMMARY_TABLE)

@@ -26,7 +26,7 @@ def stream_issue_names(
     *,
     files_per_batch: int | None = None,
 ) -> DataFrame:
-    """Add the report's eight names to arriving issues; quarantine those that lack a required one."""
+    """Add the report's eight names to arriving issues; quarantine those lacking a required one."""
     tables, store = open_tables(spark, source), TableStore(spark, target)
     lookups = ISSUES.lookups(tables)
 

@@ -83,7 +83,7 @@ def odd_tables():
     issues = [_issue(pick, key, parent) for key, parent in _parents(pick).items()]
     ids = [issue["id"] for issue in issues]
     logins = ["ann", "", "  ", None, "Bo ", "giant"]
-    names = ["ADMIN", None, "\\N", "admin ", "", "Twin, \"A\"\n", "Twin, \"A\"\n", " Last "]
+    names = ["ADMIN", None, "\\N", "admin ", "", 'Twin, "A"\n', 'Twin, "A"\n', " Last "]
     workflows = [_workflow(pick) for _ in range(900)]
     return {
         "issues": issues,
@@ -175,8 +175,9 @@ def _custom_values(pick, issue_ids):
 
 
 def _workflow(pick):
+    types = ["WorkflowPermission"] * 3 + ["workflowpermission ", "WorkflowTransition"] * 2
     return {
-        "type": pick(["WorkflowPermission"] * 3 + ["workflowpermission ", "WorkflowTransition"] * 2),
+        "type": pick(types),
         "role_id": pick([role for role in ROLES if role not in (5, 123)]),
         "tracker_id": pick(TRACKERS),
         "old_status_id": pick(STATUSES),
@@ -195,7 +196,8 @@ def _edits(pick, issue_ids):
     for key in range(1, 701):
         field_name = pick(["status_id"] * 8 + ["STATUS_ID ", "parent_issue_id", *FIELD_NAMES])
         is_status = field_name.lower().startswith("status")
-        edited_on = FIRST_EDIT + timedelta(days=pick([0, 0, 0, 1, 4]), minutes=pick([0, 40, 50, 100]))
+        days, minutes = pick([0, 0, 0, 1, 4]), pick([0, 40, 50, 100])
+        edited_on = FIRST_EDIT + timedelta(days=days, minutes=minutes)
         edits.append(
             {
                 "id": key,

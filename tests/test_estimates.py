@@ -11,7 +11,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
 
 from issuemill.operators import clustering, similarity
-from issuemill.operators.learning import predict_days, with_features
+from issuemill.operators.learning import predict_days, with_tokens
 from issuemill.plans import analytics, attributes, predictions, roles
 from issuemill.plans.attributes_sql import ISSUE_NUMBERS
 from issuemill.plans.permissions_sql import PERMISSION_MATRIX
@@ -115,13 +115,15 @@ def test_suggestions_beat_the_commonest_value_without_seeing_test_rows(spark, da
         train, test = rows[rows.split == "train"], rows[rows.split == "test"]
         assert set(rows.suggested) <= set(train.actual)
         assert model.accuracy == pytest.approx((test.actual == test.suggested).mean())
-        assert model.baseline_accuracy == pytest.approx((test.actual == train.actual.mode()[0]).mean())
+        commonest = train.actual.mode()[0]
+        assert model.baseline_accuracy == pytest.approx((test.actual == commonest).mean())
         assert model.accuracy >= model.baseline_accuracy + 0.1
-        rescored = PipelineModel.load(model.path).transform(with_features(tables["issues"]))
+        rescored = PipelineModel.load(model.path).transform(with_tokens(tables["issues"]))
         assert set(rows.suggested.items()) <= set(tuples(rescored.select("id", "suggested")))
 
-    altered = tables["custom_values"].withColumn("value", F.expr("IF(customized_id % 5 = 0, '?', value)"))
-    again = predictions.suggest_required_values(spark, FrameTables(spark, {"custom_values": altered}, tables))
+    hidden = F.expr("IF(customized_id % 5 = 0, '?', value)")
+    altered = {"custom_values": tables["custom_values"].withColumn("value", hidden)}
+    again = predictions.suggest_required_values(spark, FrameTables(spark, altered, tables))
     assert tuples(again.drop("split", "actual")) == tuples(result.drop("split", "actual"))
 
 
@@ -136,7 +138,7 @@ def test_durations_beat_the_median_without_seeing_test_rows(spark, data_dir, tmp
     assert error <= 0.8 * baseline
     assert (model.log_error, model.baseline_log_error) == pytest.approx((error, baseline), rel=1e-3)
 
-    rescored = predict_days(PipelineModel.load(model.path), with_features(tables["issues"]))
+    rescored = predict_days(PipelineModel.load(model.path), with_tokens(tables["issues"]))
     later = F.expr("IF(id % 5 = 0, closed_on + INTERVAL 99 DAYS, closed_on)")
     altered = FrameTables(spark, {"issues": tables["issues"].withColumn("closed_on", later)})
     for other in (rescored, predictions.predict_days_to_close(spark, altered)):
@@ -170,8 +172,10 @@ def test_nothing_is_predicted_without_examples(spark, tmp_path):
         custom_fields=[(1, "IssueCustomField", "Impact", "list", 0, 1, 1, 1, [1])],
         custom_values=[("Issue", 5, 1, "high")],
     )
-    assert tuples(predictions.suggest_required_values(spark, source)) == [(5, 1, "test", "high", None)]
-    assert tuples(predictions.predict_days_to_close(spark, source)) == [(5, "unlabelled", None, None)]
+    suggestions = predictions.suggest_required_values(spark, source)
+    durations = predictions.predict_days_to_close(spark, source)
+    assert tuples(suggestions) == [(5, 1, "test", "high", None)]
+    assert tuples(durations) == [(5, "unlabelled", None, None)]
 
 
 @pytest.mark.parametrize(

@@ -23,6 +23,10 @@ def evaluate(spark, schema, rows, expression):
     return [row[0] for row in frame(spark, schema, rows).select(expression).collect()]
 
 
+def identifiers(spark, pairs):
+    return evaluate(spark, "name string, suffix string", pairs, safe_identifier("name", "suffix"))
+
+
 def test_identifiers_get_a_suffix_only_when_they_lose_characters(spark):
     expected = {
         ("total", "9"): "total",
@@ -39,14 +43,14 @@ def test_identifiers_get_a_suffix_only_when_they_lose_characters(spark):
         ("é🙂\n", "9"): "___9",
         (None, "9"): None,
     }
-    found = evaluate(spark, "name string, suffix string", expected, safe_identifier("name", "suffix"))
+    found = identifiers(spark, expected)
     assert found == list(expected.values())
 
 
 @search(max_examples=10, deadline=None, database=None)
 @given(st.lists(st.tuples(st.text(), st.text()), min_size=20, max_size=40))
 def test_any_text_becomes_an_identifier(spark, pairs):
-    found = evaluate(spark, "name string, suffix string", pairs, safe_identifier("name", "suffix"))
+    found = identifiers(spark, pairs)
     assert all(re.fullmatch("[A-Za-z_][A-Za-z0-9_]*", identifier) for identifier in found)
 
 
@@ -55,7 +59,8 @@ def test_labels_pad_cut_and_skip(spark):
     rows = [(3, 7, "Dev"), (3, 123, "Dev"), (None, 7, "Dev"), (3, 7, None)]
     narrow = evaluate(spark, schema, rows, sort_label("position", "id", "name"))
     assert narrow == ["03:07:Dev", "03:12:Dev", "07:Dev", "03:07"]
-    assert evaluate(spark, schema, rows, sort_label("position", "id", "name", 3))[1] == "003:123:Dev"
+    wide = evaluate(spark, schema, rows, sort_label("position", "id", "name", 3))
+    assert wide[1] == "003:123:Dev"
 
 
 def test_only_trailing_spaces_and_case_are_ignored(spark):

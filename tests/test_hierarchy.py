@@ -99,7 +99,8 @@ def test_chain_of_thousands_needs_only_three_tiers(spark):
 def test_cycles_of_any_length_with_long_tails(spark):
     generator = random.Random(2)
     parents, expected = chain(range(-900, -600), parent=-1), []
-    for number, (length, tail) in enumerate([(1, 0), (2, 700), (16, 3), (64, 0), (300, 5)], start=1):
+    shapes = [(1, 0), (2, 700), (16, 3), (64, 0), (300, 5)]
+    for number, (length, tail) in enumerate(shapes, start=1):
         members = generator.sample(range(number * 10_000, number * 10_000 + 999), length)
         # Rising ids hide the end of a tail from the lowest id; a tail of low ids must not win.
         below = range(number * 1000, number * 1000 + tail)[:: -1 if tail > 5 else 1]

@@ -32,7 +32,7 @@ def source(tmp_path_factory):
     keys = {"tracker_id": 1, "project_id": 1, "status_id": 2, "priority_id": 3, "author_id": 8}
     return write_tables(
         tmp_path_factory.mktemp("tracker"),
-        issues=[{"id": key, "assigned_to_id": 7, "fixed_version_id": 3, **keys} for key in (1, 2, 3)],
+        issues=[{"id": n, "assigned_to_id": 7, "fixed_version_id": 3, **keys} for n in (1, 2, 3)],
         custom_fields=[
             (key, "IssueCustomField", name, kind, multiple, 0, int(key != 5), key, [1])
             for key, name, kind, multiple, _ in FIELDS
@@ -94,8 +94,8 @@ def test_options_keep_bare_issues_and_rename_keys_in_place(spark, source, tmp_pa
 
 def test_unknown_columns_pass_through_and_keep_their_name(spark, source, tmp_path):
     tables = open_tables(spark, source)
-    extended = FrameTables(spark, {"issues": tables["issues"].selectExpr("*", "9 AS due_BY")}, tables)
-    reports.issues_report(spark, extended, str(tmp_path))
+    extended = {"issues": tables["issues"].selectExpr("*", "9 AS due_BY")}
+    reports.issues_report(spark, FrameTables(spark, extended, tables), str(tmp_path))
     row = TableStore(spark, str(tmp_path)).read("_issues").where("id = 1").first()
     assert (row["due_BY"], row["Due_by2"]) == (9, date(2015, 2, 3))
 
@@ -103,7 +103,8 @@ def test_unknown_columns_pass_through_and_keep_their_name(spark, source, tmp_pat
 def test_role_report_blanks_value_id_and_name(spark, source, tmp_path):
     compliance.issues_report_for_role(spark, source, str(tmp_path))
     row = TableStore(spark, str(tmp_path)).read("_issues_role_2").where("id = 1").first()
-    assert {row[name] for name in ("assigned_to_id", "visible_to", "Checker_id", "Checker")} == {None}
+    withheld = ("assigned_to_id", "visible_to", "Checker_id", "Checker")
+    assert {row[name] for name in withheld} == {None}
     assert (row["fixed_version_id"], row["target_version"], row["Found_in"]) == (3, "v1", "v1")
 
 

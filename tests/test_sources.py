@@ -11,6 +11,7 @@ from issuemill.sources import small_tables, store
 from issuemill.sources.database import DatabaseTables
 from issuemill.sources.exports import export_csv
 from issuemill.sources.files import Location
+from issuemill.sources.schemas import column_types
 from issuemill.sources.scratch import materialize, scratch_scope, shared_folder
 from issuemill.sources.store import TableStore
 from issuemill.sources.tables import open_tables
@@ -90,7 +91,7 @@ def test_a_cluster_must_name_its_shared_folder():
 def test_oversized_configuration_is_refused_instead_of_cut(spark):
     with pytest.raises(ValueError, match="at most"):
         small_tables.collect_configuration(
-            spark.range(small_tables.MAX_CONFIGURATION_ROWS + 1), "fields"
+            spark.range(small_tables.MAX_CONFIGURATION_ROWS + 1), "fields", ["id"]
         )
 
 
@@ -108,7 +109,7 @@ def test_catalog_tables_are_cast_to_the_declared_types(spark):
         "access_roles"
     )
     roles = open_tables(spark, "catalog:global_temp")
-    assert roles["access_roles"].dtypes == [("id", "bigint"), ("name", "string"), ("position", "int")]
+    assert roles["access_roles"].dtypes == list(column_types("access_roles").items())
     assert "extra" in roles.scan_table("access_roles").columns
     spark.catalog.dropGlobalTempView("access_roles")
 
