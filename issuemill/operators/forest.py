@@ -120,8 +120,10 @@ class Forest:
         aggregates = [aggregate(name).alias(name) for name, aggregate in totals.items()]
 
         def pass_downwards(lines: DataFrame, node: Sequence[str], values: DataFrame) -> DataFrame:
+            # Spark's size estimate ignores the explode, and must not lead it to a broadcast.
             return (
                 lines.selectExpr(*node, "explode(line) AS ancestor_id")
+                .hint("merge")
                 .join(values.selectExpr("id AS ancestor_id", *by, *totals), "ancestor_id")
                 .groupBy(*node, *by)
                 .agg(*aggregates)

@@ -41,12 +41,15 @@ def judge_values(
         .distinct()
         .join(_ids_by_kind(owners), ["kind", "id"], "left_anti")
     )
-    for flag, kind, key in (
-        ("_no_owner", "_owner", "customized_id"),
-        ("_no_target", "_target", "_target_id"),
-    ):
-        marks = missing.selectExpr(f"struct(kind, id) AS {flag}")
-        keyed = keyed.join(marks, F.expr(f"{kind} = {flag}.kind AND {key} = {flag}.id"), "left")
+
+    def flag(rows: DataFrame, name: str, kind: str, key: str) -> DataFrame:
+        marks = missing.selectExpr(f"kind AS {kind}", f"id AS {key}", f"true AS {name}")
+        return rows.join(marks, [kind, key], "left")
+
+    points = is_field((f for f in fields if f.format in _TARGET_OWNERS), "custom_field_id")
+    pointers = flag(keyed.where(points), "_no_target", "_target", "_target_id")
+    keyed = pointers.unionByName(keyed.where(~points), allowMissingColumns=True)
+    keyed = flag(keyed, "_no_owner", "_owner", "customized_id")
     reason = first_reason(
         {
             "unknown_owner_type": ~F.col("_owner").isin(*owners),

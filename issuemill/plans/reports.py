@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from issuemill.functions.codes import decode_codes
-from issuemill.functions.text import display_name
+from issuemill.functions.text import display_name, fold
 from issuemill.operators.attributes import filter_values, reference_targets, typed_cells
 from issuemill.operators.denormalize import attribute_list, denormalize
 from issuemill.operators.fields import CustomField, load_fields
@@ -19,9 +19,10 @@ from issuemill.operators.lookups import Lookup, try_required_lookups
 from issuemill.operators.naming import AttributeColumn, name_attribute_columns
 from issuemill.session import map_concurrently
 from issuemill.sources.schemas import require_columns
+from issuemill.sources.scratch import materialize, scratch_scope
 from issuemill.sources.small_tables import literal_table
 from issuemill.sources.store import TableStore
-from issuemill.sources.tables import Source, Tables, open_tables
+from issuemill.sources.tables import FrameTables, Source, Tables, open_tables
 
 
 class NameSource(NamedTuple):
@@ -47,7 +48,6 @@ ISSUE_NAMES = {
 # The tracker's project status codes.
 PROJECT_STATUSES = {1: "active", 5: "closed", 9: "archived"}
 
-# Key columns named after the names that they lead to.
 RENAMED_KEYS = {"assigned_to_id": "visible_to_id", "fixed_version_id": "target_version_id"}
 
 NEEDED_COLUMNS = {
@@ -131,6 +131,11 @@ USERS = Report("users", "users", "principal")
 REPORTS = {report.name: report for report in (ISSUES, PROJECTS, VERSIONS, USERS)}
 
 
+def with_renamed_keys(issues: DataFrame) -> DataFrame:
+    """Rename the assignee and version keys in place, after the names that they lead to."""
+    return issues.withColumnsRenamed(RENAMED_KEYS)
+
+
 def issues_report(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
     """Store ``_issues``: each issue with its custom fields as typed columns and eight names.
 
@@ -159,22 +164,26 @@ def issues_report_with_unattributed(
 ) -> DataFrame:
     """Store ``_issues`` with the issues that have no values too, and with two keys renamed."""
     shown = ["id", "visible_to_id", "visible_to", "target_version_id", "target_version"]
-    return _publish(
-        spark, source, target, ISSUES, shown, keep_unattributed=True, renamed=RENAMED_KEYS
-    )
+    return _publish(spark, source, target, ISSUES, shown, keep_unattributed=True, renamed=True)
 
 
 def refresh_reports(
-    spark: SparkSession, source: Source, target: str | None = None, *, only: str | None = None
+    spark: SparkSession,
+    source: Source,
+    target: str | None = None,
+    *,
+    only: str | None = None,
+    views_in: str | None = None,
 ) -> DataFrame:
     """The daily job: rebuild all four reports, or ``only`` one, and measure what was written.
 
-    No report is replaced until all are written, and running the job again is always safe.
+    No report is replaced until all are written, and running the job again is always safe. With
+    ``views_in``, the reports also appear under their names in that database of the catalog.
     """
     if only is not None and only not in REPORTS:
         raise ValueError(f"unknown report {only!r}; choose from {', '.join(REPORTS)}")
     reports = [REPORTS[only]] if only else list(REPORTS.values())
-    tables = open_tables(spark, source)
+    tables, store = open_tables(spark, source), TableStore(spark, target)
     map_concurrently(
         spark,
         lambda name: require_columns(name, tables.scan_table(name).columns, NEEDED_COLUMNS[name]),
@@ -182,9 +191,14 @@ def refresh_reports(
     )
     fields = load_fields(tables["custom_fields"])
     columns = {report.table: report.columns(tables, fields) for report in reports}
-    written = TableStore(spark, target).replace_tables(
-        {report.table: report.build(tables, columns[report.table]) for report in reports}
-    )
+    with scratch_scope(spark):
+        inputs = _share_small_scans(tables, reports)
+        written = store.replace_tables(
+            {r.table: r.build(inputs.get(r.name, tables), columns[r.table]) for r in reports}
+        )
+    if views_in:
+        for name in written:
+            store.expose(name, views_in)
     return reduce(
         DataFrame.union, (_measure(name, rows, columns[name]) for name, rows in written.items())
     )
@@ -236,16 +250,28 @@ def _publish(
     shown: Sequence[str],
     *,
     keep_unattributed: bool = False,
-    renamed: Mapping[str, str] | None = None,
+    renamed: bool = False,
 ) -> DataFrame:
     """Store a wide report, and return its ``shown`` columns with the attributes as one list."""
-    tables, renamed = open_tables(spark, source), dict(renamed or {})
-    columns = report.columns(tables, load_fields(tables["custom_fields"]), list(renamed.values()))
+    tables, store = open_tables(spark, source), TableStore(spark, target)
+    reserved = list(RENAMED_KEYS.values()) if renamed else []
+    columns = report.columns(tables, load_fields(tables["custom_fields"]), reserved)
     wide = report.build(tables, columns, keep_unattributed=keep_unattributed)
-    stored = TableStore(spark, target).replace_table(report.table, wide.withColumnsRenamed(renamed))
+    stored = store.replace_table(report.table, with_renamed_keys(wide) if renamed else wide)
     return stored.select(*shown, attribute_list(columns).alias("attributes"))
 
 
+def _share_small_scans(tables: Tables, reports: Sequence[Report]) -> dict[str, Tables]:
+    """Nearly all values belong to issues, so one scan picks out those of all other reports."""
+    small = [report for report in reports if report is not ISSUES]
+    if len(small) < 2:
+        return {}
+    is_theirs = fold("customized_type").isin([report.owner_type for report in small])
+    values = materialize(tables["custom_values"].where(is_theirs))
+    narrowed = FrameTables(tables.spark, {"custom_values": values}, tables)
+    return {report.name: narrowed for report in small}
+
+
 def _measure(name: str, rows: DataFrame, columns: Sequence[AttributeColumn]) -> DataFrame:
     filled = "".join(f" + count(`{column}`)" for attribute in columns for column in attribute.names)
     return rows.selectExpr(

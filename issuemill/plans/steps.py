@@ -9,7 +9,14 @@ from issuemill.operators import attributes, denormalize, forest, lookups, permis
 from issuemill.operators.fields import load_fields
 from issuemill.operators.naming import AttributeColumn
 from issuemill.plans.permissions import MATRIX_COLUMNS, load_permissions
-from issuemill.plans.reports import ISSUE_NAMES, ISSUES, PROJECT_STATUSES, USERS, Report
+from issuemill.plans.reports import (
+    ISSUE_NAMES,
+    ISSUES,
+    PROJECT_STATUSES,
+    USERS,
+    Report,
+    with_renamed_keys,
+)
 from issuemill.sources import exports
 from issuemill.sources.scratch import output_folder
 from issuemill.sources.store import TableStore
@@ -92,6 +99,11 @@ def decode_codes(spark: SparkSession, source: Source) -> DataFrame:
     return open_tables(spark, source)["projects"].select("id", "status", meaning)
 
 
+def rename_keys(spark: SparkSession, source: Source) -> DataFrame:
+    """The issues with their assignee and version keys named as a report can show them."""
+    return with_renamed_keys(scan_table(spark, source))
+
+
 def join_required_lookups(spark: SparkSession, source: Source) -> DataFrame:
     """The issues that pass the report's five required lookups, with those names."""
     tables = open_tables(spark, source)

@@ -42,6 +42,10 @@ ATTACH_ATTRIBUTES = with_attributes("users", "SELECT id, login FROM users")
 DISPLAY_NAME = f"SELECT id, {display_name('users')} AS display_name FROM users"
 DECODE_CODES = f"SELECT id, status, {PROJECT_STATUS_NAME} AS status_name FROM projects"
 
+RENAME_KEYS = """
+SELECT * RENAME (assigned_to_id AS visible_to_id, fixed_version_id AS target_version_id) FROM issues
+"""
+
 JOIN_REQUIRED_LOOKUPS = f"""
 SELECT id, tracker, project, status, priority, author FROM ({NAMED_ISSUES})
 """

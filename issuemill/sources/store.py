@@ -148,6 +148,16 @@ class TableStore:
         version = self.version(name)
         self.replace_table(name, self._rows(name, version), version.mark)
 
+    def expose(self, name: str, database: str) -> None:
+        """Point a catalog view of the same name at the table's current rows, for SQL users."""
+        version = self.version(name)
+        if version.changes or len(version.rows) != 1:
+            self.compact(name)
+        folder = self.root / name / self.version(name).rows[0]
+        self.spark.sql(
+            f"CREATE OR REPLACE VIEW {database}.`{name}` AS SELECT * FROM parquet.`{folder}`"
+        )
+
     def unused_folders(self, name: str) -> list[str]:
         """Folders of earlier versions and killed runs, for a retention policy to remove."""
         version = self.version(name)

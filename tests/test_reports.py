@@ -118,6 +118,14 @@ def test_refresh_checks_its_arguments_before_writing(spark, source, tmp_path):
     assert not list(tmp_path.iterdir())
 
 
+def test_catalog_view_follows_each_refresh(spark, source, odd_dir, tmp_path):
+    for tables in (source, odd_dir):
+        reports.refresh_reports(spark, tables, str(tmp_path), only="projects", views_in="default")
+        stored = TableStore(spark, str(tmp_path)).read("_projects")
+        assert tuples(spark.sql("SELECT * FROM default._projects")) == tuples(stored)
+    spark.sql("DROP VIEW default._projects")
+
+
 def test_failed_refresh_leaves_the_old_report_and_no_leftovers(spark, source, tmp_path):
     tables, store = open_tables(spark, source), TableStore(spark, str(tmp_path))
     manifest = reports.refresh_reports(spark, tables, str(tmp_path), only="projects")
