@@ -32,7 +32,7 @@ from issuemill.plans import (
 from issuemill.session import build_session
 from issuemill.sources.database import DatabaseTables
 from issuemill.sources.scratch import scratch_scope
-from issuemill.sources.tables import Source
+from issuemill.sources.tables import Tables, open_tables
 from issuemill.streaming import edits as edit_streams
 from issuemill.streaming import permissions as permission_streams
 from issuemill.streaming import reports as report_streams
@@ -134,8 +134,8 @@ def _setting(text: str) -> tuple[str, str]:
     return key, value
 
 
-def _open_source(spark: SparkSession, options: argparse.Namespace) -> Source:
+def _open_source(spark: SparkSession, options: argparse.Namespace) -> Tables:
     if not options.source.startswith("jdbc:"):
-        return options.source
+        return open_tables(spark, options.source, strict=True)
     secrets = json.loads(options.jdbc_options.read_text()) if options.jdbc_options else {}
     return DatabaseTables(spark, options.source, options=secrets)

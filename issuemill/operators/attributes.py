@@ -60,11 +60,13 @@ def leading_values(rows: DataFrame, keys: Sequence[str] = ("owner_id", "field_id
     """Per cell, the sorted array ``leading`` of all values that can show in its joined text.
 
     Every further value adds at least a comma, so none beyond the first ``TEXT_LIMIT + 1`` can
-    show. Spark applies this rank filter before the shuffle too, so a huge cell costs little.
+    show, nor any character of a value beyond the cell's width. Spark applies the rank filter before
+    the shuffle too, so a huge cell costs little.
     """
     rank = F.row_number().over(Window.partitionBy(*keys).orderBy(F.asc_nulls_last("value")))
     return (
-        rows.withColumn("_rank", rank)
+        rows.withColumn("value", F.expr(f"left(value, {TEXT_LIMIT})"))
+        .withColumn("_rank", rank)
         .where(f"_rank <= {TEXT_LIMIT + 1}")
         .groupBy(*keys)
         .agg(F.expr("sort_array(collect_list(value)) AS leading"))

@@ -139,21 +139,28 @@ def apply_value_edits(
     return untouched.unionByName(written, allowMissingColumns=True)
 
 
-def judge_edits(edits: DataFrame, issues: DataFrame, fields: Sequence[CustomField]) -> DataFrame:
-    """Add a ``verdict``: ``unknown_issue``, ``unknown_field``, ``malformed`` or ``accepted``."""
+def judge_edits(edits: DataFrame, fields: Sequence[CustomField]) -> DataFrame:
+    """Add a ``verdict`` on each edit by itself: ``unknown_field``, ``malformed``, ``accepted``."""
     built_in = fold("field_name").isin("status_id", *(field.name for field in STANDARD_FIELDS))
     fault = first_reason(
         {
-            "unknown_issue": F.isnull("_known"),
             "unknown_field": ~built_in & ~F.coalesce(is_field(fields, "_field"), F.lit(False)),
             "malformed": ~is_valid_column_edit() | breaks_format("new_value", "_field", fields),
         }
     )
     return (
-        edits.join(issues.selectExpr("id AS _known"), F.expr("issue_id = _known"), "left")
-        .withColumn("_field", edited_custom_field())
+        edits.withColumn("_field", edited_custom_field())
         .withColumn("verdict", F.coalesce(fault, F.lit("accepted")))
-        .drop("_known", "_field")
+        .drop("_field")
+    )
+
+
+def reject_unknown_issues(judged: DataFrame, issues: DataFrame) -> DataFrame:
+    """Overrule the ``verdict`` with ``unknown_issue`` where the edited issue does not exist."""
+    return (
+        judged.join(issues.selectExpr("id AS _known"), F.expr("issue_id = _known"), "left")
+        .withColumn("verdict", F.expr("IF(_known IS NULL, 'unknown_issue', verdict)"))
+        .drop("_known")
     )
 
 

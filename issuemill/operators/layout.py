@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from typing import Any
 
@@ -34,6 +34,9 @@ class Axis:
     def __len__(self) -> int:
         return len(self.members)
 
+    def __iter__(self) -> Iterator[dict[str, Any]]:
+        return iter(self.members)
+
     def expand(self, rows: DataFrame) -> DataFrame:
         """Repeat each row once per member, with the member's columns. Nothing is shuffled."""
         return rows.select("*", F.inline(self._constants()))

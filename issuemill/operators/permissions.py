@@ -134,34 +134,35 @@ class Permissions:
         A scope without statuses gives null. Only the workflow layer depends on the status, so the
         other layers are applied once, and the statuses are neither expanded nor aggregated.
         """
-        statuses = self.layout.statuses.members
-        strictest = (f"min(IF(s_index = {s['s_index']}, rule_precedence, NULL))" for s in statuses)
-        by_status = (
+        scopes = {scope: self._statuses_in(scope) for scope in SCOPES}
+        reach = (_workflow_reach(statuses).alias(scope) for scope, statuses in scopes.items())
+        entries = (
             rank_rules(self._placed_rules())
             .groupBy("r_id", "t_id", "f_index")
-            .agg(F.array(*map(F.expr, strictest)).alias("override"))
+            .agg(F.struct(*reach).alias("override"))
         )
         roles = self.access_roles.where(is_ordinary_role("name", excluded_roles))
-        rows = self.layout.fields.expand(self._per_tracker(roles, by_status, "f_index"))
+        rows = self.layout.fields.expand(self._per_tracker(roles, entries, "f_index"))
         rows = decide(_undecided(rows), [layer for layer in LAYERS if layer is not apply_overrides])
         unless_overruled = "IF(source IN ('default', 'field'), overrides[f_index], NULL)"
 
         def greatest(scope: str) -> str:
-            in_scope = (s["s_index"] for s in statuses if SCOPES[scope] in (None, s["s_closed"]))
-            each = "".join(f", coalesce(override[{index}], rule_precedence)" for index in in_scope)
-            return f"array_max(array(CAST(NULL AS int){each})) AS {scope}_precedence"
+            elsewhere = f"IF(override.{scope}.everywhere, NULL, rule_precedence)"
+            found = f"greatest(override.{scope}.top, {elsewhere})" if scopes[scope] else "NULL"
+            return f"CAST({found} AS int) AS {scope}_precedence"
 
         return (
             rows.withColumn("override", F.expr(unless_overruled))
-            .where(F.lit(bool(statuses)))
-            .selectExpr(*ROLE_TRACKER_FIELD, *SUMMARY_LABELS, *map(greatest, SCOPES))
+            .where(F.lit(bool(scopes["all"])))
+            .selectExpr(*ROLE_TRACKER_FIELD, *SUMMARY_LABELS, *map(greatest, scopes))
         )
 
     def summarize(self, scope: str, excluded_roles: Sequence[str] = ADMIN_ROLES) -> DataFrame:
-        """The most permissive rule per role, tracker and field over one scope of statuses."""
-        precedence = f"{_checked(scope)}_precedence AS rule_precedence"
+        """The most permissive rule per role, tracker and field over a scope that has statuses."""
+        precedence = f"{scope}_precedence AS rule_precedence"
         return (
             self.summarize_scopes(excluded_roles)
+            .where(F.lit(bool(self._statuses_in(scope))))
             .selectExpr(*ROLE_TRACKER_FIELD, *SUMMARY_LABELS, precedence)
             .withColumn("rule", decode_codes("rule_precedence", dict(enumerate(RULES))))
         )
@@ -179,8 +180,12 @@ class Permissions:
         roles, winners = materialize_all(self._describe(self.access_roles), self._winners())
         return decide(_undecided(rows.join(roles, "r_id", how).join(winners, _PLACE, "left")))
 
+    def _statuses_in(self, scope: str) -> list[int]:
+        is_closed = _closed_flag(scope)
+        return [s["s_index"] for s in self.layout.statuses if is_closed in (None, s["s_closed"])]
+
     def _describe(self, roles: DataFrame) -> DataFrame:
-        restricted = (field["f_id"] for field in self.layout.fields.members if not field["visible"])
+        restricted = (field["f_id"] for field in self.layout.fields if not field["visible"])
         grants = (
             self.field_roles.where(is_among("custom_field_id", restricted))
             .groupBy(F.expr("role_id AS r_id"))
@@ -222,15 +227,26 @@ def filter_matrix(
     matrix: DataFrame, scope: str = "all", excluded_roles: Sequence[str] = ADMIN_ROLES
 ) -> DataFrame:
     """The cells of ordinary roles in ``all``, ``open`` or ``closed`` statuses."""
-    is_closed = SCOPES[_checked(scope)]
+    is_closed = _closed_flag(scope)
     matrix = matrix.where(is_ordinary_role("r_name", excluded_roles))
     return matrix if is_closed is None else matrix.where(f"s_closed = {is_closed}")
 
 
-def _checked(scope: str) -> str:
+def _workflow_reach(statuses: Sequence[int]) -> Column:
+    """Aggregate a field's rules over some statuses.
+
+    ``top`` is the greatest winning precedence, and ``everywhere`` whether each status has a rule.
+    """
+    each = ", ".join(f"min(IF(s_index = {index}, rule_precedence, NULL))" for index in statuses)
+    winners = f"CAST(array({each}) AS array<int>)"
+    everywhere = f"size(array_compact({winners})) = {len(statuses)}"
+    return F.expr(f"struct(array_max({winners}) AS top, {everywhere} AS everywhere)")
+
+
+def _closed_flag(scope: str) -> int | None:
     if scope not in SCOPES:
         raise ValueError(f"unknown scope {scope!r}; choose from {', '.join(SCOPES)}")
-    return scope
+    return SCOPES[scope]
 
 
 def _undecided(cells: DataFrame) -> DataFrame:

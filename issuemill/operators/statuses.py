@@ -44,7 +44,7 @@ def reachability(roles: DataFrame, workflows: DataFrame, layout: Layout) -> Data
     Each role and tracker has a graph of its own, no larger than the list of statuses allows, so it
     is searched within its row after a single shuffle.
     """
-    known = [status["s_id"] for status in layout.statuses.members]
+    known = [status["s_id"] for status in layout.statuses]
     moves = (
         workflows.where(fold("type") == "workflowtransition")
         .withColumnsRenamed({"old_status_id": "origin", "new_status_id": "destination"})
@@ -58,7 +58,7 @@ def reachability(roles: DataFrame, workflows: DataFrame, layout: Layout) -> Data
         .join(moves, ["role_id", "t_id"], "left")
         .withColumn("moves", F.expr("coalesce(moves, array())"))
     )
-    closed = (status["s_id"] for status in layout.statuses.members if status["s_closed"] == 1)
+    closed = (status["s_id"] for status in layout.statuses if status["s_closed"] == 1)
     return (
         layout.statuses.expand(graphs)
         .where("s_closed = 0")

@@ -69,18 +69,18 @@ WHERE ({IS_MASKED} OR {IS_UNLISTED}) AND value_count > 0
 """
 
 BLOCKED_ISSUES_BY_ROLE = f"""
-WITH cells AS (SELECT r_id, t_id, s_id, field_key, rule FROM ({CELLS}) WHERE {IS_ORDINARY_ROLE}),
-blocked AS (
-    SELECT r_id, t_id, count(DISTINCT id) AS issues
-    FROM cells c JOIN ({_ISSUE_FIELD_USE}) i
-        ON tracker_id = t_id AND status_id = s_id AND i.field_key = c.field_key
-    WHERE rule = 'required' AND value_count = 0 GROUP BY ALL
+WITH forms AS (
+    SELECT r_id, t_id, s_id, list(field_key) FILTER (rule = 'required') AS required
+    FROM ({CELLS}) WHERE {IS_ORDINARY_ROLE} GROUP BY ALL
+), gaps AS (
+    SELECT id, tracker_id AS t_id, status_id AS s_id,
+           list(field_key) FILTER (value_count = 0) AS unfilled
+    FROM ({_ISSUE_FIELD_USE}) GROUP BY ALL
 )
-SELECT r_id AS role_id, t_id AS tracker_id,
-       (SELECT count(*) FROM issues i
-        WHERE i.tracker_id = pairs.t_id AND status_id IN (SELECT s_id FROM cells)) AS issue_count,
-       coalesce(issues, 0) AS blocked_count
-FROM (SELECT DISTINCT r_id, t_id FROM cells) pairs LEFT JOIN blocked USING (r_id, t_id)
+SELECT r_id AS role_id, t_id AS tracker_id, count(id) AS issue_count,
+       count(*) FILTER (list_has_any(required, unfilled)) AS blocked_count
+FROM forms LEFT JOIN gaps USING (t_id, s_id)
+GROUP BY ALL
 """
 
 ISSUES_REPORT_FOR_ROLE = f"""

@@ -14,6 +14,7 @@ from issuemill.operators.edits import (
     apply_column_edits,
     apply_value_edits,
     judge_edits,
+    reject_unknown_issues,
     value_periods,
 )
 from issuemill.operators.fields import load_fields
@@ -33,7 +34,7 @@ def merge_issue_edits(spark: SparkSession, source: Source, target: str | None =
     issues = tables.scan_table("issues")
     edits = tables["issue_edits"].where(fold("field_name").isin(*EDITABLE_COLUMNS))
     rejected = (
-        judge_edits(edits, issues, fields=())
+        reject_unknown_issues(judge_edits(edits, fields=()), issues)
         .where("verdict != 'accepted'")
         .withColumnRenamed("verdict", "reason")
         .dropDuplicates(["id"])

@@ -52,6 +52,11 @@ class Location:
         listing = self._file_system.listStatus(self._hadoop_path)
         return sorted(status.getPath().getName() for status in listing)
 
+    def last_child(self, pattern: str) -> Location | None:
+        """The last entry by name that matches a glob pattern, without fetching all the names."""
+        matches = self._file_system.globStatus((self / pattern)._hadoop_path)
+        return self / matches[-1].getPath().getName() if matches else None
+
     def size_bytes(self) -> int:
         """The size of everything at or below this path."""
         return self._file_system.getContentSummary(self._hadoop_path).getLength()

@@ -23,9 +23,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from issuemill.session import map_concurrently
+from issuemill.sources.files import Location
 from issuemill.sources.scratch import output_folder
 
 MAX_CHANGE_SETS = 8
+MAX_CHANGED_SHARE = 0.1
 
 # Bookkeeping columns of a change set. The hyphen keeps them apart from any report column.
 _KEPT, _VERSION, _AGE = "change-kept", "change-version", "change-age"
@@ -58,14 +60,14 @@ class TableStore:
 
     def exists(self, name: str) -> bool:
         """Whether the table has been published."""
-        return bool(self._version_files(name))
+        return self._version_file(name) is not None
 
     def version(self, name: str) -> Version:
         """The current version of a table."""
-        files = self._version_files(name)
-        if not files:
+        file = self._version_file(name)
+        if file is None:
             raise FileNotFoundError(f"no table {name} in {self.root}")
-        return Version(**(self.root / name / "versions" / files[-1]).read_json())
+        return Version(**file.read_json())
 
     def read(self, name: str) -> DataFrame:
         """The current rows. The DataFrame keeps showing them after later writes."""
@@ -110,7 +112,7 @@ class TableStore:
             self._publish(name, Version(number, schema, [folders[name].name], mark=mark))
 
     def append(self, name: str, rows: DataFrame, mark: Mark = None) -> None:
-        """Add rows to an existing table."""
+        """Add rows to an existing table, as one more folder until the next :meth:`compact`."""
         version = self._next_version(name, mark)
         folder = self._write(name, "rows", rows)
         self._publish(name, dataclasses.replace(version, rows=[*version.rows, folder]))
@@ -126,8 +128,8 @@ class TableStore:
     ) -> None:
         """Remove the keys in ``delete``, then insert or update ``rows``, which are unique on keys.
 
-        Only the changes are written. Once ``MAX_CHANGE_SETS`` have piled up they are folded into
-        the table, which keeps reads cheap.
+        Only the changes are written. Whenever ``MAX_CHANGE_SETS`` have piled up they are merged
+        into one, or into the table itself once they are large enough to be worth rewriting it.
         """
         version = self._next_version(name, mark)
         if not version.rows:
@@ -141,7 +143,7 @@ class TableStore:
         version = dataclasses.replace(version, changes=[*version.changes, folder], keys=keys)
         self._publish(name, version)
         if len(version.changes) >= MAX_CHANGE_SETS:
-            self.compact(name)
+            self._merge_changes(name, version)
 
     def compact(self, name: str) -> None:
         """Rewrite a table as one plain Parquet folder, with the same rows and mark."""
@@ -165,9 +167,8 @@ class TableStore:
         table = self.root / name
         return [(table / child).path for child in table.children() if child not in used]
 
-    def _version_files(self, name: str) -> list[str]:
-        files = (self.root / name / "versions").children()
-        return [file for file in files if file.endswith(".json")]
+    def _version_file(self, name: str) -> Location | None:
+        return (self.root / name / "versions").last_child("*.json")
 
     def _next_version(self, name: str, mark: Mark) -> Version:
         current = self.version(name)
@@ -190,13 +191,28 @@ class TableStore:
         rows = self._scan(name, version.rows, StructType.fromJson(version.schema))
         if not version.changes:
             return rows
-        keys = list(version.keys)
-        schema = StructType.fromJson(version.schema).add(_KEPT, "boolean")
-        changes = self._scan(name, version.changes, schema.add(_VERSION, "integer"))
-        newest_first = Window.partitionBy(*keys).orderBy(F.desc(_VERSION), F.desc(_KEPT))
-        current = (
-            changes.withColumn(_AGE, F.row_number().over(newest_first))
-            .where((F.col(_AGE) == 1) & F.col(_KEPT))
-            .drop(_AGE, _KEPT, _VERSION)
-        )
-        return current.unionByName(rows.join(changes, keys, "left_anti"))
+        changes = self._changes(name, version)
+        changed = _newest(changes, version.keys).where(F.col(_KEPT)).drop(_KEPT, _VERSION)
+        return changed.unionByName(rows.join(changes, list(version.keys), "left_anti"))
+
+    def _changes(self, name: str, version: Version) -> DataFrame:
+        schema = StructType.fromJson(version.schema).add(_KEPT, "boolean").add(_VERSION, "integer")
+        return self._scan(name, version.changes, schema)
+
+    def _merge_changes(self, name: str, version: Version) -> None:
+        def size(folders: Sequence[str]) -> int:
+            return sum((self.root / name / folder).size_bytes() for folder in folders)
+
+        if size(version.changes) > MAX_CHANGED_SHARE * size(version.rows):
+            self.compact(name)
+            return
+        merged = self._write(name, "changes", _newest(self._changes(name, version), version.keys))
+        following = self._next_version(name, version.mark)
+        self._publish(name, dataclasses.replace(following, changes=[merged]))
+
+
+def _newest(changes: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The last change of each key. A key has at most two per change set, so no window is large."""
+    newest_first = Window.partitionBy(*keys).orderBy(F.desc(_VERSION), F.desc(_KEPT))
+    ranked = changes.withColumn(_AGE, F.row_number().over(newest_first))
+    return ranked.where(F.col(_AGE) == 1).drop(_AGE)

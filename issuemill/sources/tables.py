@@ -8,7 +8,7 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
-from issuemill.sources.schemas import SCHEMAS, column_types
+from issuemill.sources.schemas import SCHEMAS, column_types, require_columns
 from issuemill.sources.store import TableStore
 
 CATALOG_PREFIX = "catalog:"
@@ -25,9 +25,10 @@ class Tables(ABC):
         """The table as it is stored, including columns that the library does not know."""
 
     def __getitem__(self, name: str) -> DataFrame:
-        declared = column_types(name).items()
-        return self.scan_table(name).selectExpr(
-            *(f"CAST({column} AS {kind}) AS {column}" for column, kind in declared)
+        rows, declared = self.scan_table(name), column_types(name)
+        require_columns(name, rows.columns, declared)
+        return rows.selectExpr(
+            *(f"CAST({column} AS {kind}) AS {column}" for column, kind in declared.items())
         )
 
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
@@ -41,10 +42,14 @@ class FolderTables(Tables):
     A table that a job has published in the same folder takes precedence over the extract. So jobs
     can write back to their source, and the target of a restore is a source too. An instance lists
     each table once and then keeps showing that state.
+
+    Files are read with the declared schema, under which a missing column is null. With ``strict``,
+    each table's own schema is read first, and a missing column is an error.
     """
 
-    def __init__(self, spark: SparkSession, folder: str) -> None:
+    def __init__(self, spark: SparkSession, folder: str, *, strict: bool = False) -> None:
         super().__init__(spark)
+        self._strict = strict
         self._published = TableStore(spark, folder)
         self._folder = self._published.root
         self._whole: dict[str, DataFrame] = {}
@@ -63,7 +68,7 @@ class FolderTables(Tables):
         if name not in self._declared:
             self._declared[name] = (
                 super().__getitem__(name)
-                if self._published.exists(name)
+                if self._strict or self._published.exists(name)
                 else self.spark.read.schema(SCHEMAS[name]).parquet(f"{self._folder}/{name}.parquet")
             )
         return self._declared[name]
@@ -113,11 +118,11 @@ class FrameTables(Tables):
 Source = str | Tables
 
 
-def open_tables(spark: SparkSession, source: Source) -> Tables:
+def open_tables(spark: SparkSession, source: Source, *, strict: bool = False) -> Tables:
     """The tables of a job's source: a folder, ``catalog:<database>``, or ready :class:`Tables`."""
     if isinstance(source, Tables):
         return source
     location = os.fspath(source)
     if location.startswith(CATALOG_PREFIX):
         return CatalogTables(spark, location.removeprefix(CATALOG_PREFIX))
-    return FolderTables(spark, location)
+    return FolderTables(spark, location, strict=strict)

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from issuemill.operators.edits import judge_edits, latest_edits
+from issuemill.operators.edits import judge_edits, latest_edits, reject_unknown_issues
 from issuemill.operators.fields import load_fields
 from issuemill.sources.schemas import SCHEMAS
 from issuemill.sources.scratch import materialize
@@ -108,7 +108,8 @@ def stream_validate_edits(
 
     def apply_batch(batch: DataFrame, number: int) -> None:
         # A stateful stream runs without adaptive execution; the job's session has it for the join.
-        judged = judge_edits(materialize(batch, spark), tables["issues"], fields)
+        judged = materialize(judge_edits(batch, fields), spark)
+        judged = reject_unknown_issues(judged, tables["issues"])
         routed = {
             ACCEPTED_TABLE: judged.where("verdict = 'accepted'").drop("verdict"),
             QUARANTINE_TABLE: judged.where("verdict != 'accepted'"),

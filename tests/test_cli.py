@@ -35,6 +35,12 @@ def test_incomplete_commands_are_refused(line):
         parse(line)
 
 
+def test_a_missing_column_is_an_error(spark, tmp_path):
+    spark.range(1).write.parquet(f"{tmp_path}/users.parquet")
+    with pytest.raises(ValueError, match="users lacks the columns login"):
+        cli.run(spark, parse(f"display_name --source {tmp_path}"))
+
+
 def test_rows_are_written_and_scratch_is_removed(spark, odd_dir, tmp_path):
     shared = Path(spark.conf.get("spark.checkpoint.dir"))
     before = set(shared.iterdir())

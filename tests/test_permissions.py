@@ -5,6 +5,7 @@ from pyspark.errors import AnalysisException
 
 from issuemill.operators.permissions import filter_matrix
 from issuemill.plans import permissions, workflows
+from issuemill.sources.tables import FrameTables, open_tables
 from tests.odd_tracker import odd_tables
 from tests.support import tuples, write_tables
 
@@ -89,6 +90,16 @@ def test_summary_files_hold_the_most_permissive_rule(spark, source, tmp_path, jo
     assert [file.read_bytes().decode() for file in folder.glob("*.csv")] == files
 
 
+def test_a_scope_without_statuses_has_no_summary(spark, source):
+    tables = open_tables(spark, source)
+    never_closed = {"enumerations": tables["enumerations"].where(f"id != {DONE}")}
+    settings = permissions.load_permissions(FrameTables(spark, never_closed, tables))
+    assert settings.summarize("closed").isEmpty()
+    assert settings.summarize("open").count() == 2 * 2 * 15
+    assert settings.summarize("open", excluded_roles=()).count() == 3 * 2 * 15
+    assert tuples(settings.summarize_scopes().select("closed_precedence").distinct()) == [(None,)]
+
+
 def test_unknown_scope_is_rejected(spark):
     with pytest.raises(ValueError, match="unknown scope"):
         filter_matrix(spark.range(1), "ajar")

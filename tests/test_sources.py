@@ -50,8 +50,12 @@ def test_a_failed_check_publishes_nothing(spark, tables, tmp_path):
         tables.read("a")
 
 
-def test_upserts_follow_a_dictionary_through_compaction(spark, tables, monkeypatch):
+@pytest.mark.parametrize(("tolerated_share", "change_sets_left"), [(0.1, 1), (1000, 2)])
+def test_upserts_follow_a_dictionary_through_compaction(
+    spark, tables, monkeypatch, tolerated_share, change_sets_left
+):
     monkeypatch.setattr(store, "MAX_CHANGE_SETS", 3)
+    monkeypatch.setattr(store, "MAX_CHANGED_SHARE", tolerated_share)
     tables.create("t", PAIRS)
     expected = {}
     batches = [
@@ -67,7 +71,7 @@ def test_upserts_follow_a_dictionary_through_compaction(spark, tables, monkeypat
         expected = {key: name for key, name in expected.items() if key not in deleted} | rows
         assert tuples(tables.read("t")) == sorted(expected.items())
         assert tables.version("t").mark == number
-    assert len(tables.version("t").changes) == 1
+    assert len(tables.version("t").changes) == change_sets_left
 
 
 def test_scratch_lives_in_the_shared_folder_and_ends_with_its_scope(spark):
