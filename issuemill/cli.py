@@ -76,7 +76,7 @@ def build_parser() -> argparse.ArgumentParser:
     common.add_argument("--output", help="a new folder for the returned rows; else some are shown")
     common.add_argument("--jdbc-options", type=Path, help="a JSON file with the user and password")
     common.add_argument("--conf", action="append", default=[], type=_setting, metavar="KEY=VALUE")
-    common.add_argument("-v", "--verbose", action="store_true", help="log what is written")
+    common.add_argument("-v", "--verbose", action="store_true", help="log each table and backup")
     commands = parser.add_subparsers(metavar="job", required=True)
     for name, job in all_jobs().items():
         text = inspect.getdoc(job)

@@ -54,20 +54,35 @@ class OrderedGroups:
     blocked: DataFrame
     keys: Sequence[str]
     order: Sequence[str]
-    is_cut: bool
+    in_cut_group: Column | None = None
 
     @classmethod
-    def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> OrderedGroups:
-        """Group the rows. They are read more than once, so materialize costly ones first."""
+    def of(
+        cls,
+        rows: DataFrame,
+        keys: Sequence[str],
+        order: Sequence[str],
+        row_count: int | None = None,
+    ) -> OrderedGroups:
+        """Group the rows, counting them unless ``row_count`` is known.
+
+        They are read more than once, so materialize costly ones first.
+        """
         position = F.struct(F.xxhash64(*keys).alias("_group"), *order)
         positions = rows.select(position.alias("position"))
-        cuts = _choose_cuts(positions)
+        cuts = _choose_cuts(positions, rows.count() if row_count is None else row_count)
         if not cuts:
-            return cls(rows.withColumn("_block", F.lit(0)), keys, order, is_cut=False)
+            return cls(rows.withColumn("_block", F.lit(0)), keys, order)
         block = _count_cuts_up_to(position, cuts, positions.dtypes[0][1])
         cut_groups = ", ".join(f"{group}L" for group in cuts)
         in_cut_group = F.expr(f"xxhash64({', '.join(keys)}) IN ({cut_groups})")
-        return cls(rows.withColumn("_block", F.when(in_cut_group, block)), keys, order, is_cut=True)
+        blocked = rows.withColumn("_block", F.when(in_cut_group, block))
+        return cls(blocked, keys, order, in_cut_group)
+
+    @property
+    def is_cut(self) -> bool:
+        """Whether any group was large enough to be cut."""
+        return self.in_cut_group is not None
 
     def before(self, **totals: Total) -> OrderedGroups:
         """Add totals over the earlier rows of each row's group; null for the first row."""
@@ -102,7 +117,7 @@ class OrderedGroups:
         block_keys = [*self.keys, "_block"]
         earlier = _preceding(self.keys, [direction("_block")])
         carried = (
-            self.blocked.where("_block IS NOT NULL")
+            self.blocked.where(self.in_cut_group)
             .groupBy(*block_keys)
             .agg(*(aggregate(value).alias(name) for name, (aggregate, value) in totals.items()))
             .withColumns(
@@ -135,9 +150,8 @@ def _preceding(keys: Sequence[str], order: Sequence[Column]) -> WindowSpec:
     return Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
 
 
-def _choose_cuts(positions: DataFrame) -> dict[int, list[str]]:
+def _choose_cuts(positions: DataFrame, row_count: int) -> dict[int, list[str]]:
     """The ascending positions, as JSON, at which to cut each group that exceeds a block."""
-    row_count = positions.count()
     if row_count < MIN_BLOCKS * MIN_BLOCK_ROWS:
         return {}
     block_rows = max(MIN_BLOCK_ROWS, row_count / MAX_BLOCKS)

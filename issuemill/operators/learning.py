@@ -24,9 +24,11 @@ _TOKENS = r"""concat(
           concat_ws('=', 'effort', rint(2 * log2(estimated_hours)))),
     regexp_extract_all(lower(subject), r'[\p{L}\p{N}]+', 0))"""
 
+# A list field has a handful of entries. Stray text in it must not make the model grow without end.
+MAX_CHOICES = 1000
 VALUE_BUCKETS = 4096
-# The regression is solved from one pass, at a cost that grows with the square of this.
-DURATION_BUCKETS = 1024
+# The regression is solved from one pass, in a time that grows with the cube of this.
+DURATION_BUCKETS = 512
 
 TEST_SHARE = 5
 RIDGE_PENALTY = 0.01
@@ -45,10 +47,17 @@ def with_tokens(issues: DataFrame) -> DataFrame:
     return issues.withColumn("tokens", F.expr(_TOKENS))
 
 
+def common_choices(examples: DataFrame) -> list[str]:
+    """The values of ``actual`` that a model may suggest, commonest first."""
+    ranked = examples.groupBy("actual").count().orderBy(F.desc("count"), "actual")
+    return [row.actual for row in ranked.take(MAX_CHOICES)]
+
+
 def fit_value_model(examples: DataFrame, values: Sequence[str]) -> PipelineModel:
     """A naive Bayes model of ``actual``, which adds one of the ``values`` as ``suggested``."""
     hashing = _hashing(VALUE_BUCKETS)
-    numbered = StringIndexerModel.from_labels(list(values), "actual", "label").transform(examples)
+    numbering = StringIndexerModel.from_labels(list(values), "actual", "label", "skip")
+    numbered = numbering.transform(examples)
     naming = IndexToString(inputCol="prediction", outputCol="suggested", labels=list(values))
     return PipelineModel([hashing, NaiveBayes().fit(hashing.transform(numbered)), naming])
 

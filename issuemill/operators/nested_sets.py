@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from issuemill.functions.codes import all_reasons
 from issuemill.operators.forest import Forest
 from issuemill.operators.groups import OrderedGroups
-from issuemill.sources.scratch import materialize
+from issuemill.sources.scratch import materialize, materialize_and_measure
 
 BOUNDS = ("root_id", "lft", "rgt")
 
@@ -25,10 +25,11 @@ def sibling_offsets(forest: Forest, *, per_root: bool = False) -> DataFrame:
         {"subtree_size": F.sum},
         own=["parent_id"],
     )
-    sizes = materialize(sizes).withColumn("lone_root", F.expr("IF(parent_id IS NULL, id, NULL)"))
+    sizes, measured = materialize_and_measure(sizes, nodes="count(*)")
+    sizes = sizes.withColumn("lone_root", F.expr("IF(parent_id IS NULL, id, NULL)"))
     family = ["parent_id", "lone_root"] if per_root else ["parent_id"]
     return (
-        OrderedGroups.of(sizes, family, ["id"])
+        OrderedGroups.of(sizes, family, ["id"], measured["nodes"])
         .before(size_before=(F.sum, "subtree_size"), siblings_before=(F.sum, F.lit(1)))
         .rows()
         .selectExpr(

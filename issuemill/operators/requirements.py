@@ -37,11 +37,10 @@ def count_complete(
     that differed only in that chunk then merge.
 
     Args:
-        requirements: the keys and ``need`` bits.
+        requirements: the keys and ``need`` bits. They are read once per chunk.
         patterns: the keys, ``has`` bits, and the number of ``records`` with exactly those.
     """
     needs, has = chunk_names("need", field_count), chunk_names("has", field_count)
-    requirements = materialize(requirements)
     prefixes = materialize_all(
         *(requirements.select(*keys, *needs[: chunk + 1]).distinct() for chunk in range(len(needs)))
     )

@@ -31,9 +31,11 @@ from issuemill.operators.validation import missing_keys
 from issuemill.plans.permissions import load_permissions
 from issuemill.plans.reports import ISSUE_NAMES, ISSUES
 from issuemill.sources.schemas import column_types
-from issuemill.sources.scratch import materialize
+from issuemill.sources.scratch import materialize, materialize_all
 from issuemill.sources.store import TableStore
-from issuemill.sources.tables import Source, Tables, open_tables
+from issuemill.sources.tables import Source, open_tables
+
+_ISSUE_STATE = ("id", "tracker_id AS t_id", "status_id AS s_id")
 
 
 def dangling_references(spark: SparkSession, source: Source) -> DataFrame:
@@ -79,11 +81,20 @@ def values_in_disabled_fields(spark: SparkSession, source: Source) -> DataFrame:
         column = F.col(field.column)
         return column != 0 if field.name == "done_ratio" else column.isNotNull()
 
-    held = _fields_in_use(tables, layout, holds_value)
+    built_in = _built_in_values(tables["issues"], holds_value).withColumn("count", F.lit(1))
+    custom = (
+        _custom_values(tables["custom_values"])
+        .groupBy("id", "field_key")
+        .count()
+        .join(tables["issues"].selectExpr(*_ISSUE_STATE), "id")
+    )
+    held = layout.fields.describe(built_in.unionByName(custom), "field_key")
     return (
         layout.trackers.describe(held, "t_id")
         .where(f"({DISABLED_BY_MASK}) OR ({DISABLED_BY_LIST})")
-        .selectExpr("id AS issue_id", "f_type", "f_id", "t_id AS tracker_id", "value_count")
+        .selectExpr(
+            "id AS issue_id", "f_type", "f_id", "t_id AS tracker_id", "count AS value_count"
+        )
     )
 
 
@@ -98,11 +109,16 @@ def blocked_issues_by_role(spark: SparkSession, source: Source) -> DataFrame:
         is_text = column_types("issues")[field.column] == "string"
         return is_filled(field.column) if is_text else F.isnotnull(field.column)
 
-    # Every issue has a tracker, so every issue has a field in use and appears here.
-    patterns = materialize(
-        _fields_in_use(tables, layout, is_set)
-        .groupBy("id", *state)
-        .agg(*collect_bits("f_index", "has", field_count))
+    # One aggregation meets issues with their values; only the issue's own rows bring its state.
+    patterns = (
+        _built_in_values(tables["issues"], is_set)
+        .unionByName(_custom_values(tables["custom_values"]), allowMissingColumns=True)
+        .transform(layout.fields.describe, "field_key")
+        .groupBy("id")
+        .agg(
+            *(F.max(key).alias(key) for key in state), *collect_bits("f_index", "has", field_count)
+        )
+        .where("t_id IS NOT NULL")
         .groupBy(*state, *chunk_names("has", field_count))
         .agg(F.expr("count(*) AS records"))
     )
@@ -112,6 +128,7 @@ def blocked_issues_by_role(spark: SparkSession, source: Source) -> DataFrame:
         .groupBy(*FORM)
         .agg(*collect_bits("required", "need", field_count))
     )
+    patterns, requirements = materialize_all(patterns, requirements)
     counts = (
         count_complete(requirements, patterns, state, field_count)
         .join(patterns.groupBy(*state).agg(F.expr("sum(records) AS issues")), state)
@@ -206,20 +223,17 @@ def forbidden_edits(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
-def _fields_in_use(
-    tables: Tables, layout: Layout, in_use: Callable[[StandardField], Column]
-) -> DataFrame:
-    """``id, t_id, s_id, value_count`` and the field's columns, per field that an issue fills."""
-    issue = ("id", "t_id", "s_id")
-    issues = tables["issues"].selectExpr("*", "tracker_id AS t_id", "status_id AS s_id")
+def _built_in_values(issues: DataFrame, in_use: Callable[[StandardField], Column]) -> DataFrame:
+    """``id, t_id, s_id, field_key`` for each built-in field that an issue uses."""
     used = F.array(*(F.when(in_use(field), field.name) for field in STANDARD_FIELDS))
-    built_in = issues.select(*issue, F.explode(used), F.lit(1))
-    custom = (
-        filter_values(tables["custom_values"], "issue")
-        .where(is_filled("value"))
-        .groupBy(*CELL)
-        .count()
-        .join(issues, F.expr("owner_id = id"))
-        .selectExpr(*issue, "CAST(field_id AS string) AS field_key", "count AS value_count")
+    return (
+        issues.withColumn("field_key", F.explode(used))
+        .where("field_key IS NOT NULL")
+        .selectExpr(*_ISSUE_STATE, "field_key")
     )
-    return layout.fields.describe(custom.union(built_in), "field_key")
+
+
+def _custom_values(custom_values: DataFrame) -> DataFrame:
+    """``id, field_key`` for each value row of an issue that is not blank."""
+    filled = filter_values(custom_values, "issue").where(is_filled("value"))
+    return filled.selectExpr("owner_id AS id", "CAST(field_id AS string) AS field_key")

@@ -16,6 +16,7 @@ from issuemill.operators.attributes import field_values, first_filled_values
 from issuemill.operators.fields import CustomField, load_fields, with_tracker_fields
 from issuemill.operators.learning import (
     FEATURE_COLUMNS,
+    common_choices,
     fit_duration_model,
     fit_value_model,
     predict_days,
@@ -24,7 +25,6 @@ from issuemill.operators.learning import (
 )
 from issuemill.session import map_concurrently
 from issuemill.sources.scratch import materialize
-from issuemill.sources.small_tables import collect_configuration
 from issuemill.sources.store import TableStore
 from issuemill.sources.tables import Source, open_tables
 
@@ -95,15 +95,13 @@ def _suggest(cells: DataFrame, field: CustomField, store: TableStore) -> DataFra
     """One field's cells with ``suggested``, the ``commonest`` value and the model's ``path``."""
     cells = cells.where(f"field_id = {field.id}")
     examples = cells.where("split = 'train'")
-    counts = collect_configuration(
-        examples.groupBy("actual").count(), "choices in a list field", [F.desc("count"), "actual"]
-    )
-    if not counts:
+    choices = common_choices(examples)
+    if not choices:
         return _without_model(cells)
-    model = fit_value_model(examples, [choice["actual"] for choice in counts])
+    model = fit_value_model(examples, choices)
     return model.transform(cells).select(
         *_SUGGESTION,
-        F.lit(counts[0]["actual"]).alias("commonest"),
+        F.lit(choices[0]).alias("commonest"),
         F.lit(_save(model, store, f"field-{field.id}")).alias("path"),
     )
 

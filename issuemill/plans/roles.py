@@ -29,6 +29,7 @@ def similar_roles(spark: SparkSession, source: Source, *, threshold: float = 0.8
     about once in 500.
     """
     tables = open_tables(spark, source)
+    # Repeats vanish before the shuffle, so a set is only as large as the configuration allows.
     rule_sets = (
         permission_rules(tables["workflows"])
         .where("field_key IS NOT NULL AND rule IS NOT NULL")

@@ -13,6 +13,7 @@ table it reads. Each table expects one writer at a time.
 from __future__ import annotations
 
 import dataclasses
+import logging
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass
@@ -34,6 +35,8 @@ _KEPT, _VERSION, _AGE = "change-kept", "change-version", "change-age"
 
 Mark = int | str | None
 
+log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class Version:
@@ -69,9 +72,23 @@ class TableStore:
             raise FileNotFoundError(f"no table {name} in {self.root}")
         return Version(**file.read_json())
 
-    def read(self, name: str) -> DataFrame:
-        """The current rows. The DataFrame keeps showing them after later writes."""
-        return self._rows(name, self.version(name))
+    def read(self, name: str, keys: DataFrame | None = None) -> DataFrame:
+        """The current rows, which the DataFrame keeps showing after later writes.
+
+        ``keys`` picks rows by their key before changes are laid over them, which is much cheaper
+        than joining afterwards.
+        """
+        version = self.version(name)
+
+        def picked(rows: DataFrame) -> DataFrame:
+            return rows if keys is None else rows.join(keys, keys.columns, "left_semi")
+
+        rows = picked(self._scan(name, version.rows, StructType.fromJson(version.schema)))
+        if not version.changes:
+            return rows
+        changes = picked(self._changes(name, version))
+        changed = _newest(changes, version.keys).where(F.col(_KEPT)).drop(_KEPT, _VERSION)
+        return changed.unionByName(rows.join(changes, list(version.keys), "left_anti"))
 
     def create(self, name: str, schema: StructType | str) -> None:
         """Publish an empty table, unless the table exists."""
@@ -147,8 +164,7 @@ class TableStore:
 
     def compact(self, name: str) -> None:
         """Rewrite a table as one plain Parquet folder, with the same rows and mark."""
-        version = self.version(name)
-        self.replace_table(name, self._rows(name, version), version.mark)
+        self.replace_table(name, self.read(name), self.version(name).mark)
 
     def expose(self, name: str, database: str) -> None:
         """Point a catalog view of the same name at the table's current rows, for SQL users."""
@@ -161,7 +177,10 @@ class TableStore:
         )
 
     def unused_folders(self, name: str) -> list[str]:
-        """Folders of earlier versions and killed runs, for a retention policy to remove."""
+        """Folders of earlier versions and killed runs, for a retention policy to remove.
+
+        Ask while no job writes the table: a write in progress is not in use yet either.
+        """
         version = self.version(name)
         used = {"versions", *version.rows, *version.changes}
         table = self.root / name
@@ -177,6 +196,7 @@ class TableStore:
     def _publish(self, name: str, version: Version) -> None:
         file = self.root / name / "versions" / f"{version.number:08d}.json"
         file.write_json(dataclasses.asdict(version))
+        log.info("published version %d of %s in %s", version.number, name, self.root)
 
     def _write(self, name: str, prefix: str, rows: DataFrame) -> str:
         with (self.root / name).new_folder(prefix) as folder:
@@ -185,15 +205,9 @@ class TableStore:
 
     def _scan(self, name: str, folders: Sequence[str], schema: StructType) -> DataFrame:
         paths = ((self.root / name / folder).path for folder in folders)
-        return self.spark.read.schema(schema).parquet(*paths)
-
-    def _rows(self, name: str, version: Version) -> DataFrame:
-        rows = self._scan(name, version.rows, StructType.fromJson(version.schema))
-        if not version.changes:
-            return rows
-        changes = self._changes(name, version)
-        changed = _newest(changes, version.keys).where(F.col(_KEPT)).drop(_KEPT, _VERSION)
-        return changed.unionByName(rows.join(changes, list(version.keys), "left_anti"))
+        rows = self.spark.read.schema(schema).parquet(*paths)
+        # The limit tells the optimizer that there is nothing, so it can drop the joins above.
+        return rows if folders else rows.limit(0)
 
     def _changes(self, name: str, version: Version) -> DataFrame:
         schema = StructType.fromJson(version.schema).add(_KEPT, "boolean").add(_VERSION, "integer")

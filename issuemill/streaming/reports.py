@@ -74,17 +74,16 @@ def stream_attribute_cells(
 
     def apply_batch(batch: DataFrame, number: int) -> None:
         if not is_applied(store, CELLS_TABLE, number):
-            cells = _merge_cells(batch, store.read(CELLS_TABLE))
-            store.upsert(CELLS_TABLE, cells, _CELL, mark=number)
+            store.upsert(CELLS_TABLE, _merge_cells(batch, store), _CELL, mark=number)
 
     process_available(values, store, CELLS_TABLE, apply_batch)
     return store.read(CELLS_TABLE).drop("leading")
 
 
-def _merge_cells(values: DataFrame, stored: DataFrame) -> DataFrame:
+def _merge_cells(values: DataFrame, store: TableStore) -> DataFrame:
     """The new state of the cells that the value rows belong to."""
     counts = values.groupBy(*_CELL).count()
-    earlier = stored.join(counts, _CELL, "left_semi").selectExpr(
+    earlier = store.read(CELLS_TABLE, keys=counts.select(*_CELL)).selectExpr(
         *_CELL, "row_count", "leading AS earlier"
     )
     merged = f"slice(sort_array(concat(leading, coalesce(earlier, array()))), 1, {TEXT_LIMIT + 1})"
