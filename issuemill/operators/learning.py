@@ -72,7 +72,8 @@ def fit_duration_model(examples: DataFrame) -> PipelineModel:
 def predict_days(model: Transformer, issues: DataFrame) -> DataFrame:
     """Add ``predicted_days`` to issues that have ``tokens``."""
     days = F.expr(f"least(greatest(exp(prediction), {SHORTEST_DAYS}D), {LONGEST_DAYS}D)")
-    return model.transform(issues).withColumn("predicted_days", days).drop("prediction")
+    # Rounding hides the last digits, which depend on the order in which training tasks finish.
+    return model.transform(issues).withColumn("predicted_days", F.round(days, 6)).drop("prediction")
 
 
 def _hashing(buckets: int) -> HashingTF:

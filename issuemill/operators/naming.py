@@ -8,12 +8,14 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from issuemill.functions.codes import decode_codes
 from issuemill.functions.identifiers import needs_suffix, safe_identifier, underscored
 from issuemill.functions.text import LABEL_WIDTH, sort_label
 from issuemill.operators.attributes import PARSERS, TYPED_COLUMNS
 from issuemill.operators.fields import CustomField
 from issuemill.operators.groups import with_group_totals
 from issuemill.sources.scratch import materialize
+from issuemill.sources.small_tables import collect_configuration
 
 
 @dataclass(frozen=True)
@@ -98,10 +100,12 @@ def sort_labels(rows: DataFrame) -> DataFrame:
     """
     digits = "length(CAST(position AS string)), length(CAST(id AS string))"
     widths = rows.groupBy("kind").agg(F.expr(f"max(greatest({digits}, {LABEL_WIDTH})) AS width"))
-    labelled = rows.withColumn("label", sort_label("position", "id", "name"))
+    kinds = collect_configuration(widths, "kinds of label", ["kind"])
+    width = decode_codes("kind", {kind["kind"]: kind["width"] for kind in kinds})
+    parts = ("position", "id", "name")
+    labelled = rows.withColumn("label", sort_label(*parts))
     return (
         with_group_totals(labelled, ["kind", "label"], "id", sharing=(F.sum, F.lit(1)))
-        .join(widths, "kind")
-        .withColumn("wide_label", sort_label("position", "id", "name", F.col("width")))
+        .withColumn("wide_label", sort_label(*parts, width))
         .select("kind", "id", "label", "wide_label", "sharing")
     )

@@ -3,6 +3,7 @@
 import itertools
 import math
 import random
+from datetime import datetime
 
 import numpy as np
 import pytest
@@ -178,6 +179,21 @@ def test_nothing_is_predicted_without_examples(spark, tmp_path):
     assert tuples(durations) == [(5, "unlabelled", None, None)]
 
 
+def test_a_single_example_is_enough(spark, tmp_path):
+    known = {"tracker_id": 1, "priority_id": 1, "subject": "", "estimated_hours": -1}
+    dates = {"created_on": datetime(2024, 1, 1), "closed_on": datetime(2024, 1, 3, 12)}
+    source = write_tables(
+        tmp_path,
+        issues=[{"id": 1, **known, **dates}, {"id": 2, **known, "estimated_hours": math.nan}],
+        custom_fields=[(1, "IssueCustomField", "Impact", "list", 0, 1, 1, 1, [1])],
+        custom_values=[("Issue", 1, 1, "high")],
+    )
+    suggestions = predictions.suggest_required_values(spark, source)
+    durations = predictions.predict_days_to_close(spark, source)
+    assert tuples(suggestions) == [(1, 1, "train", "high", "high"), (2, 1, "missing", None, "high")]
+    assert tuples(durations) == [(1, "train", 2.5, 2.5), (2, "unlabelled", None, 2.5)]
+
+
 @pytest.mark.parametrize(
     "job",
     [
