@@ -83,19 +83,26 @@ def concat_multi_values(rows: DataFrame) -> DataFrame:
     return leading_values(rows).select(*CELL, joined_text().alias("text_value"))
 
 
+def count_values(rows: DataFrame) -> DataFrame:
+    """Each distinct value of each cell, null included, with its number of ``occurrences``."""
+    return rows.groupBy(*CELL, "value").agg(F.expr("count(*) AS occurrences"))
+
+
 def value_lists(rows: DataFrame) -> DataFrame:
     """Cells with their distinct values whole: ``value_list, value_counts, null_count``."""
-    entries = "sort_array(collect_list(IF(value IS NULL, NULL, struct(value, count))))"
+    entries = "sort_array(collect_list(IF(value IS NULL, NULL, struct(value, occurrences))))"
     return (
-        rows.groupBy(*CELL, "value")
-        .count()
+        count_values(rows)
         .groupBy(*CELL)
         .agg(
             F.expr(f"{entries} AS entries"),
-            F.expr("sum(IF(value IS NULL, count, 0)) AS null_count"),
+            F.expr("sum(IF(value IS NULL, occurrences, 0)) AS null_count"),
         )
         .selectExpr(
-            *CELL, "entries.value AS value_list", "entries.count AS value_counts", "null_count"
+            *CELL,
+            "entries.value AS value_list",
+            "entries.occurrences AS value_counts",
+            "null_count",
         )
     )
 

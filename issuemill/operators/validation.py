@@ -1,4 +1,4 @@
-"""Check the references and formats that the tracker's database does not enforce."""
+"""Check keys and formats that the tracker's database does not enforce."""
 
 from __future__ import annotations
 

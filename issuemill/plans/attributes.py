@@ -10,6 +10,7 @@ from issuemill.functions.text import fold, is_filled
 from issuemill.operators.attributes import (
     CELL,
     TEXT_LIMIT,
+    count_values,
     field_values,
     reference_targets,
     resolve_references,
@@ -61,6 +62,13 @@ def multi_value_arrays(spark: SparkSession, source: Source) -> DataFrame:
     return value_lists(field_values(tables["custom_values"], fields))
 
 
+def multi_value_counts(spark: SparkSession, source: Source) -> DataFrame:
+    """Multi-valued cells with one row per distinct value, for cells too large for any list."""
+    tables = open_tables(spark, source)
+    fields = [field for field in load_fields(tables["custom_fields"]) if field.multiple]
+    return count_values(field_values(tables["custom_values"], fields))
+
+
 def resolve_multi_references(spark: SparkSession, source: Source) -> DataFrame:
     """The names behind multi-valued user and version fields, which reports show as raw ids."""
     tables = open_tables(spark, source)
@@ -84,11 +92,10 @@ def single_value_conflicts(spark: SparkSession, source: Source) -> DataFrame:
     fields = [field for field in load_fields(tables["custom_fields"]) if not field.multiple]
     rows = field_values(tables["custom_values"], fields).where("value IS NOT NULL")
     return (
-        rows.groupBy(*CELL, "value")
-        .count()
+        count_values(rows)
         .groupBy(*CELL)
         .agg(
-            F.expr("sum(count) AS value_count"),
+            F.expr("sum(occurrences) AS value_count"),
             F.expr("sort_array(collect_list(value)) AS distinct_values"),
         )
         .where("value_count > 1")

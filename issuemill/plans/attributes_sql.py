@@ -63,13 +63,17 @@ FROM ({SUITABLE_VALUES}) WHERE kind = 'text'
 GROUP BY field_id, owner_id HAVING full_length > 255
 """
 
+MULTI_VALUE_COUNTS = f"""
+SELECT field_id, owner_id, value, count(*) AS occurrences
+FROM ({SUITABLE_VALUES}) WHERE multiple <> 0 GROUP BY ALL
+"""
+
 MULTI_VALUE_ARRAYS = f"""
 SELECT field_id, owner_id,
        coalesce(list(value ORDER BY value) FILTER (value IS NOT NULL), []) AS value_list,
        coalesce(list(n ORDER BY value) FILTER (value IS NOT NULL), []) AS value_counts,
        coalesce(max(n) FILTER (value IS NULL), 0) AS null_count
-FROM (SELECT field_id, owner_id, value, count(*) AS n
-      FROM ({SUITABLE_VALUES}) WHERE multiple <> 0 GROUP BY ALL)
+FROM (SELECT *, occurrences AS n FROM ({MULTI_VALUE_COUNTS}))
 GROUP BY field_id, owner_id
 """
 

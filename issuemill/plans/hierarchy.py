@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from issuemill.operators import nested_sets
-from issuemill.operators.cycles import describe_cycles, links_to_cut
+from issuemill.operators.cycles import cycle_members, describe_cycles, links_to_cut
 from issuemill.operators.edits import parent_moves
 from issuemill.operators.forest import Forest, unreachable_nodes
 from issuemill.operators.nested_sets import BOUNDS
@@ -62,6 +62,11 @@ def parent_cycles(spark: SparkSession, source: Source) -> DataFrame:
     return cycles.withColumnRenamed("nodes_below", "issues_below")
 
 
+def issues_on_cycles(spark: SparkSession, source: Source) -> DataFrame:
+    """One row per issue on a cycle, with the parent steps to that cycle's lowest id."""
+    return cycle_members(open_tables(spark, source)["issues"]).select("id", "cycle_id", "steps")
+
+
 def reattach_unreachable_issues(
     spark: SparkSession, source: Source, target: str | None = None
 ) -> DataFrame:

@@ -90,6 +90,12 @@ FROM loops head JOIN loops other ON other.cycle_id = head.id
 GROUP BY head.cycle_id, head.seen
 """
 
+ISSUES_ON_CYCLES = f"""
+SELECT unnest(members) AS id, cycle_id,
+       (cycle_length + 1 - generate_subscripts(members, 1)) % cycle_length AS steps
+FROM ({PARENT_CYCLES})
+"""
+
 REATTACH_UNREACHABLE_ISSUES = f"""
 WITH judged AS (
     SELECT id, parent_id,

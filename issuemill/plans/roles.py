@@ -7,12 +7,12 @@ from pyspark.sql import functions as F
 
 from issuemill.operators.clustering import cluster_vectors
 from issuemill.operators.permissions import RULES, Permissions, permission_rules
-from issuemill.operators.similarity import collapse_copies, similar_sets
+from issuemill.operators.similarity import collapse_copies, similar_distinct_sets, similar_sets
 from issuemill.plans.permissions import load_permissions
 from issuemill.sources.scratch import materialize
 from issuemill.sources.small_tables import literal_table
 from issuemill.sources.store import TableStore
-from issuemill.sources.tables import Source, open_tables
+from issuemill.sources.tables import Source, Tables, open_tables
 
 
 def equivalent_roles(spark: SparkSession, source: Source) -> DataFrame:
@@ -28,16 +28,20 @@ def similar_roles(spark: SparkSession, source: Source, *, threshold: float = 0.8
     The figures are exact, and equal sets are always found. A pair right at the threshold is missed
     about once in 500.
     """
-    tables = open_tables(spark, source)
-    # Repeats vanish before the shuffle, so a set is only as large as the configuration allows.
-    rule_sets = (
-        permission_rules(tables["workflows"])
-        .where("field_key IS NOT NULL AND rule IS NOT NULL")
-        .groupBy(F.expr("r_id AS id"))
-        .agg(F.expr("sort_array(collect_set(xxhash64(t_id, s_id, field_key, rule))) AS elements"))
-        .join(tables["access_roles"], "id", "left_semi")
-    )
-    return similar_sets(rule_sets, threshold).toDF("role_a", "role_b", "shared_rules", "similarity")
+    pairs = similar_sets(_rule_sets(open_tables(spark, source)), threshold)
+    return pairs.toDF("role_a", "role_b", "shared_rules", "similarity")
+
+
+def similar_role_groups(
+    spark: SparkSession, source: Source, *, threshold: float = 0.8
+) -> DataFrame:
+    """As ``similar_roles``, but each group of exact copies appears only once, as its lowest id.
+
+    The result then does not grow with the number of copies.
+    """
+    roles = collapse_copies(materialize(_rule_sets(open_tables(spark, source))))
+    pairs = similar_distinct_sets(materialize(roles.where("id = original")), threshold)
+    return pairs.toDF("group_a", "group_b", "shared_rules", "similarity")
 
 
 def cluster_roles(
@@ -64,6 +68,18 @@ def cluster_roles(
     return roles.join(assigned, "original").selectExpr("id AS role_id", "cluster_id", "distance")
 
 
+def _rule_sets(tables: Tables) -> DataFrame:
+    """Each role that has permission rules, with the sorted hashes of those as ``elements``."""
+    # Repeats vanish before the shuffle, so a set is only as large as the configuration allows.
+    return (
+        permission_rules(tables["workflows"])
+        .where("field_key IS NOT NULL AND rule IS NOT NULL")
+        .groupBy(F.expr("r_id AS id"))
+        .agg(F.expr("sort_array(collect_set(xxhash64(t_id, s_id, field_key, rule))) AS elements"))
+        .join(tables["access_roles"], "id", "left_semi")
+    )
+
+
 def _group_by_permissions(permissions: Permissions) -> DataFrame:
     """Each role with its precedences in cell order as ``elements``, and its group of copies."""
     if not permissions.layout.cells_per_role:

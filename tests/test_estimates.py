@@ -61,6 +61,15 @@ def test_similar_roles_are_exact_and_nearly_complete(spark, source):
     assert len(set(found)) == len(found) >= max(1, math.floor(0.95 * len(exact)))
 
 
+def test_similar_groups_leave_out_the_copies(spark, source):
+    pairs = [tuple(row.values()) for row in run_sql(source, ALL_SIMILAR_ROLES).to_pylist()]
+    copies = {later for _, later, _, share in pairs if share == 1}
+    exact = {pair for pair in pairs if copies.isdisjoint(pair[:2])}
+    found = tuples(roles.similar_role_groups(spark, source))
+    assert set(found) <= exact
+    assert len(set(found)) == len(found) >= math.floor(0.95 * len(exact))
+
+
 @pytest.mark.parametrize("threshold", [0.5, 0.9])
 def test_large_buckets_and_groups_of_copies_are_paired_in_tiles(spark, monkeypatch, threshold):
     monkeypatch.setattr(similarity, "TILE_SIZE", 4)

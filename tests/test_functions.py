@@ -5,7 +5,7 @@ from datetime import date
 from decimal import Decimal, localcontext
 
 import pytest
-from hypothesis import example, given
+from hypothesis import HealthCheck, example, given
 from hypothesis import settings as search
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
@@ -16,6 +16,11 @@ from issuemill.functions.identifiers import safe_identifier
 from issuemill.functions.text import display_name, fold, is_filled, sort_label
 from tests.support import frame, settings, tuples
 
+REPEATABLE = {
+    "derandomize": True,
+    "deadline": None,
+    "suppress_health_check": [HealthCheck.too_slow],
+}
 LARGEST_AMOUNT = "9" * 28 + "." + "9" * 10
 
 
@@ -47,7 +52,7 @@ def test_identifiers_get_a_suffix_only_when_they_lose_characters(spark):
     assert found == list(expected.values())
 
 
-@search(max_examples=10, deadline=None, database=None)
+@search(max_examples=10, **REPEATABLE)
 @given(st.lists(st.tuples(st.text(), st.text()), min_size=20, max_size=40))
 def test_any_text_becomes_an_identifier(spark, pairs):
     found = identifiers(spark, pairs)
@@ -120,7 +125,7 @@ UNITS = st.integers(-(10**38) + 1, 10**38 - 1) | st.integers(-(10**11), 10**11)
 TOP = 10**38 - 1
 
 
-@search(max_examples=5, deadline=None, database=None)
+@search(max_examples=5, **REPEATABLE)
 @given(st.lists(st.lists(UNITS, min_size=1, max_size=6), min_size=20, max_size=30))
 @example([[TOP], [-TOP], [TOP, 1], [-TOP, -1], [TOP, TOP, -TOP], [TOP - 10**10 + 1, 10**10, -1]])
 def test_sums_are_exact_and_null_only_if_the_total_does_not_fit(spark, groups):

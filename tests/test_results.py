@@ -52,6 +52,6 @@ def test_job_matches_its_sql(comparisons, job, tables):
 def test_only_jobs_with_tests_of_their_own_lack_sql():
     assert set(JOBS) - set(STATEMENTS) == {
         *("approx_attribute_quantiles", "approx_distinct_values", "cluster_roles", "similar_roles"),
-        *("predict_days_to_close", "suggest_required_values"),
+        *("predict_days_to_close", "similar_role_groups", "suggest_required_values"),
         *("backup_tables", "compare_backups", "extract_tables", "restore_backup"),
     }
