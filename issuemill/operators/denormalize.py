@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from issuemill.functions.decimals import AMOUNT
+from issuemill.operators.attributes import CELL
 from issuemill.operators.lookups import Lookup, join_optional_lookups, join_required_lookups
 from issuemill.operators.naming import AttributeColumn
 
@@ -19,12 +20,20 @@ def pivot_attributes(cells: DataFrame, columns: Sequence[AttributeColumn]) -> Da
         return cells.select(owner).distinct()
 
     def pick(column: AttributeColumn, source: str) -> str:
-        return f"max(IF(field_id = {column.field.id}, {source}, NULL))"
+        return f"cells[{column.field.id}L].{source}"
 
     values = [f"CAST({pick(c, c.cell_column)} AS {c.type}) AS `{c.name}`" for c in columns]
     labels = [f"{pick(c, 'label')} AS `{c.label}`" for c in columns if c.label]
-    # An owner has one cell per field, so aggregating before the shuffle would only widen the rows.
-    return cells.repartition("owner_id").groupBy(owner).agg(*map(F.expr, values + labels))
+    content = ", ".join(name for name in cells.columns if name not in CELL)
+    entry = f"IF(field_id IS NULL, NULL, (field_id, struct({content})))"
+    # An owner has one cell per field at most. So its map stays small, and aggregating before the
+    # shuffle would save nothing.
+    return (
+        cells.repartition("owner_id")
+        .groupBy(owner)
+        .agg(F.expr(f"map_from_entries(collect_list({entry})) AS cells"))
+        .selectExpr("id", *values, *labels)
+    )
 
 
 def attach_attributes(

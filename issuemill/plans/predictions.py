@@ -1,7 +1,7 @@
 """Learn from finished issues to fill in what the others lack.
 
 Each job stores a ``*_models`` table with the held-out quality of its models, and the ``path``
-from which ``PipelineModel.load`` reads them for later scoring.
+from which ``PipelineModel.load`` reads them. They score any issues passed through ``with_tokens``.
 """
 
 from __future__ import annotations

@@ -100,6 +100,18 @@ def test_unknown_columns_pass_through_and_keep_their_name(spark, source, tmp_pat
     assert (row["due_BY"], row["Due_by2"]) == (9, date(2015, 2, 3))
 
 
+def test_hundreds_of_fields_with_one_name_get_a_column_each(spark, tmp_path):
+    numbers = range(1, 301)
+    source = write_tables(
+        tmp_path,
+        projects=[{"id": 1, "name": "Site", "status": 1}],
+        custom_fields=[(n, "ProjectCustomField", "cells", "int", 0, 0, 1, n, []) for n in numbers],
+        custom_values=[("Project", 1, n, str(-n)) for n in numbers],
+    )
+    expected = ["cells=-1", *(f"cells{n}={-n}" for n in numbers[1:])]
+    assert reports.projects_report(spark, source).first().attributes == sorted(expected)
+
+
 def test_role_report_blanks_value_id_and_name(spark, source, tmp_path):
     compliance.issues_report_for_role(spark, source, str(tmp_path))
     row = TableStore(spark, str(tmp_path)).read("_issues_role_2").where("id = 1").first()
