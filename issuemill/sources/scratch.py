@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-import tempfile
+import os
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from typing import Any
@@ -15,19 +15,24 @@ from pyspark.sql import functions as F
 from issuemill.session import map_concurrently
 from issuemill.sources.files import Location
 
+SCRATCH_VARIABLE = "ISSUEMILL_SCRATCH_DIR"
+
 _current_scope: ContextVar[Location | None] = ContextVar("scratch_scope", default=None)
 
 
 def shared_folder(spark: SparkSession) -> Location:
-    """The folder named by ``spark.checkpoint.dir``. Only a local session may leave it unset."""
+    """The folder named by ``spark.checkpoint.dir``.
+
+    Only a local session may leave that unset. It then uses the folder that the environment variable
+    ``ISSUEMILL_SCRATCH_DIR`` names, or else one in its warehouse.
+    """
     context = spark.sparkContext
-    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if not folder:
-        if not context.master.startswith("local"):
-            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="issuemill-"))
-        folder = context.getCheckpointDir()
-    return Location(spark, folder)
+    if folder := spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir():
+        return Location(spark, folder)
+    if context.master.partition("[")[0] != "local":
+        raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
+    warehouse = spark.conf.get("spark.sql.warehouse.dir")
+    return Location(spark, os.environ.get(SCRATCH_VARIABLE) or f"{warehouse}/scratch")
 
 
 def output_folder(spark: SparkSession, target: str | None) -> Location:
@@ -55,9 +60,14 @@ def materialize(rows: DataFrame, reader: SparkSession | None = None) -> DataFram
     lets later steps read only the columns they need. ``reader`` is the session to continue in.
     """
     spark = reader or rows.sparkSession
-    folder = (_current_scope.get() or shared_folder(spark)) / f"step-{uuid.uuid4().hex}"
-    rows.write.parquet(folder.path)
-    return spark.read.schema(rows.schema).parquet(folder.path)
+    return _write_and_read(spark, rows, _next_step(spark))
+
+
+def materialize_alone(spark: SparkSession, build: Callable[[], DataFrame]) -> DataFrame:
+    """:func:`materialize` what ``build`` returns, and remove the intermediate results behind it."""
+    folder = _next_step(spark)
+    with scratch_scope(spark):
+        return _write_and_read(spark, build(), folder)
 
 
 def materialize_all(*tables: DataFrame) -> list[DataFrame]:
@@ -70,3 +80,12 @@ def materialize_and_measure(rows: DataFrame, **measures: str) -> tuple[DataFrame
     observation = Observation()
     aggregates = (F.expr(measure).alias(name) for name, measure in measures.items())
     return materialize(rows.observe(observation, *aggregates)), observation.get
+
+
+def _next_step(spark: SparkSession) -> Location:
+    return (_current_scope.get() or shared_folder(spark)) / f"step-{uuid.uuid4().hex}"
+
+
+def _write_and_read(spark: SparkSession, rows: DataFrame, folder: Location) -> DataFrame:
+    rows.write.parquet(folder.path)
+    return spark.read.schema(rows.schema).parquet(folder.path)

@@ -53,10 +53,9 @@ def tuples(rows):
 def run_sql(folder, sql):
     """The result of DuckDB SQL over the tables in a folder."""
     with duckdb.connect() as connection:
-        for name in SCHEMAS:
-            path = Path(folder) / f"{name}.parquet"
+        for path in Path(folder).glob("*.parquet"):
             files = path / "*.parquet" if path.is_dir() else path
-            connection.execute(f"CREATE VIEW {name} AS SELECT * FROM '{files}'")
+            connection.execute(f"CREATE VIEW {path.stem} AS SELECT * FROM '{files}'")
         return connection.sql(sql).to_arrow_table()
 
 
