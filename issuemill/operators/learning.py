@@ -1,20 +1,20 @@
 """Models of an issue, from what is known about it when it is created.
 
-Features are hashed, so a model's size does not grow with the data and unseen values need no
-special care. Both learners fit in a fixed, small number of passes.
+The model of a field's value is naive Bayes, kept as tables of counts, so it can have any number of
+values and words. The model of durations is a regression on hashed features, fitted in one pass.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.ml import Pipeline, PipelineModel, Transformer
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import HashingTF, IndexToString, StringIndexerModel
+from pyspark.ml.feature import HashingTF
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from issuemill.session import task_count
+from issuemill.sources.scratch import materialize
+
 FEATURE_COLUMNS = ("tracker_id", "priority_id", "project_id", "estimated_hours", "subject")
 
 _TOKENS = r"""concat(
@@ -23,10 +23,8 @@ _TOKENS = r"""concat(
           concat_ws('=', 'project', project_id),
           concat_ws('=', 'effort', rint(2 * log2(estimated_hours)))),
     regexp_extract_all(lower(subject), r'[\p{L}\p{N}]+', 0))"""
+_OWN_TOKENS = "array_union(coalesce(tokens, array()), array(''))"
 
-# A list field has a handful of entries. Stray text in it must not make the model grow without end.
-MAX_CHOICES = 1000
-VALUE_BUCKETS = 4096
 # The regression is solved from one pass, in a time that grows with the cube of this.
 DURATION_BUCKETS = 512
 
@@ -47,25 +45,56 @@ def with_tokens(issues: DataFrame) -> DataFrame:
     return issues.withColumn("tokens", F.expr(_TOKENS))
 
 
-def common_choices(examples: DataFrame) -> list[str]:
-    """The values of ``actual`` that a model may suggest, commonest first."""
-    ranked = examples.groupBy("actual").count().orderBy(F.desc("count"), "actual")
-    return [row.actual for row in ranked.take(MAX_CHOICES)]
-
-
-def fit_value_model(examples: DataFrame, values: Sequence[str]) -> PipelineModel:
-    """A naive Bayes model of ``actual``, which adds one of the ``values`` as ``suggested``."""
-    hashing = _hashing(VALUE_BUCKETS)
-    numbering = StringIndexerModel.from_labels(list(values), "actual", "label", "skip")
-    numbered = numbering.transform(examples)
-    naming = IndexToString(inputCol="prediction", outputCol="suggested", labels=list(values))
-    return PipelineModel([hashing, NaiveBayes().fit(hashing.transform(numbered)), naming])
+def count_evidence(examples: DataFrame) -> DataFrame:
+    """The model of ``actual``: how many examples have each ``field_id``, ``token`` and ``value``.
+
+    Every example also has the empty token, whose count is the frequency of the value itself.
+    """
+    return (
+        examples.selectExpr("field_id", f"explode({_OWN_TOKENS}) AS token", "actual AS value")
+        .groupBy("field_id", "token", "value")
+        .count()
+    )
+
+
+def commonest_values(evidence: DataFrame) -> DataFrame:
+    """``field_id, commonest``: the value to suggest if nothing is known about an issue."""
+    return (
+        evidence.where("token = ''")
+        .groupBy("field_id")
+        .agg(F.expr("min((-count, value)).value AS commonest"))
+    )
+
+
+def suggest_values(evidence: DataFrame, cells: DataFrame) -> DataFrame:
+    """The likeliest value as ``suggested``, for rows of ``issue_id``, ``field_id`` and ``tokens``.
+
+    With add-one smoothing, a token never seen with a value adds nothing to its score. So a cell is
+    joined only to the counts that exist. Scores are summed as decimals, to be the same in any order.
+    """
+    vocabulary = evidence.groupBy("field_id").agg(F.expr("count(DISTINCT token) AS vocabulary"))
+    totals = evidence.groupBy("field_id", "value").agg(F.expr("sum(count) AS total"))
+    per_token = totals.join(vocabulary, "field_id").selectExpr(
+        "field_id", "'' AS token", "value", "ln(total + vocabulary) AS cost"
+    )
+    weights = materialize(evidence.join(per_token, ["field_id", "token", "value"], "left"))
+    return (
+        cells.repartition(task_count(cells.sparkSession), "issue_id")
+        .withColumn("tokens", F.expr(_OWN_TOKENS))
+        .selectExpr("issue_id", "field_id", "size(tokens) - 1 AS size", "explode(tokens) AS token")
+        .join(weights, ["field_id", "token"])
+        .groupBy("issue_id", "field_id", "value")
+        .agg(F.expr("sum(CAST(ln(count) - size * coalesce(cost, 0) AS decimal(18,8))) AS score"))
+        .groupBy("issue_id", "field_id")
+        .agg(F.expr("min((-score, value)).value AS suggested"))
+    )
 
 
 def fit_duration_model(examples: DataFrame) -> PipelineModel:
     """A ridge regression of the logarithm of ``actual_days``."""
     regression = LinearRegression(solver="normal", regParam=RIDGE_PENALTY, standardization=False)
-    stages = [_hashing(DURATION_BUCKETS), regression]
+    hashing = HashingTF(inputCol="tokens", outputCol="features", binary=True)
+    stages = [hashing.setNumFeatures(DURATION_BUCKETS), regression]
     return Pipeline(stages=stages).fit(examples.withColumn("label", F.log("actual_days")))
 
 
@@ -74,7 +103,3 @@ def predict_days(model: Transformer, issues: DataFrame) -> DataFrame:
     days = F.expr(f"least(greatest(exp(prediction), {SHORTEST_DAYS}D), {LONGEST_DAYS}D)")
     # Rounding hides the last digits, which depend on the order in which training tasks finish.
     return model.transform(issues).withColumn("predicted_days", F.round(days, 6)).drop("prediction")
-
-
-def _hashing(buckets: int) -> HashingTF:
-    return HashingTF(inputCol="tokens", outputCol="features", numFeatures=buckets, binary=True)

@@ -1,24 +1,21 @@
 """Find sets with a high Jaccard similarity, without comparing every set with every other.
 
-Equal sets collapse to one representative. Representatives become candidates only if their
-MinHash signatures agree in a whole band, and candidates are then checked exactly.
+Equal sets collapse to one representative. Two representatives become candidates only if their sizes
+allow it and they share one of their rarest elements, and are then checked exactly. This loses no
+pair (Xiao et al., 2008), and the common elements of a template pair nothing up.
 """
 
 from __future__ import annotations
 
-import math
-
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from issuemill.operators.groups import with_group_totals
 from issuemill.session import task_count
 from issuemill.sources.scratch import materialize
 
-# The chance of missing a pair that lies exactly at the threshold. Closer pairs are far safer.
-MISS_RATE = 0.002
-# Bands are made so long that such a pair agrees in about this share of them.
-BAND_AGREEMENT = 0.1
+# Filters use a slightly lower threshold, so that rounding cannot cost a pair.
+SLACK = 1e-9
 # Large buckets and groups of copies are paired up in tiles of this many members.
 TILE_SIZE = 128
 
@@ -35,7 +32,7 @@ def similar_distinct_sets(sets: DataFrame, threshold: float) -> DataFrame:
     if not 0 < threshold < 1:
         raise ValueError("the threshold must lie between 0 and 1")
     return (
-        _candidates(sets, threshold)
+        candidate_pairs(sets, threshold)
         .join(sets.selectExpr("id AS id_a", "elements AS a"), "id_a")
         .join(sets.selectExpr("id AS id_b", "elements AS b"), "id_b")
         .withColumn("shared", F.expr("CAST(size(array_intersect(a, b)) AS bigint)"))
@@ -66,27 +63,35 @@ def similar_sets(sets: DataFrame, threshold: float) -> DataFrame:
     )
 
 
-def _candidates(sets: DataFrame, threshold: float) -> DataFrame:
-    band_length = min(32, max(1, int(math.log(BAND_AGREEMENT, threshold))))
-    bands = math.ceil(math.log(MISS_RATE, 1 - threshold**band_length))
-    minima = ", ".join(f"min(xxhash64(seeded, {row}))" for row in range(band_length))
-    buckets = materialize(
-        sets.repartition(task_count(sets.sparkSession), "id")
-        .selectExpr("id", "elements", f"explode(sequence(1, {bands})) AS band")
-        .selectExpr("id", "band", "explode(elements) AS element")
-        .withColumn("seeded", F.xxhash64("element", "band"))
-        .groupBy("id", "band")
-        .agg(F.expr(f"xxhash64({minima}) AS bucket"))
-        .drop("band")
+def candidate_pairs(sets: DataFrame, threshold: float) -> DataFrame:
+    """``id_a, id_b``, once, for every pair of sets that may reach the threshold.
+
+    Each set's elements are ranked from the rarest. The first element that two sets share must leave
+    enough elements after it in both, and that takes more of the smaller set than of the larger.
+    """
+    least = threshold - SLACK
+    uses = sets.selectExpr("id", "size(elements) AS size", "explode(elements) AS element")
+    counted = with_group_totals(uses, ["element"], "id", holders=(F.sum, F.lit(1)))
+    remaining = F.row_number().over(
+        Window.partitionBy("id").orderBy(F.desc("holders"), F.desc("element"))
     )
-    sized = with_group_totals(buckets, ["bucket"], "id", members=(F.sum, F.lit(1)))
-    shared = _tiled(materialize(sized.where("members > 1")), "members")
-    pairs = _join_tiles(
-        shared.selectExpr("bucket", "tiles", "id AS id_a"),
-        shared.selectExpr("bucket", "tile", "id AS id_b"),
-        "bucket",
+    rarest = materialize(
+        _tiled(counted, "holders")
+        .withColumn("remaining", remaining)
+        .where(f"holders > 1 AND remaining >= {least}D * size")
+    )
+    smaller = rarest.where(f"remaining >= {2 * least / (1 + least)}D * size")
+    needed = f"{least / (1 + least)}D * (small.size + large.size)"
+    return (
+        _join_tiles(
+            smaller.selectExpr("element", "tiles", "(size, id, remaining) AS small"),
+            rarest.selectExpr("element", "tile", "(size, id, remaining) AS large"),
+            "element",
+        )
+        .where(f"small < large AND least(small.remaining, large.remaining) >= {needed}")
+        .selectExpr("least(small.id, large.id) AS id_a", "greatest(small.id, large.id) AS id_b")
+        .distinct()
     )
-    return pairs.where("id_a < id_b").select("id_a", "id_b").distinct()
 
 
 def _tiled(members: DataFrame, group_size: str) -> DataFrame:

@@ -1,29 +1,28 @@
 """Learn from finished issues to fill in what the others lack.
 
-Each job stores a ``*_models`` table with the held-out quality of its models, and the ``path``
-from which ``PipelineModel.load`` reads them. They score any issues passed through ``with_tokens``.
+Each job stores a ``*_models`` table with the held-out quality of its models. The value models are
+the table ``value_evidence``, for ``suggest_values``. The duration model has a ``path`` from which
+``PipelineModel.load`` reads it. Both score any issues passed through ``with_tokens``.
 """
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from issuemill.operators.attributes import field_values, first_filled_values
-from issuemill.operators.fields import CustomField, load_fields, with_tracker_fields
+from issuemill.operators.fields import load_fields, with_tracker_fields
 from issuemill.operators.learning import (
     FEATURE_COLUMNS,
-    common_choices,
+    commonest_values,
+    count_evidence,
     fit_duration_model,
-    fit_value_model,
     predict_days,
+    suggest_values,
     with_split,
     with_tokens,
 )
-from issuemill.session import map_concurrently
 from issuemill.sources.scratch import materialize
 from issuemill.sources.store import TableStore
 from issuemill.sources.tables import Source, open_tables
@@ -45,16 +44,18 @@ def suggest_required_values(
     cells = materialize(with_split(cells, "actual", "missing").withColumnRenamed("id", "issue_id"))
     cells = with_tokens(cells)
 
-    parts = map_concurrently(spark, lambda field: _suggest(cells, field, store), fields)
-    scored = materialize(reduce(DataFrame.union, parts or [_without_model(cells)]))
-    quality = scored.groupBy("field_id", "path").agg(
+    evidence = store.replace_table("value_evidence", count_evidence(cells.where("split = 'train'")))
+    suggested = cells.join(suggest_values(evidence, cells), ["issue_id", "field_id"], "left")
+    scored = store.replace_table("suggested_values", suggested.select(*_SUGGESTION))
+    with_baseline = scored.join(materialize(commonest_values(evidence)), "field_id", "left")
+    quality = with_baseline.groupBy("field_id").agg(
         F.expr("count_if(split = 'train') AS train_rows"),
         F.expr("count_if(split = 'test') AS test_rows"),
         F.expr("avg(int(actual = suggested)) FILTER (WHERE split = 'test') AS accuracy"),
         F.expr("avg(int(actual = commonest)) FILTER (WHERE split = 'test') AS baseline_accuracy"),
     )
-    outputs = {"suggested_values": scored.select(*_SUGGESTION), "value_models": quality}
-    return store.replace_tables(outputs)["suggested_values"]
+    store.replace_table("value_models", quality)
+    return scored
 
 
 def predict_days_to_close(
@@ -91,26 +92,6 @@ def predict_days_to_close(
     return stored
 
 
-def _suggest(cells: DataFrame, field: CustomField, store: TableStore) -> DataFrame:
-    """One field's cells with ``suggested``, the ``commonest`` value and the model's ``path``."""
-    cells = cells.where(f"field_id = {field.id}")
-    examples = cells.where("split = 'train'")
-    choices = common_choices(examples)
-    if not choices:
-        return _without_model(cells)
-    model = fit_value_model(examples, choices)
-    return model.transform(cells).select(
-        *_SUGGESTION,
-        F.lit(choices[0]).alias("commonest"),
-        F.lit(_save(model, store, f"field-{field.id}")).alias("path"),
-    )
-
-
-def _without_model(cells: DataFrame) -> DataFrame:
-    unknown = dict.fromkeys(["suggested", "commonest", "path"], F.lit(None).cast("string"))
-    return cells.withColumns(unknown).select(*_SUGGESTION, "commonest", "path")
-
-
 def _save(model: PipelineModel, store: TableStore, name: str) -> str:
     with (store.root / "models").new_folder(name) as folder:
         path = (folder / "model").path

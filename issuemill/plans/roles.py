@@ -25,23 +25,32 @@ def equivalent_roles(spark: SparkSession, source: Source) -> DataFrame:
 def similar_roles(spark: SparkSession, source: Source, *, threshold: float = 0.8) -> DataFrame:
     """Pairs of roles with nearly the same workflow rules, such as copies that have drifted apart.
 
-    The figures are exact, and equal sets are always found. A pair right at the threshold is missed
-    about once in 500.
+    Every pair that reaches the threshold is found, and the figures are exact.
     """
     pairs = similar_sets(_rule_sets(open_tables(spark, source)), threshold)
     return pairs.toDF("role_a", "role_b", "shared_rules", "similarity")
 
 
 def similar_role_groups(
-    spark: SparkSession, source: Source, *, threshold: float = 0.8
+    spark: SparkSession, source: Source, target: str | None = None, *, threshold: float = 0.8
 ) -> DataFrame:
-    """As ``similar_roles``, but each group of exact copies appears only once, as its lowest id.
+    """As ``similar_roles``, but between groups of exact copies, each named by its lowest id.
 
+    A group of several roles is also listed once with itself, and ``role_groups`` stores the members.
     The result then does not grow with the number of copies.
     """
-    roles = collapse_copies(materialize(_rule_sets(open_tables(spark, source))))
-    pairs = similar_distinct_sets(materialize(roles.where("id = original")), threshold)
-    return pairs.toDF("group_a", "group_b", "shared_rules", "similarity")
+    roles = materialize(collapse_copies(materialize(_rule_sets(open_tables(spark, source)))))
+    members = roles.selectExpr("id AS role_id", "original AS group_id")
+    TableStore(spark, target).replace_table("role_groups", members)
+    groups = roles.where("id = original")
+    with_itself = groups.where("copies > 1").selectExpr("id", "id", "size(elements)", "1D")
+    pairs = similar_distinct_sets(groups, threshold).union(with_itself)
+    return (
+        pairs.toDF("group_a", "group_b", "shared_rules", "similarity")
+        .join(groups.selectExpr("id AS group_a", "copies AS size_a"), "group_a")
+        .join(groups.selectExpr("id AS group_b", "copies AS size_b"), "group_b")
+        .select("group_a", "group_b", "shared_rules", "similarity", "size_a", "size_b")
+    )
 
 
 def cluster_roles(

@@ -12,7 +12,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
 
 from issuemill.operators import clustering, similarity
-from issuemill.operators.learning import predict_days, with_tokens
+from issuemill.operators.learning import predict_days, suggest_values, with_tokens
 from issuemill.plans import analytics, attributes, predictions, roles
 from issuemill.plans.attributes_sql import ISSUE_NUMBERS
 from issuemill.plans.permissions_sql import PERMISSION_MATRIX
@@ -61,13 +61,22 @@ def test_similar_roles_are_exact_and_nearly_complete(spark, source):
     assert len(set(found)) == len(found) >= max(1, math.floor(0.95 * len(exact)))
 
 
-def test_similar_groups_leave_out_the_copies(spark, source):
+def test_similar_groups_list_each_group_of_copies_once(spark, source, tmp_path):
     pairs = [tuple(row.values()) for row in run_sql(source, ALL_SIMILAR_ROLES).to_pylist()]
-    copies = {later for _, later, _, share in pairs if share == 1}
-    exact = {pair for pair in pairs if copies.isdisjoint(pair[:2])}
-    found = tuples(roles.similar_role_groups(spark, source))
-    assert set(found) <= exact
-    assert len(set(found)) == len(found) >= math.floor(0.95 * len(exact))
+    first_copy = {later: first for first, later, _, share in sorted(pairs)[::-1] if share == 1}
+    exact = {(*sorted(first_copy.get(role, role) for role in pair[:2]), *pair[2:]) for pair in pairs}
+    found = tuples(roles.similar_role_groups(spark, source, str(tmp_path)))
+    assert [row[:4] for row in found] == sorted(exact)
+    groups = dict(TableStore(spark, str(tmp_path)).read("role_groups").collect())
+    assert {role: group for role, group in groups.items() if role != group} == first_copy
+    assert all(row[4:] == tuple(map(list(groups.values()).count, row[:2])) for row in found)
+
+
+def test_sets_from_one_template_are_no_candidates(spark):
+    sets = [[*range(82), *range(1000 + 18 * n, 1018 + 18 * n)] for n in range(1000)]
+    sets.append(sets[0][:-1])
+    rows = frame(spark, "id bigint, elements array<bigint>", enumerate(sets))
+    assert tuples(similarity.candidate_pairs(rows, 0.8)) == [(0, 1000)]
 
 
 @pytest.mark.parametrize("threshold", [0.5, 0.9])
@@ -83,8 +92,7 @@ def test_large_buckets_and_groups_of_copies_are_paired_in_tiles(spark, monkeypat
         if len(left & right) / len(left | right) >= threshold
     }
     found = tuples(similarity.similar_sets(rows, threshold))
-    assert set(found) <= exact
-    assert len(set(found)) == len(found) >= 0.98 * len(exact)
+    assert found == sorted(exact)
 
 
 def test_roles_lie_nearest_to_their_own_template(spark, source, tmp_path):
@@ -128,8 +136,11 @@ def test_suggestions_beat_the_commonest_value_without_seeing_test_rows(spark, da
         commonest = train.actual.mode()[0]
         assert model.baseline_accuracy == pytest.approx((test.actual == commonest).mean())
         assert model.accuracy >= model.baseline_accuracy + 0.1
-        rescored = PipelineModel.load(model.path).transform(with_tokens(tables["issues"]))
-        assert set(rows.suggested.items()) <= set(tuples(rescored.select("id", "suggested")))
+        cells = with_tokens(tables["issues"]).selectExpr(
+            "id AS issue_id", f"{model.field_id} AS field_id", "tokens"
+        )
+        rescored = suggest_values(TableStore(spark, str(tmp_path)).read("value_evidence"), cells)
+        assert set(rows.suggested.items()) <= set(tuples(rescored.drop("field_id")))
 
     hidden = F.expr("IF(customized_id % 5 = 0, '?', value)")
     altered = {"custom_values": tables["custom_values"].withColumn("value", hidden)}
@@ -137,6 +148,18 @@ def test_suggestions_beat_the_commonest_value_without_seeing_test_rows(spark, da
     assert tuples(again.drop("split", "actual")) == tuples(result.drop("split", "actual"))
 
 
+def test_every_one_of_many_values_can_be_suggested(spark, tmp_path):
+    ids = range(1200 * 5)
+    source = write_tables(
+        tmp_path,
+        issues=[{"id": key, "tracker_id": 1, "subject": f"part{key // 5} broke"} for key in ids],
+        custom_fields=[(1, "IssueCustomField", "Part", "list", 0, 1, 1, 1, [1])],
+        custom_values=[("Issue", key, 1, f"value {key // 5}") for key in ids],
+    )
+    held_out = predictions.suggest_required_values(spark, source).where("split = 'test'")
+    assert held_out.where("suggested = actual").count() == 1200
+
+
 def test_durations_beat_the_median_without_seeing_test_rows(spark, data_dir, tmp_path):
     tables = open_tables(spark, str(data_dir / "sf0.01"))
     result = predictions.predict_days_to_close(spark, tables, str(tmp_path))
