@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from issuemill.functions.codes import all_reasons
+from issuemill.operators.exact_sums import exact_parts
 from issuemill.operators.forest import Forest
 from issuemill.operators.groups import OrderedGroups
 from issuemill.sources.scratch import materialize, materialize_and_measure
@@ -148,29 +149,18 @@ def interval_totals(nodes: DataFrame, measure: str) -> DataFrame:
     A range join would pair each node with all that it contains. Here each tree is swept once in
     order, and an interval's content is the difference of the running totals at its two ends.
     """
-    # Differences of running sums are exact only in decimals. A value that does not fit them is
-    # summed apart, so that it cannot disturb the intervals that do not contain it.
-    exact = f"try_cast({measure} AS decimal(26,14))"
-    points = nodes.where("root_id IS NOT NULL AND lft IS NOT NULL").selectExpr(
-        "root_id",
-        "id",
-        "lft AS place",
-        "0 AS side",
-        "1 AS point",
-        f"{exact} AS ordinary",
-        f"IF({exact} IS NULL, {measure}, NULL) AS extreme",
+    placed = nodes.where("root_id IS NOT NULL AND lft IS NOT NULL")
+    parts = exact_parts(placed, measure)
+    points = placed.selectExpr(
+        *("root_id", "id", "lft AS place", "0 AS side", "1 AS points"),
+        *(f"{part.amount} AS {part.name}" for part in parts),
     )
     # On a tie an end sorts before the points and a start after them, so both bounds are excluded.
     ends = nodes.where(_SOUND).selectExpr(
         "root_id", "id", "stack(2, lft, 1, rgt, -1) AS (place, side)"
     )
     sweep = points.unionByName(ends, allowMissingColumns=True)
-    running = {
-        "points": (F.sum, "point"),
-        "ordinary_sum": (F.sum, "ordinary"),
-        "extreme_sum": (F.sum, "extreme"),
-        "extremes": (F.sum, F.expr("IF(extreme IS NULL, 0, 1)")),
-    }
+    running = {name: (F.sum, name) for name in ("points", *(part.name for part in parts))}
     return (
         OrderedGroups.of(sweep, ["root_id"], ["place", "side", "id"])
         .before(**running)
@@ -181,6 +171,6 @@ def interval_totals(nodes: DataFrame, measure: str) -> DataFrame:
         .selectExpr(
             "id",
             "points AS contained",
-            "CAST(ordinary_sum AS double) + IF(extremes > 0, extreme_sum, 0) AS total",
+            f"{' + '.join(['0D', *(part.worth for part in parts)])} AS total",
         )
     )

@@ -144,3 +144,15 @@ def test_upserted_numbering_equals_a_full_one(spark, odd_dir, tmp_path):
     stored = TableStore(spark, str(tmp_path)).read(hierarchy.NUMBERING_TABLE)
     assert tuples(stored) == walk(moved, per_root=True)
     assert hierarchy.renumber_after_moves(spark, odd_dir, str(tmp_path)).isEmpty()
+
+
+def test_hours_outside_an_interval_never_disturb_its_sum(spark):
+    hours = [1e30, float("inf"), float("nan"), 2e12, 1e-15, 0.1, -1.7e308, 5e-324, 0.0, 256.0]
+    nodes = [
+        node
+        for at, value in enumerate(hours)
+        for node in ((at, 1, 4 * at, 4 * at + 3, None), (100 + at, 1, 4 * at + 1, None, value))
+    ]
+    rows = frame(spark, "id bigint, root_id bigint, lft bigint, rgt bigint, hours double", nodes)
+    totals = [total for *_, total in tuples(nested_sets.interval_totals(rows, "hours"))]
+    assert repr(totals) == repr(hours)
