@@ -6,7 +6,6 @@ A *value row* is ``field_id, owner_id, value``. A *cell* is what one owner has f
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -63,14 +62,7 @@ def leading_values(rows: DataFrame, keys: Sequence[str] = ("owner_id", "field_id
     show, nor any character of a value beyond the cell's width. Spark applies the rank filter before
     the shuffle too, so a huge cell costs little.
     """
-    rank = F.row_number().over(Window.partitionBy(*keys).orderBy(F.asc_nulls_last("value")))
-    return (
-        rows.withColumn("value", F.expr(f"left(value, {TEXT_LIMIT})"))
-        .withColumn("_rank", rank)
-        .where(f"_rank <= {TEXT_LIMIT + 1}")
-        .groupBy(*keys)
-        .agg(F.expr("sort_array(collect_list(value)) AS leading"))
-    )
+    return _first_values(rows.withColumn("value", F.left("value", F.lit(TEXT_LIMIT))), keys)
 
 
 def joined_text(values: str = "leading") -> Column:
@@ -118,15 +110,10 @@ def cast_attributes(rows: DataFrame, fields: Sequence[CustomField]) -> DataFrame
     Malformed text gives null, and so does a cell with several values. Parsing comes first, so only
     fixed-width numbers are shuffled.
     """
-    aggregates = []
-    for column, column_type in TYPED_COLUMNS.items():
-        formats = dict.fromkeys(f.format for f in fields if PARSERS[f.format][1] == column)
-        parsed = first_match(
-            (is_field(f for f in fields if f.format == name), PARSERS[name][0]("value"))
-            for name in formats
-        )
-        only_value = F.when(F.expr("count(value) = 1"), F.max(parsed.cast(column_type)))
-        aggregates.append(only_value.alias(column))
+    aggregates = (
+        F.when(F.expr("count(value) = 1"), F.max(parsed)).alias(column)
+        for column, parsed in _parsed_columns(fields).items()
+    )
     return rows.where(is_field(fields)).groupBy(*CELL).agg(*aggregates)
 
 
@@ -185,16 +172,45 @@ def typed_cells(rows: DataFrame, fields: Sequence[CustomField], targets: DataFra
 
     An owner's rows of unlisted fields form one empty cell with a null ``field_id``, which only
     shows that the owner has rows.
+
+    The rows are scanned and shuffled once. Only the cells that point somewhere go on to the join
+    for labels. They are told apart by their value, so that both branches read the same shuffle.
     """
-    references = [field for field in fields if field.is_reference]
-    scalars = [field for field in fields if field.is_typed and not field.is_reference]
-    listed = is_field(fields)
-    texts = rows.where(~is_field(scalars + references)).withColumns(
-        {name: F.when(listed, F.col(name)) for name in ("field_id", "value")}
+    typed = [field for field in fields if field.is_typed]
+    listed, is_typed = is_field(fields), F.coalesce(is_field(typed), F.lit(False))
+    value = F.when(is_typed, F.col("value")).when(listed, F.left("value", F.lit(TEXT_LIMIT)))
+    known = rows.withColumns({"field_id": F.when(listed, F.col("field_id")), "value": value})
+    cells = (
+        _first_values(known, ("owner_id", "field_id"))
+        .withColumn("value", F.expr("IF(size(leading) = 1, leading[0], NULL)"))
+        .withColumns({"text_value": F.when(~is_typed, joined_text()), **_parsed_columns(typed)})
+        .select(*CELL, "text_value", *TYPED_COLUMNS)
     )
-    parts = [
-        concat_multi_values(texts),
-        cast_attributes(rows, scalars),
-        resolve_references(cast_attributes(rows, references), references, targets).drop("found"),
-    ]
-    return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), parts)
+    references = [field for field in typed if field.is_reference]
+    if not references:
+        return cells.withColumn("label", F.lit(None).cast("string"))
+    points = F.coalesce(is_field(references) & F.isnotnull("int_value"), F.lit(False))
+    resolved = resolve_references(cells.where(points), references, targets).drop("found")
+    return cells.where(~points).unionByName(resolved, allowMissingColumns=True)
+
+
+def _first_values(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    rank = F.row_number().over(Window.partitionBy(*keys).orderBy(F.asc_nulls_last("value")))
+    return (
+        rows.withColumn("_rank", rank)
+        .where(f"_rank <= {TEXT_LIMIT + 1}")
+        .groupBy(*keys)
+        .agg(F.expr("sort_array(collect_list(value)) AS leading"))
+    )
+
+
+def _parsed_columns(fields: Sequence[CustomField]) -> dict[str, Column]:
+    """For each typed column, ``value`` parsed by the format of its row's field, or null."""
+    columns = {}
+    for column, column_type in TYPED_COLUMNS.items():
+        formats = dict.fromkeys(f.format for f in fields if PARSERS[f.format][1] == column)
+        columns[column] = first_match(
+            (is_field(f for f in fields if f.format == name), PARSERS[name][0]("value"))
+            for name in formats
+        ).cast(column_type)
+    return columns

@@ -6,7 +6,7 @@ import pytest
 
 from issuemill.operators.fields import load_fields
 from issuemill.operators.lookups import Lookup, join_optional_lookups
-from issuemill.plans import analytics, compliance, names, permissions, reports
+from issuemill.plans import analytics, attributes, compliance, names, permissions, reports
 from issuemill.sources.tables import FrameTables, open_tables
 from tests.support import plan_of, settings
 
@@ -49,6 +49,18 @@ def test_report_caps_cells_before_the_shuffle_and_moves_wide_rows_once(spark, od
     assert not re.search("Broadcast|Cartesian|Python", plan)
 
 
+@pytest.mark.parametrize("report", [*reports.REPORTS, None])
+def test_the_values_are_scanned_once(spark, data_dir, report):
+    tables = open_tables(spark, str(data_dir / "sf0.001"))
+    if report:
+        fields, report = load_fields(tables["custom_fields"]), reports.REPORTS[report]
+        rows = report.build(tables, report.columns(tables, fields))
+    else:
+        rows = attributes.typed_attributes(spark, tables)
+    rows.toArrow()
+    assert len(re.findall("FileScan.*custom_values", plan_of(rows))) == 1
+
+
 @pytest.mark.parametrize(
     "job", [permissions.permission_matrix, permissions.permission_open_closed_diff]
 )
