@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructType
+from pyspark.sql.types import ArrayType, MapType, StringType, StructField, StructType
 
 CSV_DIALECT = {
     "sep": ",",
@@ -27,9 +27,11 @@ def export_csv(rows: DataFrame, path: str, *, header: bool = False) -> DataFrame
 
     Every value is quoted, quotes and backslashes are escaped with a backslash, and lines end in
     LF. Null is ``\\N``; a text of backslashes and an ``N`` gets one more backslash to stay
-    distinct from it. If the path exists, this fails and leaves it untouched.
+    distinct from it. Lists, maps and structs are written as JSON. If the path exists, this fails
+    and leaves it untouched.
     """
-    _replace_in_text(rows, r"\A(\\+N)\z", r"\\$1").write.options(
+    flat = rows.withColumns({f.name: F.to_json(f"`{f.name}`") for f in _nested_fields(rows.schema)})
+    _replace_in_text(flat, r"\A(\\+N)\z", r"\\$1").write.options(
         **CSV_DIALECT, quoteAll=True, header=header, maxRecordsPerFile=ROWS_PER_FILE
     ).csv(path, mode="errorifexists")
     return read_export(rows.sparkSession, path, rows.schema, header=header)
@@ -39,10 +41,19 @@ def read_export(
     spark: SparkSession, path: str, schema: StructType | str, *, header: bool = False
 ) -> DataFrame:
     """Read what :func:`export_csv` wrote. A row that does not fit the schema fails the read."""
-    reader = spark.read.schema(schema).options(
+    fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    nested = _nested_fields(fields)
+    flat = [StructField(f.name, StringType()) if f in nested else f for f in fields]
+    reader = spark.read.schema(StructType(flat)).options(
         **CSV_DIALECT, header=header, multiLine=True, mode="FAILFAST"
     )
-    return _replace_in_text(reader.csv(path), r"\A\\(\\+N)\z", "$1")
+    return _replace_in_text(reader.csv(path), r"\A\\(\\+N)\z", "$1").withColumns(
+        {f.name: F.from_json(f"`{f.name}`", f.dataType, {"mode": "FAILFAST"}) for f in nested}
+    )
+
+
+def _nested_fields(schema: StructType) -> list[StructField]:
+    return [f for f in schema if isinstance(f.dataType, ArrayType | MapType | StructType)]
 
 
 def _replace_in_text(rows: DataFrame, pattern: str, replacement: str) -> DataFrame:

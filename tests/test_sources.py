@@ -6,12 +6,13 @@ from pathlib import Path
 from unittest import mock
 
 import pytest
+from pyspark.sql import functions as F
 
 from issuemill.sources import small_tables, store
 from issuemill.sources.database import DatabaseTables
 from issuemill.sources.exports import export_csv
 from issuemill.sources.files import Location
-from issuemill.sources.schemas import column_types
+from issuemill.sources.schemas import SCHEMAS, column_types
 from issuemill.sources.scratch import materialize, scratch_scope, shared_folder
 from issuemill.sources.store import TableStore
 from issuemill.sources.tables import open_tables
@@ -145,3 +146,19 @@ def test_database_tables_are_read_in_ranges_with_declared_types(spark, odd_dir):
     for name in ("custom_values", "custom_fields"):
         assert database.scan_table(name).dtypes == files[name].dtypes
         assert tuples(database.scan_table(name)) == tuples(files[name])
+
+
+def test_a_hot_owner_and_a_huge_id_do_not_unbalance_a_database_read(spark):
+    spark._jvm.System.setProperty("derby.stream.error.method", "java.io.Writer.nullWriter")
+    url = "jdbc:derby:memory:skewed;create=true"
+    rows = [("Issue", 3 if n % 2 else n, n % 3, "v" * (n % 7) or None) for n in range(1199)]
+    stored = frame(spark, SCHEMAS["custom_values"], [*rows, ("Issue", 2**62, 1, "far")])
+    stored.toDF(*map(str.upper, stored.columns)).write.jdbc(url, "custom_values")
+    read = DatabaseTables(spark, url, rows_per_task=200)["custom_values"]
+    assert tuples(read) == tuples(stored)
+    assert max(count for _, count in read.groupBy(F.spark_partition_id()).count().collect()) <= 300
+
+
+def test_lists_survive_an_export(spark, tmp_path):
+    rows = frame(spark, "id bigint, ids array<bigint>", [(1, [2, None, 2]), (2, []), (3, None)])
+    assert tuples(export_csv(rows, str(tmp_path / "lists"), header=True)) == tuples(rows)
