@@ -20,6 +20,7 @@ from issuemill.plans import (
     compliance,
     edits,
     hierarchy,
+    maintenance,
     names,
     permissions,
     predictions,
@@ -31,6 +32,7 @@ from issuemill.plans import (
 )
 from issuemill.session import build_session
 from issuemill.sources.database import DatabaseTables
+from issuemill.sources.native import NativeTables
 from issuemill.sources.scratch import scratch_scope
 from issuemill.sources.tables import Tables, open_tables
 from issuemill.streaming import edits as edit_streams
@@ -43,7 +45,7 @@ JOB_MODULES = (
     *(reports, attributes, names, analytics, predictions),
     *(hierarchy, rollups),
     *(permissions, workflows, roles, compliance),
-    *(edits, backups),
+    *(edits, backups, maintenance),
     *(report_streams, edit_streams, permission_streams),
     steps,
 )
@@ -75,6 +77,7 @@ def build_parser() -> argparse.ArgumentParser:
     common = argparse.ArgumentParser(add_help=False)
     common.add_argument("--output", help="a new folder for the returned rows; else some are shown")
     common.add_argument("--jdbc-options", type=Path, help="a JSON file with the user and password")
+    common.add_argument("--native", action="store_true", help="the source has the native layout")
     common.add_argument("--conf", action="append", default=[], type=_setting, metavar="KEY=VALUE")
     common.add_argument("-v", "--verbose", action="store_true", help="log each table and backup")
     commands = parser.add_subparsers(metavar="job", required=True)
@@ -92,7 +95,8 @@ def run(spark: SparkSession, options: argparse.Namespace) -> None:
     """Run the chosen job, deliver its rows, and remove its intermediate results."""
     arguments = {name: getattr(options, name) for name in _parameters(options.job)}
     if "source" in arguments:
-        arguments["source"] = _open_source(spark, options)
+        tables = _open_source(spark, options)
+        arguments["source"] = NativeTables(tables) if options.native else tables
     with scratch_scope(spark):
         rows = options.job(spark, **arguments)
         if options.output:
@@ -136,6 +140,6 @@ def _setting(text: str) -> tuple[str, str]:
 
 def _open_source(spark: SparkSession, options: argparse.Namespace) -> Tables:
     if not options.source.startswith("jdbc:"):
-        return open_tables(spark, options.source, strict=True)
+        return open_tables(spark, options.source)
     secrets = json.loads(options.jdbc_options.read_text()) if options.jdbc_options else {}
     return DatabaseTables(spark, options.source, options=secrets)

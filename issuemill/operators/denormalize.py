@@ -75,16 +75,19 @@ def denormalize(
     return wide.withColumns(dict(derived)).selectExpr(*(f"`{name}`" for name in order))
 
 
-def attribute_list(columns: Sequence[AttributeColumn]) -> Column:
+def attribute_list(
+    columns: Sequence[AttributeColumn], shown_as: Sequence[AttributeColumn] | None = None
+) -> Column:
     """A wide row's filled attribute and label columns, as a sorted array of ``column=value``.
 
-    This gives a report a shape that stays the same when fields are added or renamed.
+    This gives a report a shape that stays the same when fields are added or renamed. ``shown_as``
+    names the same fields differently from how the row stores them.
     """
     entries = ["''"]
-    for column in columns:
-        for name in column.names:
+    for column, alias in zip(columns, shown_as or columns, strict=True):
+        for name, shown in zip(column.names, alias.names, strict=True):
             text = f"CAST(`{name}` AS string)"
             if column.type == AMOUNT:
                 text = f"format_number(`{name}`, '0.0000000000')"
-            entries.append(f"coalesce(concat('{name}=', {text}), '')")
+            entries.append(f"coalesce(concat('{shown}=', {text}), '')")
     return F.expr(f"sort_array(array_remove(array({', '.join(entries)}), ''))")

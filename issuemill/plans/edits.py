@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,7 +21,12 @@ from issuemill.operators.edits import (
 from issuemill.operators.fields import load_fields
 from issuemill.operators.naming import AttributeColumn
 from issuemill.plans.reports import ISSUE_NAMES, ISSUES
-from issuemill.sources.scratch import materialize, materialize_all, scratch_scope
+from issuemill.sources.scratch import (
+    materialize,
+    materialize_all,
+    materialize_and_measure,
+    scratch_scope,
+)
 from issuemill.sources.store import TableStore
 from issuemill.sources.tables import FrameTables, Source, Tables, open_tables
 
@@ -81,47 +87,69 @@ def refresh_issues_report_incremental(
     if not store.exists(ISSUES.table) or store.read(ISSUES.table).dtypes != initial.dtypes:
         store.replace_table(ISSUES.table, initial)
 
-    start = store.version(ISSUES.table).mark
-    for end in _span_ends(tables["issue_edits"], start, batches):
-        with scratch_scope(spark):
-            edited, rows = _rebuild_edited_rows(tables, columns, start, end)
-            store.upsert(ISSUES.table, rows, ["id"], delete=edited, mark=end)
-        start = end
+    with scratch_scope(spark):
+        _apply_pending(tables, store, columns, batches)
     attributes = attribute_list(columns).alias("attributes")
     return store.read(ISSUES.table).select("id", *ISSUE_NAMES, attributes)
 
 
-def _span_ends(edits: DataFrame, applied: str | None, batches: int) -> list[str]:
-    """Cut the time in which the pending edits were received into equal spans."""
-    pending = edits.where(f"received_on > TIMESTAMP_NTZ '{applied}'") if applied else edits
-    first, last = pending.selectExpr("min(received_on)", "max(received_on)").first()
-    if first is None:
-        return []
-    ends = (last - (last - first) * remaining / batches for remaining in range(batches))
-    return [end.isoformat(" ") for end in sorted(set(ends))]
-
+def _apply_pending(
+    tables: Tables, store: TableStore, columns: Sequence[AttributeColumn], batches: int
+) -> None:
+    """Take in the deliveries from the marked moment on, unless they are just those it has seen.
 
-def _rebuild_edited_rows(
-    tables: Tables, columns: Sequence[AttributeColumn], start: str | None, end: str
-) -> tuple[DataFrame, DataFrame]:
-    """The ids of the issues edited in a span, and their report rows as of its end.
-
-    Each such issue is rebuilt from all its edits so far, so a late edit finds its proper place.
-    The span includes its start, in case more edits were logged in that second after the last run.
+    More edits may be logged in the second at which a run ends, so the mark counts that second's.
     """
-    received = tables["issue_edits"].where(f"received_on <= TIMESTAMP_NTZ '{end}'")
-    recent = received.where(f"received_on >= TIMESTAMP_NTZ '{start}'") if start else received
-    edited = materialize(recent.selectExpr("issue_id AS edited_id").distinct())
-
-    def of_edited_issues(rows: DataFrame, key: str) -> DataFrame:
-        return rows.join(edited, F.expr(f"{key} = edited_id"), "left_semi")
-
-    history = materialize(of_edited_issues(received, "issue_id"))
-    issues = of_edited_issues(tables.scan_table("issues"), "id")
-    values = of_edited_issues(tables["custom_values"], "customized_id")
+    moment, seen = store.version(ISSUES.table).mark or (datetime.min, 0)
+    pending, found = materialize_and_measure(
+        tables["issue_edits"]
+        .where(f"received_on >= TIMESTAMP_NTZ '{moment}'")
+        .select("issue_id", "received_on"),
+        count="count(*)",
+        first="string(min(received_on))",
+        last="string(max(received_on))",
+    )
+    if found["count"] in (0, seen):
+        return
+    narrowed = _of_issues(tables, materialize(pending.selectExpr("issue_id AS id").distinct()))
+    stored = dict(zip(narrowed, materialize_all(*narrowed.values()), strict=True))
+    working = FrameTables(tables.spark, stored, tables)
+
+    first, last = datetime.fromisoformat(found["first"]), datetime.fromisoformat(found["last"])
+    for number in range(batches):
+        start, end = (first + (last - first) * step / batches for step in (number, number + 1))
+        span = f"received_on BETWEEN TIMESTAMP_NTZ '{start}' AND TIMESTAMP_NTZ '{end}'"
+        batch = pending.where(span if first < last else f"pmod(issue_id, {batches}) = {number}")
+        edited = materialize(batch.selectExpr("issue_id AS id").distinct())
+        is_final = number == batches - 1
+        seen = pending.where(f"received_on = TIMESTAMP_NTZ '{end}'").count() if is_final else 0
+        rows = _rebuild_rows(working, columns, edited, end)
+        store.upsert(ISSUES.table, rows, ["id"], delete=edited, mark=[str(end), seen])
+
+
+def _of_issues(tables: Tables, ids: DataFrame) -> dict[str, DataFrame]:
+    """The rows of the three large tables that belong to some issues."""
+    edited = ids.toDF("edited_id")
+    keyed = {
+        "issues": (tables.scan_table("issues"), "id"),
+        "custom_values": (tables["custom_values"], "customized_id"),
+        "issue_edits": (tables["issue_edits"], "issue_id"),
+    }
+    return {
+        name: rows.join(edited, F.expr(f"{key} = edited_id"), "left_semi")
+        for name, (rows, key) in keyed.items()
+    }
+
+
+def _rebuild_rows(
+    tables: Tables, columns: Sequence[AttributeColumn], edited: DataFrame, end: datetime
+) -> DataFrame:
+    """Some issues' report rows, from all their edits so far, so a late edit finds its place."""
+    issues, values, edits = _of_issues(tables, edited).values()
+    history = edits.where(f"received_on <= TIMESTAMP_NTZ '{end}'")
     fields = [column.field for column in columns]
     issues, values = materialize_all(
         apply_column_edits(issues, history), apply_value_edits(values, history, issues, fields)
     )
     current = FrameTables(tables.spark, {"issues": issues, "custom_values": values}, tables)
-    return edited.toDF("id"), ISSUES.build(current, columns)
+    return ISSUES.build(current, columns)

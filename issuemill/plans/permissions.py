@@ -13,6 +13,10 @@ from issuemill.sources.scratch import output_folder
 from issuemill.sources.store import TableStore
 from issuemill.sources.tables import Source, Tables, open_tables
 
+PERMISSION_TABLES = (
+    *("enumerations", "custom_fields"),
+    *("access_roles", "custom_fields_roles", "workflows"),
+)
 MATRIX_COLUMNS = ("r_id", "t_id", "s_id", "f_type", "f_id", "rule", "rule_precedence")
 EXPORT_COLUMNS = (
     *("role", "tracker", "status", "field", "rule", "rule_precedence"),

@@ -18,7 +18,6 @@ from issuemill.operators.fields import CustomField, load_fields
 from issuemill.operators.lookups import Lookup, try_required_lookups
 from issuemill.operators.naming import AttributeColumn, name_attribute_columns
 from issuemill.session import map_concurrently
-from issuemill.sources.schemas import require_columns
 from issuemill.sources.scratch import materialize, scratch_scope
 from issuemill.sources.small_tables import literal_table
 from issuemill.sources.store import TableStore
@@ -32,15 +31,21 @@ class NameSource(NamedTuple):
     table: str
     required: bool = False
     name: Callable[[], Column] = lambda: F.col("name")
+    code_type: str | None = None
+
+    def names(self, tables: Tables) -> DataFrame:
+        """``id, name`` of all that the key can point to."""
+        rows = tables.codes(self.code_type) if self.code_type else tables[self.table]
+        return rows.select("id", self.name().alias("name"))
 
 
 ISSUE_NAMES = {
-    "tracker": NameSource("tracker_id", "enumerations", required=True),
+    "tracker": NameSource("tracker_id", "enumerations", required=True, code_type="Tracker"),
     "project": NameSource("project_id", "projects", required=True),
     "category": NameSource("category_id", "issue_categories"),
-    "status": NameSource("status_id", "enumerations", required=True),
+    "status": NameSource("status_id", "enumerations", required=True, code_type="IssueStatus"),
     "visible_to": NameSource("assigned_to_id", "users", name=display_name),
-    "priority": NameSource("priority_id", "enumerations", required=True),
+    "priority": NameSource("priority_id", "enumerations", required=True, code_type="IssuePriority"),
     "target_version": NameSource("fixed_version_id", "project_versions"),
     "author": NameSource("author_id", "users", required=True, name=lambda: F.col("login")),
 }
@@ -50,17 +55,6 @@ PROJECT_STATUSES = {1: "active", 5: "closed", 9: "archived"}
 
 RENAMED_KEYS = {"assigned_to_id": "visible_to_id", "fixed_version_id": "target_version_id"}
 
-NEEDED_COLUMNS = {
-    "issues": ("id", *(source.key for source in ISSUE_NAMES.values())),
-    "custom_values": ("customized_type", "customized_id", "custom_field_id", "value"),
-    "custom_fields": ("id", "type", "name", "field_format", "multiple"),
-    "enumerations": ("id", "name"),
-    "projects": ("id", "name", "status"),
-    "issue_categories": ("id", "name"),
-    "users": ("id", "login", "lastname"),
-    "project_versions": ("id", "name"),
-}
-
 
 @dataclass(frozen=True)
 class Report:
@@ -86,8 +80,8 @@ class Report:
     def lookups(self, tables: Tables) -> list[Lookup]:
         """The report's lookups, bound to the tables."""
         return [
-            Lookup(column, key, tables[table].select("id", name().alias("name")), required)
-            for column, (key, table, required, name) in self.names.items()
+            Lookup(column, source.key, source.names(tables), source.required)
+            for column, source in self.names.items()
         ]
 
     def columns(
@@ -136,6 +130,18 @@ def with_renamed_keys(issues: DataFrame) -> DataFrame:
     return issues.withColumnsRenamed(RENAMED_KEYS)
 
 
+def build_reports(
+    tables: Tables, reports: Sequence[Report]
+) -> tuple[dict[str, DataFrame], dict[str, list[AttributeColumn]]]:
+    """The wide rows and the attribute columns of several reports, by the name of their table."""
+    _check_inputs(tables, reports)
+    fields = load_fields(tables["custom_fields"])
+    columns = {report.table: report.columns(tables, fields) for report in reports}
+    inputs = _share_small_scans(tables, reports)
+    wide = {r.table: r.build(inputs.get(r.name, tables), columns[r.table]) for r in reports}
+    return wide, columns
+
+
 def issues_report(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
     """Store ``_issues``: each issue with its custom fields as typed columns and eight names.
 
@@ -184,18 +190,9 @@ def refresh_reports(
         raise ValueError(f"unknown report {only!r}; choose from {', '.join(REPORTS)}")
     reports = [REPORTS[only]] if only else list(REPORTS.values())
     tables, store = open_tables(spark, source), TableStore(spark, target)
-    map_concurrently(
-        spark,
-        lambda name: require_columns(name, tables.scan_table(name).columns, NEEDED_COLUMNS[name]),
-        sorted({name for report in reports for name in report.inputs}),
-    )
-    fields = load_fields(tables["custom_fields"])
-    columns = {report.table: report.columns(tables, fields) for report in reports}
     with scratch_scope(spark):
-        inputs = _share_small_scans(tables, reports)
-        written = store.replace_tables(
-            {r.table: r.build(inputs.get(r.name, tables), columns[r.table]) for r in reports}
-        )
+        wide, columns = build_reports(tables, reports)
+        written = store.replace_tables(wide)
     if views_in:
         for name in written:
             store.expose(name, views_in)
@@ -254,11 +251,17 @@ def _publish(
 ) -> DataFrame:
     """Store a wide report, and return its ``shown`` columns with the attributes as one list."""
     tables, store = open_tables(spark, source), TableStore(spark, target)
-    reserved = list(RENAMED_KEYS.values()) if renamed else []
-    columns = report.columns(tables, load_fields(tables["custom_fields"]), reserved)
+    _check_inputs(tables, [report])
+    fields = load_fields(tables["custom_fields"])
+    columns = report.columns(tables, fields, list(RENAMED_KEYS.values()) if renamed else [])
     wide = report.build(tables, columns, keep_unattributed=keep_unattributed)
     stored = store.replace_table(report.table, with_renamed_keys(wide) if renamed else wide)
-    return stored.select(*shown, attribute_list(columns).alias("attributes"))
+    attributes = attribute_list(columns, shown_as=report.columns(tables, fields))
+    return stored.select(*shown, attributes.alias("attributes"))
+
+
+def _check_inputs(tables: Tables, reports: Sequence[Report]) -> None:
+    tables.require(sorted({name for report in reports for name in report.inputs}))
 
 
 def _share_small_scans(tables: Tables, reports: Sequence[Report]) -> dict[str, Tables]:

@@ -1,4 +1,11 @@
-"""Named, rotated backups: one Parquet folder per table, and a manifest to check them against."""
+"""Named, rotated backups: one Parquet folder per table, and a manifest to check them against::
+
+    <root>/_data/<name>-<unique>/<table>/part-*.parquet
+    <root>/<name>/manifest.json
+
+Rows stay where they were written. Rotation renames only the manifest's folder, so it is as cheap on
+an object store as anywhere.
+"""
 
 from __future__ import annotations
 
@@ -18,10 +25,12 @@ from pyspark.sql.types import StructType
 
 from issuemill.session import map_concurrently
 from issuemill.sources.files import Location
+from issuemill.sources.plain import PlainTables
 from issuemill.sources.scratch import output_folder
 from issuemill.sources.store import TableStore
 
 MANIFEST = "manifest.json"
+DATA = "_data"
 
 log = logging.getLogger(__name__)
 
@@ -74,7 +83,7 @@ class Backup:
             if found != expected:
                 raise BackupError(f"{self.folder / table} holds {found} instead of {expected}")
 
-    def restore(self, target: TableStore) -> dict[str, DataFrame]:
+    def restore(self, target: TableStore | PlainTables) -> dict[str, DataFrame]:
         """Replace the target's tables, once all of them are verified and copied."""
         self.verify()
         return target.replace_tables({table: self.read(table) for table in self.tables})
@@ -96,18 +105,22 @@ class BackupFolder:
         make way, suffixed with its modification time as ``-yyyyMMdd-HHmmss`` in UTC.
         """
         current = self._named(name)
-        with self.root.new_folder(f"{name}.pending") as pending:
+        with (
+            (self.root / DATA).new_folder(name) as data,
+            self.root.new_folder(f"{name}.pending") as pending,
+        ):
             entries = map_concurrently(
-                self.spark, lambda table: _copy(tables[table], pending / table, compress), tables
+                self.spark, lambda table: _copy(tables[table], data / table, compress), tables
             )
             manifest = dict(zip(tables, entries, strict=True))
-            Backup(pending, manifest).verify()
-            (pending / MANIFEST).write_json({key: asdict(entry) for key, entry in manifest.items()})
+            Backup(data, manifest).verify()
+            listed = {table: asdict(entry) for table, entry in manifest.items()}
+            (pending / MANIFEST).write_json({"data": data.name, "tables": listed})
         if current.exists():
             current.rename_to(self._rotated(current))
         pending.rename_to(current)
         log.info("backed up %d tables to %s", len(manifest), current)
-        return Backup(current, manifest)
+        return Backup(data, manifest)
 
     def open(self, name: str) -> Backup:
         """The backup of that name, current or rotated."""
@@ -116,8 +129,11 @@ class BackupFolder:
             folder = self._interrupted(name)
         try:
             manifest = (folder / MANIFEST).read_json()
+            # Backups from before the data had a folder of its own hold it beside the manifest.
+            if isinstance(manifest.get("data"), str):
+                folder, manifest = self.root / DATA / manifest["data"], manifest["tables"]
             return Backup(folder, {table: TableEntry(**entry) for table, entry in manifest.items()})
-        except (Py4JJavaError, ValueError, TypeError) as error:
+        except (Py4JJavaError, ValueError, TypeError, KeyError, AttributeError) as error:
             raise BackupError(f"cannot read the manifest of {folder}") from error
 
     def earlier_names(self, name: str) -> list[str]:
@@ -126,7 +142,7 @@ class BackupFolder:
         return [child for child in self.root.children() if rotated.fullmatch(child)]
 
     def _named(self, name: str) -> Location:
-        if not re.fullmatch(r"\w[\w.-]*", name):
+        if not re.fullmatch(r"[^\W_][\w.-]*", name):
             raise ValueError(f"a backup name has only letters, digits, '_', '.' and '-': {name!r}")
         return self.root / name
 

@@ -33,7 +33,7 @@ MAX_CHANGED_SHARE = 0.1
 # Bookkeeping columns of a change set. The hyphen keeps them apart from any report column.
 _KEPT, _VERSION, _AGE = "change-kept", "change-version", "change-age"
 
-Mark = int | str | None
+Mark = int | str | list[int | str] | None
 
 log = logging.getLogger(__name__)
 
@@ -111,10 +111,14 @@ class TableStore:
     def staged(
         self, tables: Mapping[str, DataFrame], mark: Mark = None
     ) -> Iterator[dict[str, DataFrame]]:
-        """Write replacements and yield them for checking; publish them unless the block raises."""
+        """Write replacements and yield them for checking; publish them unless the block raises.
+
+        After a failure at any point, the folders that were written but not published are removed.
+        """
         with ExitStack() as cleanup:
+            unpublished = {name: cleanup.enter_context(ExitStack()) for name in tables}
             folders = {
-                name: cleanup.enter_context((self.root / name).new_folder("rows"))
+                name: unpublished[name].enter_context((self.root / name).new_folder("rows"))
                 for name in tables
             }
 
@@ -123,10 +127,15 @@ class TableStore:
                 return self._scan(name, [folders[name].name], tables[name].schema)
 
             yield dict(zip(tables, map_concurrently(self.spark, write, tables), strict=True))
-        for name, rows in tables.items():
-            number = self.version(name).number + 1 if self.exists(name) else 1
-            schema = rows.schema.jsonValue()
-            self._publish(name, Version(number, schema, [folders[name].name], mark=mark))
+            for name, rows in tables.items():
+                number = self.version(name).number + 1 if self.exists(name) else 1
+                version = Version(number, rows.schema.jsonValue(), [folders[name].name], mark=mark)
+                try:
+                    self._publish(name, version)
+                finally:
+                    # Publishing can fail after its file has appeared, so look before letting go.
+                    if self._file_of(name, version).exists():
+                        unpublished[name].close()
 
     def append(self, name: str, rows: DataFrame, mark: Mark = None) -> None:
         """Add rows to an existing table, as one more folder until the next :meth:`compact`."""
@@ -193,9 +202,11 @@ class TableStore:
         current = self.version(name)
         return dataclasses.replace(current, number=current.number + 1, mark=mark)
 
+    def _file_of(self, name: str, version: Version) -> Location:
+        return self.root / name / "versions" / f"{version.number:08d}.json"
+
     def _publish(self, name: str, version: Version) -> None:
-        file = self.root / name / "versions" / f"{version.number:08d}.json"
-        file.write_json(dataclasses.asdict(version))
+        self._file_of(name, version).write_json(dataclasses.asdict(version))
         log.info("published version %d of %s in %s", version.number, name, self.root)
 
     def _write(self, name: str, prefix: str, rows: DataFrame) -> str:

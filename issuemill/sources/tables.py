@@ -4,10 +4,11 @@ from __future__ import annotations
 
 import os
 from abc import ABC, abstractmethod
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
+from issuemill.session import map_concurrently
 from issuemill.sources.schemas import SCHEMAS, column_types, require_columns
 from issuemill.sources.store import TableStore
 
@@ -15,7 +16,7 @@ CATALOG_PREFIX = "catalog:"
 
 
 class Tables(ABC):
-    """A set of input tables. ``tables[name]`` has the declared columns, with the declared types."""
+    """A set of input tables. ``tables[name]`` has the declared columns and types, or raises."""
 
     def __init__(self, spark: SparkSession) -> None:
         self.spark = spark
@@ -31,8 +32,20 @@ class Tables(ABC):
             *(f"CAST({column} AS {kind}) AS {column}" for column, kind in declared.items())
         )
 
-    def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
-        """The table as a stream of the rows added to it."""
+    def require(self, names: Iterable[str]) -> None:
+        """Raise unless all these tables exist with their declared columns."""
+        map_concurrently(self.spark, lambda name: self[name], names)
+
+    def codes(self, code_type: str) -> DataFrame:
+        """The table in which to look up ids of one type of ``enumerations``, such as ``Tracker``."""
+        return self["enumerations"]
+
+    def names(self) -> list[str]:
+        """The names of all tables in the source, including those that the library does not know."""
+        raise ValueError("this source cannot list its tables")
+
+    def stream(self, name: str, sink: TableStore, files_per_batch: int | None = None) -> DataFrame:
+        """The table as a stream of the rows added to it, for a job that writes to ``sink``."""
         raise ValueError(f"{name} can be streamed only from a folder of Parquet files")
 
 
@@ -42,14 +55,10 @@ class FolderTables(Tables):
     A table that a job has published in the same folder takes precedence over the extract. So jobs
     can write back to their source, and the target of a restore is a source too. An instance lists
     each table once and then keeps showing that state.
-
-    Files are read with the declared schema, under which a missing column is null. With ``strict``,
-    each table's own schema is read first, and a missing column is an error.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, *, strict: bool = False) -> None:
+    def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark)
-        self._strict = strict
         self._published = TableStore(spark, folder)
         self._folder = self._published.root
         self._whole: dict[str, DataFrame] = {}
@@ -66,21 +75,36 @@ class FolderTables(Tables):
 
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._declared:
-            self._declared[name] = (
-                super().__getitem__(name)
-                if self._strict or self._published.exists(name)
-                else self.spark.read.schema(SCHEMAS[name]).parquet(f"{self._folder}/{name}.parquet")
-            )
+            self._declared[name] = super().__getitem__(name)
         return self._declared[name]
 
-    def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
-        if not (self._folder / f"{name}.parquet").exists():
-            raise FileNotFoundError(f"no {name}.parquet in {self._folder}")
+    def names(self) -> list[str]:
+        tables = (
+            child.removesuffix(".parquet")
+            for child in self._folder.children()
+            if child.endswith(".parquet") or self._published.exists(child)
+        )
+        return sorted(set(tables))
+
+    def stream(self, name: str, sink: TableStore, files_per_batch: int | None = None) -> DataFrame:
+        folder, parts = self._folder, [f"{name}.parquet"]
+        if self._published.exists(name):
+            version = self._published.version(name)
+            if version.changes or not version.rows:
+                raise ValueError(f"compact {name} in {self._folder} before streaming it")
+            folder, parts = folder / name, version.rows
+        self.require([name])
+        # A checkpoint would take the files of a replaced table for added rows.
+        origin = sink.root / "checkpoints" / f"{name}.json"
+        if not origin.exists():
+            origin.write_json(parts[0])
+        elif origin.read_json() != parts[0]:
+            raise ValueError(f"{name} was replaced since it fed {sink.root}; use a new target")
         reader = self.spark.readStream.schema(SCHEMAS[name])
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
         # The file source refuses a single file, but takes a pattern that matches one, or a folder.
-        return reader.parquet(f"{self._folder}/{{{name}.parquet}}")
+        return reader.parquet(f"{folder}/{{{','.join(parts)}}}")
 
 
 class CatalogTables(Tables):
@@ -93,6 +117,10 @@ class CatalogTables(Tables):
     def scan_table(self, name: str) -> DataFrame:
         return self.spark.table(f"{self._database}.{name}")
 
+    def names(self) -> list[str]:
+        listed = self.spark.catalog.listTables(self._database)
+        return sorted(table.name for table in listed if not table.isTemporary)
+
 
 class FrameTables(Tables):
     """Tables given as DataFrames, optionally standing in for some of another source's."""
@@ -114,15 +142,23 @@ class FrameTables(Tables):
             return super().__getitem__(name)
         return self._others[name]
 
+    def codes(self, code_type: str) -> DataFrame:
+        if "enumerations" in self._frames or self._others is None:
+            return super().codes(code_type)
+        return self._others.codes(code_type)
+
+    def names(self) -> list[str]:
+        return sorted({*self._frames, *(self._others.names() if self._others else ())})
+
 
 Source = str | Tables
 
 
-def open_tables(spark: SparkSession, source: Source, *, strict: bool = False) -> Tables:
+def open_tables(spark: SparkSession, source: Source) -> Tables:
     """The tables of a job's source: a folder, ``catalog:<database>``, or ready :class:`Tables`."""
     if isinstance(source, Tables):
         return source
     location = os.fspath(source)
     if location.startswith(CATALOG_PREFIX):
         return CatalogTables(spark, location.removeprefix(CATALOG_PREFIX))
-    return FolderTables(spark, location, strict=strict)
+    return FolderTables(spark, location)

@@ -34,8 +34,8 @@ def stream_latest_edits(
     files_per_batch: int | None = None,
 ) -> DataFrame:
     """Keep the current value of every edited field. An older edit never replaces a newer one."""
-    store = TableStore(spark, target)
-    winners = latest_edits(open_tables(spark, source).stream("issue_edits", files_per_batch))
+    tables, store = open_tables(spark, source), TableStore(spark, target)
+    winners = latest_edits(tables.stream("issue_edits", store, files_per_batch))
     store.create(LATEST_TABLE, winners.schema)
 
     def apply_batch(changed: DataFrame, number: int) -> None:
@@ -62,7 +62,7 @@ def stream_edit_counts(
     # Truncating by interval arithmetic keeps the session's time zone out of it.
     midnight = "CAST(to_date(edited_on) AS timestamp_ntz)"
     per_issue = (
-        tables.stream("issue_edits", files_per_batch)
+        tables.stream("issue_edits", store, files_per_batch)
         .selectExpr(
             "id",
             "issue_id",
@@ -83,11 +83,11 @@ def stream_edit_counts(
     def apply_batch(batch: DataFrame, number: int) -> None:
         changed = materialize(batch.join(projects, "issue_id"), spark)
         store.upsert(ISSUE_HOURS_TABLE, changed, ["issue_id", "hour_start"], mark=number)
-        earliest = changed.selectExpr("min(hour_start)").scalar()
-        recent = store.read(ISSUE_HOURS_TABLE).where(F.col("hour_start") >= earliest)
         hours = ["project_id", "hour_start"]
-        touched = _sum_per_project(recent).join(changed.select(*hours).distinct(), hours)
-        store.upsert(PROJECT_HOURS_TABLE, touched, hours, mark=number)
+        touched = store.read(ISSUE_HOURS_TABLE, keys=changed.select(*hours).distinct())
+        # The bound only lets the scan skip the files of earlier hours.
+        recent = touched.where(F.col("hour_start") >= changed.selectExpr("min(hour_start)").scalar())
+        store.upsert(PROJECT_HOURS_TABLE, _sum_per_project(recent), hours, mark=number)
 
     process_available(per_issue, store, PROJECT_HOURS_TABLE, apply_batch, "update")
     return store.read(PROJECT_HOURS_TABLE)
@@ -116,7 +116,7 @@ def stream_validate_edits(
         }
         append_once(store, routed, number)
 
-    first_deliveries = tables.stream("issue_edits", files_per_batch).dropDuplicates(["id"])
+    first_deliveries = tables.stream("issue_edits", store, files_per_batch).dropDuplicates(["id"])
     process_available(first_deliveries, store, ACCEPTED_TABLE, apply_batch)
     rejected = store.read(QUARANTINE_TABLE).selectExpr("id AS edit_id", "issue_id", "verdict")
     return rejected.union(store.read(ACCEPTED_TABLE).selectExpr("id", "issue_id", "'accepted'"))

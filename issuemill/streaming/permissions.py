@@ -37,7 +37,7 @@ def stream_permission_summary(
     touches from all the rules so far, so conflicts are settled by precedence, never by arrival.
     """
     tables, store = open_tables(spark, source), TableStore(spark, target)
-    arriving = permission_rules(tables.stream("workflows", files_per_batch))
+    arriving = permission_rules(tables.stream("workflows", store, files_per_batch))
     store.create(RULES_TABLE, arriving.schema)
     settings = dataclasses.replace(load_permissions(tables), rules=store.read(RULES_TABLE))
     if not store.exists(SUMMARY_TABLE):

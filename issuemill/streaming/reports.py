@@ -38,7 +38,7 @@ def stream_issue_names(
             NAMES_QUARANTINE: tried.where("size(reasons) > 0").select(*issues.columns, "reasons"),
         }
 
-    issues = tables.stream("issues", files_per_batch)
+    issues = tables.stream("issues", store, files_per_batch)
     for table, rows in route(issues).items():
         store.create(table, rows.schema)
     process_available(
@@ -62,7 +62,7 @@ def stream_attribute_cells(
     store = TableStore(spark, target)
     values = (
         open_tables(spark, source)
-        .stream("custom_values", files_per_batch)
+        .stream("custom_values", store, files_per_batch)
         .select(fold("customized_type"), "customized_id", "custom_field_id", "value")
         .toDF(*_CELL, "value")
     )

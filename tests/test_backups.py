@@ -3,6 +3,7 @@
 import os
 import shutil
 from datetime import datetime, timezone
+from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -25,6 +26,10 @@ def folder(spark, tmp_path):
     return BackupFolder(spark, str(tmp_path))
 
 
+def files_of(folder, name):
+    return Path(folder.open(name).folder.path)
+
+
 def codec(table_folder):
     files = (pq.read_metadata(file) for file in table_folder.glob("*.parquet"))
     return {file.row_group(0).column(0).compression for file in files if file.num_rows}
@@ -37,7 +42,7 @@ def test_restored_tables_equal_their_sources(spark, odd_dir, tmp_path):
         (name, "db_tracker_staging", len(rows), len(column_types(name)))
         for name, rows in odd_tables().items()
     )
-    assert codec(tmp_path / "vault" / "db_tracker_staging" / "issues") == {"GZIP"}
+    assert codec(files_of(BackupFolder(spark, vault), "db_tracker_staging") / "issues") == {"GZIP"}
 
     for _ in range(2):
         backups.restore_backup(spark, vault, target, environment="staging")
@@ -59,7 +64,7 @@ def test_rotation_keeps_backups_made_in_the_same_second(spark, folder, tmp_path)
     names = [*folder.earlier_names("daily"), "daily"]
     assert names == ["daily-20241231-235959", "daily-20250101-000000", "daily"]
     assert [folder.open(name).read("t").count() for name in names] == [1, 2, 3]
-    assert codec(tmp_path / "daily" / "t") == {"UNCOMPRESSED"}
+    assert codec(files_of(folder, "daily") / "t") == {"UNCOMPRESSED"}
 
 
 @pytest.mark.parametrize(
@@ -78,6 +83,14 @@ def test_a_stopped_run_leaves_a_complete_backup(spark, folder, method, call, sur
     assert folder.open(folder.earlier_names("daily")[0]).read("t").count() == 1
 
 
+def test_rotation_moves_no_rows(spark, folder):
+    first = folder.snapshot_tables({"t": spark.range(1)}, "daily")
+    rows = first.read("t")
+    folder.snapshot_tables({"t": spark.range(2)}, "daily")
+    assert files_of(folder, folder.earlier_names("daily")[0]) == Path(first.folder.path)
+    assert rows.count() == 1
+
+
 def lose_table(table):
     shutil.move(table, table.with_name("misplaced"))
 
@@ -94,15 +107,15 @@ def change_schema(table):
 
 def garble_manifest(table):
     # Deliberately corrupted text, made up for the test.
-    table.with_name(MANIFEST).write_text("{ not json")
+    (table.parents[2] / "daily" / MANIFEST).write_text("{ not json")
 
 
 @pytest.mark.parametrize("damage", [lose_table, add_rows, change_schema, garble_manifest])
-def test_a_damaged_backup_replaces_nothing(spark, folder, tmp_path, damage):
+def test_a_damaged_backup_replaces_nothing(spark, folder, damage):
     folder.snapshot_tables({"a": spark.range(2), "b": spark.range(2)}, "daily")
     live = TableStore(spark)
     live.replace_table("a", spark.range(5))
-    damage(tmp_path / "daily" / "b")
+    damage(files_of(folder, "daily") / "b")
     with pytest.raises(BackupError):
         folder.open("daily").restore(live)
     assert live.read("a").count() == 5
