@@ -11,6 +11,7 @@ from issuemill.operators.attributes import field_values, filter_values, numeric_
 from issuemill.operators.fields import load_fields
 from issuemill.operators.lookups import join_required_lookups
 from issuemill.operators.statuses import daily_counts, with_open_flag
+from issuemill.operators.transitions import status_stays, summarize_stays
 from issuemill.plans.reports import ISSUES
 from issuemill.sources.tables import Source, Tables, open_tables
 
@@ -124,6 +125,12 @@ def daily_status_counts(spark: SparkSession, source: Source) -> DataFrame:
     return daily_counts(tables["issues"], tables["issue_edits"])
 
 
+def time_in_status(spark: SparkSession, source: Source) -> DataFrame:
+    """Where work waits: how long issues stayed in each status, per project and tracker."""
+    tables = open_tables(spark, source)
+    return summarize_stays(status_stays(tables["issues"], tables["issue_edits"]))
+
+
 def _issue_numbers(tables: Tables) -> DataFrame:
     """Each number in a numeric custom field, with the columns of its issue."""
     cells = numeric_cells(tables["custom_values"], load_fields(tables["custom_fields"], "issue"))

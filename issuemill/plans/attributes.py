@@ -19,8 +19,10 @@ from issuemill.operators.attributes import (
 )
 from issuemill.operators.comparison import hold_same_rows
 from issuemill.operators.fields import REFERENCE_FORMATS, load_fields
+from issuemill.operators.groups import with_group_totals
 from issuemill.operators.validation import judge_values
 from issuemill.plans.reports import REPORTS
+from issuemill.sources.scratch import materialize
 from issuemill.sources.store import TableStore
 from issuemill.sources.tables import Source, open_tables
 
@@ -103,6 +105,19 @@ def single_value_conflicts(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
+def single_value_conflict_counts(spark: SparkSession, source: Source) -> DataFrame:
+    """As ``single_value_conflicts`` with one row per distinct value, for cells of any size."""
+    tables = open_tables(spark, source)
+    fields = [field for field in load_fields(tables["custom_fields"]) if not field.multiple]
+    rows = field_values(tables["custom_values"], fields).where("value IS NOT NULL")
+    totals = {"value_count": (F.sum, "occurrences")}
+    return (
+        with_group_totals(materialize(count_values(rows)), CELL, "value", **totals)
+        .where("value_count > 1")
+        .withColumn("kind", F.expr("IF(occurrences = value_count, 'repeat', 'conflict')"))
+    )
+
+
 def attribute_profile(spark: SparkSession, source: Source) -> DataFrame:
     """How each custom field is used, to find fields that are unused or misused."""
     tables = open_tables(spark, source)

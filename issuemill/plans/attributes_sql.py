@@ -130,3 +130,13 @@ WITH owners AS (
 )
 SELECT * FROM judged WHERE reason IS NOT NULL
 """
+
+SINGLE_VALUE_CONFLICT_COUNTS = f"""
+SELECT field_id, owner_id, value, count(*) AS occurrences, value_count, kind
+FROM ({SINGLE_VALUE_CONFLICTS}) c
+JOIN custom_fields f ON f.id = field_id
+JOIN custom_values ON custom_field_id = field_id AND customized_id = owner_id
+WHERE value IS NOT NULL AND lower(rtrim(customized_type, ' ')) || 'customfield'
+    = regexp_replace(lower(rtrim(f.type, ' ')), '^(user|group)', 'principal')
+GROUP BY ALL
+"""

@@ -27,6 +27,7 @@ from issuemill.operators.permissions import (
     is_ordinary_role,
 )
 from issuemill.operators.requirements import chunk_names, collect_bits, count_complete
+from issuemill.operators.transitions import forbidden_moves, status_moves
 from issuemill.operators.validation import missing_keys
 from issuemill.plans.permissions import load_permissions
 from issuemill.plans.reports import ISSUE_NAMES, ISSUES
@@ -223,6 +224,13 @@ def forbidden_edits(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
+def forbidden_transitions(spark: SparkSession, source: Source) -> DataFrame:
+    """Status changes that no workflow transition allowed the acting role, author or assignee."""
+    tables = open_tables(spark, source)
+    moves = status_moves(tables["issues"], tables["issue_edits"])
+    return forbidden_moves(moves, tables["workflows"])
+
+
 def _built_in_values(issues: DataFrame, in_use: Callable[[StandardField], Column]) -> DataFrame:
     """``id, t_id, s_id, field_key`` for each built-in field that an issue uses."""
     used = F.array(*(F.when(in_use(field), field.name) for field in STANDARD_FIELDS))

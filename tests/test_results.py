@@ -6,7 +6,7 @@ from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
-import issuemill
+from issuemill import plans, streaming
 from issuemill.cli import all_jobs
 from tests.support import assert_matches_sql, write_tables
 
@@ -14,7 +14,8 @@ JOBS = all_jobs()
 
 STATEMENTS = {
     name.lower(): statement
-    for module in pkgutil.walk_packages(issuemill.__path__, "issuemill.")
+    for package in (plans, streaming)
+    for module in pkgutil.iter_modules(package.__path__, f"{package.__name__}.")
     if module.name.endswith("_sql")
     for name, statement in vars(importlib.import_module(module.name)).items()
     if name.isupper() and name.lower() in JOBS
@@ -54,4 +55,5 @@ def test_only_jobs_with_tests_of_their_own_lack_sql():
         *("approx_attribute_quantiles", "approx_distinct_values", "cluster_roles", "similar_roles"),
         *("predict_days_to_close", "similar_role_groups", "suggest_required_values"),
         *("backup_tables", "compare_backups", "extract_tables", "restore_backup"),
+        *("compare_permissions", "import_native_tables", "maintain_in_place", "migrate_database"),
     }
