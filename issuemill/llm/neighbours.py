@@ -35,8 +35,11 @@ class PrefixForest:
 
     def __init__(self, vectors: np.ndarray, seed: int = 0) -> None:
         scaled = vectors / np.abs(vectors).max()
-        self._vectors = scaled / np.linalg.norm(scaled, axis=1).max()
-        padding = np.sqrt(np.maximum(0, 1 - (self._vectors**2).sum(axis=1)))
+        scaled /= np.linalg.norm(scaled, axis=1).max()
+        padding = np.sqrt(np.maximum(0, 1 - (scaled**2).sum(axis=1)))
+        self._vectors = scaled.astype(np.float32)
+        # Twice the most by which rounding to single precision can move a cosine.
+        self._margin = (vectors.shape[1] + 3) * np.finfo(np.float32).eps
         shape = (TREES, vectors.shape[1] + 1, HASH_BITS)
         self._planes = np.random.default_rng(seed).standard_normal(shape, np.float32)
         hashes = self._hashes(self._vectors, padding)
@@ -45,16 +48,16 @@ class PrefixForest:
         self._rows = order.astype(np.int32).ravel()
 
     def search(self, queries: np.ndarray, k: int, recall: float) -> Iterator[np.ndarray]:
-        """Per query, the rows that are or tie with the best ``k`` of its candidates.
+        """Per query, the candidates that are, or within rounding may be, its best ``k``.
 
         Each of the true ``k`` nearest is among them with a probability of at least ``recall``.
         """
         scaled = queries / np.abs(queries).max(axis=1, keepdims=True)
-        units = scaled / np.linalg.norm(scaled, axis=1, keepdims=True)
+        units = (scaled / np.linalg.norm(scaled, axis=1, keepdims=True)).astype(np.float32)
         for query, keys in zip(units, self._hashes(units, np.zeros(len(units))).T, strict=True):
             rows, cosines = self._ascend(query, keys, k, recall)
             cutoff = np.partition(cosines, -k)[-k] if len(rows) > k else -np.inf
-            yield rows[cosines >= cutoff - 1e-12]
+            yield rows[cosines >= cutoff - self._margin]
 
     def _hashes(self, vectors: np.ndarray, padding: np.ndarray) -> np.ndarray:
         points = np.column_stack([vectors, padding]).astype(np.float32)
@@ -62,11 +65,11 @@ class PrefixForest:
         strings = [((points @ planes > 0) @ place_values).astype(np.int64) for planes in self._planes]
         return np.array(strings) + (np.arange(TREES)[:, None] << HASH_BITS)
 
-    def _descend(self, keys: np.ndarray) -> int:
-        """The length of the longest prefix that the query shares with a row in any tree."""
+    def _descend(self, keys: np.ndarray, k: int) -> int:
+        """Find each tree's longest-prefix matches, and the depth that ``k`` of them reach."""
         after = np.searchsorted(self._keys, keys)
-        differences = self._keys.take([after - 1, after], mode="clip") ^ keys
-        return HASH_BITS - int(differences.min()).bit_length()
+        differences = np.sort(self._keys.take([after - 1, after], mode="clip") ^ keys, axis=None)
+        return HASH_BITS - int(differences[min(k, TREES) - 1]).bit_length()
 
     def _ascend(
         self, query: np.ndarray, keys: np.ndarray, k: int, recall: float
@@ -74,26 +77,31 @@ class PrefixForest:
         """Shorten the prefix in all trees at once, scoring every row that comes into range."""
         is_seen = np.zeros(len(self._vectors), bool)
         rows, cosines = np.empty(0, np.int64), np.empty(0)
-        depth = self._descend(keys)
+        depth = self._descend(keys, k)
         while True:
             span = 1 << (HASH_BITS - depth)
-            starts = np.searchsorted(self._keys, keys & -span)
-            sizes = np.searchsorted(self._keys, (keys & -span) + span) - starts
-            in_range = np.repeat(starts + sizes - sizes.cumsum(), sizes) + np.arange(sizes.sum())
+            starts, ends = np.searchsorted(self._keys, (keys & -span)[:, None] + [0, span]).T
+            sizes = ends - starts
+            in_range = np.repeat(ends - sizes.cumsum(), sizes) + np.arange(sizes.sum())
             was_seen = is_seen.copy()
             is_seen[self._rows[in_range]] = True
             new = np.flatnonzero(is_seen != was_seen)
             rows = np.concatenate([rows, new])
             cosines = np.concatenate([cosines, self._vectors.take(new, axis=0) @ query])
-            if depth == 0 or (len(rows) >= k and _recall_at(depth, cosines, k) >= recall):
+            enough = _sufficient_depth(cosines, k, recall)
+            if depth <= enough:
                 return rows, cosines
-            depth -= 1
+            # Nearer rows will turn up on the way and lengthen the sufficient prefix, so go halfway.
+            depth -= max(1, (depth - enough) // 2)
 
 
-def _recall_at(depth: int, cosines: np.ndarray, k: int) -> float:
-    """How likely a row as near as the k-th so far is to share ``depth`` bits in some tree."""
+def _sufficient_depth(cosines: np.ndarray, k: int, recall: float) -> int:
+    """The longest prefix that a row as near as the k-th so far shares in some tree often enough."""
+    if len(cosines) < k:
+        return 0
     angle = math.acos(min(1.0, max(-1.0, np.partition(cosines, -k)[-k])))
-    return 1 - (1 - (1 - angle / math.pi) ** depth) ** TREES
+    per_tree = 1 - (1 - recall) ** (1 / TREES)
+    return int(np.count_nonzero((1 - angle / math.pi) ** np.arange(1, HASH_BITS + 1) > per_tree))
 
 
 def nearest_neighbours(
