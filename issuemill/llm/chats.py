@@ -48,10 +48,10 @@ def format_chats(
 ) -> DataFrame:
     """Render the maximal conversations among rows of ``conv_id``, ``turn``, ``role`` and ``text``.
 
-    A conversation goes if its roles and texts are a prefix of a longer one's. Of equal conversations
-    the smallest id stays, and ``n_copies`` counts them. The result also has ``conv_id``,
-    ``n_turns``, the ``text``, and the ``trained_spans`` of code points that carry the loss. A
-    conversation longer than ``turns_per_part`` comes as several rows, numbered by ``part``.
+    A conversation goes if its roles and texts are a prefix of a longer one's. Of equal
+    conversations the smallest id stays, and ``n_copies`` counts them. The result also has
+    ``conv_id``, ``n_turns``, the ``text``, and the ``trained_spans`` of code points that carry the
+    loss. A conversation longer than ``turns_per_part`` comes as several rows, numbered by ``part``.
 
     A null text is empty, a null role is ``unknown``, and a repeated row counts once. Null turn
     numbers come first; tied ones go by speaker and then by digest. Rows without a ``conv_id``

@@ -48,7 +48,7 @@ def running_sums(numbers: Column) -> Column:
 
     def add_earlier(sums: Column, power: Column) -> Column:
         stride = F.pow(2, power).cast("int")
-        return F.transform(sums, lambda own, at: own + F.coalesce(F.get(sums, at - stride), F.lit(0)))
+        return F.transform(sums, lambda own, at: F.coalesce(own + F.get(sums, at - stride), own))
 
     def scan(values: Column) -> Column:
         last_power = F.ceil(F.log2(F.size(values) + 1)).cast("int")

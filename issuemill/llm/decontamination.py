@@ -31,7 +31,9 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, window: int = WIND
     return (
         _findings(docs, benchmark, window)
         .withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies"))))
-        .select("doc_id", "n_words", covered_length(F.col("hits")).alias("n_hit"), "hits", "item_ids")
+        .select(
+            "doc_id", "n_words", covered_length(F.col("hits")).alias("n_hit"), "hits", "item_ids"
+        )
     )
 
 

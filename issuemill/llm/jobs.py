@@ -74,7 +74,7 @@ def embedding_neighbours(spark: SparkSession, source: str) -> DataFrame:
 
 
 def personal_data_report(spark: SparkSession, source: str) -> DataFrame:
-    """Per document, the counts and digest of what the rules find, and all spans of personal data."""
+    """Per document, the counts and digest of what the rules find, and all personal spans."""
     found = pii.find_personal_data(read_table(spark, source, "documents"))
     return _span_report(found, "personal_data", ("email", "ip", "card", "phone"))
 

@@ -4,7 +4,9 @@ _LOWER = "translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghi
 _WORDS = rf"regexp_extract_all({_LOWER}, '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+')"
 
 CONTAMINATION_REPORT = f"""
-WITH docs AS MATERIALIZED (SELECT row_number() OVER () AS line, doc_id, {_WORDS} AS words FROM documents),
+WITH docs AS MATERIALIZED (
+    SELECT row_number() OVER () AS line, doc_id, {_WORDS} AS words FROM documents
+),
 tests AS (
     SELECT item_id, least(len(words), 10) AS size,
         unnest([words[i:i + 9] FOR i IN range(1, greatest(len(words) - 9, 1) + 1)]) AS run

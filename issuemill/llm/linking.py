@@ -31,8 +31,9 @@ def spanning_links(
     """Links from ``node`` to a smaller ``root`` that connect whatever the matcher connects.
 
     ``members`` is a stored table of ``group``, ``node`` and the ``bytes`` of the node's row in
-    ``payloads``, whose columns the matcher reads. If links can only lie within smaller circles, pass
-    those as ``circle`` and ``node``: a member then visits only blocks that it shares a circle with.
+    ``payloads``, whose columns the matcher reads. If links can only lie within smaller circles,
+    pass those as ``circle`` and ``node``: a member then visits only blocks that it shares a circle
+    with.
     """
     large, measured = materialize_and_measure(_large_groups(members), count="count(*)")
     is_hub = F.array_contains("hubs", F.col("node"))
@@ -45,8 +46,9 @@ def spanning_links(
     )
     joined = materialize(_join_in_tiles(visits, payloads, matcher))
     if measured["count"]:
+        in_large_groups = joined.where(F.col("is_hub").isNotNull())
         placed, measured = materialize_and_measure(
-            _set_strays_apart(joined.where(F.col("is_hub").isNotNull())), strays="count_if(block < 0)"
+            _set_strays_apart(in_large_groups), strays="count_if(block < 0)"
         )
         if measured["strays"]:
             late = _join_in_tiles(_stray_visits(placed, circles), payloads, matcher)
@@ -83,11 +85,12 @@ def _set_strays_apart(joined: DataFrame) -> DataFrame:
     )
     stray_block = -1 - F.pmod(F.xxhash64("node"), F.col("stray_blocks"))
     block = F.when(F.col("root") == F.col("core"), F.col("block")).otherwise(stray_block)
-    return joined.join(materialize(cores), "group").withColumn("block", block).select(joined.columns)
+    with_core = joined.join(materialize(cores), "group")
+    return with_core.withColumn("block", block).select(joined.columns)
 
 
 def _stray_visits(placed: DataFrame, circles: DataFrame | None) -> DataFrame:
-    """Each member once per block that it must meet: strays meet all blocks, the core only strays."""
+    """Each member once per block that it must meet: strays meet all, the core only strays."""
     if circles is None:
         in_circles = placed.withColumn("circle", F.col("group"))
     else:
@@ -106,8 +109,8 @@ def _join_in_tiles(visits: DataFrame, payloads: DataFrame, matcher: Matcher) ->
         # Hubs come first, so that a part with hubs has the same root in every block.
         rows.sort(key=lambda row: (not row["is_hub"], row["node"]))
         linked = matcher(rows)
-        first_with_root: dict[int, int] = {}
-        parts = np.array([first_with_root.setdefault(row["root"], at) for at, row in enumerate(rows)])
+        first_of_root: dict[int, int] = {}
+        parts = np.array([first_of_root.setdefault(row["root"], at) for at, row in enumerate(rows)])
         blocks = np.array([row["block"] for row in rows])
         for at, row in enumerate(rows[:-1]):
             is_open = (parts[at:] != parts[at]) & (blocks[at:] == row["other_block"])

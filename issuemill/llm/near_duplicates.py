@@ -1,8 +1,8 @@
 """Near-duplicate classes by HyperMinHash.
 
 1. One scan sketches every text. Documents with the same set of shingles become one node.
-2. Nodes that agree in a band of registers are candidates. With ``BANDS`` bands of ``BAND_REGISTERS``
-   registers, about one in a million pairs at a similarity of 0.75 shares none.
+2. Nodes that agree in a band of registers are candidates. Were the registers independent, about
+   one in a million pairs at a similarity of 0.75 would share no band.
 3. Candidates whose collision-corrected estimate could reach the threshold form clusters.
 4. Each cluster's texts are fetched, and its links are confirmed on the full sets of shingles.
 
@@ -48,9 +48,8 @@ def drop_near_duplicates(docs: DataFrame, percent: int = MIN_PERCENT) -> DataFra
 
     If the kept id is repeated within its component, one of those rows stays.
     """
-    classes = materialize(
-        _classes(docs, percent).where("root IS NOT NULL").select("doc_id", "text_hash", "root", "kept")
-    )
+    with_words = _classes(docs, percent).where("root IS NOT NULL")
+    classes = materialize(with_words.select("doc_id", "text_hash", "root", "kept"))
     keeper = F.min(F.when(F.col("kept"), F.struct("doc_id", "text_hash")))
     repeated, measured = materialize_and_measure(
         classes.groupBy("root")
@@ -74,9 +73,9 @@ def _classes(docs: DataFrame, percent: int) -> DataFrame:
     sketch_type = "struct<n_shingles: bigint, digest: binary, registers: binary>"
     sketched = per_text(whole_text().cast("binary"), sketch, sketch_type).alias("sketch")
     sketches = materialize(
-        docs.select("doc_id", text_hash(), F.octet_length("text").alias("bytes"), sketched).select(
-            "doc_id", "text_hash", "bytes", "sketch.*", F.monotonically_increasing_id().alias("node")
-        )
+        docs.select("doc_id", text_hash(), F.octet_length("text").alias("bytes"), sketched)
+        .select("doc_id", "text_hash", "bytes", "sketch.*")
+        .withColumn("node", F.monotonically_increasing_id())
     )
     # Row numbers are stable once written. Each set of shingles goes by the first row that has it.
     sets = materialize(
@@ -124,7 +123,8 @@ def _candidate_groups(nodes: DataFrame) -> DataFrame:
 def _confirmed_links(
     docs: DataFrame, nodes: DataFrame, clusters: DataFrame, candidates: DataFrame, percent: int
 ) -> DataFrame:
-    with_roots = clusters.unionByName(clusters.select("root", F.col("root").alias("node")).distinct())
+    roots = clusters.select("root", F.col("root").alias("node")).distinct()
+    with_roots = clusters.unionByName(roots)
     members = materialize(with_roots.withColumnRenamed("root", "group").join(nodes, "node"))
     texts = docs.select("doc_id", "text")
     payloads = texts.join(members, same_document(texts, members)).select(

@@ -62,8 +62,8 @@ class PrefixForest:
     def _hashes(self, vectors: np.ndarray, padding: np.ndarray) -> np.ndarray:
         points = np.column_stack([vectors, padding]).astype(np.float32)
         place_values = 2.0 ** np.arange(HASH_BITS)
-        strings = [((points @ planes > 0) @ place_values).astype(np.int64) for planes in self._planes]
-        return np.array(strings) + (np.arange(TREES)[:, None] << HASH_BITS)
+        strings = [(points @ planes > 0) @ place_values for planes in self._planes]
+        return np.array(strings, np.int64) + (np.arange(TREES)[:, None] << HASH_BITS)
 
     def _descend(self, keys: np.ndarray, k: int) -> int:
         """Find each tree's longest-prefix matches, and the depth that ``k`` of them reach."""
@@ -114,10 +114,11 @@ def nearest_neighbours(
 ) -> DataFrame:
     """Each query's ``k`` nearest vectors, as ``query_id``, ``rank``, ``vec_id`` and ``score``.
 
-    Both inputs have ``vec_id`` and ``embedding``; other columns are not read. The score is the exact
-    inner product in double precision, and ties go to the smaller id. A query meets every vector of
-    its own length but the one with its id. Rows with a null id, and vectors that are null, empty,
-    zero or not wholly finite, take no part. A repeated id counts once, with its least vector.
+    Both inputs have ``vec_id`` and ``embedding``; other columns are not read. The score is the
+    exact inner product in double precision, and ties go to the smaller id. A query meets every
+    vector of its own length but the one with its id. Rows with a null id, and vectors that are
+    null, empty, zero or not wholly finite, take no part. A repeated id counts once, with its least
+    vector.
     """
     vectors, n_vectors = _usable(vectors)
     queries, n_queries = _usable(queries)

@@ -48,7 +48,7 @@ def path_shape(path: Column, settings: TreeSettings) -> Column:
 
 
 def learn_templates(urls: DataFrame, settings: TreeSettings) -> DataFrame:
-    """The ``template`` of each ``host`` and path ``shape``, with its ``bad_share`` and ``rejected``.
+    """The ``template`` of each ``host`` and path ``shape``, with ``bad_share`` and ``rejected``.
 
     ``urls`` has ``host``, ``path`` and ``is_bad``, which is null for an unlabelled page. Merged
     branches are written ``{de+2}``, for ``de`` and two more, or as the wildcard if they include it.

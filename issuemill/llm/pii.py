@@ -32,7 +32,8 @@ def fit_span_classifier(
     most ``max_training_rows`` of the spans that they label.
     """
     candidate = F.col("candidate")
-    examples = docs.select("doc_id", text_hash(), F.explode(_candidates()).alias("candidate")).select(
+    listed = docs.select("doc_id", text_hash(), F.explode(_candidates()).alias("candidate"))
+    examples = listed.select(
         _votes(candidate).alias("votes"),
         _features(candidate).alias("features"),
         F.xxhash64("doc_id", "text_hash", "candidate").alias("lot"),
@@ -51,7 +52,7 @@ def find_personal_data(docs: DataFrame, classifier: WeakClassifier | None = None
 
 
 def redact_personal_data(docs: DataFrame, classifier: WeakClassifier | None = None) -> DataFrame:
-    """Replace each finding by a tag such as ``[EMAIL]``. Other texts, also null ones, are unchanged."""
+    """Replace each finding by a tag such as ``[EMAIL]``. Clean and null texts are unchanged."""
     findings = _findings(classifier or fit_span_classifier(docs))
     return docs.withColumn("text", let(findings, lambda found: redacted(F.col("text"), found)))
 

@@ -32,7 +32,8 @@ RULED_NUMBERS = {
 OTHER_NUMBERS = {
     "card": re.compile(r"[0-9](?<![0-9].)[0-9]{3}(?:[ -]?[0-9]{4}){3}(?![0-9])"),
     "phone": re.compile(
-        r"[+(0-9](?<![0-9].)(?:[0-9]{1,3}[ .-]\(?)?[0-9]{2,4}\)?[ .-][0-9]{3,4}[ .-][0-9]{4}(?![0-9])"
+        r"[+(0-9](?<![0-9].)(?:[0-9]{1,3}[ .-]\(?)?"
+        r"[0-9]{2,4}\)?[ .-][0-9]{3,4}[ .-][0-9]{4}(?![0-9])"
     ),
     "ssn": re.compile(r"[0-9](?<![0-9].)[0-9]{2}-[0-9]{2}-[0-9]{4}(?![0-9])"),
     "iban": re.compile(r"[A-Z][A-Z][0-9]{2}(?: ?[A-Z0-9]{4}){3,7}(?: ?[0-9]{1,3})?"),
@@ -81,7 +82,7 @@ def candidates_in(text: str) -> list[dict[str, Any]]:
 
 
 def _certain_spans(text: str) -> Iterator[tuple[str, int, int]]:
-    # Walking left from each domain finds the same addresses as a pattern that starts at the mailbox.
+    # Walking left from each domain finds what a pattern that starts at the mailbox would.
     free_from = 0
     for domain in MAIL_DOMAIN.finditer(text):
         lead = text[free_from : domain.start()]

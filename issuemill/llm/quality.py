@@ -34,7 +34,7 @@ BYTE_CLASSES = (
     b".,;:?'\"()-",
     b"!#$%&*+/<=>@[\\]^_`{|}~",
 )
-_CLASS_MEMBERS = np.array([np.isin(np.arange(256), list(members)) for members in BYTE_CLASSES], float)
+_CLASS_MEMBERS = np.array([np.isin(np.arange(256), list(own)) for own in BYTE_CLASSES], float)
 
 
 def text_profile(text: bytes) -> bytes:

@@ -56,7 +56,8 @@ def encoding_of(token: Column) -> Column:
 
 def randomness_p_value(token: Column, encoding: Column) -> Column:
     """The Bonferroni combination of :func:`battery`, which holds however the tests depend."""
-    return let(battery(token, encoding), lambda each: F.least(F.size(each) * F.array_min(each), F.lit(1)))
+    p_values = battery(token, encoding)
+    return let(p_values, lambda each: F.least(F.size(each) * F.array_min(each), F.lit(1)))
 
 
 def battery(token: Column, encoding: Column) -> Column:

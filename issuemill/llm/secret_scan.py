@@ -1,4 +1,4 @@
-"""Find credentials by fixed patterns, and by testing tokens for randomness. No Python runs in tasks.
+"""Find credentials by fixed patterns, and by randomness tests, with built-in functions only.
 
 A first scan gives every long token a p-value (:mod:`~issuemill.llm.randomness`) and counts those in
 a small histogram per encoding and length, because the tests gain power with length. Each histogram
@@ -18,7 +18,9 @@ from issuemill.llm.columns import let, running_sums, whole_text
 from issuemill.llm.randomness import encoding_of, randomness_p_value
 from issuemill.llm.spans import finding, in_reading_order, redacted
 
-ASSIGNMENT = r"""(?i)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
+ASSIGNMENT = (
+    r"""(?i)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
+)
 MIN_ASSIGNED_LENGTH = 6
 ACCESS_KEY = r"AKIA[A-Z0-9]{16,}"
 HEX_STRING = r"[0-9a-f]{24,}"
@@ -34,15 +36,15 @@ LAST_GRADE = 160
 def find_secrets(docs: DataFrame, rate: float = FALSE_DISCOVERY_RATE) -> DataFrame:
     """Add ``secrets``: the findings in each text, in reading order, with code-point offsets.
 
-    The kinds ``assign``, ``access`` and ``hex`` come from the patterns, and ``random`` from the tests
-    at the false-discovery ``rate``. Kinds may overlap. Null and empty texts have no findings. A token
-    counts as often as it occurs, also in repeated rows.
+    The kinds ``assign``, ``access`` and ``hex`` come from the patterns, and ``random`` from the
+    tests at the false-discovery ``rate``. Kinds may overlap. Null and empty texts have no findings.
+    A token counts as often as it occurs, also in repeated rows.
     """
     return docs.withColumn("secrets", _findings(docs, rate))
 
 
 def redact_secrets(docs: DataFrame, rate: float = FALSE_DISCOVERY_RATE) -> DataFrame:
-    """Replace each finding by a tag such as ``[HEX]``. Other texts, also null ones, are unchanged."""
+    """Replace each finding by a tag such as ``[HEX]``. Clean and null texts are unchanged."""
     findings = _findings(docs, rate)
     return docs.withColumn("text", let(findings, lambda found: redacted(F.col("text"), found)))
 
@@ -56,7 +58,7 @@ def randomness_cutoffs(docs: DataFrame, rate: float = FALSE_DISCOVERY_RATE) -> D
     cutoff rises until at most ``rate`` of the tokens above it are in excess of that number.
     """
     tokens = docs.select(F.explode(F.regexp_extract_all("text", F.lit(TOKEN), 0)).alias("token"))
-    histogram = tokens.select(F.inline(F.array(_graded(F.col("token"))))).groupBy("stratum", "grade")
+    graded = tokens.select(F.inline(F.array(_graded(F.col("token")))))
     grade, count = F.col("grade"), F.col("count")
     stratum = Window.partitionBy("stratum")
     total = F.sum(count).over(stratum)
@@ -67,7 +69,8 @@ def randomness_cutoffs(docs: DataFrame, rate: float = FALSE_DISCOVERY_RATE) -> D
     is_structured = _top_of(grade) <= rate * (total - as_random + count) / total
     is_pure = (1 - rate) * as_random <= n_random * (1 - _top_of(grade + 1))
     return (
-        histogram.count()
+        graded.groupBy("stratum", "grade")
+        .count()
         .withColumns({"is_structured": is_structured, "is_pure": is_pure})
         .withColumn("is_structured", F.max("is_structured").over(stratum.orderBy("grade")))
         .where("is_pure AND NOT is_structured")

@@ -131,7 +131,7 @@ def _repeated_chunks(docs: DataFrame, model: Broadcast) -> DataFrame:
 
 
 def _most_frequent(counts: DataFrame, max_bytes: int) -> DataFrame:
-    """The chunks of as many frequency levels, from the top, as fit. There are 256 levels at most."""
+    """The chunks of as many frequency levels, from the top, as fit. There are 256 at most."""
     level = F.floor(4 * F.log2("uses"))
     # A chunk has at most one id of four bytes per byte, and two offsets.
     size = 5 * F.octet_length("chunk").cast("bigint") + 8

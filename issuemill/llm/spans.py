@@ -15,7 +15,7 @@ from issuemill.llm.columns import array_sum, let
 
 
 def finding(kind: Column, start: Column, end: Column, by_rule: Column) -> Column:
-    """A span of code points with its kind, and whether a fixed rule found it rather than a model."""
+    """A span of code points with its kind, and whether a fixed rule found it."""
     return F.struct(
         kind.alias("kind"), start.alias("start"), end.alias("end"), by_rule.alias("by_rule")
     )

@@ -44,7 +44,9 @@ class PieceCounter:
     def of(cls, tokenizer: SentencePieceProcessor) -> PieceCounter:
         """The counter for the ordinary pieces of a model."""
         ids = range(tokenizer.vocab_size())
-        special = (tokenizer.is_control, tokenizer.is_unknown, tokenizer.is_unused, tokenizer.is_byte)
+        special = (
+            tokenizer.is_control, tokenizer.is_unknown, tokenizer.is_unused, tokenizer.is_byte
+        )
         scores = {
             tokenizer.id_to_piece(piece_id): tokenizer.get_score(piece_id)
             for piece_id in ids

@@ -63,7 +63,8 @@ def judge_urls(
     rule = _longest_rule(host, path, rules)
 
     label = F.coalesce(rule["verdict"] == BLOCK, is_bad)
-    learnt = learn_templates(pages.select(host, path, label).toDF("host", "path", "is_bad"), settings)
+    labelled = pages.select(host, path, label).toDF("host", "path", "is_bad")
+    learnt = learn_templates(labelled, settings)
     by_template = F.when(learnt["rejected"], BLOCK).otherwise(ALLOW)
     added = {
         "host": host,
@@ -82,7 +83,9 @@ def judge_urls(
 
 def _longest_rule(host: Column, path: Column, rules: Sequence[UrlRule]) -> Column:
     longest_first = sorted(rules, key=lambda rule: -len(rule.host + rule.path))
-    listed = literal_array(map(vars, longest_first), "struct<verdict string, host string, path string>")
+    listed = literal_array(
+        map(vars, longest_first), "struct<verdict string, host string, path string>"
+    )
 
     def first_fit(url: Column) -> Column:
         def fits(rule: Column) -> Column:

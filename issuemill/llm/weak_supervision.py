@@ -81,7 +81,7 @@ class WeakClassifier:
 
 
 def estimate_accuracies(patterns: np.ndarray, counts: np.ndarray) -> np.ndarray:
-    """How often each labeler is right when it votes, from how often each pattern of votes occurs."""
+    """How often each labeler is right when it votes, from the counts of the patterns of votes."""
     approves, objects = patterns > 0, patterns < 0
     n_votes = counts @ (approves | objects)
     accuracies = np.full(patterns.shape[1], PRIOR_ACCURACY)

@@ -11,11 +11,14 @@ BRIEF = ChatTemplate("<<", ">>")
 
 
 def turns_of(spark, rows):
-    return frame(spark, "conv_id bigint, turn bigint, role string, text string", rows).repartition(3)
+    schema = "conv_id bigint, turn bigint, role string, text string"
+    return frame(spark, schema, rows).repartition(3)
 
 
 def logged(conv_id, texts, step=1):
-    return [(conv_id, at * step, ("user", "assistant")[at % 2], text) for at, text in enumerate(texts)]
+    return [
+        (conv_id, at * step, ("user", "assistant")[at % 2], text) for at, text in enumerate(texts)
+    ]
 
 
 def test_only_maximal_conversations_stay(spark):

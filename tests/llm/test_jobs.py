@@ -54,7 +54,8 @@ def test_job_matches_its_sql(spark, source, job, sql):
 
 
 @pytest.mark.parametrize(
-    ("job", "plain"), [(jobs.personal_data_report, test_pii), (jobs.secret_report, test_secret_scan)]
+    ("job", "plain"),
+    [(jobs.personal_data_report, test_pii), (jobs.secret_report, test_secret_scan)],
 )
 def test_span_reports_count_and_digest_what_the_rules_find(spark, source, job, plain):
     texts, rows = texts_by_id(spark, source), job(spark, source).collect()
@@ -90,7 +91,8 @@ def test_every_stage_of_the_pipeline_takes_effect(spark, tmp_path):
     assert [row.doc_id for row in rows] == [*range(300), 2002]
     assert rows[-1].text == f"{prose(500, 80)} [EMAIL]"
     for row in rows:
-        assert (row.ids, row.n_chars, row.score) == (TOKENIZER.encode(row.text), len(row.text), "own")
+        assert row.ids == TOKENIZER.encode(row.text)
+        assert (row.n_chars, row.score) == (len(row.text), "own")
 
 
 @pytest.mark.parametrize("rows", [[], [*ODD_ROWS, (1, prose(0, 100_000))]], ids=["empty", "odd"])

@@ -39,7 +39,7 @@ def edited(text, edits, rng):
 
 
 def borderline_corpus():
-    """A family on both sides of the threshold, a drifting chain, a shared passage and short texts."""
+    """A family around the threshold, a drifting chain, a shared passage and short texts."""
     rng, chain = random.Random(0), prose(2, 900).split()
     texts = [
         *(edited(prose(1, 150), rng.randint(0, 7), rng) for _ in range(150)),
@@ -63,7 +63,8 @@ def test_every_pair_exactly_at_the_threshold_is_linked_and_none_below(spark):
     for seed in range(150):
         size = 4 * (1 + seed % 50)
         words = prose(seed, size + 5).split()
-        texts += [" ".join(words[: size * 3 // 4 + 4]), " ".join(words[: size + 4 + (seed % 3 == 0)])]
+        texts.append(" ".join(words[: size * 3 // 4 + 4]))
+        texts.append(" ".join(words[: size + 4 + (seed % 3 == 0)]))
     found = tuples(near_duplicate_classes(documents(spark, enumerate(texts))))
     assert found == brute_force(texts)
     assert sum(not kept for *_, kept in found) == 100
@@ -102,7 +103,9 @@ def test_dropping_keeps_one_row_per_class_even_if_it_is_repeated(spark):
     rows = [*ODD_ROWS, (7, prose(0, 50)), (6, prose(0, 51)), (None, prose(0, 52))]
     docs = with_clashing_columns(documents(spark, rows), "text_hash root")
     expected = {*ODD_ROWS, (6, prose(0, 51))}
-    assert tuples(drop_near_duplicates(docs)) == ordered((*r, "text_hash", "root") for r in expected)
+    assert tuples(drop_near_duplicates(docs)) == ordered(
+        (*r, "text_hash", "root") for r in expected
+    )
 
 
 def test_empty_table(spark):

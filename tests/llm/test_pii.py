@@ -32,7 +32,9 @@ RULES = {
     "card": (r"[0-9]([ -]?[0-9])+", lambda v: 14 <= len(digits_of(v)) <= 19 and passes_luhn(v)),
     "phone": (r"\+[0-9][ ().0-9-]+[0-9]", lambda value: 10 <= len(digits_of(value)) <= 15),
 }
-FRAGMENTS = [*"a@@..+ -()é😀\n07", "b.c", "1.2.", "255", "256", "00", "4111111111111111", "+1 555 01"]
+FRAGMENTS = [
+    *"a@@..+ -()é😀\n07", "b.c", "1.2.", "255", "256", "00", "4111111111111111", "+1 555 01"
+]
 
 
 def ruled_spans(text):

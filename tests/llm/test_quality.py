@@ -12,7 +12,9 @@ from tests.support import frame, tuples
 def junk(seed):
     # Deliberately corrupted text, made up for the test.
     words = prose(seed, 40 + seed % 60).split()
-    spoilt = ([word.upper() + "!!" for word in words], [f"{word} |" for word in words], words[:2] * 30)
+    spoilt = (
+        [word.upper() + "!!" for word in words], [f"{word} |" for word in words], words[:2] * 30
+    )
     return " ".join(spoilt[seed % 3])
 
 
@@ -27,7 +29,8 @@ def trusted(spark, ids):
 
 @pytest.mark.parametrize("n_junk", [0, 400])
 def test_prior_and_classes_are_found_without_any_negative_label(spark, n_junk):
-    scores = score_quality(documents(spark, corpus(400, n_junk)), trusted(spark, range(150))).collect()
+    docs = documents(spark, corpus(400, n_junk))
+    scores = score_quality(docs, trusted(spark, range(150))).collect()
     assert scores[0].class_prior == pytest.approx(400 / (400 + n_junk), abs=0.03)
     unseen = [row for row in scores if row.doc_id >= 150]
     right = sum((row.score >= THRESHOLD) == (row.doc_id < 1000) for row in unseen)

@@ -19,7 +19,9 @@ RULES = {
     "access": (r"AKIA[A-Z0-9]+", lambda match: len(match[0]) >= 20),
     "hex": (r"[0-9a-f]+", lambda match: len(match[0]) >= 24),
 }
-NOUNS = "Abstract Buffer Factory Handler Index Manager Request Server Stream Table User Value".split()
+NOUNS = (
+    "Abstract Buffer Factory Handler Index Manager Request Server Stream Table User Value".split()
+)
 
 
 def ruled_spans(text):
@@ -91,7 +93,9 @@ def test_random_tokens_of_every_encoding_are_found_and_words_are_not(spark):
     ],
 )
 def test_each_test_of_the_battery_sees_its_own_flaw(spark, token, encoding, failing_test):
-    inferred = spark.range(1).select(F.lit(token).alias("token"), encoding_of(F.lit(token)).alias("e"))
+    inferred = spark.range(1).select(
+        F.lit(token).alias("token"), encoding_of(F.lit(token)).alias("e")
+    )
     name, p_values = inferred.select("e.name", battery(F.col("token"), F.col("e"))).first()
     assert name == encoding
     assert p_values[failing_test] < 1e-4

@@ -23,7 +23,9 @@ CROSSING_PIECE = b"\x0a\x07\x0a\x05" + "a▁b".encode()
 
 def awkward_rows():
     rng = random.Random(0)
-    parts = [" ", " ", "   ", "▁", "\n", "\r", "\t", "the", "ing", "é", "😀", "ꙮ", "12", "–", "\ufffd"]
+    parts = [
+        " ", " ", "   ", "▁", "\n", "\r", "\t", "the", "ing", "é", "😀", "ꙮ", "12", "–", "\ufffd"
+    ]
     mixed = ["".join(rng.choices(parts, k=rng.randrange(30))) for _ in range(300)]
     long = [prose(1, 100_000), "ab" * 20_000, " " * 5000]
     return [*enumerate(mixed + long), *ODD_ROWS]
@@ -55,7 +57,8 @@ def test_words_are_counted_as_sentencepiece_does_in_unigram_mode():
 def test_counts_of_whole_texts_match_a_unigram_tokenizer(spark):
     pieces = [(TOKENIZER.id_to_piece(n), TOKENIZER.get_score(n)) for n in range(len(TOKENIZER))]
     unigram, rows = Unigram(pieces, 0, True), awkward_rows()
-    counted = count_tokens(with_clashing_columns(documents(spark, rows), "n_tokens chunk")).collect()
+    docs = with_clashing_columns(documents(spark, rows), "n_tokens chunk")
+    counted = count_tokens(docs).collect()
     assert len(counted) == len(rows)
     for row in counted:
         assert row.n_tokens == len(unigram.tokenize(TOKENIZER.normalize(row.text or "")))
