@@ -27,7 +27,7 @@ def exact_parts(rows: DataFrame, column: str) -> list[Part]:
     """
     is_finite = f"abs({column}) < double('inf')"
     band = f"IF({is_finite}, floor(log2(abs({column})) / {BAND_BITS}), double({column}))"
-    found = [value for (value,) in rows.selectExpr(band).dropna().distinct().collect()]
+    found = [value for (value,) in rows.selectExpr(band).distinct().collect() if value is not None]
     parts = []
     for number, value in enumerate(sorted(found, key=lambda value: (math.isnan(value), value))):
         name = f"part{number}"

@@ -70,7 +70,8 @@ def suggest_values(evidence: DataFrame, cells: DataFrame) -> DataFrame:
     """The likeliest value as ``suggested``, for rows of ``issue_id``, ``field_id`` and ``tokens``.
 
     With add-one smoothing, a token never seen with a value adds nothing to its score. So a cell is
-    joined only to the counts that exist. Scores are summed as decimals, to be the same in any order.
+    joined only to the counts that exist. Scores are summed as decimals, to be the same in any
+    order.
     """
     vocabulary = evidence.groupBy("field_id").agg(F.expr("count(DISTINCT token) AS vocabulary"))
     totals = evidence.groupBy("field_id", "value").agg(F.expr("sum(count) AS total"))

@@ -95,7 +95,8 @@ def status_stays(issues: DataFrame, edits: DataFrame) -> DataFrame:
 
     def stays(rows: DataFrame, start: Column) -> DataFrame:
         seconds = (F.coalesce("left_on", closing) - start).cast("bigint").alias("seconds")
-        return rows.select("issue_id", *STAY_GROUP, seconds, F.isnotnull("left_on").alias("finished"))
+        finished = F.isnotnull("left_on").alias("finished")
+        return rows.select("issue_id", *STAY_GROUP, seconds, finished)
 
     later = stays(changes.withColumn("status_id", F.col("entered")), F.col("edited_on"))
     return stays(stored.join(first_changes, "issue_id", "left"), opening).union(later)

@@ -36,8 +36,8 @@ def similar_role_groups(
 ) -> DataFrame:
     """As ``similar_roles``, but between groups of exact copies, each named by its lowest id.
 
-    A group of several roles is also listed once with itself, and ``role_groups`` stores the members.
-    The result then does not grow with the number of copies.
+    A group of several roles is also listed once with itself, and ``role_groups`` stores the
+    members. The result then does not grow with the number of copies.
     """
     roles = materialize(collapse_copies(materialize(_rule_sets(open_tables(spark, source)))))
     members = roles.selectExpr("id AS role_id", "original AS group_id")

@@ -1,8 +1,8 @@
 """Tables that any program can read: a Parquet folder ``<table>.parquet``, replaced in place.
 
-All new tables are written first, and then renamed into place one by one. A journal lets the next run
-finish that if it was stopped. What they replace is kept under ``_replaced``. Renames are cheap on
-HDFS and local disks; on an object store, prefer :class:`~issuemill.sources.store.TableStore`.
+All new tables are written first, and then renamed into place one by one. A journal lets the next
+run finish that if it was stopped. What they replace is kept under ``_replaced``. Renames are cheap
+on HDFS and local disks; on an object store, prefer :class:`~issuemill.sources.store.TableStore`.
 """
 
 from __future__ import annotations

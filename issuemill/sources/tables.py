@@ -37,7 +37,7 @@ class Tables(ABC):
         map_concurrently(self.spark, lambda name: self[name], names)
 
     def codes(self, code_type: str) -> DataFrame:
-        """The table in which to look up ids of one type of ``enumerations``, such as ``Tracker``."""
+        """Where to look up the ids of one type of ``enumerations``, such as ``Tracker``."""
         return self["enumerations"]
 
     def names(self) -> list[str]:
@@ -93,6 +93,8 @@ class FolderTables(Tables):
             if version.changes or not version.rows:
                 raise ValueError(f"compact {name} in {self._folder} before streaming it")
             folder, parts = folder / name, version.rows
+        elif not (folder / parts[0]).exists():
+            raise FileNotFoundError(f"no {name}.parquet in {self._folder}")
         self.require([name])
         # A checkpoint would take the files of a replaced table for added rows.
         origin = sink.root / "checkpoints" / f"{name}.json"

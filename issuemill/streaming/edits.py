@@ -86,7 +86,8 @@ def stream_edit_counts(
         hours = ["project_id", "hour_start"]
         touched = store.read(ISSUE_HOURS_TABLE, keys=changed.select(*hours).distinct())
         # The bound only lets the scan skip the files of earlier hours.
-        recent = touched.where(F.col("hour_start") >= changed.selectExpr("min(hour_start)").scalar())
+        earliest = changed.selectExpr("min(hour_start)").scalar()
+        recent = touched.where(F.col("hour_start") >= earliest)
         store.upsert(PROJECT_HOURS_TABLE, _sum_per_project(recent), hours, mark=number)
 
     process_available(per_issue, store, PROJECT_HOURS_TABLE, apply_batch, "update")

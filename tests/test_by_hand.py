@@ -107,7 +107,9 @@ EXPECTED = {
     "resolve_multi_references": [(3, 2, 2, 2, True, "Team"), (3, 2, 9, 1, False, None)],
     "multi_value_arrays": [(3, 2, ["+2", "2", "9"], [1, 1, 1], 0)],
     "single_value_conflicts": [(1, 1, 3, ["db", "ui"], "conflict")],
-    "single_value_conflict_counts": [(1, 1, "db", 1, 3, "conflict"), (1, 1, "ui", 2, 3, "conflict")],
+    "single_value_conflict_counts": [
+        (1, 1, "db", 1, 3, "conflict"), (1, 1, "ui", 2, 3, "conflict")
+    ],
     "stream_edit_counts": [
         (1, START, 2, 1, 0),
         (1, LATER, 2, 1, 0),

@@ -64,7 +64,9 @@ def test_similar_roles_are_exact_and_nearly_complete(spark, source):
 def test_similar_groups_list_each_group_of_copies_once(spark, source, tmp_path):
     pairs = [tuple(row.values()) for row in run_sql(source, ALL_SIMILAR_ROLES).to_pylist()]
     first_copy = {later: first for first, later, _, share in sorted(pairs)[::-1] if share == 1}
-    exact = {(*sorted(first_copy.get(role, role) for role in pair[:2]), *pair[2:]) for pair in pairs}
+    exact = {
+        (*sorted(first_copy.get(role, role) for role in pair[:2]), *pair[2:]) for pair in pairs
+    }
     found = tuples(roles.similar_role_groups(spark, source, str(tmp_path)))
     assert [row[:4] for row in found] == sorted(exact)
     groups = dict(TableStore(spark, str(tmp_path)).read("role_groups").collect())
