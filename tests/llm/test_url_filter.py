@@ -49,7 +49,9 @@ def test_templates_generalise_merge_and_reject(spark):
     slugs = prose(0, 60).split()
     rows = [
         *(
-            (f"http://a.net/{part}/{n}", n % 20 == 0) for part in ("news", "blog") for n in range(40)
+            (f"http://a.net/{part}/{n}", n % 20 == 0)
+            for part in ("news", "blog")
+            for n in range(40)
         ),
         *((f"http://a.net/tag/{slug}", True) for slug in slugs[:30]),
         *((f"http://a.net/search/{slug}", at > 0) for at, slug in enumerate(slugs[30:])),
