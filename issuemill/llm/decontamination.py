@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from issuemill.llm.columns import ascii_lower, same_document, text_hash, whole_text
+from issuemill.llm.selection import without_listed
 from issuemill.llm.spans import covered_length, replace_spans
 from issuemill.sources.scratch import materialize, materialize_and_measure
 
@@ -39,8 +40,7 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, window: int = WIND
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW) -> DataFrame:
     """The rows of ``docs`` in which no test window occurs, with all their columns."""
-    found = _contaminated(docs, benchmark, window)
-    return docs.join(found, same_document(docs, found), "left_anti")
+    return without_listed(docs, _contaminated(docs, benchmark, window))
 
 
 def cut_contaminated(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW) -> DataFrame:
@@ -48,7 +48,7 @@ def cut_contaminated(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW
 
     Texts without a hit, null ones included, stay exactly as they are.
     """
-    found = _contaminated(docs, benchmark, window)
+    found = materialize(_contaminated(docs, benchmark, window))
     text, hits = docs["text"], found["hits"]
     opening = F.regexp_extract(text, f"^[^{WORD_CHARACTERS}]*", 0)
     units = F.regexp_extract_all(text, F.lit(f"[{WORD_CHARACTERS}]+[^{WORD_CHARACTERS}]*"), 0)
@@ -62,7 +62,7 @@ def cut_contaminated(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW
 
 def _contaminated(docs: DataFrame, benchmark: DataFrame, window: int) -> DataFrame:
     found = _findings(docs, benchmark, window).where(F.size("hits") > 0)
-    return materialize(found.select("doc_id", "text_hash", "hits"))
+    return found.select("doc_id", "text_hash", "hits")
 
 
 def _words() -> Column:

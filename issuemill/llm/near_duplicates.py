@@ -21,6 +21,7 @@ from issuemill.llm.columns import same_document, text_hash, whole_text
 from issuemill.llm.components import connected_components
 from issuemill.llm.hyperminhash import BUCKETS, REGISTER, estimate_jaccard, shingles_of, sketch
 from issuemill.llm.linking import Matcher, spanning_links
+from issuemill.llm.selection import only_listed, without_listed
 from issuemill.llm.tasks import Record, per_text
 from issuemill.sources.scratch import materialize, materialize_and_measure
 
@@ -59,12 +60,10 @@ def drop_near_duplicates(docs: DataFrame, percent: int = MIN_PERCENT) -> DataFra
         count="count(*)",
     )
     unwanted = classes.where("NOT kept").unionByName(classes.join(repeated, "root", "left_semi"))
-    unwanted = materialize(unwanted.select("doc_id", "text_hash").distinct())
-    kept = docs.join(unwanted, same_document(docs, unwanted), "left_anti")
+    kept = without_listed(docs, unwanted)
     if not measured["count"]:
         return kept
-    copies = docs.join(repeated, same_document(docs, repeated), "left_semi")
-    return kept.unionByName(copies.dropDuplicates(["doc_id", "text"]))
+    return kept.unionByName(only_listed(docs, repeated).dropDuplicates(["doc_id", "text"]))
 
 
 def _classes(docs: DataFrame, percent: int) -> DataFrame:
@@ -126,7 +125,7 @@ def _confirmed_links(
     roots = clusters.select("root", F.col("root").alias("node")).distinct()
     with_roots = clusters.unionByName(roots)
     members = materialize(with_roots.withColumnRenamed("root", "group").join(nodes, "node"))
-    texts = docs.select("doc_id", "text")
+    texts = only_listed(docs.select("doc_id", "text"), members)
     payloads = texts.join(members, same_document(texts, members)).select(
         "node", "n_shingles", "registers", F.col("text").cast("binary").alias("text")
     )
