@@ -24,12 +24,17 @@ ROWS_PER_BATCH = 4096
 
 
 def text_slices(batches: Iterable[pa.Array]) -> Iterator[pa.Array]:
-    """Cut batches of non-null texts into runs of whole texts of about ``SLICE_BYTES``."""
+    """Cut batches of non-null texts into runs of whole texts of about ``SLICE_BYTES``.
+
+    Arrow's free memory goes back to the system after each slice. Workers outlive their tasks, and
+    each would otherwise keep its peak while it is idle.
+    """
     for texts in batches:
         slice_numbers = np.cumsum(pc.binary_length(texts).to_numpy()) // SLICE_BYTES
         starts = np.flatnonzero(np.diff(slice_numbers, prepend=-1))
         for start, end in itertools.pairwise([*starts, len(texts)]):
             yield texts[start:end]
+            pa.default_memory_pool().release_unused()
 
 
 def over_slices(
