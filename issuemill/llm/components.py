@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from issuemill.sources.scratch import materialize, materialize_and_measure
+from issuemill.llm.selection import stored_keys
+from issuemill.sources.scratch import materialize_and_measure
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -19,7 +20,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     source = F.when(root == parent, node).otherwise(parent)
     target = F.coalesce("grandparent", root)
     while True:
-        parents = materialize(links.groupBy("node").agg(F.min("root").alias("parent")))
+        parents = stored_keys(links.groupBy("node").agg(F.min("root").alias("parent")))
         moved = (
             links.join(parents, "node")
             .join(parents.toDF("root", "grandparent"), "root", "left")

@@ -14,6 +14,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from issuemill.llm.selection import stored_keys
 from issuemill.llm.tasks import Record, map_small_groups
 from issuemill.sources.scratch import materialize, materialize_and_measure
 
@@ -85,7 +86,7 @@ def _set_strays_apart(joined: DataFrame) -> DataFrame:
     )
     stray_block = -1 - F.pmod(F.xxhash64("node"), F.col("stray_blocks"))
     block = F.when(F.col("root") == F.col("core"), F.col("block")).otherwise(stray_block)
-    with_core = joined.join(materialize(cores), "group")
+    with_core = joined.join(stored_keys(cores), "group")
     return with_core.withColumn("block", block).select(joined.columns)
 
 
@@ -121,7 +122,7 @@ def _join_in_tiles(visits: DataFrame, payloads: DataFrame, matcher: Matcher) ->
                 parts[is_merged[parts]] = is_merged.argmax()
         return ({**row, "root": rows[part]["root"]} for row, part in zip(rows, parts, strict=True))
 
-    tiled = visits.join(payloads, "node").withColumns(
+    tiled = payloads.join(stored_keys(visits), "node").withColumns(
         {"low": F.least("block", "other_block"), "high": F.greatest("block", "other_block")}
     )
     schema = "group bigint, node bigint, bytes bigint, is_hub boolean, block bigint, root bigint"

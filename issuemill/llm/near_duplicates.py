@@ -21,7 +21,7 @@ from issuemill.llm.columns import same_document, text_hash, whole_text
 from issuemill.llm.components import connected_components
 from issuemill.llm.hyperminhash import BUCKETS, REGISTER, estimate_jaccard, shingles_of, sketch
 from issuemill.llm.linking import Matcher, spanning_links
-from issuemill.llm.selection import only_listed, without_listed
+from issuemill.llm.selection import only_listed, stored_keys, without_listed
 from issuemill.llm.tasks import Record, per_text
 from issuemill.sources.scratch import materialize, materialize_and_measure
 
@@ -77,12 +77,13 @@ def _classes(docs: DataFrame, percent: int) -> DataFrame:
         .withColumn("node", F.monotonically_increasing_id())
     )
     # Row numbers are stable once written. Each set of shingles goes by the first row that has it.
-    sets = materialize(
+    first_row = F.struct("node", "doc_id", "text_hash", "bytes", "n_shingles", "registers")
+    nodes = materialize(
         sketches.where("n_shingles > 0")
         .groupBy("digest")
-        .agg(F.min("node").alias("node"), F.min("doc_id").alias("first_id"))
+        .agg(F.min(first_row).alias("first_row"), F.min("doc_id").alias("first_id"))
+        .select("digest", "first_id", "first_row.*")
     )
-    nodes = materialize(sketches.join(sets, "node", "left_semi"))
 
     candidates = _candidate_groups(nodes)
     clusters = connected_components(
@@ -95,9 +96,11 @@ def _classes(docs: DataFrame, percent: int) -> DataFrame:
     roots = connected_components(_confirmed_links(docs, nodes, clusters, candidates, percent))
 
     rooted = materialize(
-        sets.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+        nodes.join(roots, "node", "left").select(
+            "digest", "first_id", F.coalesce("root", "node").alias("root")
+        )
     )
-    names = materialize(rooted.groupBy("root").agg(F.min("first_id").alias("component_id")))
+    names = stored_keys(rooted.groupBy("root").agg(F.min("first_id").alias("component_id")))
     named = materialize(rooted.join(names, "root").select("digest", "root", "component_id"))
     return (
         sketches.join(named, "digest", "left")
@@ -115,7 +118,7 @@ def _candidate_groups(nodes: DataFrame) -> DataFrame:
         "node", bucket.alias("bucket")
     )
     shared = banded.groupBy("bucket").agg(F.min("node").alias("group"), F.count("*").alias("size"))
-    shared = materialize(shared.where("size > 1").drop("size"))
+    shared = stored_keys(shared.where("size > 1").drop("size"))
     return materialize(banded.join(shared, "bucket").select("group", "node").distinct())
 
 
@@ -123,11 +126,14 @@ def _confirmed_links(
     docs: DataFrame, nodes: DataFrame, clusters: DataFrame, candidates: DataFrame, percent: int
 ) -> DataFrame:
     roots = clusters.select("root", F.col("root").alias("node")).distinct()
-    with_roots = clusters.unionByName(roots)
-    members = materialize(with_roots.withColumnRenamed("root", "group").join(nodes, "node"))
-    texts = only_listed(docs.select("doc_id", "text"), members)
-    payloads = texts.join(members, same_document(texts, members)).select(
-        "node", "n_shingles", "registers", F.col("text").cast("binary").alias("text")
+    with_roots = clusters.unionByName(roots).withColumnRenamed("root", "group")
+    members = materialize(
+        with_roots.join(nodes.select("node", "doc_id", "text_hash", "bytes"), "node")
+    )
+    texts = docs.select("doc_id", "text")
+    wanted = stored_keys(members.select("doc_id", "text_hash", "node"))
+    payloads = texts.join(wanted, same_document(texts, wanted)).select(
+        "node", F.col("text").cast("binary").alias("text")
     )
     return spanning_links(
         members.select("group", "node", "bytes"),
@@ -159,7 +165,8 @@ def _estimate_matcher(percent: int) -> Matcher:
 
 def _exact_matcher(percent: int) -> Matcher:
     def prepare(rows: list[Record]) -> Callable[[int, np.ndarray], np.ndarray]:
-        is_plausible = _estimate_matcher(percent)(rows)
+        # Sketching again costs less than shuffling the texts to their registers.
+        is_plausible = _estimate_matcher(percent)([sketch(row["text"]) for row in rows])
         numbers: dict[tuple[bytes, ...], int] = {}
         sets = [
             np.array([numbers.setdefault(each, len(numbers)) for each in shingles_of(row["text"])])

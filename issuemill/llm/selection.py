@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from issuemill.llm.columns import same_document
 from issuemill.sources.scratch import materialize_and_measure
 
-# A key is two 64-bit numbers, so this many make a hash table of roughly 200 MB.
+# A key is a few 64-bit numbers, so this many make a hash table of roughly 200 MB.
 MAX_BROADCAST_KEYS = 2_000_000
 
 
@@ -24,12 +24,15 @@ def without_listed(docs: DataFrame, listed: DataFrame) -> DataFrame:
     return docs.join(keys, same_document(docs, keys), "left_anti")
 
 
-def _keys(listed: DataFrame) -> DataFrame:
-    """The distinct keys, counted and broadcast if they fit. Otherwise the join shuffles the texts.
+def stored_keys(keys: DataFrame) -> DataFrame:
+    """Store rows of a few numbers for a join. They are counted, and broadcast only if they fit.
 
-    Spark's own threshold ignores the other side, which here is far larger than the keys.
+    Otherwise the join shuffles both sides. Spark's own threshold ignores the other side, which for
+    texts and sketches is far larger than the keys.
     """
-    keys, measured = materialize_and_measure(
-        listed.select("doc_id", "text_hash").distinct(), count="count(*)"
-    )
-    return F.broadcast(keys) if measured["count"] <= MAX_BROADCAST_KEYS else keys
+    stored, measured = materialize_and_measure(keys, count="count(*)")
+    return F.broadcast(stored) if measured["count"] <= MAX_BROADCAST_KEYS else stored
+
+
+def _keys(listed: DataFrame) -> DataFrame:
+    return stored_keys(listed.select("doc_id", "text_hash").distinct())
