@@ -84,7 +84,14 @@ def drop_low_quality(
     Profiles are computed a second time here, which is cheaper than shuffling the texts to them.
     """
     _, model = _learn(docs, trusted)
-    return docs.where(_score(model, _profile()) >= threshold)
+
+    # Profiling and scoring share one function, because each would hold a Python worker of its own.
+    def score(slices: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in slices:
+            profiles = pa.array([text_profile(text) for text in texts.to_pylist()], pa.binary())
+            yield pa.array(model.probabilities(profiles))
+
+    return docs.where(over_slices(whole_text().cast("binary"), score, "double") >= threshold)
 
 
 def _learn(docs: DataFrame, trusted: DataFrame) -> tuple[DataFrame, AdditiveModel]:
