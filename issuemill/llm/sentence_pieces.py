@@ -13,6 +13,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -20,11 +21,14 @@ from sentencepiece import SentencePieceProcessor
 
 from issuemill.llm.chunks import read_model, split_into_chunks
 from issuemill.llm.columns import whole_text
-from issuemill.llm.tasks import over_slices, text_slices
+from issuemill.llm.tasks import ROWS_PER_BATCH, over_slices, text_slices
 from issuemill.sources.scratch import materialize
 
 MAX_TABLE_BYTES = 32 << 20
+# Chunks, their positions and their ids take many times the memory of the texts they come from.
+SLICE_BYTES = 2 << 20
 IDS = pa.list_(pa.int32())
+ENTRY = pa.schema({"chunk": pa.string(), "ids": IDS})
 # Appended to a serialized model, this switches off its character map, its leading marker and its
 # trimming. Chunks have been through all three as part of their text.
 NO_NORMALIZATION = b"\x1a\x06\x12\x00\x18\x00\x20\x00"
@@ -52,8 +56,9 @@ class ChunkTable:
             return map(_Codec(model.value).segment, slices)
 
         frequent = _most_frequent(_repeated_chunks(docs, model), max_bytes)
-        entries = frequent.withColumn("ids", over_slices(F.col("chunk"), segment, "array<int>"))
-        return cls(model, context.broadcast(entries.toArrow()))
+        ids = over_slices(F.col("chunk"), segment, "array<int>", SLICE_BYTES)
+        entries = frequent.withColumn("ids", ids).toArrow().cast(ENTRY).combine_chunks()
+        return cls(model, context.broadcast(entries))
 
     def encode(self, docs: DataFrame) -> DataFrame:
         """Add the ``ids`` of each text."""
@@ -63,7 +68,7 @@ class ChunkTable:
             codec = _Codec(model.value)
             return (codec.encode(texts, entries.value) for texts in slices)
 
-        return docs.withColumn("ids", over_slices(whole_text(), process, "array<int>"))
+        return docs.withColumn("ids", over_slices(whole_text(), process, "array<int>", SLICE_BYTES))
 
     def round_trip(self, docs: DataFrame) -> DataFrame:
         """Add ``ids`` and their ``decoded`` text in one step, to see what the model loses."""
@@ -75,7 +80,8 @@ class ChunkTable:
                 ids = codec.encode(texts, entries.value)
                 yield pa.StructArray.from_arrays([ids, codec.decode(ids)], ["ids", "decoded"])
 
-        both = over_slices(whole_text(), process, "struct<ids: array<int>, decoded: string>")
+        result_type = "struct<ids: array<int>, decoded: string>"
+        both = over_slices(whole_text(), process, result_type, SLICE_BYTES)
         return docs.withColumns({"ids": both["ids"], "decoded": both["decoded"]})
 
 
@@ -98,17 +104,25 @@ class _Codec:
         self._segmenter = SentencePieceProcessor(model_proto=model + NO_NORMALIZATION)
 
     def segment(self, chunks: pa.Array) -> pa.ListArray:
-        words = chunks.to_numpy(zero_copy_only=False).tolist()
-        return pa.array(self._segmenter.encode(words, num_threads=1), IDS)
+        parts = [pa.array([], IDS)]
+        for start in range(0, len(chunks), ROWS_PER_BATCH):
+            words = chunks[start : start + ROWS_PER_BATCH].to_numpy(zero_copy_only=False).tolist()
+            parts.append(pa.array(self._segmenter.encode(words, num_threads=1), IDS))
+        return pa.concat_arrays(parts)
+
+    def look_up(self, distinct: pa.Array, entries: pa.Table) -> pa.ListArray:
+        """The ids of distinct chunks. The entries probe them, so only the smaller side is hashed."""
+        places = pc.index_in(entries["chunk"], value_set=distinct)
+        known = places.drop_null().to_numpy()
+        missing = np.delete(np.arange(len(distinct)), known)
+        found = entries["ids"].filter(places.is_valid())
+        ids = pa.concat_arrays([*found.chunks, self.segment(distinct.take(missing))])
+        return ids.take(np.argsort(np.concatenate([known, missing])))
 
     def encode(self, texts: pa.Array, entries: pa.Table) -> pa.ListArray:
         chunks, bounds = split_into_chunks(self._tokenizer, texts)
-        # The entries keep their row numbers as codes, and new chunks are numbered after them.
-        known = entries["chunk"].cast(pa.string()).chunks
-        coded = pa.concat_arrays([*known, chunks]).dictionary_encode()
-        added = self.segment(coded.dictionary[len(entries) :])
-        table = pa.concat_arrays([*entries["ids"].cast(IDS).chunks, added])
-        by_position = table.take(coded.indices[len(entries) :])
+        coded = chunks.dictionary_encode()
+        by_position = self.look_up(coded.dictionary, entries).take(coded.indices)
         return pa.ListArray.from_arrays(by_position.offsets.take(bounds), by_position.values)
 
     def decode(self, ids: pa.ListArray) -> pa.StringArray:
@@ -120,7 +134,7 @@ class _Codec:
 def _repeated_chunks(docs: DataFrame, model: Broadcast) -> DataFrame:
     def count_in_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer = SentencePieceProcessor(model_proto=model.value)
-        for texts in text_slices(batch[0] for batch in batches):
+        for texts in text_slices((batch[0] for batch in batches), SLICE_BYTES):
             chunks, _ = split_into_chunks(tokenizer, texts)
             yield pa.record_batch(chunks.value_counts().flatten(), ["chunk", "uses"])
 

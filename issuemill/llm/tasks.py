@@ -23,14 +23,14 @@ SLICE_BYTES = 8 << 20
 ROWS_PER_BATCH = 4096
 
 
-def text_slices(batches: Iterable[pa.Array]) -> Iterator[pa.Array]:
-    """Cut batches of non-null texts into runs of whole texts of about ``SLICE_BYTES``.
+def text_slices(batches: Iterable[pa.Array], slice_bytes: int = SLICE_BYTES) -> Iterator[pa.Array]:
+    """Cut batches of non-null texts into runs of whole texts of about ``slice_bytes``.
 
     Arrow's free memory goes back to the system after each slice. Workers outlive their tasks, and
     each would otherwise keep its peak while it is idle.
     """
     for texts in batches:
-        slice_numbers = np.cumsum(pc.binary_length(texts).to_numpy()) // SLICE_BYTES
+        slice_numbers = np.cumsum(pc.binary_length(texts).to_numpy()) // slice_bytes
         starts = np.flatnonzero(np.diff(slice_numbers, prepend=-1))
         for start, end in itertools.pairwise([*starts, len(texts)]):
             yield texts[start:end]
@@ -38,12 +38,15 @@ def text_slices(batches: Iterable[pa.Array]) -> Iterator[pa.Array]:
 
 
 def over_slices(
-    texts: Column, process: Callable[[Iterator[pa.Array]], Iterator[pa.Array]], result_type: str
+    texts: Column,
+    process: Callable[[Iterator[pa.Array]], Iterator[pa.Array]],
+    result_type: str,
+    slice_bytes: int = SLICE_BYTES,
 ) -> Column:
     """A column made by a generator that gets one task's texts in slices, and answers each slice."""
 
     def evaluate(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        return process(text_slices(batches))
+        return process(text_slices(batches, slice_bytes))
 
     return F.arrow_udf(evaluate, result_type)(texts)
 
