@@ -111,7 +111,7 @@ class _Codec:
         return pa.concat_arrays(parts)
 
     def look_up(self, distinct: pa.Array, entries: pa.Table) -> pa.ListArray:
-        """The ids of distinct chunks. The entries probe them, so only the smaller side is hashed."""
+        """The ids of distinct chunks. The entries probe them, so the table needs no index."""
         places = pc.index_in(entries["chunk"], value_set=distinct)
         known = places.drop_null().to_numpy()
         missing = np.delete(np.arange(len(distinct)), known)

@@ -6,12 +6,12 @@ import random
 import numpy as np
 import pytest
 
-from issuemill.llm import linking
+from issuemill.llm import linking, selection
 from issuemill.llm.components import connected_components
 from issuemill.llm.hyperminhash import REGISTER, estimate_jaccard, sketch
 from issuemill.llm.near_duplicates import drop_near_duplicates, near_duplicate_classes
 from tests.llm.corpora import ODD_ROWS, documents, ordered, prose, with_clashing_columns
-from tests.support import frame, tuples
+from tests.support import frame, settings, tuples
 
 
 def smallest_reachable(nodes, links):
@@ -58,6 +58,15 @@ def test_classes_match_brute_force_however_groups_are_split(spark, monkeypatch,
     assert tuples(near_duplicate_classes(documents(spark, enumerate(texts)))) == brute_force(texts)
 
 
+def test_classes_match_brute_force_when_nothing_fits_a_broadcast(spark, monkeypatch):
+    monkeypatch.setattr(linking, "BLOCK_ROWS", 16)
+    monkeypatch.setattr(selection, "MAX_BROADCAST_KEYS", 0)
+    texts = borderline_corpus()
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        found = tuples(near_duplicate_classes(documents(spark, enumerate(texts))))
+    assert found == brute_force(texts)
+
+
 def test_every_pair_exactly_at_the_threshold_is_linked_and_none_below(spark):
     texts = []
     for seed in range(150):

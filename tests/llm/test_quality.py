@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from issuemill.llm import jobs
 from issuemill.llm.quality import THRESHOLD, drop_low_quality, score_quality
 from tests.llm.corpora import ODD_ROWS, documents, prose, with_clashing_columns
-from tests.support import frame, tuples
+from tests.support import frame, plan_of, tuples
 
 
 def junk(seed):
@@ -52,6 +52,7 @@ def test_filter_keeps_the_good_rows_with_all_their_columns(spark):
     docs = with_clashing_columns(documents(spark, corpus(200, 60)), "score profile trusted")
     kept = drop_low_quality(docs, trusted(spark, range(100)))
     assert tuples(kept) == tuples(docs.where("doc_id < 1000"))
+    assert plan_of(kept).count("ArrowEvalPython") == 1
 
 
 def test_without_trusted_documents_nothing_is_rejected(spark):
