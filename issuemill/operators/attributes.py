@@ -18,6 +18,9 @@ from issuemill.operators.fields import OWNER_TYPES, REFERENCE_FORMATS, CustomFie
 
 CELL = ("field_id", "owner_id")
 TEXT_LIMIT = 255
+# The values of a cell that is spread over more files than this first meet in so many parts.
+MAX_UNSALTED_FILES = 1024
+SALTS = 256
 
 # For each typed format: its parser, and the cell column that takes the result.
 PARSERS = {
@@ -195,13 +198,17 @@ def typed_cells(rows: DataFrame, fields: Sequence[CustomField], targets: DataFra
 
 
 def _first_values(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Every scanning task sends its first values of a cell. Many tasks send them in two steps."""
+    if len(rows.inputFiles()) > MAX_UNSALTED_FILES:
+        salted = rows.withColumn("_salt", F.spark_partition_id() % SALTS)
+        rows = _first_rows(salted, [*keys, "_salt"])
+    leading = F.expr("sort_array(collect_list(value)) AS leading")
+    return _first_rows(rows, keys).groupBy(*keys).agg(leading)
+
+
+def _first_rows(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     rank = F.row_number().over(Window.partitionBy(*keys).orderBy(F.asc_nulls_last("value")))
-    return (
-        rows.withColumn("_rank", rank)
-        .where(f"_rank <= {TEXT_LIMIT + 1}")
-        .groupBy(*keys)
-        .agg(F.expr("sort_array(collect_list(value)) AS leading"))
-    )
+    return rows.withColumn("_rank", rank).where(f"_rank <= {TEXT_LIMIT + 1}").drop("_rank")
 
 
 def _parsed_columns(fields: Sequence[CustomField]) -> dict[str, Column]:

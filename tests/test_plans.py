@@ -8,7 +8,7 @@ from issuemill.operators.fields import load_fields
 from issuemill.operators.lookups import Lookup, join_optional_lookups
 from issuemill.plans import analytics, attributes, compliance, names, permissions, reports
 from issuemill.sources.tables import FrameTables, open_tables
-from tests.support import plan_of, settings
+from tests.support import plan_of, settings, tuples
 
 # Makes small tables look large: nothing is broadcast, and a few kilobytes count as skew.
 AS_IF_LARGE = {
@@ -77,6 +77,26 @@ def test_scans_read_only_the_fields_and_columns_in_use(spark, odd_dir):
     assert "struct<id:bigint,subject:string>" in plan_of(names.sanitize_names(spark, odd_dir))
 
 
+def test_a_cell_in_many_files_is_merged_in_two_steps(spark, odd_dir, tmp_path, monkeypatch):
+    tables = open_tables(spark, odd_dir)
+    fields = load_fields(tables["custom_fields"])
+    listed = next(field for field in fields if field.multiple and field.owner_type == "issue")
+    hot = spark.range(20_000, numPartitions=12).selectExpr(
+        "'Issue'", "1L", f"{listed.id}L", "string(id % 5000)"
+    )
+    folder = str(tmp_path / "scattered")
+    tables["custom_values"].union(hot).write.parquet(folder)
+    source = FrameTables(spark, {"custom_values": spark.read.parquet(folder)}, tables)
+    in_one_step = tuples(attributes.typed_attributes(spark, source))
+
+    monkeypatch.setattr("issuemill.operators.attributes.MAX_UNSALTED_FILES", 11)
+    salted = attributes.typed_attributes(spark, source)
+    assert tuples(salted) == in_one_step
+    plan = plan_of(salted)
+    assert re.search(r"Exchange hashpartitioning\(.*_salt.*\n.*WindowGroupLimit.*Partial", plan)
+    assert len(re.findall("FileScan.*scattered", plan)) == 1
+
+
 def test_a_hot_lookup_key_is_split(spark):
     rows = spark.range(60_000, numPartitions=8).selectExpr("id", "IF(id % 3 = 0, 1, id) AS user_id")
     users = spark.range(60_000).selectExpr("id", "string(id) AS name")
