@@ -58,6 +58,17 @@ EXPECTED = {
         (9, 1, 11, 1, 1, 1, 0, 0, 0),
         (9, 1, 12, 1, 1, 0, 49 * HOUR, None, None),
     ],
+    "attribute_profile": [
+        (1, 4, 1, 1, 2, 2),
+        (2, 3, 0, 3, 3, 1),
+        (3, 3, 0, 1, 3, 2),
+        (4, 1, 0, 1, 1, 300),
+        (5, 1, 0, 1, 1, 1),
+    ],
+    "validate_custom_values": [
+        ("Issue", 2, 2, "x", "malformed"),
+        ("Issue", 2, 3, "9", "dangling_reference"),
+    ],
     "dedupe_names": [
         (1, "v_1", "v_1", False),
         (2, "V_1", "V_12", True),
