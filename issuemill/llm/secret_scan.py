@@ -1,8 +1,8 @@
 """Find credentials by fixed patterns, and by randomness tests, with built-in functions only.
 
-A first scan gives every long token a p-value (:mod:`~issuemill.llm.randomness`) and counts those in
-a small histogram per encoding and length, because the tests gain power with length. Each histogram
-yields a cutoff that controls false discoveries. A second scan reports the tokens above it.
+A first scan gives every distinct long token a p-value (:mod:`~issuemill.llm.randomness`) and counts
+those in a small histogram per encoding and length, because the tests gain power with length. Each
+histogram yields a cutoff that controls false discoveries. A second scan reports tokens above it.
 """
 
 from __future__ import annotations
@@ -38,7 +38,7 @@ def find_secrets(docs: DataFrame, rate: float = FALSE_DISCOVERY_RATE) -> DataFra
 
     The kinds ``assign``, ``access`` and ``hex`` come from the patterns, and ``random`` from the
     tests at the false-discovery ``rate``. Kinds may overlap. Null and empty texts have no findings.
-    A token counts as often as it occurs, also in repeated rows.
+    A token is reported wherever it occurs, but counts once as evidence: copies change no verdict.
     """
     return docs.withColumn("secrets", _findings(docs, rate))
 
@@ -56,9 +56,11 @@ def randomness_cutoffs(docs: DataFrame, rate: float = FALSE_DISCOVERY_RATE) -> D
     ``rate`` are truly random. Some structured ones survive it, and may outnumber the secrets. As
     random tokens have uniform p-values, those above 1/2 say how many there are (Storey, 2002). The
     cutoff rises until at most ``rate`` of the tokens above it are in excess of that number.
+
+    Each distinct token counts once. Copies share one p-value, and would pass for such an excess.
     """
     tokens = docs.select(F.explode(F.regexp_extract_all("text", F.lit(TOKEN), 0)).alias("token"))
-    graded = tokens.select(F.inline(F.array(_graded(F.col("token")))))
+    graded = tokens.distinct().select(F.inline(F.array(_graded(F.col("token")))))
     grade, count = F.col("grade"), F.col("count")
     stratum = Window.partitionBy("stratum")
     total = F.sum(count).over(stratum)

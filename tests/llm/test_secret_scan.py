@@ -122,6 +122,16 @@ def test_cutoffs_tighten_only_at_the_lengths_where_structure_is_common(spark):
     assert cutoffs["base62:8"] < cutoffs["base62:12"]
 
 
+def test_copies_of_a_key_hide_neither_it_nor_the_other_keys(spark):
+    # Made-up keys. The copied one has a p-value below 1/2, where an excess looks like structure.
+    keys = random_tokens(ENCODINGS["base62"][1], 40, 200)
+    text = F.col("text")
+    p_value = let(encoding_of(text), lambda encoding: randomness_p_value(text, encoding))
+    copied = documents(spark, enumerate(keys)).where(p_value.between(0.3, 0.45)).first().text
+    assert flagged(spark, keys) == set(keys)
+    assert flagged(spark, keys + [copied] * 3000) == set(keys)
+
+
 def test_redaction_of_odd_long_and_clean_rows(spark):
     clean = [*ODD_ROWS, (1, prose(0, 100_000)), (2, "z" * 300_000)]
     docs = documents(spark, [*clean, (3, "é😀 password: hunter22; " * 10_000)])
