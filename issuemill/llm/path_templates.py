@@ -1,14 +1,16 @@
 """A tree of URL path templates per host, learnt from labelled pages with built-in functions only.
 
-Numbers and identifiers in a path become wildcards at once. The tree then grows one level per pass.
+Numbers and identifiers in a path become wildcards at once. The tree then grows to every path's end.
 Under each node, rare segments fall into the wildcard, and branches whose shares of bad pages do not
 differ significantly are merged, subtrees and all. A template is rejected if its smoothed share of
-bad pages is high. Every step aggregates or joins stored tables, so a host may be of any size.
+bad pages is high. Every step aggregates or joins stored tables, so a host may be of any size. The
+number of passes follows the forks along a path, not its length.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -21,6 +23,8 @@ VARIABLE_PART = r"(?<=/)(?=[a-fA-F-]*[0-9])[0-9a-fA-F-]{8,}(?![0-9A-Za-z-])|[0-9
 RATE_BANDS = 20
 COUNTS = ("n_urls", "n_labelled", "n_bad")
 NODE = ("host", "template")
+# With so few levels left, looking ahead for forks saves no passes. The templates are the same.
+FEW_LEVELS = 2
 
 
 @dataclass(frozen=True)
@@ -36,15 +40,11 @@ class TreeSettings:
     # A template's share of bad pages starts from this many pages at its host's share.
     smoothing: float = 5.0
     reject_share: float = 0.8
-    # The segments beyond this depth are one wildcard, ``**``.
-    depth: int = 6
 
 
-def path_shape(path: Column, settings: TreeSettings) -> Column:
+def path_shape(path: Column) -> Column:
     """The non-empty segments of a path, with wildcards for its numbers and identifiers."""
-    segments = F.array_remove(F.split(F.regexp_replace(path, VARIABLE_PART, WILDCARD), "/"), "")
-    folded = F.array_append(F.slice(segments, 1, settings.depth), WILDCARD * 2)
-    return F.when(F.size(segments) > settings.depth, folded).otherwise(segments)
+    return F.array_remove(F.split(F.regexp_replace(path, VARIABLE_PART, WILDCARD), "/"), "")
 
 
 def learn_templates(urls: DataFrame, settings: TreeSettings) -> DataFrame:
@@ -53,15 +53,12 @@ def learn_templates(urls: DataFrame, settings: TreeSettings) -> DataFrame:
     ``urls`` has ``host``, ``path`` and ``is_bad``, which is null for an unlabelled page. Merged
     branches are written ``{de+2}``, for ``de`` and two more, or as the wildcard if they include it.
     """
-    shapes, measured = materialize_and_measure(
-        urls.groupBy("host", path_shape(F.col("path"), settings).alias("shape"))
+    shapes = _with_templates(
+        urls.groupBy("host", path_shape(F.col("path")).alias("shape"))
         .agg(F.count("*"), F.count("is_bad"), F.count_if("is_bad"))
-        .toDF("host", "shape", *COUNTS)
-        .withColumn("template", F.lit("")),
-        depth="coalesce(max(size(shape)), 0)",
+        .toDF("host", "shape", *COUNTS),
+        settings,
     )
-    for level in range(measured["depth"]):
-        shapes = _grow(shapes.withColumn("branch", F.get("shape", level)), settings)
 
     bad, labelled = F.sum("n_bad"), F.sum("n_labelled")
     hosts = materialize(shapes.groupBy("host").agg(((bad + 1) / (labelled + 2)).alias("prior")))
@@ -81,16 +78,73 @@ def _totals() -> list[Column]:
     return [F.sum(name).alias(name) for name in COUNTS]
 
 
+def _branch_unless_rare(settings: TreeSettings) -> Column:
+    return F.when(F.col("n_urls") >= settings.min_urls, F.col("branch")).otherwise(WILDCARD)
+
+
+def _with_templates(shapes: DataFrame, settings: TreeSettings) -> DataFrame:
+    """Add each shape's ``template``. While it grows, ``level`` counts the segments it covers."""
+    finished = []
+
+    def set_finished_aside(rows: DataFrame) -> tuple[DataFrame, int]:
+        stored, measured = materialize_and_measure(
+            rows, levels_left="coalesce(max(size(shape) - level), 0)"
+        )
+        finished.append(stored.where("level = size(shape)"))
+        return stored.where("level < size(shape)"), measured["levels_left"]
+
+    at_root = shapes.withColumns({"template": F.lit(""), "level": F.lit(0)})
+    growing, levels_left = set_finished_aside(at_root)
+    while levels_left:
+        if levels_left > FEW_LEVELS:
+            growing, levels_left = set_finished_aside(_grow_to_forks(growing, settings))
+        if levels_left:
+            growing, levels_left = set_finished_aside(_grow(growing, settings))
+    return reduce(DataFrame.unionByName, finished).drop("level")
+
+
+def _grow_to_forks(shapes: DataFrame, settings: TreeSettings) -> DataFrame:
+    """Extend each shape's template by all the levels above the next fork under its node.
+
+    Down to that fork the node's URLs stay together, so those levels can be counted in one pass.
+    """
+    # A digest stands for the node, so that a long template is not repeated for every segment.
+    keyed = shapes.withColumns(
+        {
+            "node": F.sha2(F.concat(*NODE), 256),
+            "tail": F.slice("shape", F.col("level") + 1, F.size("shape")),
+        }
+    )
+    branch = _branch_unless_rare(settings)
+    fork = F.array_position("levels.is_fork", True).cast("int")
+    run_length = F.when(fork > 0, fork - 1).otherwise(F.size("levels"))
+    runs = materialize(
+        keyed.select("node", "n_urls", F.posexplode("tail").alias("at", "branch"))
+        .groupBy("node", "at", "branch")
+        .agg(F.sum("n_urls").alias("n_urls"))
+        .groupBy("node", "at")
+        .agg(F.min(branch).alias("name"), (F.min(branch) != F.max(branch)).alias("is_fork"))
+        .groupBy("node")
+        .agg(F.sort_array(F.collect_list(F.struct("at", "name", "is_fork"))).alias("levels"))
+        .select("node", F.slice("levels.name", 1, run_length).alias("run"))
+    )
+    steps = F.slice("run", 1, F.size("tail"))
+    return (
+        keyed.join(runs, "node")
+        .withColumn("template", F.concat_ws("/", "template", steps))
+        .withColumn("level", F.col("level") + F.size(steps))
+        .drop("node", "tail", "run")
+    )
+
+
 def _grow(shapes: DataFrame, settings: TreeSettings) -> DataFrame:
     """Extend each shape's template by the branch that its next segment falls into."""
-    branch = F.col("branch")
-    unless_rare = F.when(F.col("n_urls") >= settings.min_urls, branch).otherwise(WILDCARD)
+    shapes = shapes.withColumn("branch", F.get("shape", F.col("level")))
     band = F.floor(RATE_BANDS * F.try_divide("n_bad", "n_labelled"))
     branches = materialize(
-        shapes.where(branch.isNotNull())
-        .groupBy(*NODE, "branch")
+        shapes.groupBy(*NODE, "branch")
         .agg(*_totals())
-        .groupBy(*NODE, unless_rare.alias("branch"))
+        .groupBy(*NODE, _branch_unless_rare(settings).alias("branch"))
         .agg(*_totals())
         .withColumn("band", F.when(F.col("n_labelled") >= settings.min_labelled, band))
     )
@@ -98,10 +152,11 @@ def _grow(shapes: DataFrame, settings: TreeSettings) -> DataFrame:
     edges = branches.join(merged, [*NODE, "band"], "left").select(
         *NODE, "branch", F.coalesce("name", "branch").alias("name")
     )
-    step = F.when(branch.isNotNull(), F.coalesce("name", F.lit(WILDCARD)))
-    return materialize(
+    step = F.coalesce("name", F.lit(WILDCARD))
+    return (
         shapes.join(edges, [*NODE, "branch"], "left")
         .withColumn("template", F.concat_ws("/", "template", step))
+        .withColumn("level", F.col("level") + 1)
         .drop("branch", "name")
     )
 

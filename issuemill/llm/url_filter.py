@@ -74,7 +74,7 @@ def judge_urls(
         "template": learnt["template"],
         "bad_share": learnt["bad_share"],
     }
-    same_shape = (host == learnt["host"]) & (path_shape(path, settings) == learnt["shape"])
+    same_shape = (host == learnt["host"]) & (path_shape(path) == learnt["shape"])
     own = pages.drop(*added)
     return own.join(learnt, same_shape, "left").select(
         own["*"], *(value.alias(name) for name, value in added.items())

@@ -1,7 +1,11 @@
 """URL rules and the path-template tree. All hosts and pages are made up for the tests."""
 
+import random
+
+import pytest
 from pyspark.sql import functions as F
 
+from issuemill.llm import path_templates
 from issuemill.llm.jobs import URL_RULES
 from issuemill.llm.url_filter import is_junk_page, judge_urls
 from tests.llm.corpora import prose, with_clashing_columns
@@ -68,6 +72,37 @@ def test_templates_generalise_merge_and_reject(spark):
     assert found["http://b.net/thin/0"] == ("/thin/*", "allow")
 
 
+@pytest.mark.parametrize("depth", [6, 5000])
+def test_branches_are_told_apart_at_any_depth(spark, depth):
+    stem = "/a" * depth
+    rows = [
+        (f"http://a.net{stem}/{part}/{n}", int(part == "spam"))
+        for part in ("spam", "news")
+        for n in range(20)
+    ]
+    judged = judge(pages_of(spark, rows), []).collect()
+    assert len(judged) == len(rows)
+    assert {(row.bad, row.template, row.verdict) for row in judged} == {
+        (1, f"{stem}/spam/*", "block"),
+        (0, f"{stem}/news/*", "allow"),
+    }
+
+
+def test_growing_from_fork_to_fork_equals_growing_level_by_level(spark, monkeypatch):
+    rng = random.Random(0)
+    rows = []
+    for host, count in (("a.net", 300), ("b.net", 20), ("c.net", 4)):
+        for _ in range(count):
+            slug = "".join(rng.choices("ghijklmnop", k=6))
+            part = rng.choice(["spam", "news", "blog", slug])
+            segments = [rng.choice(["de", "en"]), "x", slug, part, "y", "z"][: rng.randint(0, 8)]
+            rows.append((f"http://{host}/{'/'.join(segments)}", int(part == "spam")))
+    by_forks = sorted(judge(pages_of(spark, rows), []).collect())
+    monkeypatch.setattr(path_templates, "FEW_LEVELS", 6)
+    assert by_forks == sorted(judge(pages_of(spark, rows), []).collect())
+    assert "/{de+1}/x/*/spam/y/z" in {row.template for row in by_forks}
+
+
 def test_a_rule_overrides_a_rejected_template(spark):
     rows = [(f"http://a.com/{slug}/1", 1) for slug in prose(0, 50).split()]
     judged = judge(pages_of(spark, [*rows, ("http://a.com/fr/1", 1)]), URL_RULES)
