@@ -30,8 +30,14 @@ def stored_keys(keys: DataFrame) -> DataFrame:
     Otherwise the join shuffles both sides. Spark's own threshold ignores the other side, which for
     texts and sketches is far larger than the keys.
     """
+    return counted_keys(keys)[0]
+
+
+def counted_keys(keys: DataFrame) -> tuple[DataFrame, int]:
+    """:func:`stored_keys`, and their number."""
     stored, measured = materialize_and_measure(keys, count="count(*)")
-    return F.broadcast(stored) if measured["count"] <= MAX_BROADCAST_KEYS else stored
+    count = measured["count"]
+    return F.broadcast(stored) if count <= MAX_BROADCAST_KEYS else stored, count
 
 
 def _keys(listed: DataFrame) -> DataFrame:

@@ -13,7 +13,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema, to_arrow_type
-from pyspark.sql.types import DataType
+from pyspark.sql.types import DataType, StructType
 
 from issuemill.session import task_count
 
@@ -84,3 +84,25 @@ def map_small_groups(
 
     dealt = rows.repartition(task_count(rows.sparkSession), *keys).sortWithinPartitions(*keys)
     return dealt.mapInArrow(process, schema)
+
+
+def map_whole_groups(
+    rows: DataFrame,
+    key: str,
+    handle: Callable[[pa.RecordBatch], pa.RecordBatch],
+    schema: StructType | str,
+    order: Sequence[Column | str] = (),
+) -> DataFrame:
+    """Apply a function to batches of whole, adjacent groups. The caller must bound their size."""
+
+    def process(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        unfinished = []
+        for batch in filter(len, batches):
+            joined = pa.concat_batches([*unfinished, batch])
+            if last_group := pc.index(joined[key], joined[key][-1]).as_py():
+                yield handle(joined[:last_group])
+            unfinished = [joined[last_group:]]
+        yield from map(handle, unfinished)
+
+    dealt = rows.repartition(task_count(rows.sparkSession), key)
+    return dealt.sortWithinPartitions(key, *order).mapInArrow(process, schema)
