@@ -24,3 +24,13 @@ def safe_identifier(name: Column | str, suffix: Column | str) -> Column:
     ending = F.coalesce(F.nullif(underscored(suffix), F.lit("")), F.lit("0"))
     identifier = F.concat(underscored(name), F.when(needs_suffix(name), ending).otherwise(""))
     return F.regexp_replace(identifier, r"\A(?=[0-9])", "_")
+
+
+def quote_name(name: str) -> str:
+    """Any name in backticks, as both Spark and MySQL read it."""
+    return f"`{name.replace('`', '``')}`"
+
+
+def column_named(name: str) -> Column:
+    """The column of exactly this name, even if that holds dots or backticks."""
+    return F.col(quote_name(name))

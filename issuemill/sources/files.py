@@ -4,17 +4,24 @@ from __future__ import annotations
 
 import json
 import os
+import re
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
-from datetime import datetime, timezone
+from datetime import datetime, timedelta, timezone
 from functools import cached_property
 from typing import Any
+from urllib.parse import quote
 
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 
+def is_hidden(name: str) -> bool:
+    """Whether Spark passes over a file or subfolder of this name."""
+    return name.startswith(".") or name.startswith("_") and "=" not in name
+
+
 class Location:
     """A path on the local disk, HDFS or an object store."""
 
@@ -33,6 +40,17 @@ class Location:
         """The last part of the path."""
         return self.path.rpartition("/")[2]
 
+    @property
+    def pattern(self) -> str:
+        """The path as Spark's readers must be given it, because they take any path for a glob."""
+        return re.sub(r"[][{}*?\\]", r"\\\g<0>", self.path)
+
+    @cached_property
+    def uri(self) -> str:
+        """The absolute, percent-encoded URI."""
+        parts = self._file_system.makeQualified(self._hadoop_path).toUri()
+        return f"{parts.getScheme()}://{parts.getAuthority() or ''}{quote(parts.getPath())}"
+
     @cached_property
     def _hadoop_path(self) -> Any:
         return getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
@@ -41,10 +59,20 @@ class Location:
     def _file_system(self) -> Any:
         return self._hadoop_path.getFileSystem(self.spark._jsc.hadoopConfiguration())
 
+    def entry(self, name: str) -> Location:
+        """A direct child, for a name that comes from data and must not lead anywhere else."""
+        if "/" in name or name in ("", ".", ".."):
+            raise ValueError(f"{name!r} cannot name a file or folder")
+        return self / name
+
     def exists(self) -> bool:
         """Whether there is a file or folder here."""
         return self._file_system.exists(self._hadoop_path)
 
+    def is_file(self) -> bool:
+        """Whether there is a file here."""
+        return self._file_system.isFile(self._hadoop_path)
+
     def children(self) -> list[str]:
         """The sorted names in this folder; none if it does not exist."""
         if not self.exists():
@@ -52,9 +80,16 @@ class Location:
         listing = self._file_system.listStatus(self._hadoop_path)
         return sorted(status.getPath().getName() for status in listing)
 
+    def iter_children(self) -> Iterator[Location]:
+        """The entries of this folder in any order, fetched only as far as they are used."""
+        listing = self._file_system.listStatusIterator(self._hadoop_path)
+        while listing.hasNext():
+            yield self / listing.next().getPath().getName()
+
     def last_child(self, pattern: str) -> Location | None:
         """The last entry by name that matches a glob pattern, without fetching all the names."""
-        matches = self._file_system.globStatus((self / pattern)._hadoop_path)
+        glob = Location(self.spark, f"{self.pattern}/{pattern}")
+        matches = self._file_system.globStatus(glob._hadoop_path)
         return self / matches[-1].getPath().getName() if matches else None
 
     def size_bytes(self) -> int:
@@ -73,24 +108,40 @@ class Location:
         if not self._file_system.rename(self._hadoop_path, target._hadoop_path):
             raise OSError(f"cannot rename {self} to {target}")
 
-    def read_json(self) -> Any:
-        """Parse this small file."""
+    def rotate(self, moment: datetime) -> None:
+        """Make way by taking the suffix ``-yyyyMMdd-HHmmss``, or that of the next free second."""
+        while (dated := Location(self.spark, f"{self}-{moment:%Y%m%d-%H%M%S}")).exists():
+            moment += timedelta(seconds=1)
+        self.rename_to(dated)
+
+    def read_bytes(self, last: int | None = None) -> bytes:
+        """The content of this small file, or the ``last`` so many bytes of any file."""
         stream = self._file_system.open(self._hadoop_path)
         try:
-            return json.loads(bytes(stream.readAllBytes()))
+            if last is not None:
+                stream.seek(max(0, self.size_bytes() - last))
+            return bytes(stream.readAllBytes())
         finally:
             stream.close()
 
-    def write_json(self, content: Any) -> None:
+    def write_bytes(self, content: bytes) -> None:
         """Create this small file. It appears whole or not at all, and replaces nothing."""
         draft = Location(self.spark, f"{self.path}.{uuid.uuid4().hex}.draft")
         stream = self._file_system.create(draft._hadoop_path, False)
         try:
-            stream.write(json.dumps(content, indent=1).encode())
+            stream.write(content)
         finally:
             stream.close()
         draft.rename_to(self)
 
+    def read_json(self) -> Any:
+        """Parse this small file."""
+        return json.loads(self.read_bytes())
+
+    def write_json(self, content: Any) -> None:
+        """:meth:`write_bytes` of a JSON document."""
+        self.write_bytes(json.dumps(content, indent=1).encode())
+
     @contextmanager
     def new_folder(self, prefix: str, *, keep: bool = True) -> Iterator[Location]:
         """Create a uniquely named subfolder; remove it if the block fails or ``keep`` is false.
