@@ -33,8 +33,8 @@ from issuemill.plans.permissions import load_permissions
 from issuemill.plans.reports import ISSUE_NAMES, ISSUES
 from issuemill.sources.schemas import column_types
 from issuemill.sources.scratch import materialize, materialize_all
-from issuemill.sources.store import TableStore
 from issuemill.sources.tables import Source, open_tables
+from issuemill.sources.targets import open_target
 
 _ISSUE_STATE = ("id", "tracker_id AS t_id", "status_id AS s_id")
 
@@ -182,7 +182,7 @@ def issues_report_for_role(
             for name in wide.columns
         )
     )
-    stored = TableStore(spark, target).replace_table(f"{ISSUES.table}_role_{role_id}", blanked)
+    stored = open_target(spark, target).replace_table(f"{ISSUES.table}_role_{role_id}", blanked)
     return stored.select(
         "id",
         role.alias("role_id"),

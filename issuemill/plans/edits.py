@@ -29,6 +29,7 @@ from issuemill.sources.scratch import (
 )
 from issuemill.sources.store import TableStore
 from issuemill.sources.tables import FrameTables, Source, Tables, open_tables
+from issuemill.sources.targets import open_target
 
 
 def merge_issue_edits(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
@@ -45,7 +46,7 @@ def merge_issue_edits(spark: SparkSession, source: Source, target: str | None =
         .withColumnRenamed("verdict", "reason")
         .dropDuplicates(["id"])
     )
-    written = TableStore(spark, target).replace_tables(
+    written = open_target(spark, target).replace_tables(
         {"issue_edits_quarantine": rejected, "issues": apply_column_edits(issues, edits)}
     )
     edited = (column.name for column in EDITABLE_COLUMNS.values())
@@ -61,13 +62,13 @@ def merge_value_edits(spark: SparkSession, source: Source, target: str | None =
         tables["issues"],
         load_fields(tables["custom_fields"], "issue"),
     )
-    return TableStore(spark, target).replace_table("custom_values", merged)
+    return open_target(spark, target).replace_table("custom_values", merged)
 
 
 def field_history(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
     """Store ``field_history``: the period in which each edited field held each of its values."""
     periods = value_periods(open_tables(spark, source)["issue_edits"])
-    return TableStore(spark, target).replace_table("field_history", periods)
+    return open_target(spark, target).replace_table("field_history", periods)
 
 
 def refresh_issues_report_incremental(

@@ -12,6 +12,7 @@ from issuemill.operators.nested_sets import BOUNDS
 from issuemill.sources.scratch import materialize, scratch_scope
 from issuemill.sources.store import TableStore
 from issuemill.sources.tables import Source, open_tables
+from issuemill.sources.targets import open_target
 
 REMOVED_LINKS_TABLE = "removed_parent_links"
 NUMBERING_TABLE = "issue_numbering"
@@ -25,7 +26,7 @@ def rebuild_nested_set(spark: SparkSession, source: Source, target: str | None =
     issues = open_tables(spark, source).scan_table("issues")
     with scratch_scope(spark):
         repaired = nested_sets.rebuild_nested_set(issues)
-        stored = TableStore(spark, target).replace_table("issues", repaired)
+        stored = open_target(spark, target).replace_table("issues", repaired)
     return stored.select("id", "parent_id", *BOUNDS)
 
 
@@ -36,7 +37,7 @@ def rebuild_nested_set_per_root(
     issues = open_tables(spark, source).scan_table("issues")
     with scratch_scope(spark):
         repaired = nested_sets.rebuild_nested_set(issues, per_root=True)
-        stored = TableStore(spark, target).replace_table("issues", repaired)
+        stored = open_target(spark, target).replace_table("issues", repaired)
     bounds = f"struct({', '.join(BOUNDS)})"
     return stored.join(issues.selectExpr("id", f"{bounds} AS _before"), "id").selectExpr(
         "id", *BOUNDS, f"NOT _before <=> {bounds} AS changed"
@@ -76,7 +77,7 @@ def reattach_unreachable_issues(
 
     The removed links are added to ``removed_parent_links`` first, so none is ever lost.
     """
-    issues, store = open_tables(spark, source).scan_table("issues"), TableStore(spark, target)
+    issues, store = open_tables(spark, source).scan_table("issues"), open_target(spark, target)
     removed = logged = materialize(links_to_cut(issues))
     if store.exists(REMOVED_LINKS_TABLE):
         logged = store.read(REMOVED_LINKS_TABLE).union(removed).distinct()
@@ -123,4 +124,4 @@ def descendants_by_interval(spark: SparkSession, source: Source) -> DataFrame:
 def issue_ancestors(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
     """Store ``issue_ancestors``, the closure table that joins an issue to all its ancestors."""
     closure = Forest.of(open_tables(spark, source)["issues"]).closure()
-    return TableStore(spark, target).replace_table("issue_ancestors", closure)
+    return open_target(spark, target).replace_table("issue_ancestors", closure)

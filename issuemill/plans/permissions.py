@@ -10,8 +10,8 @@ from issuemill.operators.layout import Layout
 from issuemill.operators.permissions import ROLE_TRACKER_FIELD, Permissions, permission_rules
 from issuemill.sources.exports import export_csv
 from issuemill.sources.scratch import output_folder
-from issuemill.sources.store import TableStore
 from issuemill.sources.tables import Source, Tables, open_tables
+from issuemill.sources.targets import open_target
 
 PERMISSION_TABLES = (
     *("enumerations", "custom_fields"),
@@ -27,6 +27,7 @@ EXPORT_COLUMNS = (
 )
 SUMMARY_COLUMNS = ("tracker", "field", "role", "rule_precedence", "rule")
 
+STANDARD_FIELDS_TABLE = "_standard_fields"
 MATRIX_EXPORT = "workflow-permissions"
 SUMMARY_EXPORTS = {
     "all": "workflow-permissions-summary-without-status",
@@ -53,7 +54,7 @@ def export_summary(summary: DataFrame, path: str) -> DataFrame:
 def field_catalog(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
     """Store the built-in fields as ``_standard_fields``, and list them with the custom ones."""
     built_in = fields.standard_fields(spark)
-    stored = TableStore(spark, target).replace_table("_standard_fields", built_in)
+    stored = open_target(spark, target).replace_table(STANDARD_FIELDS_TABLE, built_in)
     return fields.field_catalog(stored, open_tables(spark, source)["custom_fields"]).select(
         "f_type", "f_id", "f_pos", "f_name", "is_required", "disable_bit"
     )

@@ -11,8 +11,8 @@ from issuemill.operators.similarity import collapse_copies, similar_distinct_set
 from issuemill.plans.permissions import load_permissions
 from issuemill.sources.scratch import materialize
 from issuemill.sources.small_tables import literal_table
-from issuemill.sources.store import TableStore
 from issuemill.sources.tables import Source, Tables, open_tables
+from issuemill.sources.targets import open_target
 
 
 def equivalent_roles(spark: SparkSession, source: Source) -> DataFrame:
@@ -41,7 +41,7 @@ def similar_role_groups(
     """
     roles = materialize(collapse_copies(materialize(_rule_sets(open_tables(spark, source)))))
     members = roles.selectExpr("id AS role_id", "original AS group_id")
-    TableStore(spark, target).replace_table("role_groups", members)
+    open_target(spark, target).replace_table("role_groups", members)
     groups = roles.where("id = original")
     with_itself = groups.where("copies > 1").selectExpr("id", "id", "size(elements)", "1D")
     pairs = similar_distinct_sets(groups, threshold).union(with_itself)
@@ -71,7 +71,7 @@ def cluster_roles(
     templates = permissions.layout.expand(means).select(
         "cluster_id", "t_id", "s_id", "f_type", "f_id", mean
     )
-    TableStore(spark, target).replace_table("role_templates", templates)
+    open_target(spark, target).replace_table("role_templates", templates)
 
     assigned = clustering.points.selectExpr("id AS original", "cluster_id", "distance")
     return roles.join(assigned, "original").selectExpr("id AS role_id", "cluster_id", "distance")

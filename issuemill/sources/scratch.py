@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import os
 import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from contextvars import ContextVar
 from typing import Any
@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from issuemill.session import map_concurrently
+from issuemill.sources.catalog import CATALOG_PREFIX
 from issuemill.sources.files import Location
 
 SCRATCH_VARIABLE = "ISSUEMILL_SCRATCH_DIR"
@@ -39,6 +40,8 @@ def output_folder(spark: SparkSession, target: str | None) -> Location:
     """Where a job writes: ``target``, or a new folder under the shared one if none is given."""
     if target is None:
         return shared_folder(spark) / f"output-{uuid.uuid4().hex}"
+    if os.fspath(target).startswith(CATALOG_PREFIX):
+        raise ValueError(f"this job writes to a folder, not to {target}")
     return Location(spark, target)
 
 
@@ -53,14 +56,17 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
             _current_scope.reset(token)
 
 
-def materialize(rows: DataFrame, reader: SparkSession | None = None) -> DataFrame:
+def materialize(
+    rows: DataFrame, reader: SparkSession | None = None, options: Mapping[str, str] | None = None
+) -> DataFrame:
     """Compute the rows once, write them to the shared folder and read them back.
 
     This cuts the lineage like a checkpoint. Unlike one, it tells the optimizer the true size and
-    lets later steps read only the columns they need. ``reader`` is the session to continue in.
+    lets later steps read only the columns they need. ``reader`` is the session to continue in, and
+    ``options`` go to the Parquet writer.
     """
     spark = reader or rows.sparkSession
-    return _write_and_read(spark, rows, _next_step(spark))
+    return _write_and_read(spark, rows, _next_step(spark), options)
 
 
 def materialize_alone(spark: SparkSession, build: Callable[[], DataFrame]) -> DataFrame:
@@ -75,17 +81,21 @@ def materialize_all(*tables: DataFrame) -> list[DataFrame]:
     return map_concurrently(tables[0].sparkSession, materialize, tables)
 
 
-def materialize_and_measure(rows: DataFrame, **measures: str) -> tuple[DataFrame, dict[str, Any]]:
+def materialize_and_measure(
+    rows: DataFrame, options: Mapping[str, str] | None = None, /, **measures: str
+) -> tuple[DataFrame, dict[str, Any]]:
     """:func:`materialize`, with SQL aggregates over the rows taken in the same pass."""
     observation = Observation()
     aggregates = (F.expr(measure).alias(name) for name, measure in measures.items())
-    return materialize(rows.observe(observation, *aggregates)), observation.get
+    return materialize(rows.observe(observation, *aggregates), options=options), observation.get
 
 
 def _next_step(spark: SparkSession) -> Location:
     return (_current_scope.get() or shared_folder(spark)) / f"step-{uuid.uuid4().hex}"
 
 
-def _write_and_read(spark: SparkSession, rows: DataFrame, folder: Location) -> DataFrame:
-    rows.write.parquet(folder.path)
+def _write_and_read(
+    spark: SparkSession, rows: DataFrame, folder: Location, options: Mapping[str, str] | None = None
+) -> DataFrame:
+    rows.write.options(**(options or {})).parquet(folder.path)
     return spark.read.schema(rows.schema).parquet(folder.path)
