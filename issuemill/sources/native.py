@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from issuemill.sources.schemas import require_columns
 from issuemill.sources.store import TableStore
-from issuemill.sources.tables import Tables
+from issuemill.sources.tables import Original, Tables
 
 RENAMED_TABLES = {"access_roles": "roles", "project_versions": "versions"}
 
@@ -52,6 +52,20 @@ class NativeTables(Tables):
         rows = self._select(table, ["id", "name", "position", *special])
         return rows if "type" in special else rows.withColumn("type", F.lit(code_type))
 
+    def values_of(self, *owner_types: str) -> DataFrame:
+        return self._stored.values_of(*owner_types)
+
+    def names(self) -> list[str]:
+        return self._stored.names()
+
+    def needed_names(self) -> list[str]:
+        renamed = (RENAMED_TABLES.get(name, name) for name in super().needed_names())
+        codes = (table for table, _ in CODE_TABLES.values())
+        return list(dict.fromkeys([*renamed, *codes, "custom_fields_trackers"]))
+
+    def original(self, name: str) -> Original:
+        return self._stored.original(name)
+
     def stream(self, name: str, sink: TableStore, files_per_batch: int | None = None) -> DataFrame:
         return self._stored.stream(name, sink, files_per_batch)
 

@@ -7,15 +7,19 @@ on HDFS and local disks; on an object store, prefer :class:`~issuemill.sources.s
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
 from issuemill.session import map_concurrently
+from issuemill.sources.clustering import clustered
 from issuemill.sources.files import Location
+from issuemill.sources.parquet import read_parquet
 from issuemill.sources.store import TableStore
 
-STAGED, REPLACED, JOURNAL = "_staged", "_replaced", "tables.json"
+STAGED, REPLACED = "_staged", "_replaced"
+JOURNAL, CLOSED_JOURNAL = "tables.json", "moved.json"
 
 
 class PlainTables:
@@ -28,21 +32,37 @@ class PlainTables:
 
     def read(self, name: str) -> DataFrame:
         """A table as any other reader sees it."""
-        return self.spark.read.parquet((self.root / f"{name}.parquet").path)
+        return read_parquet(self.root / f"{name}.parquet")
 
     def replace_tables(self, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
         """Replace the rows and schemas of some tables, which the new rows may be computed from."""
-        self.finish_interrupted()
-        with (self.root / STAGED).new_folder("tables") as staged:
+        with self.receiving(tables) as folders:
 
             def write(name: str) -> None:
-                tables[name].write.parquet((staged / f"{name}.parquet").path)
+                clustered(name, tables[name]).write.parquet(folders[name].path)
 
             map_concurrently(self.spark, write, tables)
-            (staged / JOURNAL).write_json(list(tables))
-        self._move_in(staged)
         return dict(zip(tables, map_concurrently(self.spark, self.read, tables), strict=True))
 
+    @contextmanager
+    def receiving(self, names: Iterable[str]) -> Iterator[dict[str, Location]]:
+        """Yield a new folder per table to fill with Parquet files, and then move those in."""
+        self.finish_interrupted()
+        with (self.root / STAGED).new_folder("tables") as staged:
+            folders = {name: staged.entry(f"{name}.parquet") for name in names}
+            yield folders
+            (staged / JOURNAL).write_json(list(folders))
+        self._move_in(staged)
+
+    def unused_folders(self) -> list[str]:
+        """Replaced tables and what ended runs have left, for a retention policy to remove.
+
+        Ask while no job writes here: a write in progress is not in use yet either.
+        """
+        shelves = (self.root / REPLACED, self.root / STAGED)
+        folders = (shelf / child for shelf in shelves for child in shelf.children())
+        return [folder.path for folder in folders if not (folder / JOURNAL).exists()]
+
     def finish_interrupted(self) -> None:
         """Move in the tables of a run that was stopped after writing them all."""
         for child in (self.root / STAGED).children():
@@ -60,6 +80,7 @@ class PlainTables:
             if current.exists():
                 self._set_aside(current)
             new.rename_to(current)
+        (staged / JOURNAL).rename_to(staged / CLOSED_JOURNAL)
 
     def _set_aside(self, table: Location) -> None:
         with (self.root / REPLACED).new_folder(table.name) as shelf:

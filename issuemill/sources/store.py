@@ -7,14 +7,15 @@ folders that make up the table, and readers follow the highest number::
     <root>/<table>/versions/00000002.json
 
 No data is renamed or overwritten, so this is safe on object stores and a job may replace the
-table it reads. Each table expects one writer at a time.
+table it reads. Each table expects one writer at a time. ``custom_values`` is partitioned by the
+kind of owner, which readers see only as a way to skip files.
 """
 
 from __future__ import annotations
 
 import dataclasses
 import logging
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass
 from typing import Any
@@ -24,7 +25,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from issuemill.session import map_concurrently
+from issuemill.sources import clustering
 from issuemill.sources.files import Location
+from issuemill.sources.parquet import read_parquet
 from issuemill.sources.scratch import output_folder
 
 MAX_CHANGE_SETS = 8
@@ -40,14 +43,19 @@ log = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class Version:
-    """One state of a table: its row folders, and the upserts on ``keys`` to lay over them."""
+    """One state of a table: its row folders, and the upserts on ``keys`` to lay over them.
+
+    The first folder may be partitioned ``by_owner``. Without a ``schema`` it holds copied files,
+    whose types need not be Spark's.
+    """
 
     number: int
-    schema: dict[str, Any]
+    schema: dict[str, Any] | None
     rows: Sequence[str] = ()
     changes: Sequence[str] = ()
     keys: Sequence[str] = ()
     mark: Mark = None
+    by_owner: bool = False
 
 
 class TableStore:
@@ -72,24 +80,32 @@ class TableStore:
             raise FileNotFoundError(f"no table {name} in {self.root}")
         return Version(**file.read_json())
 
-    def read(self, name: str, keys: DataFrame | None = None) -> DataFrame:
+    def read(
+        self, name: str, keys: DataFrame | None = None, *, owner_types: Sequence[str] = ()
+    ) -> DataFrame:
         """The current rows, which the DataFrame keeps showing after later writes.
 
         ``keys`` picks rows by their key before changes are laid over them, which is much cheaper
-        than joining afterwards.
+        than joining afterwards. ``owner_types`` allows skipping the partitions of other owners.
         """
         version = self.version(name)
 
         def picked(rows: DataFrame) -> DataFrame:
             return rows if keys is None else rows.join(keys, keys.columns, "left_semi")
 
-        rows = picked(self._scan(name, version.rows, StructType.fromJson(version.schema)))
+        rows = picked(self._rows(name, version, owner_types))
         if not version.changes:
             return rows
         changes = picked(self._changes(name, version))
         changed = _newest(changes, version.keys).where(F.col(_KEPT)).drop(_KEPT, _VERSION)
         return changed.unionByName(rows.join(changes, list(version.keys), "left_anti"))
 
+    def copied_files(self, name: str) -> Location | None:
+        """The table's folder, if all its rows are in files that were copied there as they are."""
+        version = self.version(name)
+        is_copy = version.schema is None and len(version.rows) == 1 and not version.changes
+        return self.root / name / version.rows[0] if is_copy else None
+
     def create(self, name: str, schema: StructType | str) -> None:
         """Publish an empty table, unless the table exists."""
         if not self.exists(name):
@@ -111,31 +127,31 @@ class TableStore:
     def staged(
         self, tables: Mapping[str, DataFrame], mark: Mark = None
     ) -> Iterator[dict[str, DataFrame]]:
-        """Write replacements and yield them for checking; publish them unless the block raises.
-
-        After a failure at any point, the folders that were written but not published are removed.
-        """
-        with ExitStack() as cleanup:
-            unpublished = {name: cleanup.enter_context(ExitStack()) for name in tables}
-            folders = {
-                name: unpublished[name].enter_context((self.root / name).new_folder("rows"))
-                for name in tables
-            }
+        """Write replacements and yield them for checking; publish them unless the block raises."""
+        drafts = {
+            name: Version(
+                0, rows.schema.jsonValue(), mark=mark, by_owner=clustering.holds_values(name, rows)
+            )
+            for name, rows in tables.items()
+        }
+        with self._replacing(drafts) as folders:
 
             def write(name: str) -> DataFrame:
-                tables[name].write.parquet(folders[name].path, mode="append")
-                return self._scan(name, [folders[name].name], tables[name].schema)
+                writer = tables[name].write
+                if drafts[name].by_owner:
+                    partitioned = clustering.with_owner_partition(tables[name])
+                    writer = partitioned.write.partitionBy(clustering.OWNER_PARTITION)
+                writer.parquet(folders[name].path, mode="append")
+                written = dataclasses.replace(drafts[name], rows=[folders[name].name])
+                return self._rows(name, written)
 
             yield dict(zip(tables, map_concurrently(self.spark, write, tables), strict=True))
-            for name, rows in tables.items():
-                number = self.version(name).number + 1 if self.exists(name) else 1
-                version = Version(number, rows.schema.jsonValue(), [folders[name].name], mark=mark)
-                try:
-                    self._publish(name, version)
-                finally:
-                    # Publishing can fail after its file has appeared, so look before letting go.
-                    if self._file_of(name, version).exists():
-                        unpublished[name].close()
+
+    @contextmanager
+    def receiving(self, names: Iterable[str]) -> Iterator[dict[str, Location]]:
+        """Yield a new folder per table to fill with Parquet files, and then publish those."""
+        with self._replacing(dict.fromkeys(names, Version(0, None))) as folders:
+            yield folders
 
     def append(self, name: str, rows: DataFrame, mark: Mark = None) -> None:
         """Add rows to an existing table, as one more folder until the next :meth:`compact`."""
@@ -195,6 +211,26 @@ class TableStore:
         table = self.root / name
         return [(table / child).path for child in table.children() if child not in used]
 
+    @contextmanager
+    def _replacing(self, drafts: Mapping[str, Version]) -> Iterator[dict[str, Location]]:
+        """After a failure at any point, the folders that were not published are removed."""
+        with ExitStack() as cleanup:
+            unpublished = {name: cleanup.enter_context(ExitStack()) for name in drafts}
+            folders = {
+                name: unpublished[name].enter_context(self.root.entry(name).new_folder("rows"))
+                for name in drafts
+            }
+            yield folders
+            for name, draft in drafts.items():
+                number = self.version(name).number + 1 if self.exists(name) else 1
+                version = dataclasses.replace(draft, number=number, rows=[folders[name].name])
+                try:
+                    self._publish(name, version)
+                finally:
+                    # Publishing can fail after its file has appeared, so look before letting go.
+                    if self._file_of(name, version).exists():
+                        unpublished[name].close()
+
     def _version_file(self, name: str) -> Location | None:
         return (self.root / name / "versions").last_child("*.json")
 
@@ -215,13 +251,27 @@ class TableStore:
         return folder.name
 
     def _scan(self, name: str, folders: Sequence[str], schema: StructType) -> DataFrame:
-        paths = ((self.root / name / folder).path for folder in folders)
+        paths = ((self.root / name / folder).pattern for folder in folders)
         rows = self.spark.read.schema(schema).parquet(*paths)
         # The limit tells the optimizer that there is nothing, so it can drop the joins above.
         return rows if folders else rows.limit(0)
 
+    def _rows(self, name: str, version: Version, owner_types: Sequence[str] = ()) -> DataFrame:
+        if version.schema is None:
+            first = read_parquet(self.root / name / version.rows[0])
+        elif version.by_owner:
+            schema = StructType.fromJson(version.schema).add(clustering.OWNER_PARTITION, "string")
+            wanted = clustering.in_partitions_of(owner_types) if owner_types else F.lit(True)
+            partitions = self._scan(name, version.rows[:1], schema).where(wanted)
+            first = partitions.drop(clustering.OWNER_PARTITION)
+        else:
+            return self._scan(name, version.rows, StructType.fromJson(version.schema))
+        appended = version.rows[1:]
+        return first.union(self._scan(name, appended, first.schema)) if appended else first
+
     def _changes(self, name: str, version: Version) -> DataFrame:
-        schema = StructType.fromJson(version.schema).add(_KEPT, "boolean").add(_VERSION, "integer")
+        fields = self._rows(name, version).schema.fields
+        schema = StructType([*fields]).add(_KEPT, "boolean").add(_VERSION, "integer")
         return self._scan(name, version.changes, schema)
 
     def _merge_changes(self, name: str, version: Version) -> None:

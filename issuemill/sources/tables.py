@@ -2,17 +2,27 @@
 
 from __future__ import annotations
 
+import logging
 import os
 from abc import ABC, abstractmethod
 from collections.abc import Iterable, Mapping
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
+from issuemill.functions.identifiers import quote_name
 from issuemill.session import map_concurrently
+from issuemill.sources.catalog import CATALOG_PREFIX
+from issuemill.sources.clustering import VALUES_TABLE
+from issuemill.sources.files import Location, is_hidden
+from issuemill.sources.parquet import SUFFIX, read_parquet, table_name
 from issuemill.sources.schemas import SCHEMAS, column_types, require_columns
 from issuemill.sources.store import TableStore
 
-CATALOG_PREFIX = "catalog:"
+# A table exactly as its source holds it: Parquet files, or else rows.
+Original = Location | DataFrame
+
+log = logging.getLogger(__name__)
 
 
 class Tables(ABC):
@@ -26,11 +36,15 @@ class Tables(ABC):
         """The table as it is stored, including columns that the library does not know."""
 
     def __getitem__(self, name: str) -> DataFrame:
-        rows, declared = self.scan_table(name), column_types(name)
-        require_columns(name, rows.columns, declared)
-        return rows.selectExpr(
-            *(f"CAST({column} AS {kind}) AS {column}" for column, kind in declared.items())
-        )
+        return _as_declared(name, self.scan_table(name))
+
+    def values_of(self, *owner_types: str) -> DataFrame:
+        """``custom_values``, less any partitions that hold none of these folded owner types."""
+        return self[VALUES_TABLE]
+
+    def original(self, name: str) -> Original:
+        """One of the :meth:`names`, in the form from which it is copied most faithfully."""
+        return self.scan_table(name)
 
     def require(self, names: Iterable[str]) -> None:
         """Raise unless all these tables exist with their declared columns."""
@@ -40,9 +54,13 @@ class Tables(ABC):
         """Where to look up the ids of one type of ``enumerations``, such as ``Tracker``."""
         return self["enumerations"]
 
+    @abstractmethod
     def names(self) -> list[str]:
-        """The names of all tables in the source, including those that the library does not know."""
-        raise ValueError("this source cannot list its tables")
+        """The stored names of all tables, including those that the library does not know."""
+
+    def needed_names(self) -> list[str]:
+        """The stored names of the tables that the jobs read."""
+        return list(SCHEMAS)
 
     def stream(self, name: str, sink: TableStore, files_per_batch: int | None = None) -> DataFrame:
         """The table as a stream of the rows added to it, for a job that writes to ``sink``."""
@@ -50,7 +68,7 @@ class Tables(ABC):
 
 
 class FolderTables(Tables):
-    """Tables in a folder, each a Parquet file or folder named ``<table>.parquet``.
+    """Tables in a folder: each Parquet file, and each folder of such files, with any extension.
 
     A table that a job has published in the same folder takes precedence over the extract. So jobs
     can write back to their source, and the target of a restore is a source too. An instance lists
@@ -69,7 +87,7 @@ class FolderTables(Tables):
             self._whole[name] = (
                 self._published.read(name)
                 if self._published.exists(name)
-                else self.spark.read.parquet(f"{self._folder}/{name}.parquet")
+                else read_parquet(self._locate(name))
             )
         return self._whole[name]
 
@@ -78,23 +96,30 @@ class FolderTables(Tables):
             self._declared[name] = super().__getitem__(name)
         return self._declared[name]
 
+    def values_of(self, *owner_types: str) -> DataFrame:
+        if not self._published.exists(VALUES_TABLE):
+            return super().values_of(*owner_types)
+        pruned = self._published.read(VALUES_TABLE, owner_types=owner_types)
+        return _as_declared(VALUES_TABLE, pruned)
+
+    def original(self, name: str) -> Original:
+        if self._published.exists(name):
+            return self._published.copied_files(name) or self.scan_table(name)
+        return self._locate(name)
+
     def names(self) -> list[str]:
-        tables = (
-            child.removesuffix(".parquet")
-            for child in self._folder.children()
-            if child.endswith(".parquet") or self._published.exists(child)
-        )
-        return sorted(set(tables))
+        return sorted(self._contents)
 
     def stream(self, name: str, sink: TableStore, files_per_batch: int | None = None) -> DataFrame:
-        folder, parts = self._folder, [f"{name}.parquet"]
+        reader = self.spark.readStream.schema(SCHEMAS[name])
         if self._published.exists(name):
             version = self._published.version(name)
             if version.changes or not version.rows:
                 raise ValueError(f"compact {name} in {self._folder} before streaming it")
-            folder, parts = folder / name, version.rows
-        elif not (folder / parts[0]).exists():
-            raise FileNotFoundError(f"no {name}.parquet in {self._folder}")
+            folder, parts = self._folder / name, version.rows
+            reader = reader.option("recursiveFileLookup", version.by_owner)
+        else:
+            folder, parts = self._folder, [self._locate(name).name]
         self.require([name])
         # A checkpoint would take the files of a replaced table for added rows.
         origin = sink.root / "checkpoints" / f"{name}.json"
@@ -102,11 +127,31 @@ class FolderTables(Tables):
             origin.write_json(parts[0])
         elif origin.read_json() != parts[0]:
             raise ValueError(f"{name} was replaced since it fed {sink.root}; use a new target")
-        reader = self.spark.readStream.schema(SCHEMAS[name])
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
         # The file source refuses a single file, but takes a pattern that matches one, or a folder.
-        return reader.parquet(f"{folder}/{{{','.join(parts)}}}")
+        return reader.parquet(f"{folder.pattern}/{{{','.join(parts)}}}")
+
+    def _locate(self, name: str) -> Location:
+        if (usual := self._folder / f"{name}{SUFFIX}").exists():
+            return usual
+        if name not in self._contents:
+            raise FileNotFoundError(f"no table {name} in {self._folder}")
+        return self._contents[name]
+
+    @cached_property
+    def _contents(self) -> dict[str, Location]:
+        """Where each table lies. A warning names whatever else is in plain view."""
+        extracts, published = {}, {}
+        for entry in map(self._folder.entry, self._folder.children()):
+            if not entry.is_file() and self._published.exists(entry.name):
+                published[entry.name] = entry
+            elif name := table_name(entry):
+                if extracts.setdefault(name, entry) is not entry:
+                    raise ValueError(f"both {extracts[name]} and {entry} hold a table {name}")
+            elif not is_hidden(entry.name):
+                log.warning("%s is not a Parquet table, and is left out", entry)
+        return extracts | published
 
 
 class CatalogTables(Tables):
@@ -117,7 +162,7 @@ class CatalogTables(Tables):
         self._database = database
 
     def scan_table(self, name: str) -> DataFrame:
-        return self.spark.table(f"{self._database}.{name}")
+        return self.spark.table(f"{self._database}.{quote_name(name)}")
 
     def names(self) -> list[str]:
         listed = self.spark.catalog.listTables(self._database)
@@ -144,6 +189,16 @@ class FrameTables(Tables):
             return super().__getitem__(name)
         return self._others[name]
 
+    def values_of(self, *owner_types: str) -> DataFrame:
+        if VALUES_TABLE in self._frames or self._others is None:
+            return super().values_of(*owner_types)
+        return self._others.values_of(*owner_types)
+
+    def original(self, name: str) -> Original:
+        if name in self._frames or self._others is None:
+            return super().original(name)
+        return self._others.original(name)
+
     def codes(self, code_type: str) -> DataFrame:
         if "enumerations" in self._frames or self._others is None:
             return super().codes(code_type)
@@ -164,3 +219,22 @@ def open_tables(spark: SparkSession, source: Source) -> Tables:
     if location.startswith(CATALOG_PREFIX):
         return CatalogTables(spark, location.removeprefix(CATALOG_PREFIX))
     return FolderTables(spark, location)
+
+
+def rows_of(table: Original) -> DataFrame:
+    """An original as Spark reads it."""
+    return read_parquet(table) if isinstance(table, Location) else table
+
+
+def _as_declared(name: str, rows: DataFrame) -> DataFrame:
+    """Databases have no lists, so one may be stored as text: ``1,2`` or ``[1,2]``."""
+    declared, stored = column_types(name), {column.lower(): kind for column, kind in rows.dtypes}
+    require_columns(name, stored, declared)
+
+    def converted(column: str, kind: str) -> str:
+        if kind.startswith("array") and stored[column] == "string":
+            listed = f"'[' || btrim({column}, '[]') || ']'"
+            return f"from_json({listed}, '{kind}', map('mode', 'FAILFAST')) AS {column}"
+        return f"CAST({column} AS {kind}) AS {column}"
+
+    return rows.selectExpr(*map(converted, declared, declared.values()))
