@@ -17,8 +17,8 @@ from issuemill.plans.reports import ISSUES, REPORTS, build_reports
 from issuemill.sources.native import NativeTables
 from issuemill.sources.plain import PlainTables
 from issuemill.sources.scratch import materialize, scratch_scope
-from issuemill.sources.store import TableStore
 from issuemill.sources.tables import Source, open_tables
+from issuemill.sources.targets import open_target
 
 MATRIX_TABLE = "permission_matrix"
 
@@ -41,9 +41,7 @@ def maintain_in_place(
     plain.finish_interrupted()
     tables = open_tables(spark, folder)
     tables.require([*ISSUES.inputs, "issue_edits"])
-    backup_tables(
-        spark, tables, backups, database=database, environment=environment, unknown_tables=True
-    )
+    backup_tables(spark, tables, backups, database=database, environment=environment)
     with scratch_scope(spark):
         edits, fields = tables["issue_edits"], load_fields(tables["custom_fields"], "issue")
         merged = materialize(apply_column_edits(tables.scan_table("issues"), edits))
@@ -80,7 +78,7 @@ def import_native_tables(
     tables = stored if isinstance(stored, NativeTables) else NativeTables(stored)
     wide, columns = build_reports(tables, [ISSUES])
     matrix = load_permissions(tables).matrix().select(*MATRIX_COLUMNS)
-    written = TableStore(spark, target).replace_tables({**wide, MATRIX_TABLE: matrix})
+    written = open_target(spark, target).replace_tables({**wide, MATRIX_TABLE: matrix})
     editable = (
         written[MATRIX_TABLE]
         .where(f"rule_precedence >= {RULES.index('required')}")

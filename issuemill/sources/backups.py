@@ -5,16 +5,19 @@
 
 Rows stay where they were written. Rotation renames only the manifest's folder, so it is as cheap on
 an object store as anywhere.
+
+Tables that are Parquet files are copied as files (:mod:`~issuemill.sources.copies`), so they come
+back with exactly their types, and the manifest has a checksum of their bytes. Other tables, and
+those on a file system that only Spark can open, pass through Spark and keep Spark's types.
 """
 
 from __future__ import annotations
 
 import logging
 import re
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 from dataclasses import asdict, dataclass
-from datetime import timedelta
-from functools import reduce
 from typing import Any
 
 from py4j.protocol import Py4JJavaError
@@ -23,11 +26,16 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from issuemill.operators.comparison import count_rows
 from issuemill.session import map_concurrently
+from issuemill.sources.catalog import CatalogStore
+from issuemill.sources.copies import TableSummary, can_copy, copy_tables, summarize_tables
 from issuemill.sources.files import Location
+from issuemill.sources.parquet import read_parquet
 from issuemill.sources.plain import PlainTables
 from issuemill.sources.scratch import output_folder
-from issuemill.sources.store import TableStore
+from issuemill.sources.tables import Original, rows_of
+from issuemill.sources.targets import Target
 
 MANIFEST = "manifest.json"
 DATA = "_data"
@@ -46,48 +54,90 @@ def backup_name(database: str, environment: str) -> str:
 
 @dataclass(frozen=True)
 class TableEntry:
-    """What the manifest records about one table."""
+    """What the manifest records about a table that Spark has written."""
 
     schema: dict[str, Any]
     row_count: int
     size_bytes: int
 
+    @property
+    def columns(self) -> list[str]:
+        """The names of the columns."""
+        return StructType.fromJson(self.schema).names
+
 
 @dataclass(frozen=True)
 class Backup:
     """One complete backup."""
 
     folder: Location
-    tables: dict[str, TableEntry]
+    tables: dict[str, TableEntry | TableSummary]
 
     def read(self, table: str) -> DataFrame:
         """The rows of one table."""
         if table not in self.tables:
             raise BackupError(f"backup {self.folder} has no table {table}")
+        if table in self._copied():
+            return read_parquet(self.folder / table)
         schema = StructType.fromJson(self.tables[table].schema)
-        return self.folder.spark.read.schema(schema).parquet((self.folder / table).path)
+        return self.folder.spark.read.schema(schema).parquet((self.folder / table).pattern)
 
     def verify(self) -> None:
-        """Raise :class:`BackupError` unless each table has the manifest's schema and row count."""
+        """Raise :class:`BackupError` unless every table is as the manifest says."""
+        self._verify_written()
+        with self._reading():
+            self._compare(summarize_tables(self._copied()))
+
+    def restore(self, target: Target | PlainTables) -> dict[str, DataFrame]:
+        """Replace the target's tables, once all of them are verified and copied."""
         spark = self.folder.spark
+        if isinstance(target, CatalogStore) or not can_copy(target.root):
+            self.verify()
+            return target.replace_tables({table: self.read(table) for table in self.tables})
+        self._verify_written()
+        with target.receiving(self.tables) as folders, self._reading():
+
+            def write(table: str) -> None:
+                self.read(table).write.parquet(folders[table].path, mode="append")
+
+            self._compare(copy_tables(self._copied(), folders))
+            map_concurrently(spark, write, self._written())
+        return dict(zip(folders, map_concurrently(spark, target.read, folders), strict=True))
+
+    def _written(self) -> list[str]:
+        return [table for table, entry in self.tables.items() if isinstance(entry, TableEntry)]
+
+    def _copied(self) -> dict[str, Location]:
+        written = set(self._written())
+        return {table: self.folder / table for table in self.tables if table not in written}
+
+    @contextmanager
+    def _reading(self) -> Iterator[None]:
         try:
-            paths = [(self.folder / table).path for table in self.tables]
-            scans = map_concurrently(spark, lambda path: spark.read.parquet(path), paths)
-            stored = dict(zip(self.tables, scans, strict=True))
-            row_counts = _count_rows(stored)
-        except (PySparkException, Py4JJavaError) as error:
-            raise BackupError(f"cannot read the tables of {self.folder}") from error
-        for table, entry in self.tables.items():
+            yield
+        except (PySparkException, Py4JJavaError, OSError) as error:
+            raise BackupError(f"cannot read or copy the tables of {self.folder}") from error
+
+    def _compare(self, found: Mapping[str, TableSummary]) -> None:
+        for table, summary in found.items():
+            if summary != (expected := self.tables[table]):
+                raise BackupError(f"{self.folder / table} holds {summary} instead of {expected}")
+
+    def _verify_written(self) -> None:
+        if not (names := self._written()):
+            return
+        with self._reading():
+            folders = [self.folder / table for table in names]
+            scans = map_concurrently(self.folder.spark, read_parquet, folders)
+            stored = dict(zip(names, scans, strict=True))
+            row_counts = count_rows(stored)
+        for table in names:
+            entry = self.tables[table]
             expected = (StructType.fromJson(entry.schema).simpleString(), entry.row_count)
-            found = (stored[table].schema.simpleString(), row_counts.get(table, 0))
+            found = (stored[table].schema.simpleString(), row_counts[table])
             if found != expected:
                 raise BackupError(f"{self.folder / table} holds {found} instead of {expected}")
 
-    def restore(self, target: TableStore | PlainTables) -> dict[str, DataFrame]:
-        """Replace the target's tables, once all of them are verified and copied."""
-        self.verify()
-        return target.replace_tables({table: self.read(table) for table in self.tables})
-
 
 class BackupFolder:
     """A folder of current backups and their predecessors. No backup is ever deleted."""
@@ -97,7 +147,7 @@ class BackupFolder:
         self.root = output_folder(spark, folder)
 
     def snapshot_tables(
-        self, tables: Mapping[str, DataFrame], name: str, *, compress: bool = True
+        self, tables: Mapping[str, Original], name: str, *, compress: bool = True
     ) -> Backup:
         """Back up the tables under a name.
 
@@ -109,15 +159,12 @@ class BackupFolder:
             (self.root / DATA).new_folder(name) as data,
             self.root.new_folder(f"{name}.pending") as pending,
         ):
-            entries = map_concurrently(
-                self.spark, lambda table: _copy(tables[table], data / table, compress), tables
-            )
-            manifest = dict(zip(tables, entries, strict=True))
-            Backup(data, manifest).verify()
+            manifest = _write_tables(tables, data, "gzip" if compress else "none")
             listed = {table: asdict(entry) for table, entry in manifest.items()}
             (pending / MANIFEST).write_json({"data": data.name, "tables": listed})
         if current.exists():
-            current.rename_to(self._rotated(current))
+            dated = current / MANIFEST if (current / MANIFEST).exists() else current
+            current.rotate(dated.modified_at())
         pending.rename_to(current)
         log.info("backed up %d tables to %s", len(manifest), current)
         return Backup(data, manifest)
@@ -132,7 +179,7 @@ class BackupFolder:
             # Backups from before the data had a folder of its own hold it beside the manifest.
             if isinstance(manifest.get("data"), str):
                 folder, manifest = self.root / DATA / manifest["data"], manifest["tables"]
-            return Backup(folder, {table: TableEntry(**entry) for table, entry in manifest.items()})
+            return Backup(folder, {table: _entry(listed) for table, listed in manifest.items()})
         except (Py4JJavaError, ValueError, TypeError, KeyError, AttributeError) as error:
             raise BackupError(f"cannot read the manifest of {folder}") from error
 
@@ -146,14 +193,6 @@ class BackupFolder:
             raise ValueError(f"a backup name has only letters, digits, '_', '.' and '-': {name!r}")
         return self.root / name
 
-    def _rotated(self, backup: Location) -> Location:
-        """The timestamped name for a backup; the next free second if that one is taken."""
-        manifest = backup / MANIFEST
-        moment = (manifest if manifest.exists() else backup).modified_at()
-        while (rotated := self.root / f"{backup.name}-{moment:%Y%m%d-%H%M%S}").exists():
-            moment += timedelta(seconds=1)
-        return rotated
-
     def _interrupted(self, name: str) -> Location:
         """The complete backup of a run that stopped between its two renames."""
         complete = [
@@ -168,16 +207,28 @@ class BackupFolder:
         return newest
 
 
-def _copy(rows: DataFrame, folder: Location, compress: bool) -> TableEntry:
-    """Write one table, counting the rows as they come from the source."""
-    source = Observation()
-    rows.observe(source, F.count("*").alias("rows")).write.parquet(
-        folder.path, compression="gzip" if compress else "none"
-    )
-    return TableEntry(rows.schema.jsonValue(), source.get["rows"], folder.size_bytes())
+def _entry(listed: dict[str, Any]) -> TableEntry | TableSummary:
+    return TableEntry(**listed) if "schema" in listed else TableSummary(**listed)
+
+
+def _write_tables(
+    tables: Mapping[str, Original], data: Location, codec: str
+) -> dict[str, TableEntry | TableSummary]:
+    """Store the tables in a new folder, each checked against its source."""
+    folders = {name: data.entry(name) for name in tables}
+    files = {name: table for name, table in tables.items() if isinstance(table, Location)}
+    if files and not can_copy(data, *files.values()):
+        log.warning("Arrow cannot reach the source or %s, so tables get Spark's types", data)
+        files = {}
+    others = [name for name in tables if name not in files]
 
+    def write(name: str) -> TableEntry:
+        rows, source = rows_of(tables[name]), Observation()
+        counted = rows.observe(source, F.count("*").alias("rows"))
+        counted.write.parquet(folders[name].path, compression=codec)
+        return TableEntry(rows.schema.jsonValue(), source.get["rows"], folders[name].size_bytes())
 
-def _count_rows(tables: Mapping[str, DataFrame]) -> dict[str, int]:
-    """The row count of each table that has rows, from a single job."""
-    names = reduce(DataFrame.union, (rows.select(F.lit(name)) for name, rows in tables.items()))
-    return dict(names.toDF("table").groupBy("table").count().collect())
+    written = dict(zip(others, map_concurrently(data.spark, write, others), strict=True))
+    Backup(data, written).verify()
+    entries = written | copy_tables(files, folders, codec)
+    return {name: entries[name] for name in tables}
