@@ -2,10 +2,16 @@
 
 from __future__ import annotations
 
+import itertools
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 LABEL_WIDTH = 2
+# The first letters of a folded name, as far as each has just two spellings. The kelvin sign folds
+# to k too, and a dotted capital I to an i with a combining dot.
+PLAIN_START = "[a-jl-z]{1,3}(?!\u0307)|"
 
 
 def fold(text: Column | str) -> Column:
@@ -16,6 +22,28 @@ def fold(text: Column | str) -> Column:
     return F.lower(F.rtrim(text))
 
 
+def folds_to(column: str, *names: str) -> Column:
+    """True if the column folds to one of the names, in a form that lets scans skip data.
+
+    Parquet cannot evaluate :func:`fold`. It can test how a text starts, so the condition also lists
+    every spelling of the names' first letters.
+    """
+    starts = {
+        "".join(letters)
+        for name in names
+        for letters in itertools.product(*(c + c.upper() for c in re.match(PLAIN_START, name)[0]))
+    }
+
+    def starts_with_any(length: int) -> str:
+        # Capitalised spellings are the usual ones, so they are tried first.
+        known = sorted({start[:length] for start in starts}, key=lambda s: (not s.istitle(), s))
+        return " OR ".join(f"startswith({column}, '{start}')" for start in known)
+
+    usual = [name.capitalize() for name in names if name.isascii()]
+    folds = F.col(column).isin(usual) | fold(column).isin(*names)
+    return F.expr(f"({starts_with_any(1)}) AND ({starts_with_any(3)})") & folds
+
+
 def is_filled(text: Column | str) -> Column:
     """True unless the text is null, empty or only spaces."""
     return F.coalesce(F.rtrim(text) != "", F.lit(False))

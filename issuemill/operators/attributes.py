@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from issuemill.functions.codes import first_match
 from issuemill.functions.decimals import AMOUNT
 from issuemill.functions.parsing import parse_amount, parse_date, parse_flag, parse_long
-from issuemill.functions.text import display_name, fold, is_filled
+from issuemill.functions.text import display_name, fold, folds_to, is_filled
 from issuemill.operators.fields import OWNER_TYPES, REFERENCE_FORMATS, CustomField, is_field
 
 CELL = ("field_id", "owner_id")
@@ -38,7 +38,7 @@ _VALUE_ROW = ("custom_field_id AS field_id", "customized_id AS owner_id", "value
 
 def filter_values(custom_values: DataFrame, owner_type: str) -> DataFrame:
     """The value rows of one kind of owner, whether or not their field is known."""
-    return custom_values.where(fold("customized_type") == owner_type).selectExpr(*_VALUE_ROW)
+    return custom_values.where(folds_to("customized_type", owner_type)).selectExpr(*_VALUE_ROW)
 
 
 def expected_owner_type(fields: Sequence[CustomField]) -> Column:
@@ -51,11 +51,11 @@ def expected_owner_type(fields: Sequence[CustomField]) -> Column:
 
 def field_values(custom_values: DataFrame, fields: Sequence[CustomField]) -> DataFrame:
     """The value rows of these fields, without those stored for another kind of owner."""
-    return (
-        custom_values.where(is_field(fields, "custom_field_id"))
-        .where(fold("customized_type") == expected_owner_type(fields))
-        .selectExpr(*_VALUE_ROW)
-    )
+    # Nearly all rows have the usual spelling, which is much quicker to recognise than to fold.
+    usual = " ".join(f"WHEN '{own.title()}' THEN '{own}'" for own in OWNER_TYPES.values())
+    folded = F.coalesce(F.expr(f"CASE customized_type {usual} END"), fold("customized_type"))
+    is_theirs = is_field(fields, "custom_field_id") & (folded == expected_owner_type(fields))
+    return custom_values.where(is_theirs).selectExpr(*_VALUE_ROW)
 
 
 def leading_values(rows: DataFrame, keys: Sequence[str] = ("owner_id", "field_id")) -> DataFrame:
@@ -65,7 +65,22 @@ def leading_values(rows: DataFrame, keys: Sequence[str] = ("owner_id", "field_id
     show, nor any character of a value beyond the cell's width. Spark applies the rank filter before
     the shuffle too, so a huge cell costs little.
     """
-    return _first_values(rows.withColumn("value", F.left("value", F.lit(TEXT_LIMIT))), keys)
+    cut = rows.withColumn("value", F.left("value", F.lit(TEXT_LIMIT)))
+    leading = F.expr("sort_array(collect_list(value)) AS leading")
+    return leading_rows(cut, keys).groupBy(*keys).agg(leading)
+
+
+def leading_rows(rows: DataFrame, keys: Sequence[str] = ("owner_id", "field_id")) -> DataFrame:
+    """The rows of :func:`leading_values`. Every task sends its first; many do so in two steps."""
+    if len(rows.inputFiles()) > MAX_UNSALTED_FILES:
+        salted = rows.withColumn("_salt", F.spark_partition_id() % SALTS)
+        rows = _first_rows(salted, [*keys, "_salt"]).drop("_salt")
+    return _first_rows(rows, keys)
+
+
+def sole_value(values: str = "leading") -> Column:
+    """The value of a typed cell; null if it has none or several."""
+    return F.expr(f"IF(size({values}) = 1, {values}[0], NULL)")
 
 
 def joined_text(values: str = "leading") -> Column:
@@ -115,7 +130,7 @@ def cast_attributes(rows: DataFrame, fields: Sequence[CustomField]) -> DataFrame
     """
     aggregates = (
         F.when(F.expr("count(value) = 1"), F.max(parsed)).alias(column)
-        for column, parsed in _parsed_columns(fields).items()
+        for column, parsed in parsed_columns(fields).items()
     )
     return rows.where(is_field(fields)).groupBy(*CELL).agg(*aggregates)
 
@@ -170,48 +185,7 @@ def resolve_references(
     )
 
 
-def typed_cells(rows: DataFrame, fields: Sequence[CustomField], targets: DataFrame) -> DataFrame:
-    """One row per cell: ``text_value``, or a typed value and, for a reference, its ``label``.
-
-    An owner's rows of unlisted fields form one empty cell with a null ``field_id``, which only
-    shows that the owner has rows.
-
-    The rows are scanned and shuffled once. Only the cells that point somewhere go on to the join
-    for labels. They are told apart by their value, so that both branches read the same shuffle.
-    """
-    typed = [field for field in fields if field.is_typed]
-    listed, is_typed = is_field(fields), F.coalesce(is_field(typed), F.lit(False))
-    value = F.when(is_typed, F.col("value")).when(listed, F.left("value", F.lit(TEXT_LIMIT)))
-    known = rows.withColumns({"field_id": F.when(listed, F.col("field_id")), "value": value})
-    cells = (
-        _first_values(known, ("owner_id", "field_id"))
-        .withColumn("value", F.expr("IF(size(leading) = 1, leading[0], NULL)"))
-        .withColumns({"text_value": F.when(~is_typed, joined_text()), **_parsed_columns(typed)})
-        .select(*CELL, "text_value", *TYPED_COLUMNS)
-    )
-    references = [field for field in typed if field.is_reference]
-    if not references:
-        return cells.withColumn("label", F.lit(None).cast("string"))
-    points = F.coalesce(is_field(references) & F.isnotnull("int_value"), F.lit(False))
-    resolved = resolve_references(cells.where(points), references, targets).drop("found")
-    return cells.where(~points).unionByName(resolved, allowMissingColumns=True)
-
-
-def _first_values(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Every scanning task sends its first values of a cell. Many tasks send them in two steps."""
-    if len(rows.inputFiles()) > MAX_UNSALTED_FILES:
-        salted = rows.withColumn("_salt", F.spark_partition_id() % SALTS)
-        rows = _first_rows(salted, [*keys, "_salt"])
-    leading = F.expr("sort_array(collect_list(value)) AS leading")
-    return _first_rows(rows, keys).groupBy(*keys).agg(leading)
-
-
-def _first_rows(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    rank = F.row_number().over(Window.partitionBy(*keys).orderBy(F.asc_nulls_last("value")))
-    return rows.withColumn("_rank", rank).where(f"_rank <= {TEXT_LIMIT + 1}").drop("_rank")
-
-
-def _parsed_columns(fields: Sequence[CustomField]) -> dict[str, Column]:
+def parsed_columns(fields: Sequence[CustomField]) -> dict[str, Column]:
     """For each typed column, ``value`` parsed by the format of its row's field, or null."""
     columns = {}
     for column, column_type in TYPED_COLUMNS.items():
@@ -221,3 +195,8 @@ def _parsed_columns(fields: Sequence[CustomField]) -> dict[str, Column]:
             for name in formats
         ).cast(column_type)
     return columns
+
+
+def _first_rows(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    rank = F.row_number().over(Window.partitionBy(*keys).orderBy(F.asc_nulls_last("value")))
+    return rows.withColumn("_rank", rank).where(f"_rank <= {TEXT_LIMIT + 1}").drop("_rank")

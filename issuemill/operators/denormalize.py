@@ -8,32 +8,36 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from issuemill.functions.decimals import AMOUNT
-from issuemill.operators.attributes import CELL
+from issuemill.operators.attributes import PARSERS, joined_text, sole_value
 from issuemill.operators.lookups import Lookup, join_optional_lookups, join_required_lookups
 from issuemill.operators.naming import AttributeColumn
+from issuemill.operators.owners import OwnedValues, values_in
 
 
-def pivot_attributes(cells: DataFrame, columns: Sequence[AttributeColumn]) -> DataFrame:
-    """One row per owner that has any cell: ``id``, then one column per attribute and label."""
+def pivot_attributes(values: OwnedValues, columns: Sequence[AttributeColumn]) -> DataFrame:
+    """One row per owner that has any value row: ``id``, then one column per attribute and label.
+
+    The values are dealt by owner already, so this shuffles none of them again.
+    """
+
+    def from_values(column: AttributeColumn) -> Column:
+        cell = values_in(f"{column.field.id}L")
+        if not column.field.is_typed:
+            return joined_text(cell)
+        return PARSERS[column.field.format][0](sole_value(cell)).cast(column.type)
+
+    def from_references(column: AttributeColumn, source: str, name: str) -> Column:
+        return F.expr(f"max({source}) FILTER (WHERE field_id = {column.field.id}L) AS `{name}`")
+
     owner = F.col("owner_id").alias("id")
-    if not columns:
-        return cells.select(owner).distinct()
-
-    def pick(column: AttributeColumn, source: str) -> str:
-        return f"cells[{column.field.id}L].{source}"
-
-    values = [f"CAST({pick(c, c.cell_column)} AS {c.type}) AS `{c.name}`" for c in columns]
-    labels = [f"{pick(c, 'label')} AS `{c.label}`" for c in columns if c.label]
-    content = ", ".join(name for name in cells.columns if name not in CELL)
-    entry = f"IF(field_id IS NULL, NULL, (field_id, struct({content})))"
-    # An owner has one cell per field at most. So its map stays small, and aggregating before the
-    # shuffle would save nothing.
-    return (
-        cells.repartition("owner_id")
-        .groupBy(owner)
-        .agg(F.expr(f"map_from_entries(collect_list({entry})) AS cells"))
-        .selectExpr("id", *values, *labels)
-    )
+    plain = [column for column in columns if not column.label]
+    wide = values.by_owner().select(owner, *map(from_values, plain))
+    wide = wide.toDF("id", *(column.name for column in plain))
+    if labelled := [column for column in columns if column.label]:
+        ids = (from_references(column, "int_value", column.name) for column in labelled)
+        labels = (from_references(column, "label", column.label) for column in labelled)
+        wide = wide.join(values.reference_cells().groupBy(owner).agg(*ids, *labels), "id", "left")
+    return wide.select("id", *(c.name for c in columns), *(c.label for c in labelled))
 
 
 def attach_attributes(
@@ -45,7 +49,7 @@ def attach_attributes(
 
 def denormalize(
     entities: DataFrame,
-    cells: DataFrame,
+    values: OwnedValues,
     columns: Sequence[AttributeColumn],
     *,
     lookups: Sequence[Lookup] = (),
@@ -59,7 +63,7 @@ def denormalize(
     """
     derived = derived or {}
     wide = attach_attributes(
-        entities, pivot_attributes(cells, columns), keep_unattributed=keep_unattributed
+        entities, pivot_attributes(values, columns), keep_unattributed=keep_unattributed
     )
     if lookups:
         keys = dict.fromkeys(lookup.key for lookup in lookups)

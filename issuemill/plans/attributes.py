@@ -14,17 +14,18 @@ from issuemill.operators.attributes import (
     field_values,
     reference_targets,
     resolve_references,
-    typed_cells,
     value_lists,
 )
 from issuemill.operators.comparison import hold_same_rows
 from issuemill.operators.fields import REFERENCE_FORMATS, load_fields
 from issuemill.operators.groups import with_group_totals
+from issuemill.operators.owners import OwnedValues, heavy_owners
 from issuemill.operators.validation import judge_values
 from issuemill.plans.reports import REPORTS
+from issuemill.session import run_concurrently
 from issuemill.sources.scratch import materialize
-from issuemill.sources.store import TableStore
 from issuemill.sources.tables import Source, open_tables
+from issuemill.sources.targets import open_target
 
 # Sketches of 2 ** 14 registers have a standard error below 1%.
 SKETCH_BITS = 14
@@ -33,12 +34,14 @@ SKETCH_BITS = 14
 def typed_attributes(spark: SparkSession, source: Source) -> DataFrame:
     """The cells of all four reports in long form: typed, and with references resolved to names."""
     tables = open_tables(spark, source)
-    fields = load_fields(tables["custom_fields"])
-    return typed_cells(
-        field_values(tables["custom_values"], fields),
-        fields,
-        reference_targets(tables["users"], tables["project_versions"]),
+    fields, targets, heavy = run_concurrently(
+        spark,
+        lambda: load_fields(tables["custom_fields"]),
+        lambda: reference_targets(tables["users"], tables["project_versions"]),
+        lambda: heavy_owners(tables["custom_values"].selectExpr("customized_id AS owner_id")),
     )
+    rows = field_values(tables["custom_values"], fields)
+    return OwnedValues.of(rows, fields, targets, heavy).typed_cells()
 
 
 def truncated_report_cells(spark: SparkSession, source: Source) -> DataFrame:
@@ -174,7 +177,7 @@ def validate_custom_values(
         "custom_values_clean": judged.where("reason IS NULL").drop("reason"),
         "custom_values_quarantine": judged.where("reason IS NOT NULL"),
     }
-    with TableStore(spark, target).staged(halves) as written:
+    with open_target(spark, target).staged(halves) as written:
         clean, quarantine = written.values()
         if not hold_same_rows(values, clean.union(quarantine.drop("reason"))):
             raise RuntimeError("the clean and quarantined rows do not add up to custom_values")

@@ -11,17 +11,19 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from issuemill.functions.codes import decode_codes
-from issuemill.functions.text import display_name, fold
-from issuemill.operators.attributes import filter_values, reference_targets, typed_cells
+from issuemill.functions.text import display_name, folds_to
+from issuemill.operators.attributes import filter_values, reference_targets
 from issuemill.operators.denormalize import attribute_list, denormalize
 from issuemill.operators.fields import CustomField, load_fields
 from issuemill.operators.lookups import Lookup, try_required_lookups
 from issuemill.operators.naming import AttributeColumn, name_attribute_columns
+from issuemill.operators.owners import OwnedValues, heavy_owners
 from issuemill.session import map_concurrently
 from issuemill.sources.scratch import materialize, scratch_scope
 from issuemill.sources.small_tables import literal_table
 from issuemill.sources.store import TableStore
 from issuemill.sources.tables import FrameTables, Source, Tables, open_tables
+from issuemill.sources.targets import open_target
 
 
 class NameSource(NamedTuple):
@@ -94,13 +96,11 @@ class Report:
             [*own, *self.names, *self.codes, *also_reserved],
         )
 
-    def cells(self, tables: Tables, columns: Sequence[AttributeColumn]) -> DataFrame:
-        """The typed cells of the report's kind of owner."""
-        return typed_cells(
-            filter_values(tables["custom_values"], self.owner_type),
-            [column.field for column in columns],
-            reference_targets(tables["users"], tables["project_versions"]),
-        )
+    def values(self, tables: Tables, columns: Sequence[AttributeColumn]) -> OwnedValues:
+        """The values of the report's kind of owner."""
+        rows = filter_values(tables.values_of(self.owner_type), self.owner_type)
+        targets = reference_targets(tables["users"], tables["project_versions"])
+        return OwnedValues.of(rows, [c.field for c in columns], targets, heavy_owners(rows))
 
     def build(
         self, tables: Tables, columns: Sequence[AttributeColumn], *, keep_unattributed: bool = False
@@ -108,7 +108,7 @@ class Report:
         """The wide rows."""
         return denormalize(
             tables.scan_table(self.base_table),
-            self.cells(tables, columns),
+            self.values(tables, columns),
             columns,
             lookups=self.lookups(tables),
             derived={name: decode_codes(*code) for name, code in self.codes.items()},
@@ -138,8 +138,10 @@ def build_reports(
     fields = load_fields(tables["custom_fields"])
     columns = {report.table: report.columns(tables, fields) for report in reports}
     inputs = _share_small_scans(tables, reports)
-    wide = {r.table: r.build(inputs.get(r.name, tables), columns[r.table]) for r in reports}
-    return wide, columns
+    wide = map_concurrently(
+        tables.spark, lambda r: r.build(inputs.get(r.name, tables), columns[r.table]), reports
+    )
+    return dict(zip(columns, wide, strict=True)), columns
 
 
 def issues_report(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
@@ -184,12 +186,13 @@ def refresh_reports(
     """The daily job: rebuild all four reports, or ``only`` one, and measure what was written.
 
     No report is replaced until all are written, and running the job again is always safe. With
-    ``views_in``, the reports also appear under their names in that database of the catalog.
+    ``views_in``, the reports in a folder also appear as views in that database of the catalog.
     """
     if only is not None and only not in REPORTS:
         raise ValueError(f"unknown report {only!r}; choose from {', '.join(REPORTS)}")
     reports = [REPORTS[only]] if only else list(REPORTS.values())
-    tables, store = open_tables(spark, source), TableStore(spark, target)
+    tables = open_tables(spark, source)
+    store = TableStore(spark, target) if views_in else open_target(spark, target)
     with scratch_scope(spark):
         wide, columns = build_reports(tables, reports)
         written = store.replace_tables(wide)
@@ -229,7 +232,7 @@ def report_columns(spark: SparkSession, source: Source) -> DataFrame:
 def report_dropped_issues(spark: SparkSession, source: Source) -> DataFrame:
     """The issues that the issues report leaves out, each with all its reasons."""
     tables = open_tables(spark, source)
-    attributed = filter_values(tables["custom_values"], "issue").select("owner_id").distinct()
+    attributed = filter_values(tables.values_of("issue"), "issue").select("owner_id").distinct()
     no_values = "IF(owner_id IS NULL, array('no_values'), array())"
     return (
         try_required_lookups(tables["issues"], ISSUES.lookups(tables))
@@ -250,7 +253,7 @@ def _publish(
     renamed: bool = False,
 ) -> DataFrame:
     """Store a wide report, and return its ``shown`` columns with the attributes as one list."""
-    tables, store = open_tables(spark, source), TableStore(spark, target)
+    tables, store = open_tables(spark, source), open_target(spark, target)
     _check_inputs(tables, [report])
     fields = load_fields(tables["custom_fields"])
     columns = report.columns(tables, fields, list(RENAMED_KEYS.values()) if renamed else [])
@@ -269,8 +272,8 @@ def _share_small_scans(tables: Tables, reports: Sequence[Report]) -> dict[str, T
     small = [report for report in reports if report is not ISSUES]
     if len(small) < 2:
         return {}
-    is_theirs = fold("customized_type").isin([report.owner_type for report in small])
-    values = materialize(tables["custom_values"].where(is_theirs))
+    owners = [report.owner_type for report in small]
+    values = materialize(tables.values_of(*owners).where(folds_to("customized_type", *owners)))
     narrowed = FrameTables(tables.spark, {"custom_values": values}, tables)
     return {report.name: narrowed for report in small}
 

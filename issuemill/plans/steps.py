@@ -19,8 +19,8 @@ from issuemill.plans.reports import (
 )
 from issuemill.sources import exports
 from issuemill.sources.scratch import output_folder
-from issuemill.sources.store import TableStore
 from issuemill.sources.tables import Source, Tables, open_tables
+from issuemill.sources.targets import open_target
 
 
 def scan_table(spark: SparkSession, source: Source, *, table: str = "issues") -> DataFrame:
@@ -32,7 +32,7 @@ def replace_table(
     spark: SparkSession, source: Source, target: str | None = None, *, table: str = "workflows"
 ) -> DataFrame:
     """Copy one table over its namesake in the target, schema included."""
-    return TableStore(spark, target).replace_table(table, scan_table(spark, source, table=table))
+    return open_target(spark, target).replace_table(table, scan_table(spark, source, table=table))
 
 
 def export_csv(
@@ -45,7 +45,8 @@ def export_csv(
 
 def filter_values(spark: SparkSession, source: Source, *, owner_type: str = "issue") -> DataFrame:
     """The value rows of one kind of owner, however its name is spelt."""
-    return attributes.filter_values(open_tables(spark, source)["custom_values"], owner_type.lower())
+    folded = owner_type.lower()
+    return attributes.filter_values(open_tables(spark, source).values_of(folded), folded)
 
 
 def cast_attributes(spark: SparkSession, source: Source) -> DataFrame:
@@ -197,7 +198,7 @@ def _resolve(tables: Tables, field_format: str) -> DataFrame:
 
 def _pivot(tables: Tables, report: Report) -> tuple[DataFrame, list[AttributeColumn]]:
     columns = report.columns(tables, load_fields(tables["custom_fields"]))
-    return denormalize.pivot_attributes(report.cells(tables, columns), columns), columns
+    return denormalize.pivot_attributes(report.values(tables, columns), columns), columns
 
 
 def _claimed_by(spark: SparkSession, source: Source, layer: permissions.Layer) -> DataFrame:

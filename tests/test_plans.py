@@ -40,8 +40,8 @@ def shuffles_above(plan, marker):
     return count
 
 
-def test_report_caps_cells_before_the_shuffle_and_moves_wide_rows_once(spark, odd_dir):
-    tables = open_tables(spark, odd_dir)
+def test_report_caps_cells_before_the_shuffle_and_moves_wide_rows_once(spark, data_dir):
+    tables = open_tables(spark, str(data_dir / "sf0.1"))
     columns = reports.ISSUES.columns(tables, load_fields(tables["custom_fields"]))
     plan = plan_of(reports.ISSUES.build(tables, columns))
     assert re.search(r"Exchange hashpartitioning\(owner_id.*\n.*WindowGroupLimit.*Partial", plan)
