@@ -24,9 +24,11 @@ from issuemill.plans import (
     names,
     permissions,
     predictions,
+    publishing,
     reports,
     roles,
     rollups,
+    scripts,
     steps,
     workflows,
 )
@@ -42,10 +44,10 @@ from issuemill.streaming import reports as report_streams
 Job = Callable[..., DataFrame]
 
 JOB_MODULES = (
-    *(reports, attributes, names, analytics, predictions),
+    *(reports, publishing, attributes, names, analytics, predictions),
     *(hierarchy, rollups),
     *(permissions, workflows, roles, compliance),
-    *(edits, backups, maintenance),
+    *(edits, backups, scripts, maintenance),
     *(report_streams, edit_streams, permission_streams),
     steps,
 )
@@ -53,7 +55,7 @@ JOB_MODULES = (
 _FOLDER_OPTIONS = {
     "source": "a folder of Parquet tables, catalog:<database>, or a jdbc: URL",
     "backups": "the folder that holds the backups",
-    "target": "the folder to write to",
+    "target": "the folder to write to; catalog:<database> for a job that replaces tables",
 }
 
 

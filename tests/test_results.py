@@ -56,4 +56,5 @@ def test_only_jobs_with_tests_of_their_own_lack_sql():
         *("predict_days_to_close", "similar_role_groups", "suggest_required_values"),
         *("backup_tables", "compare_backups", "extract_tables", "restore_backup"),
         *("compare_permissions", "import_native_tables", "maintain_in_place", "migrate_database"),
+        *("export_sql_dump", "load_sql_dump", "publish_reporting_database", "script_changes"),
     }
