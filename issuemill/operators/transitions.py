@@ -1,4 +1,4 @@
-"""Replay the status edits of the feed: who moved an issue, and how long it stayed in a status.
+"""Replay the status edits of the feed: who moved an issue, how long it stayed, if it came back.
 
 One issue may have a large share of the edits, so all timelines are :class:`OrderedGroups`.
 """
@@ -8,11 +8,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from issuemill.functions.codes import first_match
+from issuemill.functions.literals import is_among
 from issuemill.functions.parsing import parse_long
 from issuemill.functions.text import fold
 from issuemill.operators.edits import fold_field_names, is_valid_column_edit, new_status
 from issuemill.operators.groups import OrderedGroups
 from issuemill.sources.scratch import materialize, materialize_all
+from issuemill.sources.small_tables import collect_configuration
 
 STAY_GROUP = ["project_id", "tracker_id", "status_id"]
 _TRANSITION = ["role_id", "tracker_id", "old_status_id", "new_status_id"]
@@ -102,6 +105,55 @@ def status_stays(issues: DataFrame, edits: DataFrame) -> DataFrame:
     return stays(stored.join(first_changes, "issue_id", "left"), opening).union(later)
 
 
+def count_reopenings(issues: DataFrame, edits: DataFrame, enumerations: DataFrame) -> DataFrame:
+    """Per project and tracker, how many issues were ever closed, and how many of those came back.
+
+    Statuses that are marked neither open nor closed are passed over. An open issue that has a
+    ``closed_on`` was reopened earlier than the feed reaches.
+    """
+    marked = collect_configuration(enumerations.select("id", "is_closed"), "enumerations", ["id"])
+
+    def is_closed(status: str) -> Column:
+        return first_match(
+            (is_among(status, (code["id"] for code in marked if code["is_closed"] == flag)), flag)
+            for flag in (True, False)
+        )
+
+    moves = materialize(
+        edits.withColumn("entered", new_status())
+        .select("issue_id", "edited_on", "id", is_closed("entered").alias("closes"))
+        .where("closes IS NOT NULL")
+    )
+    histories = (
+        OrderedGroups.of(moves, ["issue_id"], ["edited_on", "id"])
+        .before(previous=(F.max, F.struct("edited_on", "id", "closes")))
+        .rows()
+        .groupBy("issue_id")
+        .agg(
+            F.expr("bool_or(closes) AS closed_in_feed"),
+            F.expr("bool_or(previous IS NULL AND NOT closes) AS opens_first"),
+            F.expr("count_if(previous.closes AND NOT closes) AS later"),
+        )
+    )
+    return (
+        issues.join(histories, F.expr("id = issue_id"), "left")
+        .withColumn("was_closed", is_closed("status_id"))
+        .withColumn("earlier", F.expr("NOT was_closed AND closed_on IS NOT NULL"))
+        .withColumn("times", F.expr("coalesce(later, 0) + IF(was_closed AND opens_first, 1, 0)"))
+        .groupBy("project_id", "tracker_id")
+        .agg(
+            F.expr("count(*) AS issue_count"),
+            F.expr("count_if(was_closed OR closed_in_feed OR closed_on IS NOT NULL)").alias(
+                "ever_closed_count"
+            ),
+            F.expr("count_if(earlier) AS earlier_count"),
+            F.expr("count_if(earlier OR times > 0) AS reopened_count"),
+            F.expr("sum(times) AS reopening_count"),
+        )
+        .withColumn("reopen_rate", F.try_divide("reopened_count", "ever_closed_count"))
+    )
+
+
 def summarize_stays(stays: DataFrame) -> DataFrame:
     """Counts, total time and exact percentiles of the stays per project, tracker and status.
 

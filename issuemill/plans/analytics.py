@@ -11,7 +11,7 @@ from issuemill.operators.attributes import field_values, filter_values, numeric_
 from issuemill.operators.fields import load_fields
 from issuemill.operators.lookups import join_required_lookups
 from issuemill.operators.statuses import daily_counts, with_open_flag
-from issuemill.operators.transitions import status_stays, summarize_stays
+from issuemill.operators.transitions import count_reopenings, status_stays, summarize_stays
 from issuemill.plans.reports import ISSUES
 from issuemill.sources.tables import Source, Tables, open_tables
 
@@ -131,6 +131,12 @@ def time_in_status(spark: SparkSession, source: Source) -> DataFrame:
     return summarize_stays(status_stays(tables["issues"], tables["issue_edits"]))
 
 
+def reopened_issues(spark: SparkSession, source: Source) -> DataFrame:
+    """Rework: per project and tracker, the issues that went from a closed status to an open one."""
+    tables = open_tables(spark, source)
+    return count_reopenings(tables["issues"], tables["issue_edits"], tables["enumerations"])
+
+
 def _issue_numbers(tables: Tables) -> DataFrame:
     """Each number in a numeric custom field, with the columns of its issue."""
     cells = numeric_cells(tables["custom_values"], load_fields(tables["custom_fields"], "issue"))

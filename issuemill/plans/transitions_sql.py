@@ -66,3 +66,28 @@ SELECT * EXCLUDE (lengths), lengths[(finished_count + 1) // 2] AS median_seconds
     lengths[(9 * finished_count + 9) // 10] AS p90_seconds
 FROM grouped
 """
+
+REOPENED_ISSUES = f"""
+WITH events AS (
+    SELECT issue_id, edited_on, id AS edit_id, value AS status FROM ({_ID_EDITS})
+    WHERE field = 'status_id'
+    UNION ALL SELECT id, NULL, NULL, status_id FROM issues
+),
+histories AS (
+    SELECT issue_id, string_agg(is_closed, '' ORDER BY edited_on NULLS FIRST, edit_id) AS flags
+    FROM events JOIN enumerations ON id = status AND is_closed IN (0, 1) GROUP BY issue_id
+),
+judged AS (
+    SELECT project_id, tracker_id, contains(flags, '1') OR closed_on IS NOT NULL AS ever_closed,
+        is_closed = 0 AND closed_on IS NOT NULL AS earlier,
+        len(string_split(coalesce(flags, ''), '10')) - 1 AS times
+    FROM issues i LEFT JOIN histories ON issue_id = i.id
+    LEFT JOIN enumerations e ON e.id = status_id
+)
+SELECT project_id, tracker_id, count(*) AS issue_count,
+    count(*) FILTER (ever_closed) AS ever_closed_count, count(*) FILTER (earlier) AS earlier_count,
+    count(*) FILTER (earlier OR times > 0) AS reopened_count,
+    sum(times)::BIGINT AS reopening_count,
+    reopened_count / nullif(ever_closed_count, 0) AS reopen_rate
+FROM judged GROUP BY project_id, tracker_id
+"""

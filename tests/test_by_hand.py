@@ -21,6 +21,11 @@ EXPECTED = {
         (6, 3, 1, 1, 1, 13, 11, 2, "no_transition"),
         (7, 4, 1, 2, 1, 11, 12, None, "wrong_person"),
     ],
+    "reopened_issues": [
+        (1, 1, 1, 1, 0, 0, 0, 0.0),
+        (2, 1, 2, 1, 0, 1, 1, 1.0),
+        (9, 1, 1, 0, 0, 0, 0, None),
+    ],
     "blocked_issues_by_role": [(1, 1, 4, 3), (2, 1, 4, 3)],
     "missing_required_values": [(2, 1, 2, "blank"), (3, 1, 2, "absent"), (4, 1, 9, "absent")],
     "values_in_disabled_fields": [(1, "standard", 12, 1, 1), (2, "custom", 3, 1, 3)],
