@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from issuemill.session import task_count
-from issuemill.sources.scratch import materialize
+from issuemill.sources.scratch import materialize, materialize_all
 
 FEATURE_COLUMNS = ("tracker_id", "priority_id", "project_id", "estimated_hours", "subject")
 
@@ -24,6 +24,8 @@ _TOKENS = r"""concat(
           concat_ws('=', 'effort', rint(2 * log2(estimated_hours)))),
     regexp_extract_all(lower(subject), r'[\p{L}\p{N}]+', 0))"""
 _OWN_TOKENS = "array_union(coalesce(tokens, array()), array(''))"
+# The empty token, and those with so few variants that each is seen with nearly every value.
+_CODE_TOKEN = "^($|tracker=|priority=|effort=)"
 
 # The regression is solved from one pass, in a time that grows with the cube of this.
 DURATION_BUCKETS = 512
@@ -69,25 +71,45 @@ def commonest_values(evidence: DataFrame) -> DataFrame:
 def suggest_values(evidence: DataFrame, cells: DataFrame) -> DataFrame:
     """The likeliest value as ``suggested``, for rows of ``issue_id``, ``field_id`` and ``tokens``.
 
-    With add-one smoothing, a token never seen with a value adds nothing to its score. So a cell is
-    joined only to the counts that exist. Scores are summed as decimals, to be the same in any
-    order.
+    A token that was never seen with a value adds nothing to its score, and no token lowers one. The
+    prior and the codes of an issue bear on nearly all values, so they are scored once per distinct
+    combination. A cell then weighs only that combination's best value against those that its own
+    project and words were seen with. Scores are summed as decimals, to be the same in any order.
     """
     vocabulary = evidence.groupBy("field_id").agg(F.expr("count(DISTINCT token) AS vocabulary"))
     totals = evidence.groupBy("field_id", "value").agg(F.expr("sum(count) AS total"))
     per_token = totals.join(vocabulary, "field_id").selectExpr(
         "field_id", "'' AS token", "value", "ln(total + vocabulary) AS cost"
     )
-    weights = materialize(evidence.join(per_token, ["field_id", "token", "value"], "left"))
+    weights, described = materialize_all(
+        evidence.join(per_token, ["field_id", "token", "value"], "left"),
+        cells.withColumn("tokens", F.expr(_OWN_TOKENS))
+        .withColumn("codes", F.filter("tokens", lambda token: token.rlike(_CODE_TOKEN)))
+        .selectExpr("issue_id", "field_id", "codes", "size(tokens) - 1 AS size", "tokens"),
+    )
+    combination = ["field_id", "codes", "size"]
+
+    def scores(rows: DataFrame, keys: list[str], tokens: str) -> DataFrame:
+        term = "CAST(ln(count) - size * coalesce(cost, 0) AS decimal(18,8))"
+        return (
+            rows.repartition(task_count(rows.sparkSession), *keys)
+            .selectExpr(*keys, f"explode({tokens}) AS token")
+            .join(weights, ["field_id", "token"])
+            .groupBy(*keys, "value")
+            .agg(F.expr(f"sum({term}) AS score"))
+        )
+
+    shared = materialize(scores(described.select(combination).distinct(), combination, "codes"))
+    favourites = shared.groupBy(combination).agg(F.expr("min((-score, value)) AS rank"))
+    rivals = (
+        scores(described, ["issue_id", *combination], "array_except(tokens, codes)")
+        .join(shared.withColumnRenamed("score", "shared"), [*combination, "value"])
+        .selectExpr("issue_id", "field_id", "(-score - shared, value) AS rank")
+    )
     return (
-        cells.repartition(task_count(cells.sparkSession), "issue_id")
-        .withColumn("tokens", F.expr(_OWN_TOKENS))
-        .selectExpr("issue_id", "field_id", "size(tokens) - 1 AS size", "explode(tokens) AS token")
-        .join(weights, ["field_id", "token"])
-        .groupBy("issue_id", "field_id", "value")
-        .agg(F.expr("sum(CAST(ln(count) - size * coalesce(cost, 0) AS decimal(18,8))) AS score"))
+        rivals.union(described.join(materialize(favourites), combination).select(rivals.columns))
         .groupBy("issue_id", "field_id")
-        .agg(F.expr("min((-score, value)).value AS suggested"))
+        .agg(F.expr("min(rank).value AS suggested"))
     )
 
 

@@ -162,6 +162,33 @@ def test_every_one_of_many_values_can_be_suggested(spark, tmp_path):
     assert held_out.where("suggested = actual").count() == 1200
 
 
+def test_suggestions_equal_scoring_every_value_for_every_cell(spark):
+    rng = random.Random(0)
+    values = [f"v{number}" for number in range(30)]
+    kinds = [[f"tracker={n}" for n in range(3)], *[[f"word{n}" for n in range(60)]] * 2]
+    counts = {("", value): rng.randint(1, 40) for value in values}
+    counts |= {(rng.choice(rng.choice(kinds)), rng.choice(values)): n % 5 + 1 for n in range(150)}
+    cells = [list({rng.choice(kind) for kind in kinds[: n % 4]}) for n in range(200)]
+
+    def loss(tokens, value):
+        total = sum(count for (_, own), count in counts.items() if own == value)
+        cost = len(tokens) * math.log(total + len({token for token, _ in counts}))
+        return round(cost - sum(math.log(counts.get((t, value), 1)) for t in ["", *tokens]), 6)
+
+    found = suggest_values(
+        spark.createDataFrame(
+            [(1, *key, count) for key, count in counts.items()],
+            ["field_id", "token", "value", "count"],
+        ),
+        spark.createDataFrame(
+            [(n, 1, tokens) for n, tokens in enumerate(cells)],
+            "issue_id bigint, field_id bigint, tokens array<string>",
+        ),
+    )
+    expected = [min(sorted(values), key=lambda value: loss(tokens, value)) for tokens in cells]
+    assert [suggested for *_, suggested in tuples(found)] == expected
+
+
 def test_durations_beat_the_median_without_seeing_test_rows(spark, data_dir, tmp_path):
     tables = open_tables(spark, str(data_dir / "sf0.01"))
     result = predictions.predict_days_to_close(spark, tables, str(tmp_path))
