@@ -1,107 +1,176 @@
 """SentencePiece encoding through a table of distinct chunks, and decoding.
 
-No piece crosses a chunk, so a text's ids are its chunks' ids in order. Spark counts the chunks of
-the whole corpus and segments each repeated one once. The most frequent of them, up to a fixed
-size, form a table that is broadcast. A task extends it by the remaining distinct chunks of each
-slice of texts, and joins the ids back by position. Neither texts nor ids are ever shuffled.
+No piece crosses a chunk, so a text's ids are its chunks' ids in order. Every distinct chunk of the
+corpus is segmented once, and its ids are joined back by position:
+
+1. The commonest chunks, as many as fit a fixed size, are segmented first and broadcast.
+2. Each slice of texts sends its other distinct chunks to buckets, by their hash. A bucket holds all
+   requests for its chunks, segments each once, and answers.
+3. The answers meet their slice, which has made the one trip of the texts as a compressed block.
+
+Slices of equal texts stay apart, and a slice asks for a chunk only once, so no key is hot.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import itertools
+import math
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import Broadcast
-from pyspark.sql import DataFrame
+import xxhash
+from pyspark import Broadcast, TaskContext
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 from sentencepiece import SentencePieceProcessor
 
 from issuemill.llm.chunks import read_model, split_into_chunks
-from issuemill.llm.columns import whole_text
 from issuemill.llm.tasks import ROWS_PER_BATCH, over_slices, text_slices
-from issuemill.sources.scratch import materialize
+from issuemill.session import task_count
+from issuemill.sources.scratch import materialize_and_measure
 
-MAX_TABLE_BYTES = 32 << 20
+MAX_BROADCAST_BYTES = 16 << 20
 # Chunks, their positions and their ids take many times the memory of the texts they come from.
 SLICE_BYTES = 2 << 20
+BUCKET_BYTES = 1 << 20
 IDS = pa.list_(pa.int32())
 ENTRY = pa.schema({"chunk": pa.string(), "ids": IDS})
 # Appended to a serialized model, this switches off its character map, its leading marker and its
 # trimming. Chunks have been through all three as part of their text.
 NO_NORMALIZATION = b"\x1a\x06\x12\x00\x18\x00\x20\x00"
 
+# A message between a slice and a bucket holds many chunks or their ids, one after the other.
+_REQUEST = "slice binary, bucket bigint, chunks string, lengths array<int>"
+_ANSWER = "slice binary, bucket bigint, ids array<int>, lengths array<int>"
+_BYTE_HASHES = np.array([xxhash.xxh32_intdigest(bytes([byte])) for byte in range(256)], np.uint32)
+
 
 @dataclass(frozen=True)
 class ChunkTable:
-    """A model with the ids of frequent chunks. It encodes any text exactly as the model does.
+    """The broadcast ``entries`` and the ``buckets`` of a corpus. It encodes exactly as the model.
 
-    Null and empty texts have no ids. No begin or end ids are added, and nothing is sampled.
+    Null and empty texts have no ids. No begin or end ids are added, and nothing is sampled. Long
+    texts and repeated rows are encoded like any other, and other columns pass through.
     """
 
-    model: Broadcast
+    codec: Broadcast
     entries: Broadcast
+    buckets: int
 
     @classmethod
     def of(
-        cls, docs: DataFrame, model_path: str | None = None, max_bytes: int = MAX_TABLE_BYTES
+        cls, docs: DataFrame, model_path: str | None = None, max_bytes: int = MAX_BROADCAST_BYTES
     ) -> ChunkTable:
-        """The table for a corpus. ``max_bytes`` bounds its size, and never changes any ids."""
+        """The table for a corpus. ``max_bytes`` only decides which chunks are broadcast."""
         context = docs.sparkSession.sparkContext
-        model = context.broadcast(read_model(model_path))
+        codec = context.broadcast(_Codec(read_model(model_path)))
 
         def segment(slices: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            return map(_Codec(model.value).segment, slices)
+            return map(codec.value.segment, slices)
 
-        frequent = _most_frequent(_repeated_chunks(docs, model), max_bytes)
+        counts, measured = materialize_and_measure(_count_chunks(docs, codec), bytes="sum(bytes)")
         ids = over_slices(F.col("chunk"), segment, "array<int>", SLICE_BYTES)
-        entries = frequent.withColumn("ids", ids).toArrow().cast(ENTRY).combine_chunks()
-        return cls(model, context.broadcast(entries))
+        entries = _most_frequent(counts, max_bytes).withColumn("ids", ids).toArrow()
+        buckets = math.ceil((measured["bytes"] or 1) / BUCKET_BYTES)
+        return cls(codec, context.broadcast(entries.cast(ENTRY).combine_chunks()), buckets)
 
     def encode(self, docs: DataFrame) -> DataFrame:
         """Add the ``ids`` of each text."""
-        model, entries = self.model, self.entries
-
-        def process(slices: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            codec = _Codec(model.value)
-            return (codec.encode(texts, entries.value) for texts in slices)
-
-        return docs.withColumn("ids", over_slices(whole_text(), process, "array<int>", SLICE_BYTES))
+        return self._join(docs, "ids array<int>")
 
     def round_trip(self, docs: DataFrame) -> DataFrame:
         """Add ``ids`` and their ``decoded`` text in one step, to see what the model loses."""
-        model, entries = self.model, self.entries
-
-        def process(slices: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            codec = _Codec(model.value)
-            for texts in slices:
-                ids = codec.encode(texts, entries.value)
-                yield pa.StructArray.from_arrays([ids, codec.decode(ids)], ["ids", "decoded"])
-
-        result_type = "struct<ids: array<int>, decoded: string>"
-        both = over_slices(whole_text(), process, result_type, SLICE_BYTES)
-        return docs.withColumns({"ids": both["ids"], "decoded": both["decoded"]})
+        return self._join(docs, "ids array<int>, decoded string")
+
+    def _join(self, docs: DataFrame, added_columns: str) -> DataFrame:
+        """The documents are read twice, for their requests and to be packed.
+
+        Should they come in another order the second time, as rows from a shuffle may, a slice finds
+        no answers and segments its chunks itself. The ids are the same.
+        """
+        added = StructType.fromDDL(added_columns)
+        docs = docs.drop(*added.names)
+
+        def finish(packed: pa.Table, answers: pa.Table) -> pa.Table:
+            if not len(packed):
+                return pa.table({})
+            rows = pa.ipc.open_stream(packed["rows"][0].as_buffer()).read_next_batch()
+            ids = _Slice(self, rows).ids(answers.sort_by("bucket"))
+            decoded = [self.codec.value.decode(ids)] if "decoded" in added.names else []
+            return pa.table([*rows.columns, ids, *decoded], [*rows.column_names, *added.names])
+
+        def answer(requests: pa.Table) -> pa.Table:
+            return self._answer(requests)
+
+        def dealt(rows: DataFrame, key: str) -> GroupedData:
+            return rows.repartition(task_count(rows.sparkSession), key).groupBy(key)
+
+        requests = dealt(docs.mapInArrow(self._requests, _REQUEST), "bucket")
+        answers = dealt(requests.applyInArrow(answer, _ANSWER), "slice")
+        slices = dealt(docs.mapInArrow(_packed, "slice binary, rows binary"), "slice")
+        return slices.cogroup(answers).applyInArrow(finish, StructType([*docs.schema, *added]))
+
+    def _requests(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for name, rows in _named_slices(batches):
+            own = _Slice(self, rows)
+            buckets, starts = np.unique(own.wanted_buckets, return_index=True)
+            bounds = np.append(starts, len(own.wanted))
+            yield pa.record_batch(
+                {
+                    "slice": pa.repeat(name, len(buckets)),
+                    "bucket": buckets,
+                    "chunks": pc.binary_join(pa.ListArray.from_arrays(bounds, own.wanted), ""),
+                    "lengths": pa.ListArray.from_arrays(bounds, pc.binary_length(own.wanted)),
+                }
+            )
+
+    def _answer(self, requests: pa.Table) -> pa.Table:
+        lengths = requests["lengths"].combine_chunks()
+        offsets = _offsets(lengths.flatten())
+        content = pa.py_buffer("".join(requests["chunks"].to_pylist()).encode())
+        chunks = pa.StringArray.from_buffers(len(offsets) - 1, pa.py_buffer(offsets), content)
+        distinct = chunks.dictionary_encode()
+        ids = self.codec.value.segment(distinct.dictionary).take(distinct.indices)
+        bounds = _offsets(lengths.value_lengths())
+        return pa.table(
+            {
+                "slice": requests["slice"],
+                "bucket": requests["bucket"],
+                "ids": pa.ListArray.from_arrays(ids.offsets.take(bounds), ids.values),
+                "lengths": pa.ListArray.from_arrays(bounds, ids.value_lengths()),
+            }
+        )
 
 
 def decode(rows: DataFrame, model_path: str | None = None) -> DataFrame:
     """Add the ``decoded`` text of each row's ``ids``. Null ids are skipped; no ids give no text."""
-    model = rows.sparkSession.sparkContext.broadcast(read_model(model_path))
+    codec = rows.sparkSession.sparkContext.broadcast(_Codec(read_model(model_path)))
 
     def process(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        return map(_Codec(model.value).decode, batches)
+        return map(codec.value.decode, batches)
 
     ids = F.coalesce(F.array_compact("ids"), F.array()).cast("array<int>")
     return rows.withColumn("decoded", F.arrow_udf(process, "string")(ids))
 
 
+@dataclass
 class _Codec:
-    """One task's copy of the model."""
+    """A serialized model, which each worker loads once."""
+
+    model: bytes
+
+    @cached_property
+    def tokenizer(self) -> SentencePieceProcessor:
+        return SentencePieceProcessor(model_proto=self.model)
 
-    def __init__(self, model: bytes) -> None:
-        self._tokenizer = SentencePieceProcessor(model_proto=model)
-        self._segmenter = SentencePieceProcessor(model_proto=model + NO_NORMALIZATION)
+    @cached_property
+    def _segmenter(self) -> SentencePieceProcessor:
+        return SentencePieceProcessor(model_proto=self.model + NO_NORMALIZATION)
 
     def segment(self, chunks: pa.Array) -> pa.ListArray:
         parts = [pa.array([], IDS)]
@@ -110,43 +179,102 @@ class _Codec:
             parts.append(pa.array(self._segmenter.encode(words, num_threads=1), IDS))
         return pa.concat_arrays(parts)
 
-    def look_up(self, distinct: pa.Array, entries: pa.Table) -> pa.ListArray:
-        """The ids of distinct chunks. The entries probe them, so the table needs no index."""
-        places = pc.index_in(entries["chunk"], value_set=distinct)
-        known = places.drop_null().to_numpy()
-        missing = np.delete(np.arange(len(distinct)), known)
-        found = entries["ids"].filter(places.is_valid())
-        ids = pa.concat_arrays([*found.chunks, self.segment(distinct.take(missing))])
-        return ids.take(np.argsort(np.concatenate([known, missing])))
-
-    def encode(self, texts: pa.Array, entries: pa.Table) -> pa.ListArray:
-        chunks, bounds = split_into_chunks(self._tokenizer, texts)
-        coded = chunks.dictionary_encode()
-        by_position = self.look_up(coded.dictionary, entries).take(coded.indices)
-        return pa.ListArray.from_arrays(by_position.offsets.take(bounds), by_position.values)
-
     def decode(self, ids: pa.ListArray) -> pa.StringArray:
         per_text = np.split(ids.values.to_numpy(), ids.offsets.to_numpy())[1:-1]
-        decoded = [self._tokenizer.decode(own) if len(own) else "" for own in per_text]
+        decoded = [self.tokenizer.decode(own) if len(own) else "" for own in per_text]
         return pa.array(decoded, pa.string())
 
 
-def _repeated_chunks(docs: DataFrame, model: Broadcast) -> DataFrame:
-    def count_in_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = SentencePieceProcessor(model_proto=model.value)
-        for texts in text_slices((batch[0] for batch in batches), SLICE_BYTES):
-            chunks, _ = split_into_chunks(tokenizer, texts)
-            yield pa.record_batch(chunks.value_counts().flatten(), ["chunk", "uses"])
+class _Slice:
+    """Some texts as positions of distinct chunks. Those not broadcast are ``wanted``, by bucket."""
+
+    def __init__(self, table: ChunkTable, rows: pa.RecordBatch) -> None:
+        self._codec, entries = table.codec.value, table.entries.value
+        chunks, self._bounds = split_into_chunks(self._codec.tokenizer, _texts(rows))
+        coded = chunks.dictionary_encode()
+        # The entries probe the chunks, so the broadcast needs no index.
+        places = pc.index_in(entries["chunk"], value_set=coded.dictionary)
+        known = places.drop_null().to_numpy()
+        missing = np.delete(np.arange(len(coded.dictionary)), known)
+        buckets = _hashes(coded.dictionary.take(missing)) % table.buckets
+        by_bucket = np.argsort(buckets, kind="stable")
 
-    partial = docs.select(whole_text().alias("text")).mapInArrow(
-        count_in_slices, "chunk string, uses bigint"
+        self.wanted = coded.dictionary.take(missing[by_bucket])
+        self.wanted_buckets = buckets[by_bucket]
+        self._known_ids = entries["ids"].filter(places.is_valid()).chunks
+        self._positions = np.argsort(np.concatenate([known, missing[by_bucket]]))[coded.indices]
+
+    def ids(self, answers: pa.Table) -> pa.ListArray:
+        if len(answers):
+            ids, lengths = (answers[name].combine_chunks().flatten() for name in ("ids", "lengths"))
+            answered = pa.ListArray.from_arrays(_offsets(lengths), ids)
+        else:
+            answered = self._codec.segment(self.wanted)
+        by_position = pa.concat_arrays([*self._known_ids, answered]).take(self._positions)
+        return pa.ListArray.from_arrays(by_position.offsets.take(self._bounds), by_position.values)
+
+
+def _texts(rows: pa.RecordBatch) -> pa.Array:
+    return rows["text"].fill_null("")
+
+
+def _offsets(lengths: pa.Array) -> np.ndarray:
+    return np.append(0, np.cumsum(lengths.to_numpy())).astype(np.int32)
+
+
+def _hashes(chunks: pa.StringArray) -> np.ndarray:
+    offsets = _offsets(pc.binary_length(chunks))
+    content = np.frombuffer(chunks.buffers()[2], np.uint8, offsets[-1])
+    return np.add.reduceat(_BYTE_HASHES[content], offsets[:-1], dtype=np.uint32).astype(np.int64)
+
+
+def _named_slices(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[bytes, pa.RecordBatch]]:
+    """Runs of whole rows, each named after its place and its texts."""
+    numbers = itertools.count(TaskContext.get().partitionId() << 32)
+    for batch in batches:
+        start = 0
+        for texts in text_slices([_texts(batch)], SLICE_BYTES):
+            digests = b"".join(map(xxhash.xxh3_128_digest, texts.cast(pa.binary()).to_pylist()))
+            yield xxhash.xxh3_128_digest(digests, next(numbers)), batch[start : start + len(texts)]
+            start += len(texts)
+
+
+def _packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    options = pa.ipc.IpcWriteOptions(compression="zstd", use_threads=False)
+    for name, rows in _named_slices(batches):
+        block = pa.BufferOutputStream()
+        with pa.ipc.new_stream(block, rows.schema, options=options) as writer:
+            writer.write_batch(rows)
+        yield pa.record_batch({"slice": [name], "rows": [block.getvalue().to_pybytes()]})
+
+
+def _count_chunks(docs: DataFrame, codec: Broadcast) -> DataFrame:
+    """The ``uses`` of the chunks that recur within a slice, which all common ones do.
+
+    A row without a chunk has the ``bytes`` that slices would request if nothing were broadcast.
+    """
+
+    def count_in_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for texts in text_slices(map(_texts, batches), SLICE_BYTES):
+            every, _ = split_into_chunks(codec.value.tokenizer, texts)
+            chunks, uses = every.value_counts().flatten()
+            counts = pa.record_batch(
+                {"chunk": chunks, "uses": uses, "bytes": pa.nulls(len(uses), pa.int64())}
+            )
+            yield counts.filter(pc.greater(uses, 1))
+            yield pa.RecordBatch.from_pylist([{"bytes": chunks.nbytes}], counts.schema)
+
+    return (
+        docs.select("text")
+        .mapInArrow(count_in_slices, "chunk string, uses bigint, bytes bigint")
+        .groupBy("chunk")
+        .agg(F.sum("uses").alias("uses"), F.sum("bytes").alias("bytes"))
     )
-    return materialize(partial.groupBy("chunk").agg(F.sum("uses").alias("uses")).where("uses > 1"))
 
 
 def _most_frequent(counts: DataFrame, max_bytes: int) -> DataFrame:
     """The chunks of as many frequency levels, from the top, as fit. There are 256 at most."""
-    level = F.floor(4 * F.log2("uses"))
+    counts, level = counts.where("chunk IS NOT NULL"), F.floor(4 * F.log2("uses"))
     # A chunk has at most one id of four bytes per byte, and two offsets.
     size = 5 * F.octet_length("chunk").cast("bigint") + 8
     levels, total = [], 0

@@ -1,16 +1,21 @@
 """Token counts and SentencePiece encoding, against the tokenizer libraries."""
 
+import dataclasses
 import random
+from types import SimpleNamespace
 
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 from tokenizers.models import Unigram
 
+from issuemill.llm import sentence_pieces
 from issuemill.llm.chunks import read_model
 from issuemill.llm.sentence_pieces import ChunkTable, decode
 from issuemill.llm.token_counts import PieceCounter, count_tokens
+from issuemill.sources.scratch import materialize
 from tests.llm.corpora import ODD_ROWS, documents, prose, with_clashing_columns
 from tests.support import plan_of
 
@@ -80,11 +85,41 @@ def test_ids_and_decoding_match_the_library_whatever_the_table_holds(spark, max_
         assert row.uses == "uses"
 
 
-def test_separate_encoding_and_decoding_give_the_text_back_without_a_shuffle(spark, data_dir):
+def test_each_distinct_chunk_is_segmented_once_far_beyond_the_broadcast(spark, monkeypatch):
+    segmented = spark.sparkContext.accumulator(0)
+
+    class CountingCodec(sentence_pieces._Codec):
+        def segment(self, chunks):
+            segmented.add(len(chunks))
+            return super().segment(chunks)
+
+    monkeypatch.setattr(sentence_pieces, "SLICE_BYTES", 5000)
+    monkeypatch.setattr(sentence_pieces, "BUCKET_BYTES", 20_000)
+    words = prose(0, 20_000).split()
+    rows = [(n, " ".join(random.Random(n % 70).choices(words, k=500))) for n in range(100)]
+    docs = materialize(documents(spark, rows))
+    table = ChunkTable.of(docs, max_bytes=2000)
+    counting = dataclasses.replace(table, codec=SimpleNamespace(value=CountingCodec(MODEL)))
+    assert all(row.ids == TOKENIZER.encode(row.text) for row in counting.encode(docs).collect())
+    distinct = {word for _, text in rows for word in text.split()}
+    assert 0 < len(table.entries.value) < len(distinct) / 100
+    assert len(table.entries.value) + segmented.value == len(distinct)
+
+
+def test_rows_that_come_in_another_order_each_time_get_their_own_ids(spark):
+    shuffled = F.udf(lambda: random.SystemRandom().random(), "double").asNondeterministic()
+    docs = documents(spark, ((n, prose(n, 9)) for n in range(60))).sortWithinPartitions(shuffled())
+    coded = ChunkTable.of(docs).encode(docs).collect()
+    assert sorted(row.doc_id for row in coded) == list(range(60))
+    assert all(row.ids == TOKENIZER.encode(row.text) for row in coded)
+
+
+def test_separate_encoding_and_decoding_give_the_text_back_after_one_trip(spark, data_dir):
     docs = spark.read.parquet(str(data_dir / "sf0.001" / "documents.parquet"))
     both = decode(ChunkTable.of(docs).encode(docs))
     assert all(row.decoded == row.text for row in both.collect())
-    assert "Exchange" not in plan_of(both)
+    # The packed texts, the requests and the answers.
+    assert plan_of(both).count("Exchange") == 3
 
 
 def test_missing_ids_decode_to_the_empty_text(spark):
