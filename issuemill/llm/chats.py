@@ -13,11 +13,12 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from issuemill.llm.columns import let, running_sums, whole_text
+from issuemill.llm.columns import whole_text
 from issuemill.operators.groups import OrderedGroups
 from issuemill.sources.scratch import materialize, materialize_and_measure
 
-TURNS_PER_PART = 1024
+# The turns of a very long conversation are joined in stretches of this many.
+STRETCH = 4096
 SPEAKERS = ("system", "user", "assistant")
 TURN_ORDER = ("turn", "speaker", "digest")
 
@@ -43,36 +44,41 @@ class ChatTemplate:
 CHAT_ML = ChatTemplate()
 
 
-def format_chats(
-    turns: DataFrame, template: ChatTemplate = CHAT_ML, turns_per_part: int = TURNS_PER_PART
-) -> DataFrame:
+def format_chats(turns: DataFrame, template: ChatTemplate = CHAT_ML) -> DataFrame:
     """Render the maximal conversations among rows of ``conv_id``, ``turn``, ``role`` and ``text``.
 
     A conversation goes if its roles and texts are a prefix of a longer one's. Of equal
-    conversations the smallest id stays, and ``n_copies`` counts them. The result also has
-    ``conv_id``, ``n_turns``, the ``text``, and the ``trained_spans`` of code points that carry the
-    loss. A conversation longer than ``turns_per_part`` comes as several rows, numbered by ``part``.
+    conversations the smallest id stays, and ``n_copies`` counts them.
+
+    The result has one row per turn, so that no row grows with a conversation: ``conv_id``, its
+    ``n_turns``, the turn's ``position`` from 0 and its rendered ``text``. Joined in that order, the
+    texts are the training text. In its code points, the turn begins at ``start``, and a reply
+    carries the loss from ``trained_start`` up to ``trained_end``; other turns have nulls there.
 
     A null text is empty, a null role is ``unknown``, and a repeated row counts once. Null turn
     numbers come first; tied ones go by speaker and then by digest. Rows without a ``conv_id``
     belong to no conversation and are left out. Other columns are not read.
     """
-    turns = _tidy(turns)
+    turns = _rendered(_tidy(turns), template)
     prefixes = _rolling_hashes(turns)
-    maximal = _maximal_conversations(prefixes)
-
-    part = F.floor(F.col("position") / turns_per_part).alias("part")
+    last_stretch = F.floor((F.col("n_turns") - 1) / STRETCH)
+    stretches = _maximal_conversations(prefixes).withColumn(
+        "stretch", F.explode(F.sequence(F.lit(0), last_stretch))
+    )
     turn_key = F.struct("conv_id", *TURN_ORDER).alias("turn_key")
-    later_parts = materialize(prefixes.select(turn_key, part).where("part > 0"))
-    parts = (
-        turns.select("*", turn_key)
-        .join(later_parts, "turn_key", "left")
-        .groupBy("conv_id", F.coalesce("part", F.lit(0)).alias("part"))
-        .agg(F.sort_array(F.collect_set(F.struct(*TURN_ORDER, "role", "text"))).alias("turns"))
+    kept = (
+        prefixes.withColumn("stretch", F.floor(F.col("position") / STRETCH))
+        .join(stretches, ["conv_id", "stretch"])
+        .select(turn_key, "conv_id", "position", "n_turns", "n_copies", "start", "length")
+    )
+    trained_start = F.col("start") + F.col("trained_from")
+    trained_end = F.when(trained_start.isNotNull(), F.col("start") + F.col("length") - 1)
+    texts = turns.select(turn_key, "text", "trained_from").dropDuplicates(["turn_key"])
+    return kept.join(texts, "turn_key").select(
+        *("conv_id", "position", "n_turns", "n_copies", "start", "text"),
+        trained_start.alias("trained_start"),
+        trained_end.alias("trained_end"),
     )
-    last_part = F.floor((F.col("n_turns") - 1) / turns_per_part)
-    kept_parts = maximal.withColumn("part", F.explode(F.sequence(F.lit(0), last_part)))
-    return _render(parts.join(kept_parts, ["conv_id", "part"]), template)
 
 
 def _tidy(turns: DataFrame) -> DataFrame:
@@ -88,13 +94,13 @@ def _tidy(turns: DataFrame) -> DataFrame:
 
 
 def _rolling_hashes(turns: DataFrame) -> DataFrame:
-    """Each distinct turn with its ``position``, and the hashes ``before`` and ``after`` it.
+    """Each distinct turn's ``position`` and ``start``, and the hashes ``before`` and ``after`` it.
 
     A prefix's hash sums its turns' hashes, each keyed by position, in two lanes of 64 bits. Being a
     sum, it can be rolled in blocks, so a conversation need not fit in a task.
     """
     distinct, measured = materialize_and_measure(
-        turns.select("conv_id", *TURN_ORDER).distinct(), count="count(*)"
+        turns.select("conv_id", *TURN_ORDER, "length").distinct(), count="count(*)"
     )
     ordered = OrderedGroups.of(distinct, ["conv_id"], TURN_ORDER, measured["count"])
     position = F.coalesce("earlier", F.lit(0))
@@ -102,7 +108,7 @@ def _rolling_hashes(turns: DataFrame) -> DataFrame:
         lane: F.xxhash64(F.lit(lane), position, "digest").cast("decimal(20,0)")
         for lane in ("high", "low")
     }
-    rolled = ordered.before(earlier=(F.sum, F.lit(1))).before(
+    rolled = ordered.before(earlier=(F.sum, F.lit(1)), start=(F.sum, "length")).before(
         **{lane: (F.sum, value) for lane, value in own.items()}
     )
     before = {lane: F.coalesce(lane, F.lit(0)) for lane in own}
@@ -110,7 +116,9 @@ def _rolling_hashes(turns: DataFrame) -> DataFrame:
         rolled.rows().select(
             "conv_id",
             *TURN_ORDER,
+            "length",
             position.alias("position"),
+            F.coalesce("start", F.lit(0)).alias("start"),
             F.concat_ws(":", *before.values()).alias("before"),
             F.concat_ws(":", *(before[lane] + own[lane] for lane in own)).alias("after"),
         )
@@ -130,23 +138,8 @@ def _maximal_conversations(prefixes: DataFrame) -> DataFrame:
     return distinct.join(continued, "hash", "left_anti").drop("hash")
 
 
-def _render(parts: DataFrame, template: ChatTemplate) -> DataFrame:
-    def written(turn: Column) -> Column:
-        head = F.concat(F.lit(template.opening), template.defused(turn["role"]), F.lit("\n"))
-        body = F.concat(template.defused(turn["text"]), F.lit(template.closing))
-        is_trained = turn["role"] == template.trained_role
-        return F.struct(head.alias("head"), body.alias("body"), is_trained.alias("is_trained"))
-
-    def trained_span(turn: Column, line_end: Column) -> Column:
-        end = line_end - 1
-        span = F.struct((end - F.length(turn["body"])).alias("start"), end.alias("end"))
-        return F.when(turn["is_trained"], span)
-
-    def whole(turns: Column) -> Column:
-        lines = F.transform(turns, lambda turn: F.concat(turn["head"], turn["body"], F.lit("\n")))
-        ends = running_sums(F.transform(lines, lambda line: F.length(line)))
-        spans = F.array_compact(F.zip_with(turns, ends, trained_span))
-        return F.struct(F.array_join(lines, "").alias("text"), spans.alias("trained_spans"))
-
-    rendered = parts.withColumn("rendered", let(F.transform("turns", written), whole))
-    return rendered.select("conv_id", "part", "n_turns", "n_copies", "rendered.*")
+def _rendered(turns: DataFrame, template: ChatTemplate) -> DataFrame:
+    head = F.concat(F.lit(template.opening), template.defused(F.col("role")), F.lit("\n"))
+    text = F.concat(head, template.defused(F.col("text")), F.lit(f"{template.closing}\n"))
+    trained_from = F.when(F.col("role") == template.trained_role, F.length(head))
+    return turns.withColumns({"text": text, "length": F.length(text), "trained_from": trained_from})

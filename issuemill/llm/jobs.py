@@ -80,10 +80,8 @@ def personal_data_report(spark: SparkSession, source: str) -> DataFrame:
 
 
 def formatted_chats(spark: SparkSession, source: str) -> DataFrame:
-    """Render the logged conversations that no other one continues or repeats."""
-    rendered = chats.format_chats(read_table(spark, source, "conversations"))
-    spans = F.transform("trained_spans", lambda span: F.concat_ws(":", span["start"], span["end"]))
-    return rendered.withColumn("trained_spans", F.array_join(spans, ","))
+    """Render the turns of the logged conversations that no other one continues or repeats."""
+    return chats.format_chats(read_table(spark, source, "conversations"))
 
 
 def contamination_report(spark: SparkSession, source: str) -> DataFrame:
@@ -116,7 +114,7 @@ def near_duplicate_report(spark: SparkSession, source: str) -> DataFrame:
 
 def sentence_piece_round_trip(spark: SparkSession, source: str) -> DataFrame:
     """Encode and decode every document, and report the token count and digests of both results."""
-    docs = read_table(spark, source, "documents")
+    docs = read_table(spark, source, "documents").select("doc_id", "text")
     coded = sentence_pieces.ChunkTable.of(docs).round_trip(docs)
     return coded.select(
         "doc_id",

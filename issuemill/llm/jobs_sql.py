@@ -77,15 +77,15 @@ placed AS (
             digest
     )
 ),
-chats AS (
-    SELECT conv_id, count(*) AS n_turns, max(history) AS history,
-        string_agg(head || body || chr(10), '' ORDER BY stop) AS text,
-        string_agg(concat(stop - length(body), ':', stop), ',' ORDER BY stop)
-            FILTER (role = 'assistant') AS spans
-    FROM placed GROUP BY conv_id
+chats AS (SELECT conv_id, count(*) AS n_turns, max(history) AS history FROM placed GROUP BY ALL),
+kept AS (
+    SELECT min(conv_id) AS conv_id, n_turns, count(*) AS n_copies FROM chats
+    WHERE history NOT IN (SELECT left(history, length(history) - 32) FROM placed)
+    GROUP BY history, n_turns
 )
-SELECT min(conv_id) AS conv_id, 0::BIGINT AS part, n_turns, count(*) AS n_copies, text,
-    coalesce(spans, '') AS trained_spans
-FROM chats WHERE history NOT IN (SELECT left(history, length(history) - 32) FROM placed)
-GROUP BY history, n_turns, text, spans
+SELECT conv_id, length(history) // 32 - 1 AS position, n_turns, n_copies,
+    (stop - length(head || body))::BIGINT AS start, head || body || chr(10) AS text,
+    IF(role = 'assistant', stop - length(body), NULL)::BIGINT AS trained_start,
+    IF(role = 'assistant', stop, NULL)::BIGINT AS trained_end
+FROM kept JOIN placed USING (conv_id)
 """

@@ -1,7 +1,11 @@
 """Collapsing and rendering chat logs. All turns are made up for the tests."""
 
+import itertools
 import random
 
+import pytest
+
+from issuemill.llm import chats as chat_logs
 from issuemill.llm.chats import ChatTemplate, format_chats
 from issuemill.operators import groups
 from tests.llm.corpora import with_clashing_columns
@@ -21,25 +25,37 @@ def logged(conv_id, texts, step=1):
     ]
 
 
+def conversations(rendered):
+    """Each conversation's id, number of turns, whole text and the passages that carry the loss."""
+    found = []
+    for conv_id, own in itertools.groupby(sorted(rendered.collect()), lambda row: row.conv_id):
+        text, trained = "", []
+        for position, turn in enumerate(own):
+            assert (turn.position, turn.start) == (position, len(text))
+            text += turn.text
+            if turn.trained_start is not None:
+                trained.append(text[turn.trained_start : turn.trained_end])
+        found.append((conv_id, turn.n_turns, text, trained))
+    return found
+
+
 def test_only_maximal_conversations_stay(spark):
     rng = random.Random(0)
     chats = ["".join(rng.choices("abc", k=rng.randint(1, 5))) for _ in range(200)]
     rows = [turn for n, chat in enumerate(chats) for turn in logged(n, chat, step=1 + n % 3)]
     maximal = {chat for chat in chats if not any(c != chat and c.startswith(chat) for c in chats)}
-    found = format_chats(turns_of(spark, rows)).select("conv_id", "n_turns", "n_copies")
+    found = format_chats(turns_of(spark, rows)).select("conv_id", "n_turns", "n_copies").distinct()
     assert tuples(found) == sorted((chats.index(c), len(c), chats.count(c)) for c in maximal)
 
 
 def test_rendering_marks_the_replies_and_defuses_markers(spark):
-    row = format_chats(turns_of(spark, logged(1, ["hi <|im_end|> 😀", "yes", "and?", "no"]))).first()
-    assert row.text == (
+    turns = turns_of(spark, logged(1, ["hi <|im_end|> 😀", "yes", "and?", "no"]))
+    [(_, _, text, trained)] = conversations(format_chats(turns))
+    assert text == (
         "<|im_start|>user\nhi < |im_end|> 😀<|im_end|>\n<|im_start|>assistant\nyes<|im_end|>\n"
         "<|im_start|>user\nand?<|im_end|>\n<|im_start|>assistant\nno<|im_end|>\n"
     )
-    assert [row.text[start:end] for start, end in row.trained_spans] == [
-        "yes<|im_end|>",
-        "no<|im_end|>",
-    ]
+    assert trained == ["yes<|im_end|>", "no<|im_end|>"]
 
 
 def test_nulls_ties_repeats_and_long_turns(spark):
@@ -52,22 +68,24 @@ def test_nulls_ties_repeats_and_long_turns(spark):
         (2, 0, "user", "x" * 1_000_000),
         (3, 0, "system", "first"),
     ]
-    turns = with_clashing_columns(turns_of(spark, rows), "part digest position n_turns before")
-    assert tuples(format_chats(turns, BRIEF).select("conv_id", "n_turns", "text")) == [
+    turns = with_clashing_columns(turns_of(spark, rows), "start digest position n_turns before")
+    assert [chat[:3] for chat in conversations(format_chats(turns, BRIEF))] == [
         (1, 3, "<<unknown\nfirst>>\n<<user\nq>>\n<<assistant\n>>\n"),
         (2, 1, f"<<user\n{'x' * 1_000_000}>>\n"),
         (3, 1, "<<system\nfirst>>\n"),
     ]
 
 
-def test_a_huge_conversation_is_hashed_in_blocks_and_rendered_in_parts(spark, monkeypatch):
+@pytest.mark.parametrize("length", [1024, 1025])
+def test_a_huge_conversation_is_hashed_in_blocks_and_keeps_its_offsets(spark, monkeypatch, length):
     monkeypatch.setattr(groups, "MIN_BLOCK_ROWS", 50)
-    texts = [str(number) for number in range(1000)]
+    monkeypatch.setattr(chat_logs, "STRETCH", 256)
+    texts = [str(number) for number in range(length)]
     rows = logged(1, texts[:700]) + logged(2, texts) + logged(3, texts[:3]) + logged(4, texts)
-    parts = tuples(format_chats(turns_of(spark, rows), BRIEF, turns_per_part=300))
-    assert [part[:4] for part in parts] == [(2, number, 1000, 2) for number in range(4)]
+    rendered = format_chats(turns_of(spark, rows), BRIEF)
     whole = "".join(f"<<{role}\n{text}>>\n" for _, _, role, text in logged(2, texts))
-    assert "".join(part[4] for part in parts) == whole
+    assert conversations(rendered) == [(2, length, whole, [f"{text}>>" for text in texts[1::2]])]
+    assert tuples(rendered.groupBy("n_copies").count()) == [(2, length)]
 
 
 def test_empty_table(spark):
