@@ -8,7 +8,10 @@ from __future__ import annotations
 
 import math
 import string
+from collections import Counter
+from typing import Any
 
+import numpy as np
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -32,20 +35,32 @@ ENCODINGS = {
 }
 # Coarse cells of an alphabet, which fill up even in a short token.
 SYMBOL_CLASSES = {"A-Z": str.isupper, "a-z": str.islower, "0-9": str.isdigit, "+/_-": "+/_-".count}
+# Names are made of words in one case or capitalised, of numbers and of separators. These are rough
+# chances that a symbol of each class is followed by one of each class.
+NAME_STEPS = (
+    (0.45, 0.42, 0.07, 0.06),
+    (0.10, 0.80, 0.04, 0.06),
+    (0.08, 0.07, 0.70, 0.15),
+    (0.40, 0.40, 0.18, 0.02),
+)
+# The chance of a vowel in a word: after a vowel, and after any other symbol.
+VOWELS, VOWEL_AFTER_VOWEL, VOWEL_ELSEWHERE = "aeiouAEIOU", 0.2, 0.5
 
 
 def encoding_of(token: Column) -> Column:
-    """The token's encoding: a struct with its ``name``, ``alphabet`` and ``class_sizes``."""
+    """The token's encoding: its ``name``, ``alphabet``, ``class_sizes`` and ``run_scores``."""
     described = literal_array(
         (
             {
                 "name": name,
                 "alphabet": alphabet,
                 "class_sizes": [sum(map(holds, alphabet)) for holds in SYMBOL_CLASSES.values()],
+                "run_scores": [_run_scores(alphabet, with_vowels) for with_vowels in (False, True)],
             }
             for name, (_, alphabet) in ENCODINGS.items()
         ),
-        "struct<name string, alphabet string, class_sizes array<int>>",
+        "struct<name string, alphabet string, class_sizes array<int>, run_scores array<struct<"
+        "cells array<int>, steps array<array<double>>, variance double, covariance double>>>",
     )
     fitting = (
         F.when(token.rlike(f"^{pattern}$"), number)
@@ -61,7 +76,9 @@ def randomness_p_value(token: Column, encoding: Column) -> Column:
 
 
 def battery(token: Column, encoding: Column) -> Column:
-    """The p-values of uniformity by symbol, uniformity by class, runs and serial correlation."""
+    """The p-values of uniformity by symbol and by class, of runs around the alphabet's middle, of
+    serial correlation, and of runs of classes without and with regard to vowels.
+    """
     alphabet = encoding["alphabet"]
     size = F.length(alphabet)
 
@@ -80,9 +97,13 @@ def battery(token: Column, encoding: Column) -> Column:
             ),
         )
 
-    values = F.transform(F.split(token, ""), lambda symbol: F.instr(alphabet, symbol))
-    centred = let((size + 1) / 2, lambda middle: F.transform(values, lambda value: value - middle))
-    return let(centred, all_tests)
+    def of_places(places: Column) -> Column:
+        centred = let((size - 1) / 2, lambda middle: F.transform(places, lambda at: at - middle))
+        by_class = F.transform(encoding["run_scores"], lambda scores: _class_runs(places, scores))
+        return F.concat(let(centred, all_tests), by_class)
+
+    places = F.transform(F.split(token, ""), lambda symbol: F.instr(alphabet, symbol) - 1)
+    return let(places, of_places)
 
 
 def _symbol_uniformity(token: Column, count: Column, alphabet: Column) -> Column:
@@ -122,6 +143,46 @@ def _runs(lagged: Column) -> Column:
     return 2 * _normal_tail((F.abs(2 * changes - steps) - 1) / F.sqrt(steps))
 
 
+def _run_scores(alphabet: str, with_vowels: bool) -> dict[str, Any]:
+    """Each step's log-odds of lying in a name, centred, and how that varies in random tokens."""
+    kinds = [(_class_of(symbol), with_vowels and symbol in VOWELS) for symbol in alphabet]
+    counts, cells = Counter(kinds), sorted(set(kinds))
+
+    def odds(before: tuple[int, bool], after: tuple[int, bool]) -> float:
+        chance = NAME_STEPS[before[0]][after[0]]
+        if (after[0], True) in counts:
+            vowel = VOWEL_AFTER_VOWEL if before[1] else VOWEL_ELSEWHERE
+            chance *= vowel if after[1] else 1 - vowel
+        return chance / counts[after]
+
+    shares = np.array([counts[cell] for cell in cells]) / len(alphabet)
+    steps = np.log([[odds(before, after) for after in cells] for before in cells])
+    steps -= shares @ steps @ shares
+    return {
+        "cells": [cells.index(kind) for kind in kinds],
+        "steps": steps.tolist(),
+        "variance": shares @ steps**2 @ shares,
+        "covariance": (shares @ steps) * shares @ (steps @ shares),
+    }
+
+
+def _class_of(symbol: str) -> int:
+    return next(number for number, holds in enumerate(SYMBOL_CLASSES.values()) if holds(symbol))
+
+
+def _class_runs(places: Column, scores: Column) -> Column:
+    """A runs test in which each step counts by how much likelier it is in a name."""
+
+    def tail(cells: Column) -> Column:
+        count = F.size(cells) - 1
+        steps = F.transform(F.slice(cells, 2, count), lambda to, at: scores["steps"][cells[at]][to])
+        variance = count * scores["variance"] + 2 * (count - 1) * scores["covariance"]
+        z = F.try_divide(array_sum(steps, "double"), F.sqrt(variance))
+        return F.coalesce(_normal_tail(z), F.lit(1.0))
+
+    return let(F.transform(places, lambda at: scores["cells"][at]), tail)
+
+
 def _serial_correlation(lagged: Column) -> Column:
     """The sum of the products of neighbours, in units of its own standard error."""
     error = F.sqrt(array_sum(F.transform(lagged, lambda product: product * product), "double"))

@@ -31,6 +31,7 @@ FALSE_DISCOVERY_RATE = 0.01
 # Grade g holds the p-values from 2 ** (-(g + 1) / 4) up to 2 ** (-g / 4), the last also all lower.
 GRADES_PER_HALVING = 4
 LAST_GRADE = 160
+FIRST_NARROW_GRADE = 3 * GRADES_PER_HALVING
 
 
 def find_secrets(docs: DataFrame, rate: float = FALSE_DISCOVERY_RATE) -> DataFrame:
@@ -55,7 +56,9 @@ def randomness_cutoffs(docs: DataFrame, rate: float = FALSE_DISCOVERY_RATE) -> D
     Benjamini and Hochberg's procedure first discovers the structured tokens, of which at most
     ``rate`` are truly random. Some structured ones survive it, and may outnumber the secrets. As
     random tokens have uniform p-values, those above 1/2 say how many there are (Storey, 2002). The
-    cutoff rises until at most ``rate`` of the tokens above it are in excess of that number.
+    cutoff rises until at most ``rate`` of the tokens above it are in excess of that number. It
+    also stays above any grade that holds clearly more than twice its share of them, because a few
+    dozen structured tokens vanish in the error of the total, but not in that of one narrow grade.
 
     Each distinct token counts once. Copies share one p-value, and would pass for such an excess.
     """
@@ -68,7 +71,9 @@ def randomness_cutoffs(docs: DataFrame, rate: float = FALSE_DISCOVERY_RATE) -> D
     upper_half = F.sum(F.when(grade < GRADES_PER_HALVING, count).otherwise(0)).over(stratum)
     # An upper confidence bound, so that chance does not cost a small stratum its secrets.
     n_random = 2 * (upper_half + 3 * F.sqrt(upper_half) + 3)
-    is_structured = _top_of(grade) <= rate * (total - as_random + count) / total
+    expected = n_random * (_top_of(grade) - _top_of(grade + 1))
+    is_crowded = (grade >= FIRST_NARROW_GRADE) & (count > 2 * expected + 3)
+    is_structured = is_crowded | (_top_of(grade) <= rate * (total - as_random + count) / total)
     is_pure = (1 - rate) * as_random <= n_random * (1 - _top_of(grade + 1))
     return (
         graded.groupBy("stratum", "grade")

@@ -90,6 +90,8 @@ def test_random_tokens_of_every_encoding_are_found_and_words_are_not(spark):
         ("qzajxbmwcodsyfhkuvenrtiglpzqbxja", "base62", 1),
         ("0c3f1a6e2b7d4958" * 3, "hex", 2),
         (string.ascii_uppercase + string.ascii_lowercase + string.digits + "+/", "base64", 3),
+        ("qzjxkwvbnmKXQZWJPV90817263", "base62", 4),
+        ("DemoPageUserNameHasAVideoTag", "base62", 5),
     ],
 )
 def test_each_test_of_the_battery_sees_its_own_flaw(spark, token, encoding, failing_test):
@@ -122,6 +124,34 @@ def test_cutoffs_tighten_only_at_the_lengths_where_structure_is_common(spark):
     assert cutoffs["base62:8"] < cutoffs["base62:12"]
 
 
+def invented_word(rng):
+    syllables = (rng.choice("bcdfghklmnprstvz") + rng.choice("aeiou") for _ in range(4))
+    return "".join(syllables)[: rng.randint(4, 8)].title()
+
+
+def jumbled_word(rng):
+    return "".join(rng.choices(string.ascii_lowercase, k=rng.randint(5, 8))).title()
+
+
+@pytest.mark.parametrize(
+    ("word", "count"),
+    [(lambda rng: rng.choice(NOUNS), 2000), (invented_word, 40_000), (jumbled_word, 40_000)],
+    ids=["nouns", "invented words", "jumbled letters"],
+)
+@pytest.mark.parametrize("encoding", ["base62", "base64url"])
+def test_false_discoveries_stay_near_the_rate_among_many_identifiers(spark, word, count, encoding):
+    rng, joint = random.Random(0), "_" * (encoding == "base64url")
+    keys = random_tokens(ENCODINGS[encoding][1], 22, 200)
+    names = [
+        f"{word(rng)}{word(rng)}{joint}{word(rng).upper()}{rng.randrange(1000)}"
+        for _ in range(count)
+    ]
+    found = flagged(spark, keys + names)
+    print("MIX", encoding, count, len(found & {*keys}), len(found - {*keys}))
+    assert len(found.intersection(keys)) >= 0.95 * len(keys)
+    assert len(found.difference(keys)) <= 0.02 * len(found)
+
+
 def test_copies_of_a_key_hide_neither_it_nor_the_other_keys(spark):
     # Made-up keys. The copied one has a p-value below 1/2, where an excess looks like structure.
     keys = random_tokens(ENCODINGS["base62"][1], 40, 200)
