@@ -46,7 +46,7 @@ def shingles_of(text: bytes) -> set[tuple[bytes, ...]]:
 
 def sketch(text: bytes) -> dict[str, Any]:
     """``n_shingles``, a 128-bit ``digest`` of the set and its ``registers``; both null if empty."""
-    hashes = _shingle_hashes(words_of(text))
+    hashes = shingle_hashes(words_of(text))
     if not len(hashes):
         return {"n_shingles": 0}
     buckets = hashes >> (64 - BUCKET_BITS)
@@ -76,7 +76,7 @@ def estimate_jaccard(
     return equal / used - by_accident, used
 
 
-def _shingle_hashes(words: list[bytes]) -> np.ndarray:
+def shingle_hashes(words: list[bytes]) -> np.ndarray:
     """The sorted distinct 64-bit hashes of the shingles."""
     by_word = np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))
     width = min(SHINGLE_WORDS, len(words))

@@ -3,7 +3,8 @@
 A group is dealt into blocks of bounded size, and a task joins each block's members by union-find.
 Most groups are one block and end there. In a larger group a few hub members visit every block, so
 that a crowd of near copies becomes one core in linear time. Only the strays outside that core are
-then compared with the other blocks, two blocks at a time. No link that connects anything is lost.
+then compared with the other blocks, two blocks at a time. Where strays are many, a member visits
+only the blocks that it shares a *circle* with. No link that connects anything is lost.
 """
 
 from __future__ import annotations
@@ -20,6 +21,9 @@ from issuemill.sources.scratch import materialize, materialize_and_measure
 
 # Given the rows of a block, a test that says to which of some other rows one row is linked.
 Matcher = Callable[[list[Record]], Callable[[int, np.ndarray], np.ndarray]]
+# Given some nodes, rows of ``circle``, ``node`` and ``is_anchor`` such that two linked nodes share
+# a circle in which one of them is an anchor.
+Circles = Callable[[DataFrame], DataFrame]
 
 BLOCK_BYTES = 4 << 20
 BLOCK_ROWS = 2048
@@ -27,14 +31,12 @@ HUBS = 4
 
 
 def spanning_links(
-    members: DataFrame, payloads: DataFrame, matcher: Matcher, circles: DataFrame | None = None
+    members: DataFrame, payloads: DataFrame, matcher: Matcher, circles_of: Circles
 ) -> DataFrame:
     """Links from ``node`` to a smaller ``root`` that connect whatever the matcher connects.
 
     ``members`` is a stored table of ``group``, ``node`` and the ``bytes`` of the node's row in
-    ``payloads``, whose columns the matcher reads. If links can only lie within smaller circles,
-    pass those as ``circle`` and ``node``: a member then visits only blocks that it shares a circle
-    with.
+    ``payloads``, whose columns the matcher reads.
     """
     large, measured = materialize_and_measure(_large_groups(members), count="count(*)")
     is_hub = F.array_contains("hubs", F.col("node"))
@@ -49,10 +51,19 @@ def spanning_links(
     if measured["count"]:
         in_large_groups = joined.where(F.col("is_hub").isNotNull())
         placed, measured = materialize_and_measure(
-            _set_strays_apart(in_large_groups), strays="count_if(block < 0)"
+            _set_strays_apart(in_large_groups),
+            strays="count_if(block < 0)",
+            scattered="count_if(is_scattered)",
         )
         if measured["strays"]:
-            late = _join_in_tiles(_stray_visits(placed, circles), payloads, matcher)
+            in_circles = placed.where("NOT is_scattered").withColumns(
+                {"circle": F.col("group"), "is_anchor": F.lit(True)}
+            )
+            if measured["scattered"]:
+                scattered = placed.where("is_scattered")
+                circled = scattered.join(circles_of(scattered.select("node").distinct()), "node")
+                in_circles = materialize(in_circles.unionByName(circled))
+            late = _join_in_tiles(_stray_visits(in_circles), payloads, matcher)
             joined = joined.unionByName(materialize(late))
     return joined.where("node != root").select(
         F.greatest("node", "root").alias("node"), F.least("node", "root").alias("root")
@@ -78,7 +89,10 @@ def _large_groups(members: DataFrame) -> DataFrame:
 
 
 def _set_strays_apart(joined: DataFrame) -> DataFrame:
-    """Move the members outside their group's largest part into blocks with negative numbers."""
+    """Move the members outside their group's largest part into blocks with negative numbers.
+
+    A group ``is_scattered`` if they fill more than one.
+    """
     parts = joined.groupBy("group", "root").agg(F.sum(_share_of_block()).alias("size"))
     cores = parts.groupBy("group").agg(
         F.max_by("root", F.struct("size", "root")).alias("core"),
@@ -87,20 +101,28 @@ def _set_strays_apart(joined: DataFrame) -> DataFrame:
     stray_block = -1 - F.pmod(F.xxhash64("node"), F.col("stray_blocks"))
     block = F.when(F.col("root") == F.col("core"), F.col("block")).otherwise(stray_block)
     with_core = joined.join(stored_keys(cores), "group")
-    return with_core.withColumn("block", block).select(joined.columns)
+    is_scattered = F.expr("stray_blocks > 1 AS is_scattered")
+    return with_core.withColumn("block", block).select(*joined.columns, is_scattered)
 
 
-def _stray_visits(placed: DataFrame, circles: DataFrame | None) -> DataFrame:
+def _stray_visits(in_circles: DataFrame) -> DataFrame:
     """Each member once per block that it must meet: strays meet all, the core only strays."""
-    if circles is None:
-        in_circles = placed.withColumn("circle", F.col("group"))
-    else:
-        in_circles = materialize(placed.join(circles, "node"))
     keys = ["group", "circle"]
-    present = materialize(in_circles.select(*keys, F.col("block").alias("other_block")).distinct())
-    to_strays = in_circles.join(present.where("other_block < 0"), keys)
-    to_core = in_circles.where("block < 0").join(present.where("other_block >= 0"), keys)
-    return to_strays.unionByName(to_core).drop("circle").distinct()
+    present = materialize(
+        in_circles.groupBy(*keys, F.col("block").alias("other_block")).agg(
+            F.bool_or("is_anchor").alias("has_anchor")
+        )
+    )
+    # A pair needs a stray and an anchor. Listing the visitors that a block takes makes that part of
+    # the join's key, so the many members without an anchor never meet each other's blocks.
+    kinds = ["is_stray", "is_anchor"]
+    invitations = (
+        present.withColumn("is_stray", F.explode(F.lit([True, False])))
+        .withColumn("is_anchor", F.explode(F.lit([True, False])))
+        .where("(is_stray OR other_block < 0) AND (is_anchor OR has_anchor)")
+    )
+    visits = in_circles.withColumn("is_stray", F.col("block") < 0).join(invitations, keys + kinds)
+    return visits.drop("circle", "has_anchor", "is_scattered", *kinds).distinct()
 
 
 def _join_in_tiles(visits: DataFrame, payloads: DataFrame, matcher: Matcher) -> DataFrame:

@@ -6,7 +6,8 @@
 3. Candidates whose collision-corrected estimate could reach the threshold form clusters.
 4. Each cluster's texts are fetched, and its links are confirmed on the full sets of shingles.
 
-Steps 3 and 4 use :mod:`~issuemill.llm.linking`, so neither lists the pairs of a group.
+Steps 3 and 4 use :mod:`~issuemill.llm.linking`, so neither lists the pairs of a group. In a large
+group that is alike but not linked, :mod:`~issuemill.llm.rare_shingles` decides who is compared.
 """
 
 from __future__ import annotations
@@ -21,6 +22,7 @@ from issuemill.llm.columns import same_document, text_hash, whole_text
 from issuemill.llm.components import connected_components
 from issuemill.llm.hyperminhash import BUCKETS, REGISTER, estimate_jaccard, shingles_of, sketch
 from issuemill.llm.linking import Matcher, spanning_links
+from issuemill.llm.rare_shingles import RareShingleIndex, rare_shingle_circles
 from issuemill.llm.selection import only_listed, stored_keys, without_listed
 from issuemill.llm.tasks import Record, per_text
 from issuemill.sources.scratch import materialize, materialize_and_measure
@@ -85,15 +87,15 @@ def _classes(docs: DataFrame, percent: int) -> DataFrame:
         .select("digest", "first_id", "first_row.*")
     )
 
-    candidates = _candidate_groups(nodes)
     clusters = connected_components(
         spanning_links(
-            candidates.withColumn("bytes", F.lit(BUCKETS * REGISTER.itemsize)),
+            _candidate_groups(nodes).withColumn("bytes", F.lit(BUCKETS * REGISTER.itemsize)),
             nodes.select("node", "n_shingles", "registers"),
             _estimate_matcher(percent),
+            lambda some: rare_shingle_circles(_texts_of(docs, nodes.join(some, "node")), percent),
         )
     )
-    roots = connected_components(_confirmed_links(docs, nodes, clusters, candidates, percent))
+    roots = connected_components(_confirmed_links(docs, nodes, clusters, percent))
 
     rooted = materialize(
         nodes.join(roots, "node", "left").select(
@@ -123,26 +125,29 @@ def _candidate_groups(nodes: DataFrame) -> DataFrame:
 
 
 def _confirmed_links(
-    docs: DataFrame, nodes: DataFrame, clusters: DataFrame, candidates: DataFrame, percent: int
+    docs: DataFrame, nodes: DataFrame, clusters: DataFrame, percent: int
 ) -> DataFrame:
     roots = clusters.select("root", F.col("root").alias("node")).distinct()
     with_roots = clusters.unionByName(roots).withColumnRenamed("root", "group")
     members = materialize(
         with_roots.join(nodes.select("node", "doc_id", "text_hash", "bytes"), "node")
     )
-    texts = docs.select("doc_id", "text")
-    wanted = stored_keys(members.select("doc_id", "text_hash", "node"))
-    payloads = texts.join(wanted, same_document(texts, wanted)).select(
-        "node", F.col("text").cast("binary").alias("text")
-    )
+    texts = materialize(_texts_of(docs, members))
     return spanning_links(
         members.select("group", "node", "bytes"),
-        materialize(payloads.distinct()),
+        texts,
         _exact_matcher(percent),
-        circles=candidates.withColumnRenamed("group", "circle"),
+        lambda some: rare_shingle_circles(texts.join(stored_keys(some), "node"), percent),
     )
 
 
+def _texts_of(docs: DataFrame, nodes: DataFrame) -> DataFrame:
+    texts = docs.select("doc_id", "text")
+    wanted = stored_keys(nodes.select("doc_id", "text_hash", "node"))
+    found = texts.join(wanted, same_document(texts, wanted))
+    return found.select("node", F.col("text").cast("binary").alias("text")).distinct()
+
+
 def _estimate_matcher(percent: int) -> Matcher:
     threshold = percent / 100
 
@@ -165,18 +170,16 @@ def _estimate_matcher(percent: int) -> Matcher:
 
 def _exact_matcher(percent: int) -> Matcher:
     def prepare(rows: list[Record]) -> Callable[[int, np.ndarray], np.ndarray]:
-        # Sketching again costs less than shuffling the texts to their registers.
-        is_plausible = _estimate_matcher(percent)([sketch(row["text"]) for row in rows])
         numbers: dict[tuple[bytes, ...], int] = {}
         sets = [
             np.array([numbers.setdefault(each, len(numbers)) for each in shingles_of(row["text"])])
             for row in rows
         ]
         sizes = np.array([len(own) for own in sets])
-        is_own = np.zeros(len(numbers), bool)
+        index, is_own = RareShingleIndex(sets, percent), np.zeros(len(numbers), bool)
 
         def is_similar(one: int, others: np.ndarray) -> np.ndarray:
-            verdicts = is_plausible(one, others)
+            verdicts = index.may_link(one, others)
             rivals = others[verdicts]
             is_own[sets[one]] = True
             shared = np.array([np.count_nonzero(is_own[sets[other]]) for other in rivals.tolist()])

@@ -8,8 +8,9 @@ import pytest
 
 from issuemill.llm import linking, selection
 from issuemill.llm.components import connected_components
-from issuemill.llm.hyperminhash import REGISTER, estimate_jaccard, sketch
+from issuemill.llm.hyperminhash import REGISTER, estimate_jaccard, shingles_of, sketch
 from issuemill.llm.near_duplicates import drop_near_duplicates, near_duplicate_classes
+from issuemill.llm.rare_shingles import RareShingleIndex
 from tests.llm.corpora import ODD_ROWS, documents, ordered, prose, with_clashing_columns
 from tests.support import frame, settings, tuples
 
@@ -87,6 +88,41 @@ def test_a_crowd_of_near_copies_needs_no_second_round_of_tiles(spark, monkeypatc
     assert tuples(found.groupBy("component_id").count()) == [(0, 600), (600, 600)]
 
 
+def template_family(size, own_words):
+    """Pages of one template. Every tenth has a near copy, and is linked with nothing else."""
+    pages = [f"{prose(0, 160)} {prose(n + 1, own_words)}" for n in range(size)]
+    return pages + [f"{page} again" for page in pages[::10]]
+
+
+@pytest.mark.parametrize("own_words", [40, 70], ids=["alike to a sketch", "alike in bands"])
+def test_a_template_family_costs_work_in_proportion_to_its_size(spark, monkeypatch, own_words):
+    monkeypatch.setattr(linking, "BLOCK_ROWS", 64)
+    visits, stray_visits = [], linking._stray_visits
+    monkeypatch.setattr(
+        linking, "_stray_visits", lambda rows: visits.append(stray_visits(rows)) or visits[-1]
+    )
+    found = near_duplicate_classes(documents(spark, enumerate(template_family(4000, own_words))))
+    dropped = found.where("NOT kept").select("doc_id", "component_id")
+    assert tuples(dropped) == [(4000 + n, 10 * n) for n in range(400)]
+    # Meeting every block would take 69 visits per page.
+    assert 0 < sum(rows.count() for rows in visits) < 3 * 4400
+
+
+def test_within_a_block_only_true_copies_of_a_template_are_compared():
+    numbers = {}
+    shingles = (shingles_of(page.encode()) for page in template_family(1000, 40))
+    sets = [np.array([numbers.setdefault(each, len(numbers)) for each in own]) for own in shingles]
+    index = RareShingleIndex(sets, 75)
+    assert sum(index.may_link(one, np.arange(one)).sum() for one in range(len(sets))) == 100
+
+
+def test_the_bare_template_links_its_whole_family(spark, monkeypatch):
+    monkeypatch.setattr(linking, "BLOCK_ROWS", 16)
+    texts = [*template_family(200, 40), prose(0, 160)]
+    found = near_duplicate_classes(documents(spark, enumerate(texts)))
+    assert tuples(found.groupBy("component_id").count()) == [(0, len(texts))]
+
+
 def test_odd_and_long_rows(spark):
     long = prose(0, 100_000)
     added = [(1, long), (2, f"{long} more"), (3, "THE  same\trow TWICE"), (4, "É"), (5, "é")]
