@@ -3,43 +3,38 @@
 Numbers and identifiers in a path become wildcards at once. The tree then grows to every path's end.
 Under each node, rare segments fall into the wildcard, and branches whose shares of bad pages do not
 differ significantly are merged, subtrees and all. A template is rejected if its smoothed share of
-bad pages is high. Every step aggregates or joins stored tables, so a host may be of any size. The
-number of passes follows the forks along a path, not its length.
+bad pages is high.
+
+A node with few paths grows its whole subtree within one row. Larger nodes grow from fork to fork
+by aggregating and joining stored tables, so a host may be of any size.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from issuemill.llm.path_branches import (
+    WILDCARD,
+    TreeSettings,
+    band_of,
+    merged_pools,
+    pool,
+    sort_name,
+    whole_subtree,
+)
 from issuemill.sources.scratch import materialize, materialize_and_measure
 
-WILDCARD = "*"
 # A whole segment of hexadecimal digits and dashes that holds a digit, or any number.
 VARIABLE_PART = r"(?<=/)(?=[a-fA-F-]*[0-9])[0-9a-fA-F-]{8,}(?![0-9A-Za-z-])|[0-9]+"
-RATE_BANDS = 20
 COUNTS = ("n_urls", "n_labelled", "n_bad")
 NODE = ("host", "template")
-# With so few levels left, looking ahead for forks saves no passes. The templates are the same.
+# These only choose how a node grows; the templates are the same. With few levels left, looking
+# ahead saves no passes.
 FEW_LEVELS = 2
-
-
-@dataclass(frozen=True)
-class TreeSettings:
-    """How much evidence the tree asks for."""
-
-    # A segment with fewer URLs under its node is variable.
-    min_urls: int = 5
-    # A branch with fewer labels is merged with no other.
-    min_labelled: int = 5
-    # Branches stay apart if a two-proportion z-test reaches this value.
-    critical_z: float = 2.58
-    # A template's share of bad pages starts from this many pages at its host's share.
-    smoothing: float = 5.0
-    reject_share: float = 0.8
+MAX_ROW_SHAPES, MAX_ROW_BYTES = 2048, 2 << 20
 
 
 def path_shape(path: Column) -> Column:
@@ -97,12 +92,36 @@ def _with_templates(shapes: DataFrame, settings: TreeSettings) -> DataFrame:
     growing, levels_left = set_finished_aside(at_root)
     while levels_left:
         if levels_left > FEW_LEVELS:
+            heavy, count = _heavy_nodes(growing)
+            finished.append(_grow_in_rows(growing.join(heavy, list(NODE), "left_anti"), settings))
+            if not count:
+                break
+            growing = growing.join(heavy, list(NODE), "left_semi")
             growing, levels_left = set_finished_aside(_grow_to_forks(growing, settings))
         if levels_left:
             growing, levels_left = set_finished_aside(_grow(growing, settings))
     return reduce(DataFrame.unionByName, finished).drop("level")
 
 
+def _heavy_nodes(shapes: DataFrame) -> tuple[DataFrame, int]:
+    size = F.sum(F.octet_length(F.array_join("shape", "/")))
+    is_heavy = (F.count("*") > MAX_ROW_SHAPES) | (size > MAX_ROW_BYTES)
+    nodes = shapes.groupBy(*NODE).agg(is_heavy.alias("is_heavy")).where("is_heavy")
+    stored, measured = materialize_and_measure(nodes.select(*NODE), count="count(*)")
+    return stored, measured["count"]
+
+
+def _grow_in_rows(shapes: DataFrame, settings: TreeSettings) -> DataFrame:
+    """Extend each shape's template to its end, all levels of a node at once."""
+    leaves = whole_subtree(F.col("shapes"), F.col("template"), F.col("level"), settings)
+    return materialize(
+        shapes.groupBy(*NODE, "level")
+        .agg(F.collect_list(F.struct("shape", *COUNTS)).alias("shapes"))
+        .select("host", "level", "shapes", F.inline(leaves))
+        .selectExpr("host", "level", "template", "inline(transform(members, at -> shapes[at]))")
+    )
+
+
 def _grow_to_forks(shapes: DataFrame, settings: TreeSettings) -> DataFrame:
     """Extend each shape's template by all the levels above the next fork under its node.
 
@@ -140,15 +159,14 @@ def _grow_to_forks(shapes: DataFrame, settings: TreeSettings) -> DataFrame:
 def _grow(shapes: DataFrame, settings: TreeSettings) -> DataFrame:
     """Extend each shape's template by the branch that its next segment falls into."""
     shapes = shapes.withColumn("branch", F.get("shape", F.col("level")))
-    band = F.floor(RATE_BANDS * F.try_divide("n_bad", "n_labelled"))
     branches = materialize(
         shapes.groupBy(*NODE, "branch")
         .agg(*_totals())
         .groupBy(*NODE, _branch_unless_rare(settings).alias("branch"))
         .agg(*_totals())
-        .withColumn("band", F.when(F.col("n_labelled") >= settings.min_labelled, band))
+        .withColumn("band", band_of(F.col("n_bad"), F.col("n_labelled"), settings))
     )
-    merged = materialize(_merged_names(branches, settings.critical_z))
+    merged = materialize(_merged_names(branches, settings))
     edges = branches.join(merged, [*NODE, "band"], "left").select(
         *NODE, "branch", F.coalesce("name", "branch").alias("name")
     )
@@ -161,52 +179,19 @@ def _grow(shapes: DataFrame, settings: TreeSettings) -> DataFrame:
     )
 
 
-def _merged_names(branches: DataFrame, critical_z: float) -> DataFrame:
+def _merged_names(branches: DataFrame, settings: TreeSettings) -> DataFrame:
     """The name of the merged branch for each band of bad shares under each node.
 
-    Siblings in one band are pooled first, so that a node has at most ``RATE_BANDS + 1`` entries. In
-    rising order, each then joins the pool before it, unless the two differ significantly.
+    Siblings in one band are pooled first, so that a node of any width has only a few entries.
     """
-
-    def pool(bands: Column, bad: Column, labelled: Column, first: Column, count: Column) -> Column:
-        parts = {"bands": bands, "bad": bad, "labelled": labelled, "first": first, "count": count}
-        return F.struct(*(value.alias(name) for name, value in parts.items()))
-
-    def absorb(pools: Column, entry: Column) -> Column:
-        last = F.try_element_at(pools, F.lit(-1))
-        bad, labelled = last["bad"] + entry["bad"], last["labelled"] + entry["labelled"]
-        gap = entry["bad"] / entry["labelled"] - last["bad"] / last["labelled"]
-        share = bad / labelled
-        error = F.sqrt(share * (1 - share) * (1 / last["labelled"] + 1 / entry["labelled"]))
-        both = pool(
-            F.concat(last["bands"], entry["bands"]),
-            bad,
-            labelled,
-            F.least(last["first"], entry["first"]),
-            last["count"] + entry["count"],
-        )
-        with_both = F.array_append(F.slice(pools, 1, F.size(pools) - 1), both)
-        return F.when(gap < critical_z * error, with_both).otherwise(F.array_append(pools, entry))
-
-    # No segment is empty, so the empty name lets the wildcard come first.
-    first = F.min(F.when(F.col("branch") != WILDCARD, F.col("branch")).otherwise(""))
+    first = F.min(sort_name(F.col("branch")))
     entry = pool(F.array("band"), F.sum("n_bad"), F.sum("n_labelled"), first, F.count("*"))
-    pools = F.aggregate(F.slice("entries", 2, RATE_BANDS), F.slice("entries", 1, 1), absorb)
-    name = (
-        F.when(F.col("first") == "", WILDCARD)
-        .when(F.col("count") == 1, F.col("first"))
-        .otherwise(F.format_string("{%s+%d}", "first", F.col("count") - 1))
-    )
-    entries_type = (
-        "array<struct<bands: array<bigint>, bad: bigint, labelled: bigint,"
-        " first: string, count: bigint>>"
-    )
     return (
         branches.where(F.col("band").isNotNull())
         .groupBy(*NODE, "band")
         .agg(entry.alias("entry"))
         .groupBy(*NODE)
-        .agg(F.sort_array(F.collect_list("entry")).cast(entries_type).alias("entries"))
-        .select(*NODE, F.inline(pools))
-        .select(*NODE, name.alias("name"), F.explode("bands").alias("band"))
+        .agg(F.collect_list("entry").alias("entries"))
+        .select(*NODE, F.inline(merged_pools(F.col("entries"), settings)))
+        .select(*NODE, "name", F.explode("bands").alias("band"))
     )

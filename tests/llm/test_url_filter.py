@@ -1,6 +1,9 @@
 """URL rules and the path-template tree. All hosts and pages are made up for the tests."""
 
+import math
 import random
+from collections import Counter, defaultdict
+from unittest import mock
 
 import pytest
 from pyspark.sql import functions as F
@@ -8,6 +11,7 @@ from pyspark.sql import functions as F
 from issuemill.llm import path_templates
 from issuemill.llm.jobs import URL_RULES
 from issuemill.llm.url_filter import is_junk_page, judge_urls
+from issuemill.sources import scratch
 from tests.llm.corpora import prose, with_clashing_columns
 from tests.support import frame, plan_of
 
@@ -103,6 +107,67 @@ def test_growing_from_fork_to_fork_equals_growing_level_by_level(spark, monkeypa
     assert "/{de+1}/x/*/spam/y/z" in {row.template for row in by_forks}
 
 
+def plain_templates(pages, template="", level=0):
+    """The template of each path, given as segments with a label, by plain recursion."""
+    templates = {path: template for path, _ in pages if len(path) == level}
+    counts = Counter(path[level] for path, _ in pages if len(path) > level)
+    branches, bands, pools = defaultdict(list), defaultdict(list), []
+    for path, bad in pages:
+        if len(path) > level:
+            branches[path[level] if counts[path[level]] >= 5 else "*"].append((path, bad))
+
+    def labels(names):
+        return [bad for name in names for _, bad in branches[name] if bad is not None]
+
+    def are_alike(low, high):
+        share = sum(low + high) / len(low + high)
+        error = math.sqrt(share * (1 - share) * (1 / len(low) + 1 / len(high)))
+        return sum(high) / len(high) - sum(low) / len(low) < 2.58 * error
+
+    for name in branches:
+        own = labels([name])
+        bands[math.floor(20 * (sum(own) / len(own))) if len(own) >= 5 else None].append(name)
+    alone = [[name] for name in bands.pop(None, [])]
+    for _, names in sorted(bands.items()):
+        if pools and are_alike(labels(pools[-1]), labels(names)):
+            pools[-1] += names
+        else:
+            pools.append(names)
+    for names in pools + alone:
+        first, *others = sorted(names)
+        name = f"{{{first}+{len(others)}}}" if others and first != "*" else first
+        below = [page for own in names for page in branches[own]]
+        templates |= plain_templates(below, f"{template}/{name}", level + 1)
+    return templates
+
+
+def steps_to_learn(spark, pages):
+    """Check the templates against the plain tree, and count the tables written on the way."""
+    rows = pages_of(spark, [(f"http://a.net/{'/'.join(path)}", bad) for path, bad in pages])
+    with mock.patch.object(scratch, "_next_step", wraps=scratch._next_step) as step:
+        found = {tuple(row.path.split("/")[1:]): row.template for row in judge(rows, []).collect()}
+    assert found == plain_templates(pages)
+    return step.call_count
+
+
+def test_a_crawler_trap_takes_no_more_steps_for_being_deep(spark):
+    def trap(levels):
+        exits = [(*["on"] * level, "off") for level in range(levels) for _ in range(5)]
+        return [(path, len(path) % 2 if len(path) % 3 else None) for path in exits]
+
+    assert steps_to_learn(spark, trap(200)) == steps_to_learn(spark, trap(4))
+
+
+@pytest.mark.parametrize("max_row_shapes", [0, 150, 2048])
+def test_templates_equal_a_plain_tree_wherever_nodes_grow(spark, monkeypatch, max_row_shapes):
+    monkeypatch.setattr(path_templates, "MAX_ROW_SHAPES", max_row_shapes)
+    rng, segments = random.Random(0), ["spam", "news", "blog", "tags", *prose(0, 40).split()]
+    weights = [40, 40, 20, 10, *[1] * 40]
+    paths = [tuple(rng.choices(segments, weights, k=rng.randint(1, 5))) for _ in range(1500)]
+    pages = [(p, rng.choice([None, *[int("spam" in p)] * 6, int("tags" in p)])) for p in paths]
+    steps_to_learn(spark, pages)
+
+
 def test_a_rule_overrides_a_rejected_template(spark):
     rows = [(f"http://a.com/{slug}/1", 1) for slug in prose(0, 50).split()]
     judged = judge(pages_of(spark, [*rows, ("http://a.com/fr/1", 1)]), URL_RULES)
