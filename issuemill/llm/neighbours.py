@@ -1,29 +1,43 @@
 """Maximum inner-product search with a hash-prefix forest (Bawa, Condie and Ganesan, 2005).
 
-The vectors are dealt at random into shards of bounded size, and the queries into blocks. A task
-builds one shard's forest and answers one block of queries from it; Spark keeps the best of all
-shards. The ascent has no budget of candidates. It stops when the hash functions' collision
-probability shows that the wanted recall is reached (Aumüller et al., 2019), whatever the data.
+All trees share their first bits, which split the vectors into ranges of bounded size
+(:mod:`~issuemill.llm.prefix_ranges`). A task builds the rest of the trees for one range and answers
+the queries that reach it; Spark keeps the best of all ranges.
+
+A query first descends a few trees of its likeliest ranges, to learn how near its neighbours are. It
+is then sent only to the ranges that could hold such neighbours. The ascent there has no budget of
+candidates. It stops when the hash functions' collision probability shows that the wanted recall is
+reached (Aumüller et al., 2019), whatever the data.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from typing import Any
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.group_ops import PandasCogroupedOps
 
+from issuemill.llm.prefix_ranges import likely_ranges
+from issuemill.llm.selection import stored_keys
 from issuemill.session import task_count
-from issuemill.sources.scratch import materialize_and_measure
+from issuemill.sources.scratch import materialize, materialize_and_measure
 
 TREES = 128
 HASH_BITS = 48
 RECALL = 0.92
 SHARD_ROWS = 16_384
-BLOCK_QUERIES = 16_384
+BLOCK_QUERIES = 65_536
+RANGE = ["length", "range"]
+# The share of the allowed misses that may lie in ranges which a query does not visit.
+ROUTING_SHARE = 0.25
+# The first look: how many ranges, ranked as for neighbours at this cosine, and with how much care.
+SCOUTED_RANGES, SCOUT_COSINE = 4, 0.9
+SCOUT_TREES, SCOUT_RECALL = 16, 0.3
 
 
 class PrefixForest:
@@ -33,15 +47,15 @@ class PrefixForest:
     The trees lie one after the other in a single array, with their number above the hash bits.
     """
 
-    def __init__(self, vectors: np.ndarray, seed: int = 0) -> None:
+    def __init__(self, vectors: np.ndarray, trees: int = TREES) -> None:
         scaled = vectors / np.abs(vectors).max()
         scaled /= np.linalg.norm(scaled, axis=1).max()
         padding = np.sqrt(np.maximum(0, 1 - (scaled**2).sum(axis=1)))
         self._vectors = scaled.astype(np.float32)
         # Twice the most by which rounding to single precision can move a cosine.
         self._margin = (vectors.shape[1] + 3) * np.finfo(np.float32).eps
-        shape = (TREES, vectors.shape[1] + 1, HASH_BITS)
-        self._planes = np.random.default_rng(seed).standard_normal(shape, np.float32)
+        shape = (trees, vectors.shape[1] + 1, HASH_BITS)
+        self._planes = np.random.default_rng(0).standard_normal(shape, np.float32)
         hashes = self._hashes(self._vectors, padding)
         order = hashes.argsort(axis=1)
         self._keys = np.take_along_axis(hashes, order, axis=1).ravel()
@@ -63,13 +77,13 @@ class PrefixForest:
         points = np.column_stack([vectors, padding]).astype(np.float32)
         place_values = 2.0 ** np.arange(HASH_BITS)
         strings = [(points @ planes > 0) @ place_values for planes in self._planes]
-        return np.array(strings, np.int64) + (np.arange(TREES)[:, None] << HASH_BITS)
+        return np.array(strings, np.int64) + (np.arange(len(strings))[:, None] << HASH_BITS)
 
     def _descend(self, keys: np.ndarray, k: int) -> int:
         """Find each tree's longest-prefix matches, and the depth that ``k`` of them reach."""
         after = np.searchsorted(self._keys, keys)
         differences = np.sort(self._keys.take([after - 1, after], mode="clip") ^ keys, axis=None)
-        return HASH_BITS - int(differences[min(k, TREES) - 1]).bit_length()
+        return HASH_BITS - int(differences[min(k, len(keys)) - 1]).bit_length()
 
     def _ascend(
         self, query: np.ndarray, keys: np.ndarray, k: int, recall: float
@@ -88,19 +102,19 @@ class PrefixForest:
             new = np.flatnonzero(is_seen != was_seen)
             rows = np.concatenate([rows, new])
             cosines = np.concatenate([cosines, self._vectors.take(new, axis=0) @ query])
-            enough = _sufficient_depth(cosines, k, recall)
+            enough = _sufficient_depth(cosines, k, recall, len(keys))
             if depth <= enough:
                 return rows, cosines
             # Nearer rows will turn up on the way and lengthen the sufficient prefix, so go halfway.
             depth -= max(1, (depth - enough) // 2)
 
 
-def _sufficient_depth(cosines: np.ndarray, k: int, recall: float) -> int:
+def _sufficient_depth(cosines: np.ndarray, k: int, recall: float, trees: int) -> int:
     """The longest prefix that a row as near as the k-th so far shares in some tree often enough."""
     if len(cosines) < k:
         return 0
     angle = math.acos(min(1.0, max(-1.0, np.partition(cosines, -k)[-k])))
-    per_tree = 1 - (1 - recall) ** (1 / TREES)
+    per_tree = 1 - (1 - recall) ** (1 / trees)
     return int(np.count_nonzero((1 - angle / math.pi) ** np.arange(1, HASH_BITS + 1) > per_tree))
 
 
@@ -120,59 +134,87 @@ def nearest_neighbours(
     null, empty, zero or not wholly finite, take no part. A repeated id counts once, with its least
     vector.
     """
-    vectors, n_vectors = _usable(vectors)
-    queries, n_queries = _usable(queries)
-    shards = max(1, math.ceil(n_vectors / shard_rows))
-    blocks = max(1, math.ceil(n_queries / block_queries))
-
-    def search_cell(block: pa.Table, shard: pa.Table) -> pa.Table:
-        return _search(block, shard, k, recall)
-
-    def cells(rows: DataFrame, shard: Column, block: Column) -> GroupedData:
-        keys = ["shard", "block", "length"]
-        placed = rows.select("*", shard.alias("shard"), block.alias("block"))
-        placed = placed.withColumn("length", F.size("embedding"))
-        return placed.repartition(task_count(rows.sparkSession), *keys).groupBy(*keys)
-
-    found = (
-        cells(queries, _each_of(shards), _one_of(blocks))
-        .cogroup(cells(vectors, _one_of(shards), _each_of(blocks)))
-        .applyInArrow(search_cell, "query_id bigint, vec_id bigint, score double")
-    )
+    vectors, measured = _usable(vectors)
+    queries, _ = _usable(queries)
+    bits = (math.ceil(max(measured["count"], 1) / shard_rows) - 1).bit_length()
+    miss = (1 - recall) * ROUTING_SHARE
+
+    def sent(rows: DataFrame, cosine: Column, **options: float) -> DataFrame:
+        ranges = likely_ranges(F.col("embedding"), cosine, bits, **options)
+        return rows.select("vec_id", "embedding", "length", F.explode(ranges).alias("range"))
+
+    def best(visits: DataFrame, trees: int, own_recall: float) -> DataFrame:
+        def search_cell(block: pa.Table, shard: pa.Table) -> pa.Table:
+            return _search(block, shard, k, own_recall, trees)
+
+        cells = _cells(materialize(visits), stored, block_queries, shard_rows)
+        return cells.applyInArrow(search_cell, "query_id bigint, vec_id bigint, score double")
+
+    stored = materialize(sent(vectors, F.lit(1)))
+    if 1 << bits <= SCOUTED_RANGES:
+        return _ranked(best(sent(queries, F.lit(None)), TREES, recall), k)
+    scouts = sent(queries, F.lit(SCOUT_COSINE), limit=SCOUTED_RANGES)
+    scouted = materialize(_ranked(best(scouts, SCOUT_TREES, SCOUT_RECALL), k))
+    worst = scouted.where(F.col("rank") == k).select(F.col("query_id").alias("vec_id"), "score")
+    least_cosine = F.try_divide("score", F.col("norm") * F.lit(measured["max_norm"]))
+    visits = sent(queries.join(worst, "vec_id", "left"), least_cosine, miss=miss)
+    found = best(visits, TREES, recall + miss).unionByName(scouted.drop("rank"))
+    return _ranked(found.distinct(), k)
+
+
+def _ranked(found: DataFrame, k: int) -> DataFrame:
     nearest_first = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     ranked = found.withColumn("rank", F.row_number().over(nearest_first))
     return ranked.where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
 
 
-def _usable(rows: DataFrame) -> tuple[DataFrame, int]:
+def _cells(
+    visits: DataFrame, stored: DataFrame, block_queries: int, shard_rows: int
+) -> PandasCogroupedOps:
+    """Each range's visitors with its vectors. A crowded range is cut into blocks or shards."""
+
+    def pieces(rows: DataFrame, size: int, name: str) -> DataFrame:
+        return rows.groupBy(RANGE).agg(F.ceil(F.count("*") / size).cast("int").alias(name))
+
+    def dealt(rows: DataFrame, own: str, other: str) -> GroupedData:
+        keys = [*RANGE, "shard", "block"]
+        return (
+            rows.join(sizes, RANGE)
+            .withColumn(own, F.pmod(F.xxhash64("vec_id"), F.col(f"{own}s")).cast("int"))
+            .withColumn(other, F.explode(F.sequence(F.lit(0), F.col(f"{other}s") - 1)))
+            .drop("shards", "blocks")
+            .repartition(task_count(rows.sparkSession), *keys)
+            .groupBy(*keys)
+        )
+
+    blocks = pieces(visits, block_queries, "blocks")
+    sizes = stored_keys(blocks.join(pieces(stored, shard_rows, "shards"), RANGE))
+    return dealt(visits, "block", "shard").cogroup(dealt(stored, "shard", "block"))
+
+
+def _usable(rows: DataFrame) -> tuple[DataFrame, dict[str, Any]]:
     embedding = F.col("embedding").cast("array<double>")
     is_finite = F.forall(embedding, lambda value: F.abs(value) < math.inf)
     is_nonzero = F.exists(embedding, lambda value: value != 0)
-    usable, measured = materialize_and_measure(
+    norm = F.aggregate("embedding", F.lit(0.0), F.hypot)
+    return materialize_and_measure(
         rows.where(F.col("vec_id").isNotNull() & is_finite & is_nonzero)
         .groupBy(F.col("vec_id").cast("bigint").alias("vec_id"))
-        .agg(F.min(embedding).alias("embedding")),
+        .agg(F.min(embedding).alias("embedding"))
+        .withColumns({"length": F.size("embedding"), "norm": norm}),
         count="count(*)",
+        max_norm="max(norm)",
     )
-    return usable, measured["count"]
-
-
-def _one_of(count: int) -> Column:
-    return F.pmod(F.xxhash64("vec_id"), count).cast("int")
-
-
-def _each_of(count: int) -> Column:
-    return F.explode(F.sequence(F.lit(0), F.lit(count - 1)))
 
 
-def _search(block: pa.Table, shard: pa.Table, k: int, recall: float) -> pa.Table:
+def _search(block: pa.Table, shard: pa.Table, k: int, recall: float, trees: int) -> pa.Table:
     """The best ``k`` of one shard for each query of one block."""
     found = [(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))]
     if len(block) and len(shard):
         ids, vectors = _as_matrix(shard)
         query_ids, queries = _as_matrix(block)
         # One more than k, because the shard may hold the query itself.
-        finalists = PrefixForest(vectors).search(queries, k + 1, recall)
+        finalists = PrefixForest(vectors, trees).search(queries, k + 1, recall)
         for query_id, query, rows in zip(query_ids, queries, finalists, strict=True):
             rows = rows[ids[rows] != query_id]
             # Summing from left to right gives equal vectors the same score on any machine.

@@ -3,9 +3,10 @@
 import math
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from issuemill.llm import jobs
+from issuemill.llm import jobs, neighbours
 from issuemill.llm.neighbours import PrefixForest, nearest_neighbours
 from tests.llm.corpora import with_clashing_columns
 from tests.support import tuples
@@ -45,6 +46,23 @@ def test_job_reaches_its_recall(spark, data_dir):
     assert recall_of(found, vectors, list(range(0, len(table), 20)), 20) >= 0.9
 
 
+def test_clustered_queries_visit_few_ranges_however_many_there_are(spark, monkeypatch):
+    visits, cells = [], neighbours._cells
+    monkeypatch.setattr(
+        neighbours, "_cells", lambda rows, *rest: visits.append(rows.count()) or cells(rows, *rest)
+    )
+    for size in (2000, 8000, 32_000):
+        rng = np.random.default_rng(size)
+        centres = np.repeat(rng.normal(size=(size // 40, 32)), 40, axis=0)
+        vectors = centres + rng.normal(0, 0.05, centres.shape)
+        vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+        rows = spark.createDataFrame(pa.table({"vec_id": range(size), "embedding": list(vectors)}))
+        found = nearest_neighbours(rows, rows.where("vec_id % 20 = 0"), 10, shard_rows=250)
+        assert recall_of(tuples(found), vectors, list(range(0, size, 20)), 10) >= 0.9
+        # There are 8, 32 and 128 ranges.
+        assert visits[-1] < 3 * size / 20
+
+
 def test_the_ascent_ends_early_where_neighbours_are_close(monkeypatch):
     rng = np.random.default_rng(1)
     vectors = np.repeat(rng.normal(size=(100, 32)), 40, axis=0) + rng.normal(0, 0.1, (4000, 32))
