@@ -21,6 +21,8 @@ WORD_CHARACTERS = r"a-zA-Z0-9\x{80}-\x{10FFFF}"
 # A benchmark with more distinct windows than this is joined by a shuffle instead.
 MAX_BROADCAST_HASHES = 10_000_000
 
+_DOCUMENT = ("doc_id", "text_hash", "n_words")
+
 
 def find_contamination(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW) -> DataFrame:
     """One row per document, repeated ones included, saying what it shares with the benchmark.
@@ -29,9 +31,22 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, window: int = WIND
     (those windows, as spans of word positions) and the sorted ``item_ids`` they come from. An item
     with a null id still causes hits, but is not listed. Other columns of the inputs are not read.
     """
+    items = _test_windows(benchmark, window).select(_digest(), "item_id").distinct()
+    # Each distinct window of a document fetches its items; the first takes the other columns along.
+    own = F.when(F.coalesce("number", F.lit(0)) == 0, F.struct("copies", "hits"))
+    # Clean documents have no window, and must not all meet under the null key.
+    spread = F.col("text_hash").cast("string").cast("binary")
     return (
         _findings(docs, benchmark, window)
-        .withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies"))))
+        .select("*", F.posexplode_outer("digests").alias("number", "digest"))
+        .select(*_DOCUMENT, F.coalesce("digest", spread).alias("digest"), own.alias("own"))
+        .join(materialize(items), "digest", "left")
+        .groupBy(*_DOCUMENT)
+        .agg(
+            F.any_value("own", True).alias("own"),
+            F.sort_array(F.collect_set("item_id")).alias("item_ids"),
+        )
+        .select("*", "own.hits", F.explode(F.sequence(F.lit(1), F.col("own.copies"))))
         .select(
             "doc_id", "n_words", covered_length(F.col("hits")).alias("n_hit"), "hits", "item_ids"
         )
@@ -77,19 +92,24 @@ def _test_windows(benchmark: DataFrame, window: int) -> DataFrame:
         benchmark.select("item_id", _words().alias("words"))
         .where(F.size("words") > 0)
         .withColumn("start", F.explode(starts))
-        .groupBy(F.slice("words", F.col("start"), window).alias("window"))
-        .agg(F.sort_array(F.collect_set("item_id")).alias("item_ids"))
-        .withColumn("hash", F.xxhash64("window"))
+        .select("item_id", F.slice("words", F.col("start"), window).alias("window"))
     )
 
 
+def _digest() -> Column:
+    return F.unhex(F.sha2(F.array_join("window", " "), 256)).alias("digest")
+
+
 def _findings(docs: DataFrame, benchmark: DataFrame, window: int) -> DataFrame:
     """The hits of each distinct document, in one scan.
 
     Each document also sends one row with the start -1, so that those without hits are counted too.
     """
+    windows = _test_windows(benchmark, window).select("window").distinct()
     tests, measured = materialize_and_measure(
-        _test_windows(benchmark, window), count="count(*)", lengths="collect_set(size(window))"
+        windows.select("window", F.xxhash64("window").alias("hash"), _digest()),
+        count="count(*)",
+        lengths="collect_set(size(window))",
     )
     hashes = tests.select("hash", F.lit(True).alias("is_listed")).distinct()
     if measured["count"] <= MAX_BROADCAST_HASHES:
@@ -110,10 +130,10 @@ def _findings(docs: DataFrame, benchmark: DataFrame, window: int) -> DataFrame:
     hit = F.struct(start, (start + F.size("window")).alias("end"))
     return (
         suspects.join(tests, ["hash", "window"], "left")
-        .groupBy("doc_id", "text_hash", "n_words")
+        .groupBy(*_DOCUMENT)
         .agg(
             F.count_if(~is_window).alias("copies"),
-            F.sort_array(F.collect_set(F.when(F.col("item_ids").isNotNull(), hit))).alias("hits"),
-            F.sort_array(F.array_distinct(F.flatten(F.collect_set("item_ids")))).alias("item_ids"),
+            F.sort_array(F.collect_set(F.when(F.col("digest").isNotNull(), hit))).alias("hits"),
+            F.collect_set("digest").alias("digests"),
         )
     )

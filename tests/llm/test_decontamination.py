@@ -1,4 +1,7 @@
-"""Benchmark decontamination, on hand-counted cases."""
+"""Benchmark decontamination, on hand-counted cases and against a plain search."""
+
+import random
+import re
 
 import pytest
 
@@ -49,6 +52,31 @@ def test_counts_per_document(spark, docs, monkeypatch, max_broadcast):
     assert "Python" not in plan_of(found)
 
 
+def test_counts_equal_a_plain_search_for_every_window(spark):
+    rng = random.Random(0)
+
+    def texts(count, longest):
+        parts = ["a ", "A,", "b ", "é-", "7\n", "c"]
+        return ["".join(rng.choices(parts, k=rng.randint(0, longest))) for _ in range(count)]
+
+    def words_in(text):
+        return re.findall("[a-z0-9é]+", text.lower())
+
+    rows, items, expected = texts(150, 40), texts(25, 12), []
+    for doc_id, words in enumerate(map(words_in, rows)):
+        hit, found = set(), set()
+        for item_id, item in enumerate(map(words_in, items)):
+            size = min(len(item), 4)
+            windows = [item[at : at + size] for at in range(len(item) - size + 1) if item]
+            for at in (at for at in range(len(words)) if words[at : at + size] in windows):
+                hit |= set(range(at, at + size))
+                found.add(item_id)
+        expected.append((doc_id, len(words), len(hit), sorted(found)))
+    listed = benchmark(spark, list(enumerate(items)))
+    found = find_contamination(documents(spark, enumerate(rows)), listed, window=4)
+    assert tuples(found.drop("hits")) == expected
+
+
 def test_dropping_leaves_exactly_the_clean_rows(spark, docs):
     kept = drop_contaminated(docs, benchmark(spark))
     assert kept.columns == docs.columns
