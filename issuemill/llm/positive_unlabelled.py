@@ -26,6 +26,7 @@ from pyspark.sql import DataFrame
 RAMPS = 2
 SCORE_BINS = 1024
 MAX_PASSES = 16
+ROWS_PER_TASK = 2_000_000
 TOLERANCE = 2e-4
 # Ridge penalties of the ranking and the final model. They fade as trusted examples are added.
 RANKING_RIDGE = 30.0
@@ -74,7 +75,7 @@ def fit(examples: DataFrame, n_features: int, n_rows: int, n_trusted: int) -> Ad
     width = 1 + n_features * RAMPS
     if not n_trusted:
         return AdditiveModel(np.r_[np.inf, np.zeros(width - 1)], prior=1.0)
-    tasks = examples.sparkSession.sparkContext.defaultParallelism
+    tasks = max(examples.sparkSession.sparkContext.defaultParallelism, n_rows // ROWS_PER_TASK)
     data = _Examples(examples.select("profile", "trusted").coalesce(tasks), n_trusted, n_rows)
     weights = _minimise(data.ranking_step, np.zeros(width))
     prior, boundary = data.best_bin(weights)

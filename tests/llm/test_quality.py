@@ -1,9 +1,14 @@
 """The positive-unlabelled quality classifier, by held-out accuracy."""
 
+import math
+import random
+from statistics import fmean
+
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from issuemill.llm import jobs
+from issuemill.llm import jobs, positive_unlabelled
 from issuemill.llm.quality import THRESHOLD, drop_low_quality, score_quality
 from tests.llm.corpora import ODD_ROWS, documents, prose, with_clashing_columns
 from tests.support import frame, plan_of, tuples
@@ -37,6 +42,37 @@ def test_prior_and_classes_are_found_without_any_negative_label(spark, n_junk):
     assert right >= 0.98 * len(unseen)
 
 
+@pytest.mark.parametrize(("prior", "is_clamped"), [(0.2, False), (1.0, True)])
+def test_risk_gradient_and_clamp_equal_their_definitions(spark, prior, is_clamped):
+    rng = random.Random(0)
+    rows = [(rng.randrange(200, 256), True) for _ in range(20)]
+    rows += [(rng.randrange(256), False) for _ in range(80)]
+
+    def acceptance(weights, only_trusted):
+        levels = (2 * level / 255 for level, is_trusted in rows if is_trusted or not only_trusted)
+        margins = (weights[0] + weights[1] * min(x, 1) + weights[2] * max(x - 1, 0) for x in levels)
+        return fmean(1 / (1 + math.exp(-margin)) for margin in margins)
+
+    def risk_of(weights):
+        on_negatives = acceptance(weights, False) - prior * acceptance(weights, True)
+        assert (on_negatives < 0) == is_clamped
+        penalty = (2e-5 + 0.1 / 20) * sum(weights**2) / 2
+        return prior * (1 - acceptance(weights, True)) + max(on_negatives, 0) + penalty
+
+    profiles = [(bytes([level]), is_trusted) for level, is_trusted in rows]
+    stored = spark.createDataFrame(profiles, "profile binary, trusted boolean")
+    examples, weights = positive_unlabelled._Examples(stored, 20, 100), np.array([-1.0, 0.5, 2.0])
+    risk, step = examples.risk_step(weights, prior)
+    assert risk == pytest.approx(risk_of(weights))
+    assert risk_of(weights + step / 1000) < risk
+
+    missed, accepted = examples._moments(weights, positive_unlabelled._sigmoid_loss)
+    for gradient, own in ((-missed.gradient, True), (accepted.gradient, False)):
+        nudged = [acceptance(weights + nudge, own) for nudge in 1e-7 * np.eye(3)]
+        slopes = (np.array(nudged) - acceptance(weights, own)) / 1e-7
+        assert gradient == pytest.approx(slopes, abs=1e-6)
+
+
 def test_odd_rows_all_get_a_score_that_depends_on_the_text_alone(spark):
     rows = corpus(100, 30) + ODD_ROWS + [(7000, prose(0, 200_000)), (7001, prose(0, 30))]
     docs = with_clashing_columns(documents(spark, rows), "score profile trusted")
