@@ -28,7 +28,8 @@ class PieceCounter:
     """Viterbi's algorithm that carries the best score and its piece count, but no back pointers.
 
     An Aho-Corasick automaton lists the matching pieces by their end, longest first. Only a strictly
-    better path replaces another, so a tie goes to the longest last piece, as in the tokenizers.
+    better path replaces another, so a tie goes to the longest last piece. Counts equal those of the
+    ``tokenizers`` library's Unigram model; sentencepiece's own unigram mode can differ slightly.
     """
 
     def __init__(self, scores: Mapping[str, float], byte_fallback: bool) -> None:

@@ -1,5 +1,6 @@
 """Personal data. Every name, address and number here is made up for the tests."""
 
+import math
 import random
 import re
 import time
@@ -11,7 +12,7 @@ from hypothesis import strategies as st
 
 from issuemill.llm.pii import find_personal_data, fit_span_classifier, redact_personal_data
 from issuemill.llm.pii_candidates import candidates_in
-from issuemill.llm.weak_supervision import estimate_accuracies
+from issuemill.llm.weak_supervision import _train, estimate_accuracies
 from tests.llm.corpora import ODD_ROWS, documents, ordered, prose, with_clashing_columns
 from tests.support import tuples
 
@@ -76,6 +77,25 @@ def test_expectation_maximisation_recovers_accuracies_without_labels():
     assert estimate_accuracies(patterns, counts) == pytest.approx(accuracies, abs=0.02)
 
 
+def test_the_classifier_minimises_its_loss_as_written_plainly():
+    rng, log_odds = random.Random(0), [1.5, 0.4, 0.9]
+    votes = [rng.choices([-1, 0, 1], k=3) for _ in range(200)]
+    features = [[rng.randrange(2) + (own[0] > 0), 3] for own in votes]
+
+    def loss(weights):
+        total = sum((w - start) ** 2 for w, start in zip(weights, log_odds + [0] * 4, strict=True))
+        for own, buckets in zip(votes, features, strict=True):
+            belief = math.tanh(np.dot(own, log_odds) / 2)
+            margin = np.dot(own, weights[:3]) + sum(weights[3 + bucket] for bucket in buckets)
+            total += 2 * abs(belief) * math.log1p(math.exp(-margin if belief > 0 else margin))
+        return total
+
+    by_vote, by_feature = _train(np.array(votes, float), features, np.array(log_odds))
+    weights = np.r_[by_vote, by_feature[:4]]
+    nudges = [*(0.02 * np.eye(7)), *(-0.02 * np.eye(7))]
+    assert all(loss(weights) < loss(weights + nudge) for nudge in nudges)
+
+
 def test_the_classifier_adds_spans_and_leaves_look_alikes(spark):
     cases = {
         "😀 mail ann@example.org from 10.0.0.7": [("email", "ann@example.org"), ("ip", "10.0.0.7")],
