@@ -19,33 +19,57 @@ from issuemill.llm.jobs import read_table, trusted_documents
 from issuemill.llm.near_duplicates import drop_near_duplicates
 from issuemill.llm.pii import redact_personal_data
 from issuemill.llm.quality import drop_low_quality
+from issuemill.llm.secret_scan import redact_secrets
 from issuemill.llm.sentence_pieces import ChunkTable
 from issuemill.session import build_session
-from issuemill.sources.scratch import materialize_alone, scratch_scope
+from issuemill.sources.scratch import materialize, materialize_alone, scratch_scope
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that the quality classifier rejects."""
+    """Drop the documents that the quality classifier rejects.
+
+    A null text is scored as an empty one, and a long one whole. Equal texts and repeated rows fare
+    alike, and a score at the threshold stays. All columns pass through, whatever their names and
+    nulls. Without a trusted document nothing goes, and an empty table stays empty.
+    """
     return drop_low_quality(docs, trusted_documents(spark, sf_dir))
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group of exact and near copies."""
+    """Keep one document of each group of exact and near copies.
+
+    The smallest id wins, and a null id only if there is no other; of repeated rows one stays. Null
+    and blank texts are copies of nothing, and long texts are compared whole. All columns pass
+    through, whatever their names and nulls, and an empty table stays empty.
+    """
     return drop_near_duplicates(docs)
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold a passage of the benchmark."""
+    """Drop the documents that hold a passage of the benchmark.
+
+    Null and empty texts stay, long ones are searched whole, and repeated rows fare alike. All
+    columns pass through, whatever their names and nulls, and an empty table stays empty.
+    """
     return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal data by tags, and bring ``n_chars`` up to date."""
-    return redact_personal_data(docs).withColumn("n_chars", F.length("text").cast("bigint"))
+    """Replace personal data, and then credentials, by tags, and bring ``n_chars`` up to date.
+
+    Null, empty and clean texts are unchanged, long ones are searched whole, and repeated rows fare
+    alike. Other columns pass through, whatever their names and nulls. An empty table stays empty.
+    """
+    redacted = redact_secrets(materialize(redact_personal_data(docs)))
+    return redacted.withColumn("n_chars", F.length("text").cast("bigint"))
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Add each document's SentencePiece ``ids`` and their number, ``n_tokens``."""
+    """Add each document's SentencePiece ``ids`` and their number, ``n_tokens``.
+
+    Null and empty texts have no ids, long ones are encoded whole, and repeated rows stay. Columns
+    of those two names are replaced, and all others pass through. An empty table stays empty.
+    """
     encoded = ChunkTable.of(docs).encode(docs)
     return encoded.withColumn("n_tokens", F.size("ids").cast("bigint"))
 
@@ -60,13 +84,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the ``documents`` of a folder.
-
-    Each stage takes a null text as an empty one and leaves it null, reads long texts whole, and
-    turns an empty table into an empty table. Nulls elsewhere and further columns pass through,
-    except that ``n_chars``, ``ids`` and ``n_tokens`` are replaced. Repeated rows fare alike until
-    deduplication keeps one of them; among copies, the smallest id wins.
-    """
+    """Apply all stages, in order, to the ``documents`` of a folder."""
     docs = read_table(spark, sf_dir, "documents")
     for _, stage in STAGES:
         docs = materialize_alone(spark, partial(stage, spark, docs, sf_dir))
