@@ -8,7 +8,7 @@ import pytest
 import corpus_pipeline
 from issuemill.llm import jobs, jobs_sql
 from tests.llm import test_pii, test_secret_scan
-from tests.llm.corpora import ODD_ROWS, prose
+from tests.llm.corpora import ODD_ROWS, documents, prose, with_clashing_columns
 from tests.llm.test_quality import corpus
 from tests.llm.test_tokens import TOKENIZER
 from tests.support import arrow_table, assert_matches_sql
@@ -78,8 +78,8 @@ def test_round_trip_digests(spark, source):
 
 
 def test_every_stage_of_the_pipeline_takes_effect(spark, tmp_path):
-    # The address and the benchmark item are made up for the test.
-    private, item = f"{prose(500, 80)} ann@example.org", prose(501, 15)
+    # The address, the password and the benchmark item are made up for the test.
+    private, item = f"{prose(500, 80)} ann@example.org secret: opensesame", prose(501, 15)
     planted = [(2000, prose(80, 111)), (2001, f"{prose(502, 70)} {item}"), (2002, private)]
     folder = write_corpus(
         tmp_path,
@@ -89,7 +89,7 @@ def test_every_stage_of_the_pipeline_takes_effect(spark, tmp_path):
     )
     rows = sorted(corpus_pipeline.run(spark, folder).collect())
     assert [row.doc_id for row in rows] == [*range(300), 2002]
-    assert rows[-1].text == f"{prose(500, 80)} [EMAIL]"
+    assert rows[-1].text == f"{prose(500, 80)} [EMAIL] [ASSIGN]"
     for row in rows:
         assert row.ids == TOKENIZER.encode(row.text)
         assert (row.n_chars, row.score) == (len(row.text), "own")
@@ -101,3 +101,13 @@ def test_the_pipeline_keeps_each_odd_row_once(spark, tmp_path, rows):
     assert len(found) == len(set(rows))
     assert {(row.doc_id, row.text) for row in found} == set(rows)
     assert all(row.n_tokens == len(TOKENIZER.encode(row.text or "")) for row in found)
+
+
+@pytest.mark.parametrize(("name", "stage"), corpus_pipeline.STAGES)
+def test_each_stage_copes_with_clashing_columns(spark, tmp_path, name, stage):
+    names = "ids n_tokens score profile node text_hash hits secrets personal_data slice rows bucket"
+    docs = with_clashing_columns(documents(spark, ODD_ROWS), names)
+    found = stage(spark, docs, write_corpus(tmp_path)).collect()
+    assert {(row.doc_id, row.text) for row in found} == set(ODD_ROWS)
+    kept = names.split()[2:] if name == "sentence_pieces" else names.split()
+    assert all(row[column] == column for row in found for column in kept)
