@@ -10,7 +10,7 @@ import math
 import posixpath
 import re
 from collections.abc import Iterator, Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from typing import Any, NamedTuple
 from urllib.parse import quote
 
@@ -32,18 +32,24 @@ _PIECE = pa.schema(
     }
 )
 _FILE_SUMMARY = (
-    "table string, row_count bigint, size_bytes bigint, columns array<string>, types string, "
-    "checksum bigint"
+    "table string, row_count bigint, size_bytes bigint, columns array<string>, "
+    "fields array<string>, types string, checksum bigint"
 )
 
 
 @dataclass(frozen=True)
 class TableSummary:
-    """What the files of a table hold. ``types`` has a digest of each distinct schema among them."""
+    """What the files of a table hold.
+
+    ``columns`` includes those of its partitions, and ``fields`` spells out a file's Arrow schema.
+    ``types`` has a digest of each distinct Parquet schema among the files.
+    """
 
     row_count: int
     size_bytes: int
     columns: list[str]
+    # Another version of Arrow may spell the same schema differently.
+    fields: list[str] = field(compare=False)
     types: list[str]
     checksum: int
 
@@ -129,7 +135,7 @@ def _run(
         .mapInArrow(work, _FILE_SUMMARY)
         .groupBy("table")
         .agg(
-            *(F.sum("row_count"), F.sum("size_bytes"), F.max("columns")),
+            *(F.sum("row_count"), F.sum("size_bytes"), F.max("columns"), F.max("fields")),
             *(F.sort_array(F.collect_set("types")), F.sum("checksum")),
         )
     )

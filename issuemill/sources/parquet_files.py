@@ -73,10 +73,12 @@ def describe(uri: str) -> dict[str, Any]:
         stream.seek(0)
         while chunk := stream.read(BUFFER_BYTES):
             checksum = zlib.crc32(chunk, checksum)
+        schema = footer.schema.to_arrow_schema()
         return {
             "row_count": footer.num_rows,
             "size_bytes": stream.size(),
-            "columns": footer.schema.to_arrow_schema().names,
+            "columns": schema.names,
+            "fields": [f"{field.name}: {field.type}" for field in schema],
             "types": _types(footer),
             "checksum": checksum,
         }

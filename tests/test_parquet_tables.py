@@ -104,6 +104,8 @@ def test_types_that_spark_lacks_come_back_equal(spark, source):
     for name in ("odd.parquet", "none.parquet"):
         assert pq.read_table(staging / name) == pq.read_table(source / name)
     assert pq.read_table(staging / "odd.parquet").schema == FOREIGN_TYPES.schema
+    manifest = (staging.parent / "backups" / CURRENT / "manifest.json").read_text()
+    assert "zoned: timestamp[us, tz=Europe/Lisbon]" in manifest
 
 
 def test_types_outlast_a_restore_and_a_second_backup(spark, source, tmp_path):
