@@ -72,13 +72,12 @@ class CatalogStore:
     def staged(self, tables: Mapping[str, DataFrame]) -> Iterator[dict[str, DataFrame]]:
         """Write replacements and yield them for checking; publish them unless the block raises."""
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self._database}")
-        root = Location(self.spark, self.spark.catalog.getDatabase(self._database).locationUri)
         with ExitStack() as cleanup:
             unpublished, folders = {}, {}
             for name in tables:
                 self._settle(name)
                 unpublished[name] = cleanup.enter_context(ExitStack())
-                new_folder = root.entry(f"{name}.versions").new_folder("rows")
+                new_folder = self._versions(name).new_folder("rows")
                 folders[name] = unpublished[name].enter_context(new_folder)
                 cleanup.callback(self._settle, name)
 
@@ -92,6 +91,19 @@ class CatalogStore:
                 unpublished[name].close()
                 self._publish(name, folders[name])
 
+    def unused_folders(self, name: str) -> list[str]:
+        """Folders of earlier versions and killed runs, for a retention policy to remove.
+
+        Ask while no job writes the table: a write in progress is not in use yet either.
+        """
+        versions = self._versions(name)
+        used = Location(self.spark, self._described(name)["location"]).name
+        return [(versions / child).path for child in versions.children() if child != used]
+
+    def _versions(self, name: str) -> Location:
+        root = Location(self.spark, self.spark.catalog.getDatabase(self._database).locationUri)
+        return root.entry(f"{name}.versions")
+
     def _qualified(self, name: str) -> str:
         return f"{self._database}.{quote_name(name)}"
 
@@ -120,7 +132,7 @@ class CatalogStore:
         if self.exists(previous) and not self.exists(name):
             self._rename(previous, name)
         for helper in filter(self.exists, (previous, STAGED.format(name))):
-            kind = self._shape(helper)["type"]
+            kind = self._described(helper)["type"]
             if kind == "MANAGED":
                 kept = f"{name}__replaced_{uuid.uuid4().hex[:8]}"
                 log.warning("dropping the earlier %s would delete its files; see %s", name, kept)
@@ -130,10 +142,12 @@ class CatalogStore:
                 self.spark.sql(f"DROP {keyword} {self._qualified(helper)}")
 
     def _rename(self, old: str, new: str) -> None:
-        keyword = "VIEW" if self._shape(old)["type"] == "VIEW" else "TABLE"
+        keyword = "VIEW" if self._described(old)["type"] == "VIEW" else "TABLE"
         self.spark.sql(f"ALTER {keyword} {self._qualified(old)} RENAME TO {self._qualified(new)}")
 
-    def _shape(self, name: str) -> dict[str, Any]:
+    def _shape(self, name: str) -> list[Any]:
+        return list(map(self._described(name).get, SHAPE))
+
+    def _described(self, name: str) -> dict[str, Any]:
         [[text]] = self.spark.sql(f"DESCRIBE EXTENDED {self._qualified(name)} AS JSON").collect()
-        described = json.loads(text)
-        return {part: described.get(part) for part in SHAPE}
+        return json.loads(text)

@@ -56,6 +56,8 @@ def test_a_table_that_keeps_its_columns_is_never_missing(spark, database):
         store.replace_table("users", store.read("users").selectExpr("id + 1 AS id"))
     assert tuples(spark.newSession().table(f"{database}.users")) == [(1,), (2,), (3,)]
     assert tuples(before) == [(0,), (1,), (2,)]
+    [unused] = store.unused_folders("users")
+    assert Path(unused).name == Path(before.inputFiles()[0]).parent.name
 
 
 def test_a_failed_write_leaves_the_old_tables_and_nothing_else(spark, database):
