@@ -23,8 +23,12 @@ from issuemill.sources.scratch import materialize, materialize_and_measure
 from issuemill.sources.small_tables import collect_configuration
 
 MAX_OUTLINE_BYTES = 32 << 20
-# Lines may be a megabyte each, so the writer must look at the size of a row group after each.
-LONG_ROWS = {"parquet.block.size": str(16 << 20), "parquet.page.size.row.check.min": "1"}
+# Lines of a megabyte follow short ones, so the writer must look at its row group's size often.
+LONG_ROWS = {
+    "parquet.block.size": str(16 << 20),
+    "parquet.page.size.row.check.min": "1",
+    "parquet.page.size.row.check.max": "4",
+}
 
 _HEAD = (
     rf"(?i)\A\s*(?:INSERT|REPLACE)(?:\s+(?:DELAYED|IGNORE))*\s+INTO\s+({NAME})\s*"
