@@ -174,9 +174,12 @@ def resolve_references(
 ) -> DataFrame:
     """Add ``found`` and ``label`` for the user or version whose id is in ``int_value``.
 
-    One join serves all fields of both formats.
+    One join serves all fields of both formats. Cells that point nowhere are spread by their owner.
     """
-    key = {"target_type": target_type(fields), "target_id": F.col("int_value")}
+    key = {
+        "target_type": F.when(F.expr("int_value IS NOT NULL"), target_type(fields)),
+        "target_id": F.expr("coalesce(int_value, owner_id)"),
+    }
     return (
         cells.withColumns(key)
         .join(targets.withColumn("found", F.lit(True)), list(key), "left")

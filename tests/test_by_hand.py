@@ -21,6 +21,12 @@ EXPECTED = {
         (6, 3, 1, 1, 1, 13, 11, 2, "no_transition"),
         (7, 4, 1, 2, 1, 11, 12, None, "wrong_person"),
     ],
+    "stream_permission_summary": [
+        (1, 1, "custom", 2, 4, 4, 4),
+        (1, 1, "custom", 3, 0, 0, 0),
+        (1, 1, "standard", 2, 3, 3, 3),
+        (1, 1, "standard", 3, 3, 3, 2),
+    ],
     "reopened_issues": [
         (1, 1, 1, 1, 0, 0, 0, 0.0),
         (2, 1, 2, 1, 0, 1, 1, 1.0),
@@ -169,6 +175,7 @@ EXPECTED = {
 PARTS = {
     "issue_counts_cube": "tracker_id IS NULL AND status_id IS NULL",
     "permission_rule_sources": "f_id IN (2, 3)",
+    "stream_permission_summary": "r_id IN (1, 3) AND f_id IN (2, 3)",
 }
 
 

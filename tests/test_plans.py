@@ -94,7 +94,9 @@ def test_a_cell_in_many_files_is_merged_in_two_steps(spark, odd_dir, tmp_path, m
     assert tuples(salted) == in_one_step
     plan = plan_of(salted)
     assert re.search(r"Exchange hashpartitioning\(.*_salt.*\n.*WindowGroupLimit.*Partial", plan)
-    assert len(re.findall("FileScan.*scattered", plan)) == 1
+    # One scan is for the heavy owner alone, and one for all others.
+    tests = re.findall(r"FileScan.*scattered.*?(Not\()?EqualTo\(customized_id,1\)", plan)
+    assert sorted(tests) == ["", "Not("] and len(re.findall("FileScan.*scattered", plan)) == 2
 
 
 def test_a_hot_lookup_key_is_split(spark):
