@@ -37,7 +37,8 @@ from issuemill.sources.scratch import materialize_and_measure
 MAX_BROADCAST_BYTES = 16 << 20
 # Chunks, their positions and their ids take many times the memory of the texts they come from.
 SLICE_BYTES = 2 << 20
-BUCKET_BYTES = 1 << 20
+BUCKET_BYTES, BUCKETS_PER_TASK = 2 << 20, 16
+ZSTD_LEVEL = 3
 IDS = pa.list_(pa.int32())
 ENTRY = pa.schema({"chunk": pa.string(), "ids": IDS})
 # Appended to a serialized model, this switches off its character map, its leading marker and its
@@ -46,7 +47,7 @@ NO_NORMALIZATION = b"\x1a\x06\x12\x00\x18\x00\x20\x00"
 
 # A message between a slice and a bucket holds many chunks or their ids, one after the other.
 _REQUEST = "slice binary, bucket bigint, chunks string, lengths array<int>"
-_ANSWER = "slice binary, bucket bigint, ids array<int>, lengths array<int>"
+_ANSWER = "slice binary, bucket bigint, ids binary, lengths array<int>"
 _BYTE_HASHES = np.array([xxhash.xxh32_intdigest(bytes([byte])) for byte in range(256)], np.uint32)
 
 
@@ -58,7 +59,7 @@ class ChunkTable:
     texts and repeated rows are encoded like any other, and other columns pass through.
     """
 
-    codec: Broadcast
+    codec: _Codec
     entries: Broadcast
     buckets: int
 
@@ -68,10 +69,10 @@ class ChunkTable:
     ) -> ChunkTable:
         """The table for a corpus. ``max_bytes`` only decides which chunks are broadcast."""
         context = docs.sparkSession.sparkContext
-        codec = context.broadcast(_Codec(read_model(model_path)))
+        codec = _Codec(context.broadcast(read_model(model_path)))
 
         def segment(slices: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            return map(codec.value.segment, slices)
+            return map(codec.segment, slices)
 
         counts, measured = materialize_and_measure(_count_chunks(docs, codec), bytes="sum(bytes)")
         ids = over_slices(F.col("chunk"), segment, "array<int>", SLICE_BYTES)
@@ -101,14 +102,15 @@ class ChunkTable:
                 return pa.table({})
             rows = pa.ipc.open_stream(packed["rows"][0].as_buffer()).read_next_batch()
             ids = _Slice(self, rows).ids(answers.sort_by("bucket"))
-            decoded = [self.codec.value.decode(ids)] if "decoded" in added.names else []
+            decoded = [self.codec.decode(ids)] if "decoded" in added.names else []
             return pa.table([*rows.columns, ids, *decoded], [*rows.column_names, *added.names])
 
         def answer(requests: pa.Table) -> pa.Table:
             return self._answer(requests)
 
         def dealt(rows: DataFrame, key: str) -> GroupedData:
-            return rows.repartition(task_count(rows.sparkSession), key).groupBy(key)
+            tasks = max(task_count(rows.sparkSession), self.buckets // BUCKETS_PER_TASK)
+            return rows.repartition(tasks, key).groupBy(key)
 
         requests = dealt(docs.mapInArrow(self._requests, _REQUEST), "bucket")
         answers = dealt(requests.applyInArrow(answer, _ANSWER), "slice")
@@ -135,13 +137,15 @@ class ChunkTable:
         content = pa.py_buffer("".join(requests["chunks"].to_pylist()).encode())
         chunks = pa.StringArray.from_buffers(len(offsets) - 1, pa.py_buffer(offsets), content)
         distinct = chunks.dictionary_encode()
-        ids = self.codec.value.segment(distinct.dictionary).take(distinct.indices)
+        ids = self.codec.segment(distinct.dictionary).take(distinct.indices)
         bounds = _offsets(lengths.value_lengths())
+        narrow = ids.values.to_numpy().astype(self.codec.id_type)
+        cuts = ids.offsets.to_numpy()[bounds[1:-1]]
         return pa.table(
             {
                 "slice": requests["slice"],
                 "bucket": requests["bucket"],
-                "ids": pa.ListArray.from_arrays(ids.offsets.take(bounds), ids.values),
+                "ids": [own.tobytes() for own in np.split(narrow, cuts)],
                 "lengths": pa.ListArray.from_arrays(bounds, ids.value_lengths()),
             }
         )
@@ -149,10 +153,10 @@ class ChunkTable:
 
 def decode(rows: DataFrame, model_path: str | None = None) -> DataFrame:
     """Add the ``decoded`` text of each row's ``ids``. Null ids are skipped; no ids give no text."""
-    codec = rows.sparkSession.sparkContext.broadcast(_Codec(read_model(model_path)))
+    codec = _Codec(rows.sparkSession.sparkContext.broadcast(read_model(model_path)))
 
     def process(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        return map(codec.value.decode, batches)
+        return map(codec.decode, batches)
 
     ids = F.coalesce(F.array_compact("ids"), F.array()).cast("array<int>")
     return rows.withColumn("decoded", F.arrow_udf(process, "string")(ids))
@@ -160,17 +164,22 @@ def decode(rows: DataFrame, model_path: str | None = None) -> DataFrame:
 
 @dataclass
 class _Codec:
-    """A serialized model, which each worker loads once."""
+    """A serialized model, which a task loads when it first needs it."""
 
-    model: bytes
+    model: Broadcast
 
     @cached_property
     def tokenizer(self) -> SentencePieceProcessor:
-        return SentencePieceProcessor(model_proto=self.model)
+        return SentencePieceProcessor(model_proto=self.model.value)
+
+    @property
+    def id_type(self) -> np.dtype:
+        """The narrowest type that holds every id."""
+        return np.min_scalar_type(self.tokenizer.vocab_size())
 
     @cached_property
     def _segmenter(self) -> SentencePieceProcessor:
-        return SentencePieceProcessor(model_proto=self.model + NO_NORMALIZATION)
+        return SentencePieceProcessor(model_proto=self.model.value + NO_NORMALIZATION)
 
     def segment(self, chunks: pa.Array) -> pa.ListArray:
         parts = [pa.array([], IDS)]
@@ -189,7 +198,7 @@ class _Slice:
     """Some texts as positions of distinct chunks. Those not broadcast are ``wanted``, by bucket."""
 
     def __init__(self, table: ChunkTable, rows: pa.RecordBatch) -> None:
-        self._codec, entries = table.codec.value, table.entries.value
+        self._codec, entries = table.codec, table.entries.value
         chunks, self._bounds = split_into_chunks(self._codec.tokenizer, _texts(rows))
         coded = chunks.dictionary_encode()
         # The entries probe the chunks, so the broadcast needs no index.
@@ -206,8 +215,9 @@ class _Slice:
 
     def ids(self, answers: pa.Table) -> pa.ListArray:
         if len(answers):
-            ids, lengths = (answers[name].combine_chunks().flatten() for name in ("ids", "lengths"))
-            answered = pa.ListArray.from_arrays(_offsets(lengths), ids)
+            ids = np.frombuffer(b"".join(answers["ids"].to_pylist()), self._codec.id_type)
+            offsets = _offsets(answers["lengths"].combine_chunks().flatten())
+            answered = pa.ListArray.from_arrays(offsets, ids.astype(np.int32))
         else:
             answered = self._codec.segment(self.wanted)
         by_position = pa.concat_arrays([*self._known_ids, answered]).take(self._positions)
@@ -240,7 +250,7 @@ def _named_slices(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[bytes, pa
 
 
 def _packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    options = pa.ipc.IpcWriteOptions(compression="zstd", use_threads=False)
+    options = pa.ipc.IpcWriteOptions(compression=pa.Codec("zstd", ZSTD_LEVEL), use_threads=False)
     for name, rows in _named_slices(batches):
         block = pa.BufferOutputStream()
         with pa.ipc.new_stream(block, rows.schema, options=options) as writer:
@@ -248,7 +258,7 @@ def _packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch({"slice": [name], "rows": [block.getvalue().to_pybytes()]})
 
 
-def _count_chunks(docs: DataFrame, codec: Broadcast) -> DataFrame:
+def _count_chunks(docs: DataFrame, codec: _Codec) -> DataFrame:
     """The ``uses`` of the chunks that recur within a slice, which all common ones do.
 
     A row without a chunk has the ``bytes`` that slices would request if nothing were broadcast.
@@ -256,7 +266,7 @@ def _count_chunks(docs: DataFrame, codec: Broadcast) -> DataFrame:
 
     def count_in_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for texts in text_slices(map(_texts, batches), SLICE_BYTES):
-            every, _ = split_into_chunks(codec.value.tokenizer, texts)
+            every, _ = split_into_chunks(codec.tokenizer, texts)
             chunks, uses = every.value_counts().flatten()
             counts = pa.record_batch(
                 {"chunk": chunks, "uses": uses, "bytes": pa.nulls(len(uses), pa.int64())}

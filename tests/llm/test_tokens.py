@@ -2,7 +2,6 @@
 
 import dataclasses
 import random
-from types import SimpleNamespace
 
 import pytest
 from hypothesis import given, settings
@@ -99,7 +98,7 @@ def test_each_distinct_chunk_is_segmented_once_far_beyond_the_broadcast(spark, m
     rows = [(n, " ".join(random.Random(n % 70).choices(words, k=500))) for n in range(100)]
     docs = materialize(documents(spark, rows))
     table = ChunkTable.of(docs, max_bytes=2000)
-    counting = dataclasses.replace(table, codec=SimpleNamespace(value=CountingCodec(MODEL)))
+    counting = dataclasses.replace(table, codec=CountingCodec(table.codec.model))
     assert all(row.ids == TOKENIZER.encode(row.text) for row in counting.encode(docs).collect())
     distinct = {word for _, text in rows for word in text.split()}
     assert 0 < len(table.entries.value) < len(distinct) / 100
