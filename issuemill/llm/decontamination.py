@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from issuemill.llm.columns import ascii_lower, same_document, text_hash, whole_text
-from issuemill.llm.selection import without_listed
+from issuemill.llm.selection import stored_keys, without_listed
 from issuemill.llm.spans import covered_length, replace_spans
 from issuemill.sources.scratch import materialize, materialize_and_measure
 
@@ -31,16 +31,16 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, window: int = WIND
     (those windows, as spans of word positions) and the sorted ``item_ids`` they come from. An item
     with a null id still causes hits, but is not listed. Other columns of the inputs are not read.
     """
-    items = _test_windows(benchmark, window).select(_digest(), "item_id").distinct()
+    found, tests = _findings(docs, benchmark, window)
+    items = _test_windows(benchmark, window).join(tests, "window").select("test", "item_id")
     # Each distinct window of a document fetches its items; the first takes the other columns along.
-    own = F.when(F.coalesce("number", F.lit(0)) == 0, F.struct("copies", "hits"))
+    own = F.when(F.coalesce("place", F.lit(0)) == 0, F.struct("copies", "hits"))
     # Clean documents have no window, and must not all meet under the null key.
-    spread = F.col("text_hash").cast("string").cast("binary")
+    no_test = -1 - F.shiftrightunsigned("text_hash", 1)
     return (
-        _findings(docs, benchmark, window)
-        .select("*", F.posexplode_outer("digests").alias("number", "digest"))
-        .select(*_DOCUMENT, F.coalesce("digest", spread).alias("digest"), own.alias("own"))
-        .join(materialize(items), "digest", "left")
+        found.select("*", F.posexplode_outer("tests").alias("place", "test"))
+        .select(*_DOCUMENT, F.coalesce("test", no_test).alias("test"), own.alias("own"))
+        .join(stored_keys(items.distinct()), "test", "left")
         .groupBy(*_DOCUMENT)
         .agg(
             F.any_value("own", True).alias("own"),
@@ -76,8 +76,8 @@ def cut_contaminated(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW
 
 
 def _contaminated(docs: DataFrame, benchmark: DataFrame, window: int) -> DataFrame:
-    found = _findings(docs, benchmark, window).where(F.size("hits") > 0)
-    return found.select("doc_id", "text_hash", "hits")
+    found, _ = _findings(docs, benchmark, window)
+    return found.where(F.size("hits") > 0).select("doc_id", "text_hash", "hits")
 
 
 def _words() -> Column:
@@ -96,18 +96,15 @@ def _test_windows(benchmark: DataFrame, window: int) -> DataFrame:
     )
 
 
-def _digest() -> Column:
-    return F.unhex(F.sha2(F.array_join("window", " "), 256)).alias("digest")
-
-
-def _findings(docs: DataFrame, benchmark: DataFrame, window: int) -> DataFrame:
-    """The hits of each distinct document, in one scan.
+def _findings(docs: DataFrame, benchmark: DataFrame, window: int) -> tuple[DataFrame, DataFrame]:
+    """The hits of each distinct document, in one scan, and the windows by their ``test`` number.
 
     Each document also sends one row with the start -1, so that those without hits are counted too.
     """
-    windows = _test_windows(benchmark, window).select("window").distinct()
+    hashed = F.xxhash64("window").alias("hash")
+    windows = _test_windows(benchmark, window).select("window", hashed).distinct()
     tests, measured = materialize_and_measure(
-        windows.select("window", F.xxhash64("window").alias("hash"), _digest()),
+        windows.withColumn("test", F.monotonically_increasing_id()),
         count="count(*)",
         lengths="collect_set(size(window))",
     )
@@ -133,7 +130,7 @@ def _findings(docs: DataFrame, benchmark: DataFrame, window: int) -> DataFrame:
         .groupBy(*_DOCUMENT)
         .agg(
             F.count_if(~is_window).alias("copies"),
-            F.sort_array(F.collect_set(F.when(F.col("digest").isNotNull(), hit))).alias("hits"),
-            F.collect_set("digest").alias("digests"),
+            F.sort_array(F.collect_set(F.when(F.col("test").isNotNull(), hit))).alias("hits"),
+            F.collect_set("test").alias("tests"),
         )
     )
