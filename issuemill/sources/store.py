@@ -81,14 +81,19 @@ class TableStore:
         return Version(**file.read_json())
 
     def read(
-        self, name: str, keys: DataFrame | None = None, *, owner_types: Sequence[str] = ()
+        self,
+        name: str,
+        keys: DataFrame | None = None,
+        *,
+        version: Version | None = None,
+        owner_types: Sequence[str] = (),
     ) -> DataFrame:
-        """The current rows, which the DataFrame keeps showing after later writes.
+        """The rows of the current or a given version, which later writes do not change.
 
         ``keys`` picks rows by their key before changes are laid over them, which is much cheaper
         than joining afterwards. ``owner_types`` allows skipping the partitions of other owners.
         """
-        version = self.version(name)
+        version = version or self.version(name)
 
         def picked(rows: DataFrame) -> DataFrame:
             return rows if keys is None else rows.join(keys, keys.columns, "left_semi")

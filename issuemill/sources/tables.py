@@ -17,7 +17,7 @@ from issuemill.sources.clustering import VALUES_TABLE
 from issuemill.sources.files import Location, is_hidden
 from issuemill.sources.parquet import SUFFIX, read_parquet, table_name
 from issuemill.sources.schemas import SCHEMAS, column_types, require_columns
-from issuemill.sources.store import TableStore
+from issuemill.sources.store import TableStore, Version
 
 # A table exactly as its source holds it: Parquet files, or else rows.
 Original = Location | DataFrame
@@ -79,14 +79,16 @@ class FolderTables(Tables):
         super().__init__(spark)
         self._published = TableStore(spark, folder)
         self._folder = self._published.root
+        self._versions: dict[str, Version | None] = {}
         self._whole: dict[str, DataFrame] = {}
         self._declared: dict[str, DataFrame] = {}
 
     def scan_table(self, name: str) -> DataFrame:
         if name not in self._whole:
+            version = self._version(name)
             self._whole[name] = (
-                self._published.read(name)
-                if self._published.exists(name)
+                self._published.read(name, version=version)
+                if version
                 else read_parquet(self._locate(name))
             )
         return self._whole[name]
@@ -97,9 +99,9 @@ class FolderTables(Tables):
         return self._declared[name]
 
     def values_of(self, *owner_types: str) -> DataFrame:
-        if not self._published.exists(VALUES_TABLE):
+        if not (version := self._version(VALUES_TABLE)):
             return super().values_of(*owner_types)
-        pruned = self._published.read(VALUES_TABLE, owner_types=owner_types)
+        pruned = self._published.read(VALUES_TABLE, version=version, owner_types=owner_types)
         return _as_declared(VALUES_TABLE, pruned)
 
     def original(self, name: str) -> Original:
@@ -132,6 +134,12 @@ class FolderTables(Tables):
         # The file source refuses a single file, but takes a pattern that matches one, or a folder.
         return reader.parquet(f"{folder.pattern}/{{{','.join(parts)}}}")
 
+    def _version(self, name: str) -> Version | None:
+        if name not in self._versions:
+            is_published = self._published.exists(name)
+            self._versions[name] = self._published.version(name) if is_published else None
+        return self._versions[name]
+
     def _locate(self, name: str) -> Location:
         if (usual := self._folder / f"{name}{SUFFIX}").exists():
             return usual
