@@ -125,7 +125,7 @@ def _findings(docs: DataFrame, benchmark: DataFrame, window: int) -> tuple[DataF
         .where(F.col("is_listed") | ~is_window)
     )
     hit = F.struct(start, (start + F.size("window")).alias("end"))
-    return (
+    found = (
         suspects.join(tests, ["hash", "window"], "left")
         .groupBy(*_DOCUMENT)
         .agg(
@@ -134,3 +134,4 @@ def _findings(docs: DataFrame, benchmark: DataFrame, window: int) -> tuple[DataF
             F.collect_set("test").alias("tests"),
         )
     )
+    return found, tests
