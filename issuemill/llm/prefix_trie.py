@@ -1,8 +1,8 @@
 """The trie of the turns that conversations begin with, and what sharing those turns saves.
 
 A node is a distinct sequence of first turns, named by a 128-bit hash of that sequence. Texts are
-reduced to digests where they are read, so building the trie shuffles a few numbers per turn. Totals
-over subtrees come from :mod:`~issuemill.llm.centroids`.
+reduced to digests where they are read, so building the trie shuffles a few numbers per turn. Below
+the root lies one tree per first turn, whose totals come from :mod:`~issuemill.llm.centroids`.
 """
 
 from __future__ import annotations
@@ -54,12 +54,18 @@ class PrefixTrie:
         starts = ids.distinct().withColumns({"depth": F.lit(0), "n_words": F.lit(0)})
         paths = _paths(numbered.unionByName(starts, allowMissingColumns=True))
         nodes = _nodes(paths)
-        totalled = subtree_totals(
-            nodes.drop("salts").withColumn("component", F.lit(b"")),
-            paths,
-            max_task_nodes,
-            n_leaves=F.col("n_children") == 0,
-            saved_tokens=(F.col("n_convs") - 1) * F.col("n_words"),
+        measures = {
+            "n_leaves": (F.col("n_children") == 0).cast("bigint"),
+            "saved_tokens": (F.col("n_convs") - 1) * F.col("n_words"),
+        }
+        forest = nodes.where("depth > 0").drop("salts")
+        root = nodes.select(
+            F.any_value(F.when(F.col("depth") == 0, F.struct("*")), True).alias("root"),
+            *(F.sum(measure).alias(name) for name, measure in measures.items()),
+        )
+        trees = subtree_totals(forest, paths.drop("component"), max_task_nodes, **measures)
+        totalled = trees.unionByName(
+            root.where("root IS NOT NULL").select("root.*", *measures), allowMissingColumns=True
         )
         parents = nodes.select(
             F.col("node").alias("parent"),
@@ -137,7 +143,7 @@ def _by_conversation(rows: DataFrame, *order: str) -> OrderedGroups:
 
 
 def _paths(steps: DataFrame) -> DataFrame:
-    """Each conversation as a ``path`` of nodes.
+    """Each conversation as a ``path`` of nodes, in the ``component`` of its first turn.
 
     A node's hash sums its turns' hashes, each keyed by depth, so it can be rolled in blocks.
     """
@@ -145,9 +151,10 @@ def _paths(steps: DataFrame) -> DataFrame:
         lane: F.xxhash64(F.lit(lane), "depth", "digest").cast("decimal(20,0)")
         for lane in ("high", "low")
     }
+    opening = F.when(F.col("depth") == 1, F.col("digest"))
     rolled = (
         _by_conversation(steps, "depth")
-        .before(**{lane: (F.sum, value) for lane, value in own.items()})
+        .before(opening=(F.min, opening), **{lane: (F.sum, value) for lane, value in own.items()})
         .after(last_depth=(F.max, "depth"))
     )
     sums = (F.coalesce(lane, F.lit(0)) + value for lane, value in own.items())
@@ -157,6 +164,7 @@ def _paths(steps: DataFrame) -> DataFrame:
             _hash(*sums).alias("node"),
             F.when(F.col("depth") > 0, _hash(*own)).alias("parent"),
             *("depth", "digest", "n_words"),
+            F.coalesce("opening", "digest").alias("component"),
             F.coalesce("last_depth", "depth").alias("last_depth"),
         )
     )
@@ -165,7 +173,7 @@ def _paths(steps: DataFrame) -> DataFrame:
 def _nodes(paths: DataFrame) -> DataFrame:
     """The distinct nodes. The ``weight`` counts their members' steps from there on."""
     nodes = materialize(
-        paths.groupBy("node", "parent", "depth", "digest", "n_words").agg(
+        paths.groupBy("node", "parent", "component", "depth", "digest", "n_words").agg(
             F.min("path").alias("path"),
             F.count("*").alias("n_convs"),
             F.sum(F.col("last_depth") - F.col("depth") + 1).alias("weight"),
