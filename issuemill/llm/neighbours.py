@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.group_ops import PandasCogroupedOps
 
-from issuemill.llm.prefix_ranges import likely_ranges
+from issuemill.llm.prefix_ranges import likely_ranges, own_range
 from issuemill.llm.selection import stored_keys
 from issuemill.session import task_count
 from issuemill.sources.scratch import materialize, materialize_and_measure
@@ -138,28 +138,28 @@ def nearest_neighbours(
     queries, _ = _usable(queries)
     bits = (math.ceil(max(measured["count"], 1) / shard_rows) - 1).bit_length()
     miss = (1 - recall) * ROUTING_SHARE
+    embedding, columns = F.col("embedding"), ("vec_id", "embedding", "length")
+    stored = materialize(vectors.select(*columns, own_range(embedding, bits).alias("range")))
 
-    def sent(rows: DataFrame, cosine: Column, **options: float) -> DataFrame:
-        ranges = likely_ranges(F.col("embedding"), cosine, bits, **options)
-        return rows.select("vec_id", "embedding", "length", F.explode(ranges).alias("range"))
-
-    def best(visits: DataFrame, trees: int, own_recall: float) -> DataFrame:
+    def best(rows: DataFrame, ranges: Column, trees: int, own_recall: float) -> DataFrame:
         def search_cell(block: pa.Table, shard: pa.Table) -> pa.Table:
             return _search(block, shard, k, own_recall, trees)
 
-        cells = _cells(materialize(visits), stored, block_queries, shard_rows)
+        routed = materialize(rows.select(*columns, ranges.alias("ranges")))
+        visits = routed.select(*columns, F.explode("ranges").alias("range"))
+        cells = _cells(visits, stored, block_queries, shard_rows)
         return cells.applyInArrow(search_cell, "query_id bigint, vec_id bigint, score double")
 
-    stored = materialize(sent(vectors, F.lit(1)))
     if 1 << bits <= SCOUTED_RANGES:
-        return _ranked(best(sent(queries, F.lit(None)), TREES, recall), k)
-    scouts = sent(queries, F.lit(SCOUT_COSINE), limit=SCOUTED_RANGES)
-    scouted = materialize(_ranked(best(scouts, SCOUT_TREES, SCOUT_RECALL), k))
+        everywhere = F.lit(list(range(1 << bits))).cast("array<bigint>")
+        return _ranked(best(queries, everywhere, TREES, recall), k)
+    likeliest = likely_ranges(embedding, F.lit(SCOUT_COSINE), bits, limit=SCOUTED_RANGES)
+    scouted = materialize(_ranked(best(queries, likeliest, SCOUT_TREES, SCOUT_RECALL), k))
     worst = scouted.where(F.col("rank") == k).select(F.col("query_id").alias("vec_id"), "score")
     least_cosine = F.try_divide("score", F.col("norm") * F.lit(measured["max_norm"]))
-    visits = sent(queries.join(worst, "vec_id", "left"), least_cosine, miss=miss)
-    found = best(visits, TREES, recall + miss).unionByName(scouted.drop("rank"))
-    return _ranked(found.distinct(), k)
+    within_reach = likely_ranges(embedding, least_cosine, bits, miss)
+    found = best(queries.join(worst, "vec_id", "left"), within_reach, TREES, recall + miss)
+    return _ranked(found.unionByName(scouted.drop("rank")).distinct(), k)
 
 
 def _ranked(found: DataFrame, k: int) -> DataFrame:
@@ -196,7 +196,7 @@ def _usable(rows: DataFrame) -> tuple[DataFrame, dict[str, Any]]:
     embedding = F.col("embedding").cast("array<double>")
     is_finite = F.forall(embedding, lambda value: F.abs(value) < math.inf)
     is_nonzero = F.exists(embedding, lambda value: value != 0)
-    norm = F.aggregate("embedding", F.lit(0.0), F.hypot)
+    norm = F.sqrt(F.aggregate("embedding", F.lit(0.0), lambda total, value: total + value * value))
     return materialize_and_measure(
         rows.where(F.col("vec_id").isNotNull() & is_finite & is_nonzero)
         .groupBy(F.col("vec_id").cast("bigint").alias("vec_id"))

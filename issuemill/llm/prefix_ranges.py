@@ -8,8 +8,6 @@ exceeds m / tan(t). So each range of prefixes has a known chance of holding a ne
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
-from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -19,36 +17,47 @@ from pyspark.sql import functions as F
 SEED = 1
 
 
+def own_range(vector: Column, bits: int) -> Column:
+    """A vector's prefix of so many bits."""
+
+    def process(vectors: pa.Array) -> pa.Array:
+        return pa.array((_margins(vectors, bits) > 0) @ (1 << np.arange(bits)[::-1]))
+
+    return F.arrow_udf(process, "bigint")(vector) if bits else F.lit(0).cast("bigint")
+
+
 def likely_ranges(
     vector: Column, cosine: Column, bits: int, miss: float = 0.0, limit: int | None = None
 ) -> Column:
     """The prefixes of all but a share ``miss`` of the vectors within that ``cosine``.
 
-    At a cosine of 1 that is the vector's own prefix, and at a null or negative one it is all of
-    them. With a ``limit``, only so many of the likeliest are given.
+    At a null or negative cosine that is all prefixes. With a ``limit``, only so many of the
+    likeliest are given.
     """
-    if not bits:
-        return F.array(F.lit(0).cast("bigint"))
 
-    def process(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
-        @cache
-        def planes(length: int) -> np.ndarray:
-            return np.random.default_rng(SEED).standard_normal((bits, length))
+    def ranges_of(margins: np.ndarray, own_cosine: float | None) -> np.ndarray:
+        if own_cosine is None or not own_cosine > 0:
+            return np.arange(1 << bits)
+        return _likeliest(margins, math.acos(min(own_cosine, 1)), miss, limit)
 
-        def ranges_of(values: np.ndarray, own_cosine: float | None) -> np.ndarray:
-            if own_cosine is None or not own_cosine > 0:
-                return np.arange(1 << bits)
-            scaled = values / np.abs(values).max()
-            margins = planes(len(values)) @ scaled / np.linalg.norm(scaled)
-            return _likeliest(margins, math.acos(min(own_cosine, 1)), miss, limit)
-
-        for vectors, cosines in batches:
-            rows = (own.values.to_numpy() for own in vectors)
-            yield pa.array(map(ranges_of, rows, cosines.to_pylist()), pa.list_(pa.int64()))
+    def process(vectors: pa.Array, cosines: pa.Array) -> pa.Array:
+        ranges = map(ranges_of, _margins(vectors, bits), cosines.to_pylist())
+        return pa.array(ranges, pa.list_(pa.int64()))
 
     return F.arrow_udf(process, "array<bigint>")(vector, cosine.cast("double"))
 
 
+def _margins(vectors: pa.ListArray, bits: int) -> np.ndarray:
+    """Each direction's signed distances from the planes for vectors of its length."""
+    lengths, margins = vectors.value_lengths().to_numpy(), np.empty((len(vectors), bits))
+    for length in np.unique(lengths).tolist():
+        rows = vectors.filter(lengths == length).flatten().to_numpy().reshape(-1, length)
+        scaled = rows / np.abs(rows).max(axis=1, keepdims=True)
+        planes = np.random.default_rng(SEED).standard_normal((bits, length))
+        margins[lengths == length] = scaled @ planes.T / np.linalg.norm(scaled, axis=1)[:, None]
+    return margins
+
+
 def _likeliest(margins: np.ndarray, angle: float, miss: float, limit: int | None) -> np.ndarray:
     """Lengthen the prefixes bit by bit, giving up an equal part of ``miss`` each time."""
     prefixes, chances = np.zeros(1, np.int64), np.ones(1)
