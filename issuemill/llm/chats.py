@@ -65,7 +65,7 @@ def format_chats(turns: DataFrame, template: ChatTemplate = CHAT_ML) -> DataFram
     stretches = _maximal_conversations(prefixes).withColumn(
         "stretch", F.explode(F.sequence(F.lit(0), last_stretch))
     )
-    turn_key = F.struct("conv_id", *TURN_ORDER).alias("turn_key")
+    turn_key = F.concat_ws(":", "conv_id", "turn", "digest").alias("turn_key")
     kept = (
         prefixes.withColumn("stretch", F.floor(F.col("position") / STRETCH))
         .join(stretches, ["conv_id", "stretch"])

@@ -2,6 +2,7 @@
 
 import itertools
 import random
+import re
 
 import pytest
 
@@ -9,7 +10,8 @@ from issuemill.llm import chats as chat_logs
 from issuemill.llm.chats import ChatTemplate, format_chats
 from issuemill.operators import groups
 from tests.llm.corpora import with_clashing_columns
-from tests.support import frame, tuples
+from tests.support import frame, plan_of, settings, tuples
+from tests.test_plans import shuffles_above
 
 BRIEF = ChatTemplate("<<", ">>")
 
@@ -88,5 +90,13 @@ def test_a_huge_conversation_is_hashed_in_blocks_and_keeps_its_offsets(spark, mo
     assert tuples(rendered.groupBy("n_copies").count()) == [(2, length)]
 
 
+def test_the_texts_are_shuffled_once(spark, data_dir):
+    turns = spark.read.parquet(str(data_dir / "sf0.001" / "conversations.parquet"))
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        plan = plan_of(format_chats(turns))
+    # The template's own line breaks are no lines of the plan.
+    assert shuffles_above(re.sub(r"\n(?=[,)])", "", plan), "FileScan.*text#") == 1
+
+
 def test_empty_table(spark):
     assert format_chats(turns_of(spark, [])).collect() == []
