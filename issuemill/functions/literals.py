@@ -12,11 +12,26 @@ from typing import Any
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# Spark looks up longer lists in a hash set of boxed numbers, which is far slower than comparing.
+MAX_COMPARED = 10
+
 
 def is_among(column: str, numbers: Iterable[int]) -> Column:
     """True if the integer column holds one of the numbers. Parquet scans can push this down."""
-    listed = ", ".join(f"{number:d}L" for number in numbers)
-    return F.expr(f"{column} IN ({listed})") if listed else F.lit(False)
+    return F.expr(among(column, numbers))
+
+
+def among(column: str, numbers: Iterable[int]) -> str:
+    """:func:`is_among` as SQL, to be built into a larger expression."""
+    numbers = list(numbers)
+    if not numbers:
+        return "false"
+    known = set(numbers)
+    firsts, lasts = (sorted(n for n in known if n + step not in known) for step in (-1, 1))
+    if len(firsts) <= MAX_COMPARED < len(known):
+        runs = map(f"{column} >= {{:d}}L AND {column} <= {{:d}}L".format, firsts, lasts)
+        return f"({' OR '.join(runs)})"
+    return f"{column} IN ({', '.join(f'{number:d}L' for number in numbers)})"
 
 
 def literal_array(items: Iterable[Any], item_type: str) -> Column:

@@ -13,12 +13,11 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from issuemill.functions.literals import is_among
+from issuemill.functions.literals import among
 from issuemill.functions.parsing import parse_long
 from issuemill.operators.attributes import (
     CELL,
     TEXT_LIMIT,
-    TYPED_COLUMNS,
     joined_text,
     leading_rows,
     parsed_columns,
@@ -36,8 +35,8 @@ MAX_HEAVY_OWNERS = 10_000
 
 def heavy_owners(rows: DataFrame) -> list[int] | None:
     """The owners with many value rows, or None if they are too many to list."""
-    drawn = rows.select("owner_id").sample(SAMPLE_RATE, seed=0).groupBy("owner_id").count()
-    found = drawn.where(f"count >= {MIN_DRAWS}").dropna().take(MAX_HEAVY_OWNERS + 1)
+    drawn = rows.sample(SAMPLE_RATE, seed=0).groupBy("owner_id").count()
+    found = drawn.where(f"count >= {MIN_DRAWS} AND owner_id IS NOT NULL").take(MAX_HEAVY_OWNERS + 1)
     return [row.owner_id for row in found] if len(found) <= MAX_HEAVY_OWNERS else None
 
 
@@ -47,10 +46,12 @@ def deal_by_owner(rows: DataFrame, heavy: Sequence[int] | None) -> DataFrame:
     Both kinds are dealt side by side into equally many partitions, which their union keeps.
     """
     if not heavy:
-        return (leading_rows(rows) if heavy is None else rows).repartition("owner_id")
-    is_heavy = is_among("owner_id", heavy)
+        # Every reader must filter alike, or each would get a shuffle of its own.
+        owned = rows.where("owner_id IS NOT NULL")
+        return (leading_rows(owned) if heavy is None else owned).repartition("owner_id")
+    is_heavy = among("owner_id", heavy)
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ordinary = rows.where(~is_heavy).repartition(partitions, "owner_id")
+    ordinary = rows.where(f"NOT {is_heavy}").repartition(partitions, "owner_id")
     return ordinary.union(leading_rows(rows.where(is_heavy)).repartition(partitions, "owner_id"))
 
 
@@ -77,12 +78,11 @@ class OwnedValues:
         heavy: Sequence[int] | None,
     ) -> OwnedValues:
         """Deal the rows. Those of unlisted fields only show that their owner has rows."""
-        is_typed = is_field(field for field in fields if field.is_typed)
+        is_typed = among("field_id", (field.id for field in fields if field.is_typed))
         # Counting bytes is free, and counting characters is not.
-        is_long = F.expr(f"octet_length(value) > {4 * TEXT_LIMIT}") & ~is_typed
-        value = F.when(is_long, F.expr(f"left(value, {TEXT_LIMIT})")).otherwise(F.col("value"))
-        known = rows.where("owner_id IS NOT NULL").withColumn("value", value)
-        return cls(deal_by_owner(known, heavy), fields, targets)
+        is_long = f"octet_length(value) > {4 * TEXT_LIMIT} AND NOT {is_typed}"
+        value = f"IF({is_long}, left(value, {TEXT_LIMIT}), value) AS value"
+        return cls(deal_by_owner(rows.selectExpr(*CELL, value), heavy), fields, targets)
 
     @property
     def references(self) -> list[CustomField]:
@@ -92,18 +92,23 @@ class OwnedValues:
     def by_owner(self) -> DataFrame:
         """One row per ``owner_id``, for all fields but the references.
 
-        ``values`` and their ``fields`` are arrays in order of field and value, without null values.
-        ``present`` lists the fields that have any row.
+        The ``values`` are in order of field and value, with nulls last. ``fields`` has the field of
+        each that is not null, and ``present`` lists the fields that have any row.
         """
-        is_plain = is_field(field for field in self.fields if not field.is_reference)
-        entry = F.when(is_plain & F.isnotnull("value"), F.struct("field_id", "value"))
+        is_plain = among("field_id", (field.id for field in self.fields if not field.is_reference))
+        entry = f"IF({is_plain}, (value IS NULL, field_id, value), NULL)"
         return (
             self.dealt.groupBy("owner_id")
             .agg(
-                F.sort_array(F.collect_list(entry)).alias("all"),
-                F.collect_set(F.when(is_plain, F.col("field_id"))).alias("present"),
+                F.expr(f"sort_array(collect_list({entry})) AS entries"),
+                F.expr(f"int(count_if({is_plain} AND value IS NOT NULL)) AS filled"),
+            )
+            .selectExpr(
+                "owner_id",
+                "array_distinct(entries.field_id) AS present",
+                "slice(entries.field_id, 1, filled) AS fields",
+                "entries.value AS values",
             )
-            .selectExpr("owner_id", "present", "all.field_id AS fields", "all.value AS values")
         )
 
     def reference_cells(self) -> DataFrame:
@@ -135,10 +140,10 @@ class OwnedValues:
             self.by_owner()
             .selectExpr("*", "explode(present) AS field_id")
             .selectExpr(*CELL, f"{values_in('field_id')} AS leading")
-            .withColumn("value", sole_value())
-            .withColumns({"text_value": text, **parsed_columns(scalars)})
-            .selectExpr(*CELL, "text_value", *TYPED_COLUMNS, "CAST(NULL AS string) AS label")
+            .select(*CELL, text.alias("text_value"), sole_value().alias("value"))
+            .withColumns(parsed_columns(scalars))
+            .drop("value")
         )
         if not self.references:
-            return cells
+            return cells.withColumn("label", F.lit(None).cast("string"))
         return cells.unionByName(self.reference_cells(), allowMissingColumns=True)

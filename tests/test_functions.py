@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from issuemill.functions import parsing
 from issuemill.functions.decimals import AMOUNT, fraction_part, rejoin_parts, whole_part
 from issuemill.functions.identifiers import safe_identifier
+from issuemill.functions.literals import is_among
 from issuemill.functions.text import display_name, fold, is_filled, sort_label
 from tests.support import frame, settings, tuples
 
@@ -144,3 +145,11 @@ def test_sums_are_exact_and_null_only_if_the_total_does_not_fit(spark, groups):
             for key, group in enumerate(groups)
         ]
     assert tuples(totals) == expected
+
+
+@pytest.mark.parametrize(
+    "numbers", [[], [7], [*range(-3, 9), 12, 14, 15], list(range(0, 40, 2))], ids=len
+)
+def test_lists_and_runs_of_numbers_pick_the_same_rows(spark, numbers):
+    picked = spark.range(-9, 50).where(is_among("id", numbers))
+    assert sorted(row.id for row in picked.collect()) == numbers
