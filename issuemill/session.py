@@ -15,10 +15,11 @@ Result = TypeVar("Result")
 
 MAX_CONCURRENT_ACTIONS = 8
 
-# Results never depend on these; they cut planning time and keep stream state off the heap.
+# Results never depend on these; they cut fixed costs and keep stream state off the heap.
 DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.ui.explainMode": "simple",
+    "spark.buffer.pageSize": "4m",
     "spark.sql.artifact.isolation.enabled": "false",
     "spark.sql.codegen.cache.maxEntries": "1000",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
