@@ -1,14 +1,18 @@
 """Helpers to build small tables, and to compare results with DuckDB."""
 
+import io
 import itertools
 import math
 from contextlib import contextmanager
 from pathlib import Path
+from types import FunctionType
 from unittest import mock
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark import cloudpickle
+from pyspark.serializers import CloudPickleSerializer
 
 from issuemill.sources.schemas import SCHEMAS, column_types
 
@@ -86,6 +90,26 @@ def settings(spark, values):
             spark.conf.set(name, value)
 
 
+@contextmanager
+def workers_without_the_package():
+    """Fail if a task function that is made in the block could not be loaded without the library."""
+    dumps = CloudPickleSerializer.dumps
+
+    def checked(serializer, function):
+        Inspector(io.BytesIO()).dump(function)
+        return dumps(serializer, function)
+
+    class Inspector(cloudpickle.Pickler):
+        def reducer_override(self, value):
+            reduced = super().reducer_override(value)
+            if reduced is NotImplemented and isinstance(value, type | FunctionType):
+                assert not value.__module__.startswith("issuemill"), f"a task must import {value}"
+            return reduced
+
+    with mock.patch.object(CloudPickleSerializer, "dumps", checked):
+        yield
+
+
 class Interrupted(Exception):
     """Stands for a job that is stopped from outside."""
 
