@@ -95,61 +95,28 @@ class ChunkTable:
         no answers and segments its chunks itself. The ids are the same.
         """
         added = StructType.fromDDL(added_columns)
-        docs = docs.drop(*added.names)
+        docs, lookup = docs.drop(*added.names), _Lookup(self.codec, self.entries, self.buckets)
 
         def finish(packed: pa.Table, answers: pa.Table) -> pa.Table:
             if not len(packed):
                 return pa.table({})
             rows = pa.ipc.open_stream(packed["rows"][0].as_buffer()).read_next_batch()
-            ids = _Slice(self, rows).ids(answers.sort_by("bucket"))
-            decoded = [self.codec.decode(ids)] if "decoded" in added.names else []
+            ids = _Slice(lookup, rows).ids(answers.sort_by("bucket"))
+            decoded = [lookup.codec.decode(ids)] if "decoded" in added.names else []
             return pa.table([*rows.columns, ids, *decoded], [*rows.column_names, *added.names])
 
         def answer(requests: pa.Table) -> pa.Table:
-            return self._answer(requests)
+            return lookup.answer(requests)
 
         def dealt(rows: DataFrame, key: str) -> GroupedData:
             tasks = max(task_count(rows.sparkSession), self.buckets // BUCKETS_PER_TASK)
             return rows.repartition(tasks, key).groupBy(key)
 
-        requests = dealt(docs.mapInArrow(self._requests, _REQUEST), "bucket")
+        requests = dealt(docs.mapInArrow(lookup.requests, _REQUEST), "bucket")
         answers = dealt(requests.applyInArrow(answer, _ANSWER), "slice")
         slices = dealt(docs.mapInArrow(_packed, "slice binary, rows binary"), "slice")
         return slices.cogroup(answers).applyInArrow(finish, StructType([*docs.schema, *added]))
 
-    def _requests(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for name, rows in _named_slices(batches):
-            own = _Slice(self, rows)
-            buckets, starts = np.unique(own.wanted_buckets, return_index=True)
-            bounds = np.append(starts, len(own.wanted))
-            yield pa.record_batch(
-                {
-                    "slice": pa.repeat(name, len(buckets)),
-                    "bucket": buckets,
-                    "chunks": pc.binary_join(pa.ListArray.from_arrays(bounds, own.wanted), ""),
-                    "lengths": pa.ListArray.from_arrays(bounds, pc.binary_length(own.wanted)),
-                }
-            )
-
-    def _answer(self, requests: pa.Table) -> pa.Table:
-        lengths = requests["lengths"].combine_chunks()
-        offsets = _offsets(lengths.flatten())
-        content = pa.py_buffer("".join(requests["chunks"].to_pylist()).encode())
-        chunks = pa.StringArray.from_buffers(len(offsets) - 1, pa.py_buffer(offsets), content)
-        distinct = chunks.dictionary_encode()
-        ids = self.codec.segment(distinct.dictionary).take(distinct.indices)
-        bounds = _offsets(lengths.value_lengths())
-        narrow = ids.values.to_numpy().astype(self.codec.id_type)
-        cuts = ids.offsets.to_numpy()[bounds[1:-1]]
-        return pa.table(
-            {
-                "slice": requests["slice"],
-                "bucket": requests["bucket"],
-                "ids": [own.tobytes() for own in np.split(narrow, cuts)],
-                "lengths": pa.ListArray.from_arrays(bounds, ids.value_lengths()),
-            }
-        )
-
 
 def decode(rows: DataFrame, model_path: str | None = None) -> DataFrame:
     """Add the ``decoded`` text of each row's ``ids``. Null ids are skipped; no ids give no text."""
@@ -194,10 +161,52 @@ class _Codec:
         return pa.array(decoded, pa.string())
 
 
+@dataclass(frozen=True)
+class _Lookup:
+    """The part of a :class:`ChunkTable` that travels with its tasks."""
+
+    codec: _Codec
+    entries: Broadcast
+    buckets: int
+
+    def requests(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for name, rows in _named_slices(batches):
+            own = _Slice(self, rows)
+            buckets, starts = np.unique(own.wanted_buckets, return_index=True)
+            bounds = np.append(starts, len(own.wanted))
+            yield pa.record_batch(
+                {
+                    "slice": pa.repeat(name, len(buckets)),
+                    "bucket": buckets,
+                    "chunks": pc.binary_join(pa.ListArray.from_arrays(bounds, own.wanted), ""),
+                    "lengths": pa.ListArray.from_arrays(bounds, pc.binary_length(own.wanted)),
+                }
+            )
+
+    def answer(self, requests: pa.Table) -> pa.Table:
+        lengths = requests["lengths"].combine_chunks()
+        offsets = _offsets(lengths.flatten())
+        content = pa.py_buffer("".join(requests["chunks"].to_pylist()).encode())
+        chunks = pa.StringArray.from_buffers(len(offsets) - 1, pa.py_buffer(offsets), content)
+        distinct = chunks.dictionary_encode()
+        ids = self.codec.segment(distinct.dictionary).take(distinct.indices)
+        bounds = _offsets(lengths.value_lengths())
+        narrow = ids.values.to_numpy().astype(self.codec.id_type)
+        cuts = ids.offsets.to_numpy()[bounds[1:-1]]
+        return pa.table(
+            {
+                "slice": requests["slice"],
+                "bucket": requests["bucket"],
+                "ids": [own.tobytes() for own in np.split(narrow, cuts)],
+                "lengths": pa.ListArray.from_arrays(bounds, ids.value_lengths()),
+            }
+        )
+
+
 class _Slice:
     """Some texts as positions of distinct chunks. Those not broadcast are ``wanted``, by bucket."""
 
-    def __init__(self, table: ChunkTable, rows: pa.RecordBatch) -> None:
+    def __init__(self, table: _Lookup, rows: pa.RecordBatch) -> None:
         self._codec, entries = table.codec, table.entries.value
         chunks, self._bounds = split_into_chunks(self._codec.tokenizer, _texts(rows))
         coded = chunks.dictionary_encode()

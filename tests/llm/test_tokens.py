@@ -16,7 +16,7 @@ from issuemill.llm.sentence_pieces import ChunkTable, decode
 from issuemill.llm.token_counts import PieceCounter, count_tokens
 from issuemill.sources.scratch import materialize
 from tests.llm.corpora import ODD_ROWS, documents, prose, with_clashing_columns
-from tests.support import plan_of
+from tests.support import plan_of, workers_without_the_package
 
 MODEL = read_model()
 TOKENIZER = SentencePieceProcessor(model_proto=MODEL)
@@ -130,7 +130,8 @@ def test_missing_ids_decode_to_the_empty_text(spark):
 def test_empty_tables(spark):
     docs = documents(spark, [])
     assert count_tokens(docs).collect() == []
-    assert ChunkTable.of(docs).round_trip(docs).collect() == []
+    with workers_without_the_package():
+        assert ChunkTable.of(docs).round_trip(docs).collect() == []
 
 
 def test_a_model_whose_pieces_cross_words_is_refused(tmp_path):
