@@ -21,7 +21,7 @@ def pivot_attributes(values: OwnedValues, columns: Sequence[AttributeColumn]) ->
     """
 
     def from_values(column: AttributeColumn) -> Column:
-        cell = values_in(f"{column.field.id}L")
+        cell = f"cells[{column.field.id}L]"
         if not column.field.is_typed:
             return joined_text(cell)
         return PARSERS[column.field.format][0](sole_value(cell)).cast(column.type)
@@ -31,7 +31,9 @@ def pivot_attributes(values: OwnedValues, columns: Sequence[AttributeColumn]) ->
 
     owner = F.col("owner_id").alias("id")
     plain = [column for column in columns if not column.label]
-    wide = values.by_owner().select(owner, *map(from_values, plain))
+    # Slicing once per present field keeps the code that Spark generates per column small.
+    cells = F.expr(f"map_from_arrays(present, transform(present, id -> {values_in('id')}))")
+    wide = values.by_owner().withColumn("cells", cells).select(owner, *map(from_values, plain))
     wide = wide.toDF("id", *(column.name for column in plain))
     if labelled := [column for column in columns if column.label]:
         ids = (from_references(column, "int_value", column.name) for column in labelled)
