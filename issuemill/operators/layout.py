@@ -31,6 +31,18 @@ class Axis:
     members: list[dict[str, Any]]
     schema: str
 
+    @classmethod
+    def side_by_side(cls, key_schema: str, **axes: Axis) -> Axis:
+        """The keys of several axes, each with one struct per axis: its member there, or null."""
+        names = [column.split()[0] for column in key_schema.split(",")]
+        merged: dict[tuple, dict[str, Any]] = {}
+        for side, axis in axes.items():
+            for member in axis:
+                key = {name: member[name] for name in names}
+                merged.setdefault(tuple(key.values()), key)[side] = member
+        structs = (f"{side} struct<{axis.schema}>" for side, axis in axes.items())
+        return cls(list(merged.values()), ", ".join([key_schema, *structs]))
+
     def __len__(self) -> int:
         return len(self.members)
 

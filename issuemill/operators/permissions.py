@@ -19,7 +19,7 @@ from issuemill.functions.literals import is_among
 from issuemill.functions.text import fold, sort_label
 from issuemill.operators.layout import Layout
 from issuemill.session import task_count
-from issuemill.sources.scratch import materialize, materialize_all
+from issuemill.sources.scratch import materialize_all
 
 # From the most restrictive to the most permissive; a rule's index is its precedence.
 RULES = ("disabled", "hidden", "readonly", "required", "optional")
@@ -119,10 +119,16 @@ class Permissions:
 
     def permission_grid(self) -> DataFrame:
         """Every cell, still ``optional``, with all the facts that the layers look at."""
-        place = f"s_index * {len(self.layout.fields)} + f_index"
-        rows = self._per_tracker(self.access_roles, self._winners(), place)
-        cells = self.layout.fields.expand(self.layout.statuses.expand(rows))
-        return _undecided(cells.withColumn("override", F.expr(f"overrides[{place}]")))
+        forms = self.layout.statuses.expand(self.tracker_settings())
+        return self.undecided(self.layout.fields.expand(forms))
+
+    def tracker_settings(self) -> DataFrame:
+        """The matrix in sparse form: each role and tracker, with its grants and ``overrides``."""
+        return self._per_tracker(self.access_roles, self._winners(), self._place())
+
+    def undecided(self, cells: DataFrame) -> DataFrame:
+        """Make the cells that were generated from :meth:`tracker_settings` ready for the layers."""
+        return _undecided(cells.withColumn("override", F.expr(f"overrides[{self._place()}]")))
 
     def matrix(self) -> DataFrame:
         """Every cell with its effective ``rule``, ``rule_precedence`` and ``source``."""
@@ -180,6 +186,9 @@ class Permissions:
         roles, winners = materialize_all(self._describe(self.access_roles), self._winners())
         return decide(_undecided(rows.join(roles, "r_id", how).join(winners, _PLACE, "left")))
 
+    def _place(self) -> str:
+        return f"s_index * {len(self.layout.fields)} + f_index"
+
     def _statuses_in(self, scope: str) -> list[int]:
         is_closed = _closed_flag(scope)
         return [s["s_index"] for s in self.layout.statuses if is_closed in (None, s["s_closed"])]
@@ -232,35 +241,6 @@ def filter_matrix(
     return matrix if is_closed is None else matrix.where(f"s_closed = {is_closed}")
 
 
-def changed_cells(old: DataFrame, new: DataFrame) -> DataFrame:
-    """The cells that only one of two matrices has, or whose rules differ, with the ``change``.
-
-    Each form is first reduced to a checksum where it is generated. Only the cells of forms whose
-    checksums differ are shuffled and compared.
-    """
-
-    def checksums(matrix: DataFrame, side: str) -> DataFrame:
-        checksum = F.expr(f"bit_xor(xxhash64(f_type, f_id, rule IS NULL, rule)) AS {side}")
-        return matrix.groupBy(*FORM).agg(checksum)
-
-    compared = checksums(old, "old").join(checksums(new, "new"), list(FORM), "full")
-    forms = materialize(compared.where("NOT old <=> new").select(*FORM))
-    cell = [*FORM, "f_type", "f_id"]
-    before, after = (
-        matrix.join(forms, list(FORM), "left_semi").selectExpr(
-            *cell, f"rule AS {side}_rule", f"rule_precedence AS {side}_precedence"
-        )
-        for side, matrix in (("old", old), ("new", new))
-    )
-    change = """CASE WHEN old_precedence IS NULL THEN 'added'
-        WHEN new_precedence IS NULL THEN 'removed'
-        WHEN new_precedence < old_precedence THEN 'tighter'
-        WHEN new_precedence > old_precedence THEN 'looser'
-        WHEN NOT new_rule <=> old_rule THEN 'reworded' END"""
-    cells = before.join(after, cell, "full").withColumn("change", F.expr(change))
-    return cells.where("change IS NOT NULL")
-
-
 def _workflow_reach(statuses: Sequence[int]) -> Column:
     """Aggregate a field's rules over some statuses.
 
