@@ -1,8 +1,10 @@
 """The secret scan. Every credential here is made up for the tests."""
 
+import math
 import random
 import re
 import string
+from collections import defaultdict
 
 import pytest
 from pyspark.sql import functions as F
@@ -124,6 +126,44 @@ def test_cutoffs_tighten_only_at_the_lengths_where_structure_is_common(spark):
     assert cutoffs["base62:8"] < cutoffs["base62:12"]
 
 
+def plain_cutoff(p_values, rate):
+    """Walk down the grades of one stratum until one is structured; keep the last pure one."""
+    grades = [min(math.floor(-4 * math.log2(p or 1e-99)), 160) for p in p_values]
+    upper_half = sum(p > 0.5 for p in p_values)
+    n_random, cutoff = 2 * (upper_half + 3 * math.sqrt(upper_half) + 3), None
+    for grade in sorted(set(grades)):
+        top, bottom = 0.5 ** (grade / 4), 0.5 ** ((grade + 1) / 4)
+        is_discovered = top <= rate * sum(own >= grade for own in grades) / len(grades)
+        is_crowded = top <= 1 / 8 and grades.count(grade) > 2 * n_random * (top - bottom) + 3
+        if is_discovered or is_crowded:
+            break
+        reported = sum(own <= grade for own in grades)
+        if reported - n_random * (1 - bottom) <= rate * reported:
+            cutoff = grade
+    return cutoff
+
+
+@pytest.mark.parametrize("rate", [0.01, 0.2])
+def test_cutoffs_equal_a_plain_walk_over_the_p_values(spark, rate):
+    tokens = [
+        *random_tokens(string.ascii_letters + string.ascii_lowercase, 20, 1500),
+        *random_tokens(ENCODINGS["base62"][1], 20, 200),
+        *random_tokens(ENCODINGS["base64"][1], 50, 300),
+        *random_tokens("0123456789abcdef0123", 40, 600),
+        *random_tokens("ab1", 90, 30),
+    ]
+    text = F.col("text")
+    described = documents(spark, enumerate(set(tokens))).withColumn("own", encoding_of(text))
+    tested = described.select(F.length(text), "own.name", randomness_p_value(text, F.col("own")))
+    strata = defaultdict(list)
+    for length, encoding, p_value in tested.collect():
+        strata[f"{encoding}:{(length**2).bit_length() - 1}"].append(p_value)
+    expected = {stratum: plain_cutoff(own, rate) for stratum, own in strata.items()}
+    found = dict(randomness_cutoffs(documents(spark, enumerate(tokens * 2)), rate).collect())
+    assert dict.fromkeys(strata) | found == expected
+    assert None in expected.values() and len(set(expected.values())) > 3
+
+
 def invented_word(rng):
     syllables = (rng.choice("bcdfghklmnprstvz") + rng.choice("aeiou") for _ in range(4))
     return "".join(syllables)[: rng.randint(4, 8)].title()
@@ -147,7 +187,6 @@ def test_false_discoveries_stay_near_the_rate_among_many_identifiers(spark, word
         for _ in range(count)
     ]
     found = flagged(spark, keys + names)
-    print("MIX", encoding, count, len(found & {*keys}), len(found - {*keys}))
     assert len(found.intersection(keys)) >= 0.95 * len(keys)
     assert len(found.difference(keys)) <= 0.02 * len(found)
 
