@@ -78,14 +78,9 @@ def leading_rows(rows: DataFrame, keys: Sequence[str] = ("owner_id", "field_id")
     return _first_rows(rows, keys)
 
 
-def sole_value(values: str = "leading") -> Column:
-    """The value of a typed cell; null if it has none or several."""
-    return F.expr(f"IF(size({values}) = 1, {values}[0], NULL)")
-
-
-def joined_text(values: str = "leading") -> Column:
-    """The values joined with commas and cut to a report cell's width; null if there are none."""
-    return F.expr(f"IF(size({values}) > 0, left(array_join({values}, ','), {TEXT_LIMIT}), NULL)")
+def joined_text() -> Column:
+    """The ``leading`` values joined with commas and cut to a cell's width; null if it has none."""
+    return F.expr(f"IF(size(leading) > 0, left(array_join(leading, ','), {TEXT_LIMIT}), NULL)")
 
 
 def concat_multi_values(rows: DataFrame) -> DataFrame:

@@ -2,16 +2,17 @@
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from issuemill.functions.decimals import AMOUNT
-from issuemill.operators.attributes import PARSERS, joined_text, sole_value
+from issuemill.operators.attributes import PARSERS
 from issuemill.operators.lookups import Lookup, join_optional_lookups, join_required_lookups
 from issuemill.operators.naming import AttributeColumn
-from issuemill.operators.owners import OwnedValues, values_in
+from issuemill.operators.owners import OwnedValues, joined_at, place_of, sole_at
 
 
 def pivot_attributes(values: OwnedValues, columns: Sequence[AttributeColumn]) -> DataFrame:
@@ -20,21 +21,11 @@ def pivot_attributes(values: OwnedValues, columns: Sequence[AttributeColumn]) ->
     The values are dealt by owner already, so this shuffles none of them again.
     """
 
-    def from_values(column: AttributeColumn) -> Column:
-        cell = f"cells[{column.field.id}L]"
-        if not column.field.is_typed:
-            return joined_text(cell)
-        return PARSERS[column.field.format][0](sole_value(cell)).cast(column.type)
-
     def from_references(column: AttributeColumn, source: str, name: str) -> Column:
         return F.expr(f"max({source}) FILTER (WHERE field_id = {column.field.id}L) AS `{name}`")
 
     owner = F.col("owner_id").alias("id")
-    plain = [column for column in columns if not column.label]
-    # Slicing once per present field keeps the code that Spark generates per column small.
-    cells = F.expr(f"map_from_arrays(present, transform(present, id -> {values_in('id')}))")
-    wide = values.by_owner().withColumn("cells", cells).select(owner, *map(from_values, plain))
-    wide = wide.toDF("id", *(column.name for column in plain))
+    wide = _pivot_plain(values.by_owner(), [column for column in columns if not column.label])
     if labelled := [column for column in columns if column.label]:
         ids = (from_references(column, "int_value", column.name) for column in labelled)
         labels = (from_references(column, "label", column.label) for column in labelled)
@@ -97,3 +88,29 @@ def attribute_list(
                 text = f"format_number(`{name}`, '0.0000000000')"
             entries.append(f"coalesce(concat('{shown}=', {text}), '')")
     return F.expr(f"sort_array(array_remove(array({', '.join(entries)}), ''))")
+
+
+def _pivot_plain(owners: DataFrame, columns: Sequence[AttributeColumn]) -> DataFrame:
+    """Parse each format's cells into one array, from which the columns only pick.
+
+    A parser per column would make Spark generate a method too long for the JVM to compile.
+    """
+    by_format: dict[str, list[AttributeColumn]] = defaultdict(list)
+    for column in columns:
+        by_format[column.field.format if column.field.is_typed else "text"].append(column)
+
+    def cells(name: str) -> Column:
+        ids = ", ".join(f"{column.field.id}L" for column in by_format[name])
+        places = f"transform(array({ids}), id -> {place_of('id')})"
+        if name not in PARSERS:
+            return F.expr(f"transform({places}, place -> {joined_at('place')})")
+        sole = F.expr(f"transform({places}, place -> {sole_at('place')})")
+        return F.transform(sole, PARSERS[name][0])
+
+    picks = (
+        f"CAST({name}_cells[{number}] AS {column.type}) AS `{column.name}`"
+        for name, own in by_format.items()
+        for number, column in enumerate(own)
+    )
+    arrays = (cells(name).alias(f"{name}_cells") for name in by_format)
+    return owners.select("owner_id", *arrays).selectExpr("owner_id AS id", *picks)

@@ -14,15 +14,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from issuemill.functions.literals import among
-from issuemill.functions.parsing import parse_long
 from issuemill.operators.attributes import (
     CELL,
     TEXT_LIMIT,
-    joined_text,
+    cast_attributes,
     leading_rows,
     parsed_columns,
     resolve_references,
-    sole_value,
 )
 from issuemill.operators.fields import CustomField, is_field
 
@@ -55,10 +53,25 @@ def deal_by_owner(rows: DataFrame, heavy: Sequence[int] | None) -> DataFrame:
     return ordinary.union(leading_rows(rows.where(is_heavy)).repartition(partitions, "owner_id"))
 
 
-def values_in(field_id: str) -> str:
-    """SQL over :meth:`OwnedValues.by_owner` for the sorted non-null values of one field."""
-    first = f"int(greatest(array_position(fields, {field_id}), 1))"
-    return f"slice(values, {first}, size(fields) - size(array_remove(fields, {field_id})))"
+def place_of(field_id: str) -> str:
+    """SQL over :meth:`OwnedValues.by_owner` for where a field's values start, from 1, or else 0."""
+    return f"int(array_position(fields, {field_id}))"
+
+
+def sole_at(place: str) -> str:
+    """SQL for the value of the typed cell at a place; null if it has none or several."""
+    return f"IF({_has_several(place)}, NULL, get(values, {place} - 1))"
+
+
+def joined_at(place: str) -> str:
+    """SQL for the text of the cell at a place, joined and cut; null if it has no values."""
+    count = f"size(fields) - size(array_remove(fields, get(fields, {place})))"
+    joined = f"array_join(slice(values, greatest({place}, 1), {count}), ',')"
+    return f"left(IF({_has_several(place)}, {joined}, get(values, {place} - 1)), {TEXT_LIMIT})"
+
+
+def _has_several(place: str) -> str:
+    return f"get(fields, {place} - 1) = get(fields, {place})"
 
 
 @dataclass(frozen=True)
@@ -116,31 +129,22 @@ class OwnedValues:
 
         They need only counts and numbers, and only they go on to the join with the targets.
         """
-
-        def cell(field: CustomField) -> str:
-            own = f"FILTER (WHERE field_id = {field.id}L)"
-            number = f"IF(count(value) {own} = 1, max(number) {own}, NULL)"
-            return f"({field.id}L AS field_id, count(*) {own} AS rows, {number} AS int_value)"
-
-        number = F.when(is_field(self.references), parse_long("value"))
-        cells = (
-            self.dealt.withColumn("number", number)
-            .groupBy("owner_id")
-            .agg(F.expr(f"array({', '.join(map(cell, self.references))}) AS cells"))
-            .selectExpr("owner_id", "inline(cells)")
-            .where("rows > 0")
-        )
-        return resolve_references(cells, self.references, self.targets).drop("rows", "found")
+        is_reference = among("field_id", (field.id for field in self.references))
+        # A filter would be pushed below the shared shuffle, and get a scan and shuffle of its own.
+        picked = f"inline(IF({is_reference}, array((field_id, value)), NULL))"
+        rows = self.dealt.selectExpr("owner_id", picked)
+        cells = cast_attributes(rows, self.references).select(*CELL, "int_value")
+        return resolve_references(cells, self.references, self.targets).drop("found")
 
     def typed_cells(self) -> DataFrame:
         """One row per cell: ``text_value``, or a typed value with a reference's ``label``."""
         scalars = [field for field in self.fields if field.is_typed and not field.is_reference]
-        text = F.when(~is_field(scalars), joined_text())
+        text = F.when(~is_field(scalars), F.expr(joined_at("place")))
         cells = (
             self.by_owner()
             .selectExpr("*", "explode(present) AS field_id")
-            .selectExpr(*CELL, f"{values_in('field_id')} AS leading")
-            .select(*CELL, text.alias("text_value"), sole_value().alias("value"))
+            .selectExpr("*", f"{place_of('field_id')} AS place")
+            .select(*CELL, text.alias("text_value"), F.expr(sole_at("place")).alias("value"))
             .withColumns(parsed_columns(scalars))
             .drop("value")
         )
