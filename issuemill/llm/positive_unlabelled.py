@@ -21,7 +21,10 @@ import numpy as np
 import pyarrow as pa
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.stat import Summarizer
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from issuemill.llm.columns import array_sum
 
 RAMPS = 2
 SCORE_BINS = 1024
@@ -53,9 +56,17 @@ class AdditiveModel:
     weights: np.ndarray
     prior: float
 
-    def probabilities(self, profiles: pa.Array) -> np.ndarray:
-        """How likely each profile is to belong to a positive."""
-        return sigmoid(design_matrix(profiles) @ self.weights)
+    def probability(self, profile: Column) -> Column:
+        """How likely a profile is to belong to a positive, by built-in functions alone."""
+
+        def term(slopes: Column, feature: Column) -> Column:
+            byte = F.conv(F.hex(F.substring(profile, feature + 1, 1)), 16, 10).cast("int")
+            level = byte * (RAMPS / 255)
+            ramps = (F.greatest(F.least(level - at, F.lit(1)), F.lit(0)) for at in range(RAMPS))
+            return sum(slopes[at] * ramp for at, ramp in enumerate(ramps))
+
+        terms = F.transform(F.lit(self.weights[1:].reshape(-1, RAMPS).tolist()), term)
+        return 0.5 + 0.5 * F.tanh(0.5 * (array_sum(terms, "double") + float(self.weights[0])))
 
 
 def sigmoid(margins: np.ndarray) -> np.ndarray:

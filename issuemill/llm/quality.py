@@ -10,17 +10,15 @@ from __future__ import annotations
 import operator
 import string
 from collections import Counter
-from collections.abc import Iterator
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from issuemill.llm import positive_unlabelled
 from issuemill.llm.columns import whole_text
 from issuemill.llm.positive_unlabelled import AdditiveModel
-from issuemill.llm.tasks import over_slices, per_text
+from issuemill.llm.tasks import per_text
 from issuemill.sources.scratch import materialize, materialize_and_measure
 
 THRESHOLD = 0.7
@@ -68,10 +66,10 @@ def score_quality(docs: DataFrame, trusted: DataFrame) -> DataFrame:
     ignored. If it names no document, nothing can be learnt, and every score is 1. Null and empty
     texts are scored like any other, equal texts score the same, and other columns are not read.
     """
-    profiles, model = _learn(docs, trusted)
+    profiles, model = _learn(docs.select("doc_id", _profile()), trusted)
     return profiles.select(
         "doc_id",
-        _score(model, F.col("profile")).alias("score"),
+        model.probability(F.col("profile")).alias("score"),
         F.lit(model.prior).alias("class_prior"),
     )
 
@@ -81,37 +79,22 @@ def drop_low_quality(
 ) -> DataFrame:
     """The rows of ``docs`` that reach the threshold in :func:`score_quality`, with all columns.
 
-    Profiles are computed a second time here, which is cheaper than shuffling the texts to them.
+    Each row is stored next to its profile, so a text is neither profiled twice nor shuffled.
     """
-    _, model = _learn(docs, trusted)
+    stored = materialize(docs.select(F.struct("*").alias("document"), _profile()))
+    _, model = _learn(stored.select("document.doc_id", "profile"), trusted)
+    return stored.where(model.probability(F.col("profile")) >= threshold).select("document.*")
 
-    # Profiling and scoring share one function, because each would hold a Python worker of its own.
-    def score(slices: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for texts in slices:
-            profiles = pa.array([text_profile(text) for text in texts.to_pylist()], pa.binary())
-            yield pa.array(model.probabilities(profiles))
 
-    return docs.where(over_slices(whole_text().cast("binary"), score, "double") >= threshold)
-
-
-def _learn(docs: DataFrame, trusted: DataFrame) -> tuple[DataFrame, AdditiveModel]:
+def _learn(profiles: DataFrame, trusted: DataFrame) -> tuple[DataFrame, AdditiveModel]:
     listed = materialize(trusted.select("doc_id", F.lit(True).alias("trusted")).distinct())
-    profiles, counts = materialize_and_measure(
-        docs.select("doc_id", _profile().alias("profile"))
-        .join(listed, "doc_id", "left")
-        .fillna(False, "trusted"),
+    examples, counts = materialize_and_measure(
+        profiles.join(listed, "doc_id", "left").fillna(False, "trusted"),
         n_rows="count(*)",
         n_trusted="count_if(trusted)",
     )
-    return profiles, positive_unlabelled.fit(profiles, len(text_profile(b"")), **counts)
+    return examples, positive_unlabelled.fit(examples, len(text_profile(b"")), **counts)
 
 
 def _profile() -> Column:
-    return per_text(whole_text().cast("binary"), text_profile, "binary")
-
-
-def _score(model: AdditiveModel, profile: Column) -> Column:
-    def process(slices: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        return (pa.array(model.probabilities(profiles)) for profiles in slices)
-
-    return over_slices(profile, process, "double")
+    return per_text(whole_text().cast("binary"), text_profile, "binary").alias("profile")

@@ -2,13 +2,15 @@
 
 import math
 import random
+import re
 from statistics import fmean
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from issuemill.llm import jobs, positive_unlabelled
+from issuemill.llm import jobs, positive_unlabelled, quality
 from issuemill.llm.quality import THRESHOLD, drop_low_quality, score_quality
 from tests.llm.corpora import ODD_ROWS, documents, prose, with_clashing_columns
 from tests.support import frame, plan_of, tuples
@@ -84,11 +86,31 @@ def test_odd_rows_all_get_a_score_that_depends_on_the_text_alone(spark):
     assert by_id[7001] == pytest.approx(by_id[0])
 
 
-def test_filter_keeps_the_good_rows_with_all_their_columns(spark):
-    docs = with_clashing_columns(documents(spark, corpus(200, 60)), "score profile trusted")
+def test_scores_equal_those_of_the_design_matrix(spark):
+    rng = np.random.default_rng(0)
+    profiles = pa.array([bytes([level, 255 - level, 0]) + rng.bytes(2) for level in range(256)])
+    model = positive_unlabelled.AdditiveModel(rng.normal(size=11), prior=0.5)
+    rows = spark.createDataFrame(pa.table({"profile": profiles}))
+    scores = tuples(rows.select("profile", model.probability(F.col("profile"))))
+    margins = positive_unlabelled.design_matrix(profiles) @ model.weights
+    assert [score for _, score in scores] == pytest.approx(1 / (1 + np.exp(-margins)), abs=1e-12)
+
+
+def test_filter_keeps_the_good_rows_whole_and_profiles_each_text_once(spark, monkeypatch):
+    profiled, text_profile = spark.sparkContext.accumulator(0), quality.text_profile
+
+    def counting(text):
+        profiled.add(int(text != b""))
+        return text_profile(text)
+
+    monkeypatch.setattr(quality, "text_profile", counting)
+    clashing = "score profile trusted document"
+    docs = with_clashing_columns(documents(spark, corpus(200, 60)), clashing)
     kept = drop_low_quality(docs, trusted(spark, range(100)))
+    assert kept.columns == docs.columns
     assert tuples(kept) == tuples(docs.where("doc_id < 1000"))
-    assert plan_of(kept).count("ArrowEvalPython") == 1
+    assert profiled.value == 260
+    assert not re.search("Python|Exchange", plan_of(kept))
 
 
 def test_without_trusted_documents_nothing_is_rejected(spark):
