@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from issuemill.session import task_count
-from issuemill.sources.scratch import materialize, materialize_all
+from issuemill.sources.scratch import materialize, materialize_all, materialize_and_measure
 
 FEATURE_COLUMNS = ("tracker_id", "priority_id", "project_id", "estimated_hours", "subject")
 
@@ -26,6 +26,11 @@ _TOKENS = r"""concat(
 _OWN_TOKENS = "array_union(coalesce(tokens, array()), array(''))"
 # The empty token, and those with so few variants that each is seen with nearly every value.
 _CODE_TOKEN = "^($|tracker=|priority=|effort=)"
+_CELL, _TOKEN = ["issue_id", "field_id"], ["field_id", "token"]
+
+# At most this many weights, those of the commonest words, go to every task. The rest are joined.
+BROADCAST_WEIGHTS = 100_000
+WORDS_PER_TASK = 500_000
 
 # The regression is solved from one pass, in a time that grows with the cube of this.
 DURATION_BUCKETS = 512
@@ -75,6 +80,7 @@ def suggest_values(evidence: DataFrame, cells: DataFrame) -> DataFrame:
     prior and the codes of an issue bear on nearly all values, so they are scored once per distinct
     combination. A cell then weighs only that combination's best value against those that its own
     project and words were seen with. Scores are summed as decimals, to be the same in any order.
+    A combination travels with the cells as its 64-bit hash.
     """
     vocabulary = evidence.groupBy("field_id").agg(F.expr("count(DISTINCT token) AS vocabulary"))
     totals = evidence.groupBy("field_id", "value").agg(F.expr("sum(count) AS total"))
@@ -85,34 +91,68 @@ def suggest_values(evidence: DataFrame, cells: DataFrame) -> DataFrame:
         evidence.join(per_token, ["field_id", "token", "value"], "left"),
         cells.withColumn("tokens", F.expr(_OWN_TOKENS))
         .withColumn("codes", F.filter("tokens", lambda token: token.rlike(_CODE_TOKEN)))
-        .selectExpr("issue_id", "field_id", "codes", "size(tokens) - 1 AS size", "tokens"),
+        .withColumn("size", F.size("tokens") - 1)
+        .withColumn("combination", F.xxhash64("field_id", "size", "codes"))
+        .selectExpr(*_CELL, "combination", "codes", "size", "array_except(tokens, codes) AS words"),
+    )
+    shared = materialize(
+        described.select("combination", "field_id", "codes", "size")
+        .distinct()
+        .repartition(task_count(cells.sparkSession), "combination")
+        .withColumn("token", F.explode("codes"))
+        .join(weights.where(F.col("token").rlike(_CODE_TOKEN)), _TOKEN)
+        .groupBy("combination", "value")
+        .agg(F.expr("sum(CAST(ln(count) - size * coalesce(cost, 0) AS decimal(18,8))) AS shared"))
+        .hint("rebalance", "combination")
     )
-    combination = ["field_id", "codes", "size"]
-
-    def scores(rows: DataFrame, keys: list[str], tokens: str) -> DataFrame:
-        term = "CAST(ln(count) - size * coalesce(cost, 0) AS decimal(18,8))"
-        return (
-            rows.repartition(task_count(rows.sparkSession), *keys)
-            .selectExpr(*keys, f"explode({tokens}) AS token")
-            .join(weights, ["field_id", "token"])
-            .groupBy(*keys, "value")
-            .agg(F.expr(f"sum({term}) AS score"))
-        )
-
-    shared = materialize(scores(described.select(combination).distinct(), combination, "codes"))
-    favourites = shared.groupBy(combination).agg(F.expr("min((-score, value)) AS rank"))
+    favourites = shared.groupBy("combination").agg(F.expr("min((-shared, value)) AS rank"))
     rivals = (
-        scores(described, ["issue_id", *combination], "array_except(tokens, codes)")
-        .join(shared.withColumnRenamed("score", "shared"), [*combination, "value"])
-        .selectExpr("issue_id", "field_id", "(-score - shared, value) AS rank")
+        _word_scores(described, weights)
+        .join(shared, ["combination", "value"])
+        .selectExpr(*_CELL, "(-score - shared, value) AS rank")
     )
     return (
-        rivals.union(described.join(materialize(favourites), combination).select(rivals.columns))
-        .groupBy("issue_id", "field_id")
+        rivals.union(described.join(materialize(favourites), "combination").select(rivals.columns))
+        .groupBy(_CELL)
         .agg(F.expr("min(rank).value AS suggested"))
     )
 
 
+def _word_scores(cells: DataFrame, evidence: DataFrame) -> DataFrame:
+    """Per cell and value, the ``score`` of those of its ``words`` that were seen with the value.
+
+    Common words are most of every text and meet most values, so their weights go to the cells and
+    are summed in place. Only rare words are shuffled, and each returns with its weights in one row.
+    """
+    term = "struct(value, CAST(ln(count) AS decimal(18,8)) AS weight)"
+    lexicon, measured = materialize_and_measure(
+        evidence.where(~F.col("token").rlike(_CODE_TOKEN))
+        .groupBy(_TOKEN)
+        .agg(F.expr(f"collect_list({term}) AS terms"), F.expr("sum(count) AS uses")),
+        uses="coalesce(sum(uses), 0)",
+    )
+    is_common = F.col("uses") / F.size("terms") > measured["uses"] / BROADCAST_WEIGHTS
+    common = F.broadcast(lexicon.where(is_common).selectExpr(*_TOKEN, "terms AS common_terms"))
+    keys = [*_CELL, "combination"]
+    rare = (
+        cells.selectExpr(*keys, "explode(words) AS token")
+        .join(common, _TOKEN, "left_anti")
+        .join(lexicon.where(~is_common).hint("merge"), _TOKEN)
+        .select(*keys, "terms")
+    )
+    words = cells.selectExpr("coalesce(sum(size(words)), 0)").first()[0]
+    return (
+        cells.select(*keys, "words")
+        .unionByName(rare, allowMissingColumns=True)
+        .repartition(max(task_count(cells.sparkSession), words // WORDS_PER_TASK), *_CELL)
+        .withColumn("token", F.explode_outer("words"))
+        .join(common, _TOKEN, "left")
+        .selectExpr(*keys, "inline(coalesce(terms, common_terms))")
+        .groupBy(*keys, "value")
+        .agg(F.expr("sum(weight) AS score"))
+    )
+
+
 def fit_duration_model(examples: DataFrame) -> PipelineModel:
     """A ridge regression of the logarithm of ``actual_days``."""
     regression = LinearRegression(solver="normal", regParam=RIDGE_PENALTY, standardization=False)

@@ -11,15 +11,17 @@ from pyspark.ml import PipelineModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
 
-from issuemill.operators import clustering, similarity
+from issuemill.operators import clustering, learning, similarity
 from issuemill.operators.learning import predict_days, suggest_values, with_tokens
 from issuemill.plans import analytics, attributes, predictions, roles
 from issuemill.plans.attributes_sql import ISSUE_NUMBERS
 from issuemill.plans.permissions_sql import PERMISSION_MATRIX
 from issuemill.plans.roles_sql import ALL_SIMILAR_ROLES
+from issuemill.sources.scratch import materialize
 from issuemill.sources.store import TableStore
 from issuemill.sources.tables import FrameTables, open_tables
 from tests.support import frame, run_sql, settings, tuples, write_tables
+from tests.test_layout import measured
 
 
 @pytest.fixture(params=["generated", "odd"])
@@ -189,6 +191,33 @@ def test_suggestions_equal_scoring_every_value_for_every_cell(spark):
     assert [suggested for *_, suggested in tuples(found)] == expected
 
 
+def test_common_words_are_scored_without_shuffling_a_row_per_word_and_value(spark):
+    words, values, cell_count = [f"word{n}" for n in range(20)], range(20), 500
+    counts = [(1, token, f"v{n:02d}", n + 1) for token in ["", *words] for n in values]
+    evidence = frame(spark, "field_id bigint, token string, value string, count bigint", counts)
+    cells = spark.range(cell_count).selectExpr("id AS issue_id", "1L AS field_id")
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        found = suggest_values(evidence, cells.withColumn("tokens", F.lit(words)))
+        shuffled = sum(measured(found, "Exchange", "shuffleRecordsWritten"))
+    assert shuffled < 2 * cell_count * len(values)
+    assert tuples(found) == [(key, 1, "v19") for key in range(cell_count)]
+
+
+def test_joined_and_broadcast_words_give_the_same_suggestions(spark, monkeypatch):
+    rng = random.Random(0)
+    rows = [
+        (key, 1, f"v{rng.randrange(5)}", [f"w{int(rng.paretovariate(0.5))}" for _ in range(4)])
+        for key in range(300)
+    ]
+    cells = spark.createDataFrame(rows, ["issue_id", "field_id", "actual", "tokens"]).coalesce(1)
+    evidence = materialize(learning.count_evidence(cells))
+    all_broadcast = tuples(suggest_values(evidence, cells))
+    assert len(all_broadcast) == len(rows)
+    for weights in (1, 50):
+        monkeypatch.setattr(learning, "BROADCAST_WEIGHTS", weights)
+        assert tuples(suggest_values(evidence, cells)) == all_broadcast
+
+
 def test_durations_beat_the_median_without_seeing_test_rows(spark, data_dir, tmp_path):
     tables = open_tables(spark, str(data_dir / "sf0.01"))
     result = predictions.predict_days_to_close(spark, tables, str(tmp_path))
