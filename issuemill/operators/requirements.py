@@ -3,14 +3,21 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+import operator
+from collections.abc import Callable, Sequence
+from functools import reduce
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from issuemill.sources.scratch import materialize, materialize_all
+from issuemill.session import task_count
+from issuemill.sources.scratch import materialize
 
 CHUNK_BITS = 10
+# About this many patterns, and as many requirements, are in a task's memory at most.
+TILE_ROWS = 131_072
 
 
 def chunk_names(prefix: str, field_count: int) -> list[str]:
@@ -32,28 +39,71 @@ def count_complete(
 ) -> DataFrame:
     """Add to each requirement how many records with its keys have all the fields that it needs.
 
-    Both sides are matched one chunk of fields at a time. A pattern meets only the distinct values
-    of that chunk, ``2 ** CHUNK_BITS`` at most however many requirements there are, and patterns
-    that differed only in that chunk then merge.
+    The distinct requirements meet the patterns in tiles of bounded size. A tile has one bitmap of
+    its patterns per field. A requirement intersects the bitmaps of its fields, and only the count
+    leaves the task, so no pair of a requirement and a pattern ever becomes a row.
 
     Args:
-        requirements: the keys and ``need`` bits. They are read once per chunk.
+        requirements: the keys and ``need`` bits. They are read twice, as are the patterns.
         patterns: the keys, ``has`` bits, and the number of ``records`` with exactly those.
     """
+    keys, tile = list(keys), [*keys, "need_tile", "has_tile"]
     needs, has = chunk_names("need", field_count), chunk_names("has", field_count)
-    prefixes = materialize_all(
-        *(requirements.select(*keys, *needs[: chunk + 1]).distinct() for chunk in range(len(needs)))
-    )
-    for chunk, need in enumerate(needs):
-        matched = [*keys, *needs[:chunk]]
-        patterns = (
-            patterns.join(prefixes[chunk], matched)
-            .where(f"{need} & ~{has[chunk]} = 0")
-            .groupBy(*matched, need, *has[chunk + 1 :])
-            .agg(F.expr("sum(records) AS records"))
+    wanted = materialize(requirements.select(*keys, *needs).distinct())
+
+    def tile_count(rows: DataFrame, side: str) -> DataFrame:
+        return rows.groupBy(keys).agg(F.expr(f"ceil(count(*) / {TILE_ROWS}) AS {side}_tiles"))
+
+    grid = materialize(tile_count(wanted, "need").join(tile_count(patterns, "has"), keys))
+
+    def dealt(rows: DataFrame, side: str, other: str, bits: Sequence[str]) -> DataFrame:
+        return (
+            rows.join(grid, keys)
+            .withColumn(f"{side}_tile", F.pmod(F.xxhash64(*bits), F.col(f"{side}_tiles")))
+            .withColumn(f"{other}_tile", F.expr(f"explode(sequence(0, {other}_tiles - 1))"))
+            .select(*tile, *bits, "records")
         )
+
+    uncounted = wanted.withColumn("records", F.lit(None).cast("bigint"))
+    tiles = dealt(uncounted, "need", "has", needs).union(dealt(patterns, "has", "need", has))
+    counts = (
+        tiles.repartition(task_count(tiles.sparkSession), *tile)
+        .groupBy(tile)
+        .applyInArrow(_tile_counter(needs), tiles.schema)
+        .groupBy(*keys, *needs)
+        .agg(F.expr("sum(records) AS records"))
+    )
     return (
-        requirements.join(materialize(patterns), [*keys, *needs], "left")
+        requirements.join(materialize(counts), [*keys, *needs], "left")
         .withColumn("complete", F.expr("coalesce(records, 0)"))
         .drop("records", *needs)
     )
+
+
+def _tile_counter(chunks: Sequence[str]) -> Callable[[pa.Table], pa.Table]:
+    """A task function that fills in the null ``records`` of a tile's requirements."""
+
+    def bitmap(flags: np.ndarray) -> int:
+        return int.from_bytes(np.packbits(flags != 0, bitorder="little").tobytes(), "little")
+
+    def by_field(rows: pa.Table) -> np.ndarray:
+        columns = (rows[name].to_numpy() for name in chunks)
+        return np.array([bits & (1 << bit) != 0 for bits in columns for bit in range(CHUNK_BITS)])
+
+    def count(tile: pa.Table) -> pa.Table:
+        wanted = tile.filter(tile["records"].is_null()).drop_columns("records")
+        # Frequent patterns come first, which keeps the bitmaps of the higher binary digits short.
+        patterns = tile.filter(tile["records"].is_valid()).sort_by([("records", "descending")])
+        records = patterns["records"].to_numpy()
+        width = int(records.max(initial=0)).bit_length()
+        digits = [bitmap(records & (1 << digit)) for digit in range(width)]
+        everyone, holders = bitmap(records), [bitmap(flags) for flags in by_field(patterns)]
+
+        def complete(needed: np.ndarray) -> int:
+            met = reduce(operator.and_, (holders[at] for at in np.flatnonzero(needed)), everyone)
+            return sum((met & ones).bit_count() << digit for digit, ones in enumerate(digits))
+
+        totals = pa.array(map(complete, by_field(wanted).T), pa.int64())
+        return wanted.append_column("records", totals)
+
+    return count
