@@ -28,8 +28,9 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 GZIP_LEVEL = 1
 BUFFER_BYTES = 4 << 20
-BATCH_BYTES, BATCH_ROWS = 16 << 20, 65_536
-ROW_GROUP_BYTES = 128 << 20
+BATCH_BYTES, BATCH_ROWS = 2 << 20, 65_536
+# Every core holds a decoded row group, and several times as much while it is encoded again.
+ROW_GROUP_BYTES = 12 << 20
 # What tells Parquet's logical types apart, as Arrow names it.
 TYPE_PROPERTIES = "Type bitWidth isSigned precision scale timeUnit isAdjustedToUTC".split()
 

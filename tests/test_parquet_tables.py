@@ -175,6 +175,17 @@ def test_a_huge_row_group_is_streamed_and_a_repeated_task_doubles_nothing(tmp_pa
     assert pq.read_table(copy)["at"].combine_chunks() == moments
 
 
+def test_a_task_holds_only_a_few_megabytes_of_a_large_row_group(tmp_path):
+    table = pa.table({"text": [f"{number:0500d}" for number in range(100_000)]})
+    source, copy = tmp_path / "one.parquet", tmp_path / "copy" / "part.parquet"
+    pq.write_table(table, source)
+    parquet_files.transfer(source.as_uri(), copy.as_uri(), "gzip", 0, 1)
+    with pq.ParquetFile(copy) as file:
+        groups = [file.read_row_group(number) for number in range(file.num_row_groups)]
+    assert max(group.nbytes for group in groups) < 16 << 20
+    assert pa.concat_tables(groups) == table
+
+
 def flip_a_byte(file):
     content = bytearray(file.read_bytes())
     content[30] ^= 1
