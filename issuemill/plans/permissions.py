@@ -29,6 +29,7 @@ SUMMARY_COLUMNS = ("tracker", "field", "role", "rule_precedence", "rule")
 
 STANDARD_FIELDS_TABLE = "_standard_fields"
 MATRIX_EXPORT = "workflow-permissions"
+SPREADSHEET_ROWS = 1_048_576
 SUMMARY_EXPORTS = {
     "all": "workflow-permissions-summary-without-status",
     "open": "workflow-permissions-summary-for-open-statuses",
@@ -66,11 +67,24 @@ def permission_matrix(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def export_permission_matrix(
-    spark: SparkSession, source: Source, target: str | None = None
+    spark: SparkSession,
+    source: Source,
+    target: str | None = None,
+    *,
+    max_plain_rows: int = SPREADSHEET_ROWS,
 ) -> DataFrame:
-    """Export the whole matrix as CSV, with names and sortable labels for use in a spreadsheet."""
-    matrix = load_permissions(open_tables(spark, source)).matrix().select(*EXPORT_COLUMNS)
-    return export_csv(matrix, (output_folder(spark, target) / MATRIX_EXPORT).path)
+    """Export the whole matrix as CSV, with names and sortable labels for use in a spreadsheet.
+
+    The lines repeat the same few names, so a matrix of more than ``max_plain_rows`` cells, by
+    default more than a sheet holds, is written as ``*.csv.gz``.
+    """
+    permissions = load_permissions(open_tables(spark, source))
+    cells = permissions.access_roles.count() * permissions.layout.cells_per_role
+    return export_csv(
+        permissions.matrix().select(*EXPORT_COLUMNS),
+        (output_folder(spark, target) / MATRIX_EXPORT).path,
+        compress=cells > max_plain_rows,
+    )
 
 
 def permission_summary_all(

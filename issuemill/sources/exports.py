@@ -22,18 +22,20 @@ CSV_DIALECT = {
 ROWS_PER_FILE = 2_000_000
 
 
-def export_csv(rows: DataFrame, path: str, *, header: bool = False) -> DataFrame:
+def export_csv(
+    rows: DataFrame, path: str, *, header: bool = False, compress: bool = False
+) -> DataFrame:
     """Write a folder of CSV part files, and return the rows as read back from it.
 
     Every value is quoted, quotes and backslashes are escaped with a backslash, and lines end in
     LF. Null is ``\\N``; a text of backslashes and an ``N`` gets one more backslash to stay
     distinct from it. Lists, maps and structs are written as JSON. If the path exists, this fails
-    and leaves it untouched.
+    and leaves it untouched. With ``compress`` the same text is stored as ``*.csv.gz``.
     """
     flat = rows.withColumns({f.name: F.to_json(f"`{f.name}`") for f in _nested_fields(rows.schema)})
     _replace_in_text(flat, r"\A(\\+N)\z", r"\\$1").write.options(
         **CSV_DIALECT, quoteAll=True, header=header, maxRecordsPerFile=ROWS_PER_FILE
-    ).csv(path, mode="errorifexists")
+    ).csv(path, mode="errorifexists", compression="gzip" if compress else None)
     return read_export(rows.sparkSession, path, rows.schema, header=header)
 
 

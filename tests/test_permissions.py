@@ -1,5 +1,7 @@
 """The cascade of rules, its summaries, and the audits built on it."""
 
+import gzip
+
 import pytest
 from pyspark.errors import AnalysisException
 
@@ -90,6 +92,24 @@ def test_summary_files_hold_the_most_permissive_rule(spark, source, tmp_path, jo
     assert [file.read_bytes().decode() for file in folder.glob("*.csv")] == files
 
 
+def test_a_large_matrix_is_exported_as_the_same_text_in_gzip(spark, source, tmp_path):
+    def export(name, **options):
+        rows = permissions.export_permission_matrix(spark, source, str(tmp_path / name), **options)
+        return tuples(rows), sorted((tmp_path / name / permissions.MATRIX_EXPORT).glob("part-*"))
+
+    rows, plain = export("plain")
+    read_back, packed = export("packed", max_plain_rows=len(rows) - 1)
+    assert read_back == rows
+    assert all(file.name.endswith(".csv") for file in plain)
+    assert all(file.name.endswith(".csv.gz") for file in packed)
+    text, stored = (b"".join(file.read_bytes() for file in files) for files in (plain, packed))
+    assert gzip.decompress(stored) == text
+    assert len(stored) < len(text) / 5
+    with pytest.raises(AnalysisException, match="PATH_ALREADY_EXISTS"):
+        export("packed", max_plain_rows=0)
+    assert b"".join(file.read_bytes() for file in packed) == stored
+
+
 def test_a_scope_without_statuses_has_no_summary(spark, source):
     tables = open_tables(spark, source)
     never_closed = {"enumerations": tables["enumerations"].where(f"id != {DONE}")}
