@@ -25,7 +25,6 @@ from issuemill.session import map_concurrently
 from issuemill.sources.clustering import clustered
 from issuemill.sources.files import Location
 
-CATALOG_PREFIX = "catalog:"
 # These grow with the tracker, and their ids are unique, so no bucket is hot.
 BUCKETED_TABLES = (
     *("issues", "projects", "users", "project_versions"),
@@ -108,12 +107,13 @@ class CatalogStore:
         return f"{self._database}.{quote_name(name)}"
 
     def _write(self, name: str, rows: DataFrame, folder: Location) -> None:
-        writer = clustered(name, rows).write
-        if name in BUCKETED_TABLES and BUCKET_KEY in rows.columns:
-            # One task per bucket writes one file. Spark skips the shuffle if rows are so already.
-            dealt = rows.repartition(self._buckets, BUCKET_KEY)
-            writer = dealt.write.bucketBy(self._buckets, BUCKET_KEY).sortBy(BUCKET_KEY)
-        writer.saveAsTable(self._qualified(STAGED.format(name)), "parquet", path=folder.path)
+        with clustered(name, rows) as ordered:
+            writer = ordered.write
+            if name in BUCKETED_TABLES and BUCKET_KEY in rows.columns:
+                # One task per bucket writes one file. Rows that are so already are not shuffled.
+                dealt = rows.repartition(self._buckets, BUCKET_KEY)
+                writer = dealt.write.bucketBy(self._buckets, BUCKET_KEY).sortBy(BUCKET_KEY)
+            writer.saveAsTable(self._qualified(STAGED.format(name)), "parquet", path=folder.path)
 
     def _publish(self, name: str, folder: Location) -> None:
         staged = STAGED.format(name)

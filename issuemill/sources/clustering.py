@@ -6,12 +6,14 @@ versions skip those instead of reading the largest table whole.
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from issuemill.functions.text import fold
+from issuemill.sources.scratch import materialize, scratch_scope
 
 VALUES_TABLE = "custom_values"
 # The hyphen keeps the partition column apart from any column of the tracker.
@@ -20,18 +22,37 @@ OWNER_PARTITION = "owner-type"
 OWN_PARTITIONS = ("issue", "project", "version", "principal")
 SHARED_PARTITION = "other"
 
+# A task sorts about this many rows at most, which reach it in runs of neighbours.
+ROWS_PER_TASK, ROWS_PER_RUN = 750_000, 1024
+_RUN = "run-of-rows"
+
 
 def holds_values(name: str, rows: DataFrame) -> bool:
     """Whether a table that is about to be stored is the table of values."""
     return name == VALUES_TABLE and {"customized_type", "customized_id"} <= set(rows.columns)
 
 
-def with_owner_partition(values: DataFrame) -> DataFrame:
-    """Add the partition column, and order each task's own rows by it and by owner."""
+@contextmanager
+def with_owner_partition(values: DataFrame) -> Iterator[DataFrame]:
+    """Yield the values with the partition column, each task's rows ordered by it and by owner.
+
+    Spark sizes tasks by compressed bytes, which may be any number of these short rows. So they are
+    stored for the time of the block and dealt out by their place in the files. Unlike a key, that
+    also splits a busy owner, and it is the same for a repeated task.
+    """
     kind = fold("customized_type")
     partition = F.when(kind.isin(*OWN_PARTITIONS), kind).otherwise(SHARED_PARTITION)
-    partitioned = values.withColumn(OWNER_PARTITION, partition)
-    return partitioned.sortWithinPartitions(OWNER_PARTITION, "customized_id")
+    with scratch_scope(values.sparkSession):
+        stored = materialize(values)
+        place = stored.metadataColumn("_metadata")
+        run = F.xxhash64(place["file_name"], F.floor(place["row_index"] / ROWS_PER_RUN))
+        yield (
+            stored.withColumn(_RUN, run)
+            .repartition(stored.count() // ROWS_PER_TASK + 1, _RUN)
+            .drop(_RUN)
+            .withColumn(OWNER_PARTITION, partition)
+            .sortWithinPartitions(OWNER_PARTITION, "customized_id")
+        )
 
 
 def in_partitions_of(owner_types: Iterable[str]) -> Column:
@@ -40,6 +61,11 @@ def in_partitions_of(owner_types: Iterable[str]) -> Column:
     return F.col(OWNER_PARTITION).isin(sorted(names))
 
 
-def clustered(name: str, rows: DataFrame) -> DataFrame:
+@contextmanager
+def clustered(name: str, rows: DataFrame) -> Iterator[DataFrame]:
     """For a table that must not gain a column: an order in which Parquet's statistics prune."""
-    return with_owner_partition(rows).drop(OWNER_PARTITION) if holds_values(name, rows) else rows
+    if not holds_values(name, rows):
+        yield rows
+        return
+    with with_owner_partition(rows) as partitioned:
+        yield partitioned.drop(OWNER_PARTITION)

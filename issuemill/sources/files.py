@@ -16,6 +16,9 @@ from urllib.parse import quote
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
+# What starts like this names a database of the catalog, not a folder.
+CATALOG_PREFIX = "catalog:"
+
 
 def is_hidden(name: str) -> bool:
     """Whether Spark passes over a file or subfolder of this name."""

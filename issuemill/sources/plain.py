@@ -39,7 +39,8 @@ class PlainTables:
         with self.receiving(tables) as folders:
 
             def write(name: str) -> None:
-                clustered(name, tables[name]).write.parquet(folders[name].path)
+                with clustered(name, tables[name]) as rows:
+                    rows.write.parquet(folders[name].path)
 
             map_concurrently(self.spark, write, tables)
         return dict(zip(tables, map_concurrently(self.spark, self.read, tables), strict=True))

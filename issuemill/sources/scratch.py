@@ -13,8 +13,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from issuemill.session import map_concurrently
-from issuemill.sources.catalog import CATALOG_PREFIX
-from issuemill.sources.files import Location
+from issuemill.sources.files import CATALOG_PREFIX, Location
 
 SCRATCH_VARIABLE = "ISSUEMILL_SCRATCH_DIR"
 

@@ -142,11 +142,12 @@ class TableStore:
         with self._replacing(drafts) as folders:
 
             def write(name: str) -> DataFrame:
-                writer = tables[name].write
                 if drafts[name].by_owner:
-                    partitioned = clustering.with_owner_partition(tables[name])
-                    writer = partitioned.write.partitionBy(clustering.OWNER_PARTITION)
-                writer.parquet(folders[name].path, mode="append")
+                    with clustering.with_owner_partition(tables[name]) as partitioned:
+                        writer = partitioned.write.partitionBy(clustering.OWNER_PARTITION)
+                        writer.parquet(folders[name].path, mode="append")
+                else:
+                    tables[name].write.parquet(folders[name].path, mode="append")
                 written = dataclasses.replace(drafts[name], rows=[folders[name].name])
                 return self._rows(name, written)
 

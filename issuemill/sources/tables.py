@@ -12,9 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from issuemill.functions.identifiers import quote_name
 from issuemill.session import map_concurrently
-from issuemill.sources.catalog import CATALOG_PREFIX
 from issuemill.sources.clustering import VALUES_TABLE
-from issuemill.sources.files import Location, is_hidden
+from issuemill.sources.files import CATALOG_PREFIX, Location, is_hidden
 from issuemill.sources.parquet import SUFFIX, read_parquet, table_name
 from issuemill.sources.schemas import SCHEMAS, column_types, require_columns
 from issuemill.sources.store import TableStore, Version

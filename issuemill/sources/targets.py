@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import SparkSession
 
-from issuemill.sources.catalog import CATALOG_PREFIX, CatalogStore
+from issuemill.sources.catalog import CatalogStore
+from issuemill.sources.files import CATALOG_PREFIX
 from issuemill.sources.store import TableStore
 
 Target = TableStore | CatalogStore

@@ -157,6 +157,20 @@ def test_plain_values_are_clustered_without_gaining_a_column(spark, odd_dir, tmp
     assert is_issue.is_monotonic_decreasing and not is_issue.all()
 
 
+@pytest.mark.parametrize("target", [TableStore, PlainTables])
+def test_no_task_sorts_more_values_because_they_came_in_one_piece(spark, tmp_path, target):
+    count = 1_600_000
+    values = spark.range(count, numPartitions=1).selectExpr(
+        "'Issue' AS customized_type", "IF(id % 4 = 0, id, 3) AS customized_id"
+    )
+    stored = target(spark, str(tmp_path)).replace_tables({"custom_values": values})["custom_values"]
+    sizes = [pq.read_metadata(file).num_rows for file in tmp_path.rglob("part-*.parquet")]
+    assert max(sizes) < count / 2
+    totals = ("count(*)", "sum(customized_id)")
+    assert stored.columns == values.columns
+    assert stored.selectExpr(*totals).first() == values.selectExpr(*totals).first()
+
+
 def test_stored_issues_meet_their_attributes_without_being_shuffled(spark, odd_dir):
     backups.extract_tables(spark, odd_dir, "catalog:extract")
     stored = open_tables(spark, "catalog:extract")
