@@ -127,8 +127,9 @@ def apply_value_edits(
         .select("issue_id", edited_custom_field().alias("field_id"), "new_value")
     )
     same_cell = F.expr("customized_id = issue_id AND custom_field_id = field_id")
+    # The values stream past the edited cells' keys. A merge join would sort a huge cell whole.
     untouched = custom_values.join(
-        winners, same_cell & (fold("customized_type") == "issue"), "left_anti"
+        winners.hint("shuffle_hash"), same_cell & (fold("customized_type") == "issue"), "left_anti"
     )
     written = winners.where("new_value != ''").selectExpr(
         "'Issue' AS customized_type",

@@ -4,6 +4,7 @@ import re
 
 import pytest
 
+from issuemill.operators.edits import apply_value_edits
 from issuemill.operators.fields import load_fields
 from issuemill.operators.lookups import Lookup, join_optional_lookups
 from issuemill.plans import analytics, attributes, compliance, names, permissions, reports
@@ -99,6 +100,15 @@ def test_a_cell_in_many_files_is_merged_in_two_steps(spark, odd_dir, tmp_path, m
     assert sorted(tests) == ["", "Not("] and len(re.findall("FileScan.*scattered", plan)) == 2
 
 
+def test_values_pass_their_edits_without_being_sorted(spark, odd_dir):
+    tables = open_tables(spark, odd_dir)
+    fields = load_fields(tables["custom_fields"], "issue")
+    inputs = (tables[name] for name in ("custom_values", "issue_edits", "issues"))
+    plan = plan_of(apply_value_edits(*inputs, fields))
+    assert re.search(r"ShuffledHashJoin \[customized_id.*LeftAnti, BuildRight", plan)
+    assert "Sort [customized_id" not in plan
+
+
 def test_a_hot_lookup_key_is_split(spark):
     rows = spark.range(60_000, numPartitions=8).selectExpr("id", "IF(id % 3 = 0, 1, id) AS user_id")
     users = spark.range(60_000).selectExpr("id", "string(id) AS name")
